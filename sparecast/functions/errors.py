@@ -3,8 +3,6 @@
 The aggregates take a `weight`: how many pairs of an actual and a forecast the row stands for.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,12 +21,10 @@ def percentage_error(actual: Column, forecast: Column) -> Column:
 
 def error_bucket(error: Column) -> Column:
     """The label of the error's range; null for errors outside all ranges."""
-    return F.coalesce(
-        *(
-            F.when((error >= low) & (error < high), label)
-            for (low, high), label in zip(pairwise(BUCKET_EDGES), BUCKET_LABELS)
-        )
-    )
+    bucket = F.when(error < BUCKET_EDGES[0], None)
+    for upper_edge, label in zip(BUCKET_EDGES[1:], BUCKET_LABELS):
+        bucket = bucket.when(error < upper_edge, label)
+    return bucket
 
 
 def count_pairs(condition: Column, weight: Column | int = 1) -> Column:

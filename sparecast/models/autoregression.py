@@ -31,14 +31,15 @@ def _lagged_products(daily: np.ndarray, lags: int) -> np.ndarray:
 
 def moments(daily: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
     """The variables' means and their centred sums of products."""
-    # Measuring from a whole number near the mean avoids cancellation and keeps whole quantities exact.
-    level = np.rint(daily[:, :-lags].mean(axis=1, keepdims=True))
+    n_samples = daily.shape[1] - lags
+    n_early = max(n_samples - lags, 1)
+    # Measuring from a whole number near the mean of the days that all variables share avoids cancellation,
+    # and keeps whole quantities exact.
+    level = np.rint(daily[:, lags : lags + n_early].mean(axis=1, keepdims=True))
     daily = daily - level
     variables = _lagged(daily, lags)
-    n_samples = variables.shape[2]
     # The latest days occur in only some variables. Their samples are multiplied out, because a bulk order
     # among them would otherwise be added to and subtracted from sums that it doesn't belong to.
-    n_early = max(n_samples - lags, 1)
     latest = np.ascontiguousarray(variables[:, :, n_early:])
     products = _lagged_products(daily[:, : lags + n_early], lags) + latest @ latest.mT
     sums = variables.sum(axis=2)

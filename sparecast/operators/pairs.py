@@ -118,11 +118,12 @@ def pair_with_quantiles(actuals: DataFrame, forecasts: DataFrame, keys: Sequence
         .repartition(task_count(actuals.sparkSession))
         .join(broadcast_if_small(points, points.count()), list(keys))
         .select(*actuals.columns, "forecast", (F.col("count") * F.col("copies")).alias("weight"))
+        .withColumn("bucket", error_bucket(percentage_error(F.col("actual"), F.col("forecast"))))
     )
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join of heavily repeated keys whose output is spread evenly over the tasks.
+    """An inner join of heavily repeated keys whose output is spread evenly over the tasks.
 
     Both sides carry their key's row counts `n_left` and `n_right`. A key's pairs form a rectangle, which
     is cut into tiles of bounded size; each row is salted along its own side and copied along the other.
@@ -131,11 +132,12 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     tiles = {name: F.greatest(F.ceil(F.col(f"n_{name}") / side), F.lit(1)) for name in ("left", "right")}
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Copies must get different salts, so salts count rows, and are fixed on storage against retries.
-        fixed = materialize(rows.withColumn(f"{own}_tile", F.monotonically_increasing_id() % tiles[own]), "salted")
+        # Copies need different salts, so salts come from row numbers, fixed on storage against retries.
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), tiles[own])
+        fixed = materialize(rows.withColumn(f"{own}_tile", salt), "salted")
         copied = fixed.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), tiles[other] - 1)))
         return copied.drop("n_left", "n_right").repartition(task_count(rows.sparkSession), *tile)
 
     tile = [key, "left_tile", "right_tile"]
-    joined = salted(left, "left", "right").join(salted(right, "right", "left"), tile, "left")
+    joined = salted(left, "left", "right").join(salted(right, "right", "left"), tile)
     return joined.drop("left_tile", "right_tile")

@@ -100,21 +100,12 @@ class _Sides:
     actuals: DataFrame
     forecasts: DataFrame
 
-    def join_each(self, other: DataFrame, how: str) -> "_Sides":
-        return _Sides(self.actuals.join(other, "launch", how), self.forecasts.join(other, "launch", how))
 
-    def joined(self) -> DataFrame:
-        return self.actuals.join(self.forecasts, "launch", "left")
-
-
-def _ordinary_and_crowded(actuals: DataFrame, forecasts: DataFrame) -> tuple[_Sides, _Sides | None]:
-    """The keys that a plain join can pair and, if there are any, those with too many rows for it."""
-    sides = _Sides(
-        actuals.where(_is_new()).select(
-            _launch(), "launch_month", F.array(*map(finite, LAUNCH_MONTHS[1:])).alias("actuals")
-        ),
-        forecasts.select(_launch(), F.array(*map(finite, LAUNCH_MONTHS[:-1])).alias("forecasts")),
-    )
+def _join_ordinary_keys(actuals: DataFrame, forecasts: DataFrame) -> tuple[DataFrame, _Sides | None]:
+    """The left join of both tables and, if there are any, the rows of keys that have too many pairs for it."""
+    actual_months, forecast_months = map(finite, LAUNCH_MONTHS[1:]), map(finite, LAUNCH_MONTHS[:-1])
+    left = actuals.where(_is_new()).select(_launch(), "launch_month", F.array(*actual_months).alias("actuals"))
+    right = forecasts.select(_launch(), F.array(*forecast_months).alias("forecasts"))
     n_left, n_right = F.col("n_new_rows"), F.col("n_forecast_rows")
     too_many_pairs = n_left * F.greatest(n_right, F.lit(1)) > max_group_rows(actuals.sparkSession)
     crowded = (
@@ -124,9 +115,13 @@ def _ordinary_and_crowded(actuals: DataFrame, forecasts: DataFrame) -> tuple[_Si
     )
     n_crowded = crowded.count()
     if not n_crowded:
-        return sides, None
+        return left.join(right, "launch", "left"), None
     crowded = broadcast_if_small(materialize(crowded, "crowded-launches"), n_crowded)
-    return sides.join_each(crowded, "anti"), sides.join_each(crowded, "inner")
+    joined = left.join(crowded, "launch", "anti").join(right.join(crowded, "launch", "anti"), "launch", "left")
+    unmatched = left.join(crowded.where(F.col("n_right") == 0), "launch", "semi")
+    matched = crowded.where((F.col("n_left") > 0) & (F.col("n_right") > 0))
+    rest = _Sides(left.join(matched, "launch"), right.join(matched, "launch"))
+    return joined.unionByName(unmatched, allowMissingColumns=True), rest
 
 
 def _by_month(rows: DataFrame, **arrays: str) -> DataFrame:
@@ -146,34 +141,23 @@ def scored_pairs(
 
     A row counts `weight` times: keys with many rows come summarised by `pair_crowded`.
     """
-
-    def scored(months: DataFrame, matched: Column) -> DataFrame:
-        filled = months.where(policy.scores(matched)).withColumn("actual", policy.actual(F.col("actual")))
-        return filled.where(F.col("actual").isNotNull())
-
-    ordinary, crowded = _ordinary_and_crowded(actuals, forecasts)
+    joined, crowded = _join_ordinary_keys(actuals, forecasts)
     keys = ["launch", "month_no"]
+    actual = policy.actual(F.col("actual")).alias("actual")
     forecast = policy.forecast(F.col("forecast")).alias("forecast")
     error = errors.percentage_error(F.col("actual"), F.col("forecast"))
-    joined = ordinary.joined()
-    if crowded:
-        unmatched = crowded.actuals.where(F.col("n_right") == 0)
-        joined = joined.unionByName(unmatched, allowMissingColumns=True)
     pairs = (
-        scored(_by_month(joined, actual="actuals", forecast="forecasts"), F.col("forecasts").isNotNull())
-        .select(*keys, "launch_month", "actual", forecast, F.lit(1).cast("long").alias("weight"))
-        .withColumn("error", error)
-        .withColumn("bucket", errors.error_bucket(F.col("error")))
-    )
-    if not crowded:
-        return pairs
-    matched = _by_month(crowded.actuals.where(F.col("n_right") > 0), actual="actuals")
-    summarised = pair_crowded(
-        scored(matched, F.lit(True)).select(*keys, "launch_month", "actual"),
-        _by_month(crowded.forecasts, forecast="forecasts").select(*keys, forecast),
-        keys,
+        _by_month(joined, actual="actuals", forecast="forecasts")
+        .where(policy.scores(matched=F.col("forecasts").isNotNull()))
+        .select(*keys, "launch_month", actual, forecast, F.lit(1).cast("long").alias("weight"))
+        .dropna(subset="actual")
+        .withColumn("bucket", errors.error_bucket(error))
     )
-    return pairs.unionByName(summarised.withColumn("error", error), allowMissingColumns=True)
+    if crowded:
+        left = _by_month(crowded.actuals, actual="actuals").select(*keys, "launch_month", actual)
+        right = _by_month(crowded.forecasts, forecast="forecasts").select(*keys, forecast)
+        pairs = pairs.unionByName(pair_crowded(left.dropna(subset="actual"), right, keys))
+    return pairs.withColumn("error", error)
 
 
 def accuracy(actuals: DataFrame, forecasts: DataFrame, policy: Policy) -> DataFrame:
@@ -221,8 +205,7 @@ def error_percentiles(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def errors_by_part(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every pair and month with its unfilled values, and its error and bucket under both policies."""
-    ordinary, crowded = _ordinary_and_crowded(actuals, forecasts)
-    joined = ordinary.joined()
+    joined, crowded = _join_ordinary_keys(actuals, forecasts)
     if crowded:
         joined = joined.unionByName(join_in_tiles(crowded.actuals, crowded.forecasts, "launch"))
 

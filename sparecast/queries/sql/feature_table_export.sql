@@ -12,4 +12,5 @@ SELECT * REPLACE (
     coalesce(lag_10, lag_11) AS lag_10
 )
 FROM $feature_rows
-WHERE coalesce(*COLUMNS('lag_.*|prev_max')) IS NOT NULL
+WHERE coalesce(lag_1, lag_2, lag_3, lag_4, lag_5, lag_6, lag_7, lag_8, lag_9, lag_10, lag_11, prev_max)
+      IS NOT NULL

@@ -125,10 +125,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def land_archive(archive: DataFrame, folder: str) -> None:
     """Unpack a table of `file_name` and `file_bytes` into `folder`.
 
-    Names are percent-encoded where they would otherwise be hidden from Spark or point out of the folder.
+    Names are percent-encoded where they would point out of the folder, or look hidden or compressed.
     """
     name = F.url_encode("file_name")
-    for pattern, encoded in ((r"^\.", "%2E"), ("^_", "%5F"), (r"\*", "%2A")):
+    for pattern, encoded in ((r"^\.|\.(?!csv$)", "%2E"), ("^_", "%5F"), (r"\*", "%2A")):
         name = F.regexp_replace(name, pattern, encoded)
     write_files(archive.withColumn("file_name", name), folder)
 

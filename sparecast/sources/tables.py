@@ -145,8 +145,5 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a Parquet table whose columns the caller doesn't know."""
-    paths = ParquetTable(spark, path, StructType()).current()
-    if not paths:
-        raise FileNotFoundError(f"no finished write in {path}")
-    return spark.read.parquet(*paths)
+    """The current rows of a `ParquetTable` of any layout, or else the plain Parquet files at `path`."""
+    return spark.read.parquet(*(ParquetTable(spark, path, StructType()).current() or [path]))

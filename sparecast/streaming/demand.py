@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sparecast.functions.dates import year_and_month
@@ -23,8 +24,8 @@ class ArrivalsJob(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_entries(stream)
+    def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        return distinct_entries(reader.schema(DEMAND_ARRIVALS).parquet(feed))
 
     def usable(self, lines: DataFrame) -> DataFrame:
         """The usable lines, with the `year` and `month` of their day."""

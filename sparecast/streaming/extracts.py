@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.numbers import or_zero
 from sparecast.schemas import PART_DEMAND
 from sparecast.sources import extracts
 from sparecast.sources.tables import ParquetTable
-from sparecast.streaming.job import StreamJob, file_reader
+from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import BatchTable
 
 _LEDGER = (
@@ -26,10 +27,12 @@ class ExtractLoader(StreamJob):
         self._ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
         self._empty_files = ParquetTable(spark, f"{folder}/empty_files", "file_name string")
 
-    def load_new_files(self, landing_folder: str, max_files: int | None = None) -> None:
-        """Load the files that have landed since the last call, at most `max_files` per batch."""
-        landed = self.spark.read.text(landing_folder).inputFiles()
-        self.catch_up(extracts.read_extract_lines(file_reader(self.spark, max_files), landing_folder))
+    def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        return extracts.read_extract_lines(reader, feed)
+
+    def catch_up(self, feed: str, *, max_files: int | None = None) -> None:
+        landed = self.spark.read.text(feed).inputFiles()
+        super().catch_up(feed, max_files=max_files)
         # A file of no bytes gives the stream no row. It is what was there before and is still not entered.
         names = self.spark.createDataFrame([(uri,) for uri in landed], "uri string")
         names = names.select(extracts.file_name(F.col("uri")).alias("file_name")).union(self._empty_files.read())

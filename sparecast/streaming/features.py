@@ -10,11 +10,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparecast.functions.numbers import finite
 from sparecast.operators.monthly import placed_rows
 from sparecast.plans.features import LAGS, RECENT_STATISTICS, with_recent_statistics
+from sparecast.schemas import PART_DEMAND
 from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import LatestTable
 
@@ -58,10 +60,10 @@ class LatestFeatures(StreamJob):
             spark, f"{folder}/features", f"part_id string, last_period timestamp_ntz, {features}", ["part_id"]
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
         period, qty = F.col("period_start").cast("string"), F.coalesce("qty", F.lit(math.inf))
         return (
-            placed_rows(stream)
+            placed_rows(reader.schema(PART_DEMAND).parquet(feed))
             .select("part_id", period.alias("period"), qty.alias("qty"))
             .mapInPandas(_rows_that_matter, _ROW)
             .groupBy("part_id")

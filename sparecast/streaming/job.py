@@ -1,10 +1,9 @@
-"""What all streaming jobs share: a folder, a checkpoint, and batches that are safe to replay."""
+"""What all streaming jobs share: a feed of files, a checkpoint, and batches that are safe to replay."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
 
 from sparecast.session import scratch_path, scratch_scope
 
@@ -12,22 +11,10 @@ from sparecast.session import scratch_path, scratch_scope
 MAX_BYTES_PER_BATCH = 8 * 2**30
 
 
-def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader of landing files, in batches of at most `max_files` or else of bounded bytes."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    # By default Spark ignores a file that was last changed a week before the newest one it has seen.
-    return spark.readStream.options(maxFileAge="36500d", **limit)
-
-
-def read_feed(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with a declared schema."""
-    return file_reader(spark, max_files).schema(schema).parquet(folder)
-
-
 class StreamJob(ABC):
-    """A stream whose batches update tables in `folder`.
+    """A stream of the files that land in a feed folder, whose batches update tables in `folder`.
 
-    The checkpoint lies in the same folder, so a new instance on that folder carries on where the last one
+    The checkpoint lies beside the tables, so a new instance on that folder carries on where the last one
     stopped. Spark may then repeat its last batch; the tables take each batch number only once.
     """
 
@@ -37,27 +24,33 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    @abstractmethod
+    def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
-        return stream
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one prepared batch."""
+        """Bring the tables up to date with one batch of the stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as of the last batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at intervals such as '5 minutes', or else stop once the waiting input is done."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+    def start(self, feed: str, *, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Run a batch at intervals such as '5 minutes', or else stop once the waiting files are done.
+
+        A batch takes at most `max_files` files, or else `MAX_BYTES_PER_BATCH`.
+        """
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+        # By default Spark ignores a file that was last changed a week before the newest one it has seen.
+        stream = self.read(self.spark.readStream.options(maxFileAge="36500d", **limit), feed)
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process the waiting input and return."""
-        self.start(stream).awaitTermination()
+    def catch_up(self, feed: str, *, max_files: int | None = None) -> None:
+        """Process the files that have landed since the last call, and return."""
+        self.start(feed, max_files=max_files).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch updates Spark's state once, however often the job reads the rows. They are read

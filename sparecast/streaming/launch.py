@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.plans.launch import OBSERVED, scored_pairs
+from sparecast.schemas import LAUNCH_ACTUALS
 from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import TotalsTable
 
@@ -21,6 +23,9 @@ class LaunchAccuracy(StreamJob):
             {"n_scored": "sum", "n_zero_actual": "sum", "error_sum": "sum"},
         )
 
+    def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        return reader.schema(LAUNCH_ACTUALS).parquet(feed)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         weight, is_zero = F.col("weight"), F.col("actual") == 0
         pairs = scored_pairs(batch, self._forecasts, OBSERVED).select(

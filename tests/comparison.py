@@ -1,45 +1,64 @@
 """Comparing results regardless of row order and rounding noise."""
 
-import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sparecast.sources.datasets import LAYOUTS
 
 
-def _sort_key(value):
-    if isinstance(value, list | tuple):
-        return 1, tuple(map(_sort_key, value))
-    if isinstance(value, float):
-        return (2, 0) if math.isnan(value) else (1, round(value, 5))
-    return (0, 0) if value is None else (1, value)
+def _in_order(rows: pa.Table) -> pa.Table:
+    flat = [column for column in rows.columns if not pa.types.is_nested(column.type)]
+    exact = [column for column in flat if not pa.types.is_floating(column.type)]
+    keys = exact + [pc.round(column, 5) for column in flat if pa.types.is_floating(column.type)]
+    named = {str(index): key for index, key in enumerate(keys)}
+    return rows.take(pc.sort_indices(pa.table(named), [(name, "ascending") for name in named]))
 
 
-def _same(found, expected) -> bool:
-    if isinstance(found, list | tuple) and isinstance(expected, list | tuple):
-        return len(found) == len(expected) and all(map(_same, found, expected))
-    if isinstance(found, float) and isinstance(expected, float | int):
-        return math.isclose(found, expected, rel_tol=1e-8, abs_tol=1e-9) or (found != found and expected != expected)
-    return found == expected
+def _differing(found: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of the rows in which two columns differ."""
+    if pa.types.is_list(found.type):
+        rows = _differing(pc.list_value_length(found), pc.list_value_length(expected))
+        if len(rows):
+            return rows
+        cells = _differing(pc.list_flatten(found), pc.list_flatten(expected))
+        return pc.list_parent_indices(found).to_numpy()[cells]
+    if pa.types.is_floating(found.type):
+        same = np.isclose(found.to_numpy(), expected.to_numpy(), rtol=1e-8, atol=1e-9, equal_nan=True)
+    else:
+        same = pc.equal(found, expected).fill_null(True).to_numpy()
+    return np.flatnonzero(~same | (found.is_null().to_numpy() != expected.is_null().to_numpy()))
 
 
-def _tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
-    if isinstance(rows, DataFrame):
-        rows = rows.toArrow()
-    if isinstance(rows, pa.Table):
-        rows = zip(*(column.to_pylist() for column in rows.columns))
-    return sorted(map(tuple, rows), key=_sort_key)
+def assert_rows(found: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+    found = _in_order(found.toArrow())
+    if isinstance(expected, DataFrame):
+        expected = expected.toArrow()
+    if not isinstance(expected, pa.Table):
+        records = [dict(zip(found.column_names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(records, pa.schema(field.with_nullable(True) for field in found.schema))
+    expected = _in_order(expected)
+    assert found.column_names == expected.column_names
+    assert found.num_rows == expected.num_rows, f"found {found.num_rows} rows: {found[:9].to_pylist()}"
+    for name in found.column_names if found.num_rows else ():
+        rows = _differing(found[name], expected[name])
+        examples = found.take(rows[:2]).to_pylist(), expected.take(rows[:2]).to_pylist()
+        assert not len(rows), f"{name} differs in {len(rows)} rows; found and expected: {examples}"
 
 
-def assert_rows(found: DataFrame | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
-    found, expected = _tuples(found), _tuples(expected)
-    differences = [(ours, theirs) for ours, theirs in zip(found, expected) if not _same(ours, theirs)]
-    assert not differences, f"{len(differences)} rows differ; the first, found and expected: {differences[0]}"
-    assert len(found) == len(expected)
+def assert_near_ranks(estimates: dict[float, float], values: Iterable[float], tolerance: float) -> None:
+    """Each estimated quantile lies within `tolerance` of its rank among `values`, and none falls."""
+    values = np.asarray(values)
+    assert list(estimates.values()) == sorted(estimates.values())
+    for fraction, estimate in estimates.items():
+        assert values.min() <= estimate <= values.max()
+        assert (values < estimate).sum() <= (fraction + tolerance) * len(values) + 1
+        assert (values <= estimate).sum() >= (fraction - tolerance) * len(values) - 1
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
@@ -47,9 +66,3 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         for name in LAYOUTS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(database.sql(sql))
-
-
-def assert_matches_sql(found: DataFrame, sql: str, data_dir: Path | str) -> None:
-    expected = run_sql(sql, data_dir)
-    assert found.columns == expected.column_names
-    assert_rows(found, expected)

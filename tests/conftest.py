@@ -7,6 +7,7 @@ import pytest
 
 from sparecast.operators.groups import MAX_GROUP_ROWS_SETTING
 from sparecast.session import build_session
+from tests.made_up import AwkwardTables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,8 +31,40 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def tiny_groups(spark):
+def session_conf(spark):
+    """Sets Spark options for the length of one test."""
+    changed = []
+
+    def set_option(key: str, value: str | int) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def tiny_groups(session_conf):
     """Treat any key with more than seven rows as too large for one task."""
-    spark.conf.set(MAX_GROUP_ROWS_SETTING, "7")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+    session_conf(MAX_GROUP_ROWS_SETTING, 7)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"))
