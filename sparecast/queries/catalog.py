@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +10,14 @@ from sparecast.queries import backtests, boosted, forecasts, history, launches,
 
 TOPICS = (forecasts, backtests, history, parts, boosted, launches, panels, multivariate)
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: query
-    for topic in TOPICS
-    for name, query in vars(topic).items()
-    if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
-}
+
+def queries_of(topic: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module of queries defines."""
+    return {
+        name: query
+        for name, query in vars(topic).items()
+        if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = {name: query for topic in TOPICS for name, query in queries_of(topic).items()}
