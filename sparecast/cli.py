@@ -1,9 +1,9 @@
 """Forecast spare-parts demand and analyse forecast accuracy."""
 
-import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -11,15 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sparecast.jobs.batched_forecast import forecast_in_batches
-from sparecast.jobs.forecast import run_forecast
-from sparecast.jobs.ingest import extract_history
+from sparecast.jobs.batched_forecast import DEFAULT_BATCHES, forecast_in_batches
+from sparecast.jobs.forecast import publish_fallback, run_forecast
+from sparecast.jobs.ingest import extract_history, ingest_extracts
 from sparecast.queries.catalog import QUERIES
 from sparecast.schemas import DEMAND_HISTORY, FORECAST
 from sparecast.session import build_session, scratch_scope
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.sources.database import JdbcTable
-from sparecast.sources.tables import ParquetTable, read_stored, store
+from sparecast.sources.tables import ParquetTable, Table, read_stored, store
 from sparecast.streaming.alerts import PlanOverrunAlerts
 from sparecast.streaming.demand import DailyDemand, MonthlyDemand
 from sparecast.streaming.extracts import ExtractLoader
@@ -38,26 +38,50 @@ STREAMS = {
     "extracts": (ExtractLoader, []),
 }
 
-_DATABASE_HELP = "JSON file with the JDBC `url`, the table's `name` and optional connection `properties`"
+_DATABASE_HELP = "JSON file with the JDBC `url` and the table's `name`; optionally `properties` and a `staging` table"
+
+# The options of the batch commands, several of which share them.
+_OPTIONS = {
+    "history": {"required": True, "help": "Parquet table of order lines"},
+    "landing": {"required": True, "help": "folder of GB18030 CSV files"},
+    "source-database": {"required": True, "type": Path, "help": _DATABASE_HELP},
+    "output": {"required": True, "help": "folder for the result and any reports"},
+    "database": {"type": Path, "help": f"publish there instead of in the output folder; {_DATABASE_HELP}"},
+    "run-date": {"required": True, "type": date.fromisoformat, "help": "a day in the last complete month"},
+    "history-start": {
+        "type": date.fromisoformat,
+        "default": DEFAULT_SETTINGS.history_start,
+        "help": "only later order lines are used; default %(default)s",
+    },
+    "parts": {"help": "text file with one part number per line; all parts by default"},
+    "holdout": {"action": "store_true", "help": "forecast from half a year earlier"},
+    "append": {"action": "store_true", "help": "keep the table's rows, as after a run with --holdout or --parts"},
+    "run-id": {"required": True, "help": "names the run, so that it can be continued"},
+    "batches": {"type": int, "default": DEFAULT_BATCHES, "help": "default %(default)s"},
+}
 
 
 def _database_table(spark: SparkSession, config: Path, schema: StructType) -> JdbcTable:
     return JdbcTable(spark, schema=schema, **json.loads(config.read_text(encoding="utf-8")))
 
 
+def _forecast_folder(spark: SparkSession, args: Namespace) -> ParquetTable:
+    return ParquetTable(spark, f"{args.output}/forecast", FORECAST)
+
+
+def _forecast_target(spark: SparkSession, args: Namespace) -> Table:
+    return _database_table(spark, args.database, FORECAST) if args.database else _forecast_folder(spark, args)
+
+
 def _part_list(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.text(path).toDF("part_id") if path else None
 
 
-def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every series and publish the result."""
-    if args.database:
-        target = _database_table(spark, args.database, FORECAST)
-    else:
-        target = ParquetTable(spark, f"{args.output}/forecast", FORECAST)
     report = run_forecast(
         read_stored(spark, args.history),
-        target,
+        _forecast_target(spark, args),
         args.run_date,
         args.output,
         holdout=args.holdout,
@@ -67,11 +91,11 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     print(report)
 
 
-def _batched_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+def _batched_forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast in committed batches; repeat the command to finish a run that was stopped."""
     batches = forecast_in_batches(
         read_stored(spark, args.history),
-        ParquetTable(spark, f"{args.output}/forecast", FORECAST),
+        _forecast_folder(spark, args),
         args.run_date,
         args.output,
         args.run_id,
@@ -82,21 +106,31 @@ def _batched_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
         print(progress)
 
 
-def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish_fallback(spark: SparkSession, args: Namespace) -> None:
+    """Publish the forecast that a run saved when its target refused it."""
+    publish_fallback(spark, args.output, _forecast_target(spark, args), append=args.append)
+
+
+def _extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the recent order lines from a database into a table for the cluster."""
-    source = _database_table(spark, args.database, DEMAND_HISTORY)
-    target = ParquetTable(spark, args.output, DEMAND_HISTORY)
+    source = _database_table(spark, args.source_database, DEMAND_HISTORY)
+    target = ParquetTable(spark, f"{args.output}/demand_history", DEMAND_HISTORY)
     print(extract_history(source, _part_list(spark, args.parts), target, args.history_start))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of demand extracts, setting broken lines aside."""
+    ingest_extracts(spark, args.landing, args.output).groupBy("accepted").count().show()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables and store its result."""
     query = QUERIES[args.name]
-    options = {name: vars(args)[name] for name in inspect.getfullargspec(query).kwonlyargs}
+    options = {name: vars(args)[name] for name in query.__kwdefaults__ or {}}
     store(query(spark, args.data, **options), f"{args.output}/{args.name}").show()
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that land in a folder."""
     job_type, tables = STREAMS[args.name]
     job = job_type(spark, args.output, *(read_stored(spark, vars(args)[table]) for table in tables))
@@ -107,53 +141,58 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.result().show()
 
 
-def _summary(documented: Callable) -> str:
-    return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
+def _add_options(parser: ArgumentParser, *names: str) -> None:
+    for name in names:
+        parser.add_argument(f"--{name}", **_OPTIONS[name])
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sparecast", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _help_texts(documented: Callable) -> dict[str, str]:
+    text = inspect.getdoc(documented)
+    return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=_summary(run))
-        subparser.set_defaults(run=run)
-        return subparser
 
-    forecast = command("forecast", _forecast)
-    batched = command("batched-forecast", _batched_forecast)
-    extract = command("extract", _extract)
-    for job in (forecast, batched):
-        job.add_argument("--history", required=True, help="Parquet table of order lines")
-        job.add_argument("--run-date", required=True, type=date.fromisoformat, help="in the last complete month")
-    for job in (forecast, batched, extract):
-        job.add_argument("--output", required=True, help="folder for the result")
-        job.add_argument("--history-start", type=date.fromisoformat, default=DEFAULT_SETTINGS.history_start)
-    for job in (forecast, extract):
-        job.add_argument("--parts", help="text file with one part number per line; all parts by default")
-        job.add_argument("--database", type=Path, required=job is extract, help=_DATABASE_HELP)
-    forecast.add_argument("--holdout", action="store_true", help="forecast from half a year earlier")
-    batched.add_argument("--run-id", required=True, help="names the run, so that it can be continued")
-    batched.add_argument("--batches", type=int, default=4)
-
-    queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="QUERY")
+def _add_queries(parser: ArgumentParser) -> None:
+    """A subcommand for each query, with an option for each of its dates."""
+    queries = parser.add_subparsers(dest="name", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
-        subparser = queries.add_parser(name, help=_summary(query), description=inspect.getdoc(query))
+        subparser = queries.add_parser(name, **_help_texts(query))
         subparser.add_argument("--data", required=True, help="folder of input tables, as Parquet or CSV")
-        subparser.add_argument("--output", required=True, help="folder for the result and any reports")
+        _add_options(subparser, "output")
         for option, default in (query.__kwdefaults__ or {}).items():
             if isinstance(default, date):
                 flag = f"--{option.replace('_', '-')}"
-                subparser.add_argument(flag, type=date.fromisoformat, default=default, help=f"default {default}")
+                subparser.add_argument(flag, type=date.fromisoformat, default=default, help="default %(default)s")
+
 
-    streams = command("stream", _stream).add_subparsers(dest="name", required=True, metavar="STREAM")
+def _add_streams(parser: ArgumentParser) -> None:
+    streams = parser.add_subparsers(dest="name", required=True, metavar="STREAM")
     for name, (job_type, tables) in STREAMS.items():
-        subparser = streams.add_parser(name, help=_summary(job_type))
+        subparser = streams.add_parser(name, **_help_texts(job_type))
         subparser.add_argument("--feed", required=True, help="folder in which files land")
         subparser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
         subparser.add_argument("--every", help="keep running, with a batch at intervals such as '5 minutes'")
         for table in tables:
             subparser.add_argument(f"--{table}", required=True, help="Parquet table")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="sparecast", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *options: str) -> ArgumentParser:
+        subparser = commands.add_parser(name, **_help_texts(run))
+        subparser.set_defaults(run=run)
+        _add_options(subparser, *options)
+        return subparser
+
+    run_options = ("history", "run-date", "output", "history-start")
+    command("forecast", _forecast, *run_options, "database", "parts", "holdout")
+    command("batched-forecast", _batched_forecast, *run_options, "run-id", "batches")
+    command("publish-fallback", _publish_fallback, "output", "database", "append")
+    command("extract", _extract, "source-database", "output", "history-start", "parts")
+    command("ingest", _ingest, "landing", "output")
+    _add_queries(command("query", _query))
+    _add_streams(command("stream", _stream))
     return parser
 
 

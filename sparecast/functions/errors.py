@@ -1,6 +1,6 @@
 """Forecast errors of single rows, and the aggregates that score a forecast.
 
-The aggregates take a `weight`: how many pairs of an actual and a forecast the row stands for.
+An aggregate's `weight`, where it takes one, is how many pairs of an actual and a forecast the row stands for.
 """
 
 from pyspark.sql import Column
@@ -42,6 +42,11 @@ def wmape(actual: Column, forecast: Column, weight: Column | int = 1) -> Column:
     return F.try_divide(F.sum(F.abs(forecast - actual) * weight), F.sum(F.abs(actual) * weight))
 
 
+def bias(actual: Column, forecast: Column) -> Column:
+    """Total error over total absolute demand: positive where the forecast runs high; null without demand."""
+    return F.try_divide(F.sum(forecast - actual), F.sum(F.abs(actual)))
+
+
 def mse(actual: Column, forecast: Column) -> Column:
     """Mean squared error over the rows where both values are present."""
     return F.avg((forecast - actual) * (forecast - actual))

@@ -56,6 +56,11 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + or_zero(value))
 
 
+def array_mean(values: Column | str) -> Column:
+    """Mean of an array without nulls; null if it is empty."""
+    return F.try_divide(array_sum(values), F.size(values))
+
+
 def array_stddev(values: Column) -> Column:
     """Sample standard deviation of an array without nulls; null for fewer than two values.
 

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from sparecast.operators.order_lines import is_recent, pack_series, usable_lines
 from sparecast.plans.forecast import forecast_packed, forecast_table
-from sparecast.schemas import DEMAND_HISTORY, conform
+from sparecast.schemas import DEMAND_HISTORY, SERIES_DDL, conform
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.sources.tables import FolderTable, ParquetTable
 
 logger = logging.getLogger(__name__)
 
-_PLAN = "batch long, n_rows long"
-_STAGED_SERIES = "part_id string, warehouse_id string, stream_id string, days array<struct<day int, qty double>>, batch long"
+DEFAULT_BATCHES = 4
+
+_BATCH_SIZES = "batch long, n_rows long"
+_STAGED_SERIES = f"{SERIES_DDL}, days array<struct<day int, qty double>>, batch long"
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ def forecast_in_batches(
     run_folder: str,
     run_id: str,
     *,
-    n_batches: int = 4,
+    n_batches: int = DEFAULT_BATCHES,
     settings: ForecastSettings = DEFAULT_SETTINGS,
 ) -> Iterator[Progress]:
     """Empty `target` and fill it batch by batch, yielding after each commit.
@@ -62,18 +64,18 @@ def forecast_in_batches(
     settings.training_days(cutoff)
     run = f"{run_id}-{cutoff}"
     series = ParquetTable(spark, f"{run_folder}/{run}/series", _STAGED_SERIES, partition_by=["batch"])
-    plan = ParquetTable(spark, f"{run_folder}/{run}/plan", _PLAN)
+    sizes = ParquetTable(spark, f"{run_folder}/{run}/batch_sizes", _BATCH_SIZES)
     attempts = ParquetTable(spark, f"{run_folder}/{run}/attempts", "attempt int")
 
-    if not plan.current():
+    if not sizes.current():
         history = conform(source, DEMAND_HISTORY)
         batch = _batch_of_part(history, start, n_batches).alias("batch")
         series.replace(pack_series(history, start, cutoff).select("*", batch))
-        plan.replace(history.where(is_recent(start)).select(batch).groupBy("batch").agg(F.count("*").alias("n_rows")))
+        sizes.replace(history.where(is_recent(start)).groupBy(batch).agg(F.count("*").alias("n_rows")))
 
     target.replace(target.empty(), label=f"{run}-start")
     committed = target.labels()
-    to_do = {batch: n_rows for batch, n_rows in sorted(plan.read().collect()) if f"{run}-{batch}" not in committed}
+    to_do = {batch: n_rows for batch, n_rows in sorted(sizes.read().collect()) if f"{run}-{batch}" not in committed}
     attempt = len(attempts.current()) + 1
     if to_do:
         attempts.append(spark.range(1).select(F.lit(attempt).alias("attempt")))

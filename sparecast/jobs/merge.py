@@ -61,7 +61,7 @@ def refresh_touched_series(
     cutoff, stored = settings.cutoff(run_date), target.read().select(*FORECAST.names)
     touched = materialize(touched_series(arrivals, stored, settings.history_start, cutoff), "touched-series")
     n_touched = touched.count()
-    touched = broadcast_if_small(touched, n_touched)
+    touched = broadcast_if_small(touched)
     lines = with_arrivals(history, arrivals).join(touched, [*SERIES], "semi")
     refitted = forecast_table(forecast_series(lines, cutoff, settings)).withColumn("refreshed", F.lit(True))
     kept = stored.join(touched, [*SERIES], "anti").withColumn("refreshed", F.lit(False))

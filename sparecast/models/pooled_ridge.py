@@ -6,7 +6,7 @@ Tasks reduce their samples to sums of products, Spark adds those up, and only th
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 import numpy as np
@@ -27,33 +27,31 @@ class PooledModel:
     weights: tuple[float, ...]
 
 
-def standardised_samples(daily: DataFrame, keys: Sequence[str], test_from: date, lags: int) -> DataFrame:
-    """The days that follow `lags` known days, from a table with one known `qty` per key and day.
+def standardise(daily: DataFrame, keys: Sequence[str], test_from: date) -> DataFrame:
+    """Add `standard`: `qty` less the series' `mean` and divided by its `scale`.
 
-    `values` lists the day and then the days before it, less the series' `mean` and divided by its `scale`.
-    Both come from the days before `test_from`; a series without such days has no samples.
+    Both come from the days before `test_from`, and a series without such days is left out. `daily` has one
+    known `qty` per key and day, so the calendar bounds every window.
     """
-    series = Window.partitionBy(*keys)
-    in_order = series.orderBy("ds")
+    series = Window.partitionBy(*keys).orderBy("ds").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     training_qty = F.when(F.col("ds") < test_from, F.col("qty"))
-    deviation = F.stddev_pop(training_qty).over(series)
+    mean, deviation = F.avg(training_qty).over(series), F.stddev_pop(training_qty).over(series)
     return (
-        daily.withColumns(
-            {"mean": F.avg(training_qty).over(series), "scale": F.when(deviation > 0, deviation).otherwise(1.0)}
-        )
+        daily.withColumns({"mean": mean, "scale": deviation})
         .where(F.col("mean").isNotNull())
+        .replace(0.0, 1.0, "scale")
         .withColumn("standard", (F.col("qty") - F.col("mean")) / F.col("scale"))
-        .withColumns(
-            {
-                "values": F.array("standard", *(F.lag("standard", k).over(in_order) for k in range(1, lags + 1))),
-                "reaches_back": F.datediff("ds", F.lag("ds", lags).over(in_order)),
-            }
-        )
-        .where(F.col("reaches_back") == lags)
-        .select(*keys, "ds", "qty", "mean", "scale", "values")
     )
 
 
+def lagged_samples(standardised: DataFrame, keys: Sequence[str], lags: int) -> DataFrame:
+    """The days that follow `lags` known days. `values` lists the day's `standard` value and then theirs."""
+    in_order = Window.partitionBy(*keys).orderBy("ds")
+    values = F.array("standard", *(F.lag("standard", back).over(in_order) for back in range(1, lags + 1)))
+    has_no_gap = F.datediff("ds", F.lag("ds", lags).over(in_order)) == lags
+    return standardised.withColumns({"values": values, "has_no_gap": has_no_gap}).where("has_no_gap")
+
+
 def fit(samples: DataFrame, lags: int, penalty: float) -> PooledModel:
     """Fit the shared model. Without samples it predicts every series' mean."""
     size = lags + 2
@@ -80,11 +78,13 @@ def backtest(
     daily: DataFrame, keys: Sequence[str], test_from: date, lags: int = 24, penalty: float = 1.0
 ) -> DataFrame:
     """Fit on the days before `test_from` and predict each later day from the actual days before it."""
-    samples = standardised_samples(daily, keys, test_from, lags)
-    model = fit(samples.where(F.col("ds") < test_from), lags, penalty)
+    training = standardise(daily.where(F.col("ds") < test_from), keys, test_from)
+    model = fit(lagged_samples(training, keys, lags), lags, penalty)
+    # Starting `lags` days early makes the first test day the first one that can have a sample.
+    later = standardise(daily, keys, test_from).where(F.col("ds") >= test_from - timedelta(days=lags))
     terms = (F.col("values")[lag] * weight for lag, weight in enumerate(model.weights, 1))
     prediction = reduce(operator.add, terms, F.lit(model.intercept)) * F.col("scale") + F.col("mean")
-    tested = samples.where(F.col("ds") >= test_from)
+    tested = lagged_samples(later, keys, lags)
     return tested.select(*keys, "ds", F.col("qty").alias("actual"), prediction.alias("prediction"))
 
 

@@ -99,9 +99,9 @@ def forecast_days(models: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 
 def predict_next_day(recent: Column, settings: ForecastSettings) -> Column:
-    """The floored prediction of a model table's row from the `recent` days, newest first."""
-    raw = F.col("intercept") + array_sum(F.zip_with("weights", recent, lambda weight, qty: weight * qty))
-    return replace_below(finite(raw), settings.daily_floor, 0.0)
+    """The floored prediction of a model table's row from a list of `lag` and `qty`; absent lags count as 0."""
+    terms = F.transform(recent, lambda day: F.element_at("weights", day["lag"]) * day["qty"])
+    return replace_below(finite(F.col("intercept") + array_sum(terms)), settings.daily_floor, 0.0)
 
 
 def grid_errors(

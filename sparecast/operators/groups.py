@@ -1,18 +1,22 @@
 """Window computations that stay parallel when one key holds a large share of the rows.
 
 A window partitioned by key sends all rows of a key to one task. `Groups` first counts the rows per key.
-Ordinary groups then take plain windows, which share a single shuffle. Oversized groups are cut into
-ordered slices that are computed side by side and stitched together, with the same result.
+Ordinary groups then take plain windows, which share a single shuffle. Oversized groups get the same
+result by other means:
+
+* Totals are aggregated and joined back.
+* Running aggregates are computed in ordered slices, each of which is told the aggregate of the earlier ones.
+* Lags are computed in blocks of numbered rows, each of which borrows the few rows before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparecast.operators.joins import broadcast_if_small
+from sparecast.operators.joins import lookup_table
 from sparecast.session import materialize, task_count
 
 MAX_GROUP_ROWS_SETTING = "spark.sparecast.maxGroupRows"
@@ -20,7 +24,18 @@ DEFAULT_MAX_GROUP_ROWS = 50_000
 
 Step = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+
+class _Running(NamedTuple):
+    """An aggregate, and how to combine its results for two runs of rows. Either result may be null."""
+
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+_SUM = _Running(F.sum, lambda first, second: F.coalesce(first + second, first, second))
+_MAX = _Running(F.max, F.greatest)
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -28,6 +43,15 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int = 1) -> DataFrame:
+    """Each key's first `count` rows, numbered from 1 in `place`.
+
+    Spark applies such a limit before the shuffle too, so each task passes on at most `count` rows of a key.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by non-null keys, with the oversized groups, if any, set apart."""
@@ -35,18 +59,16 @@ class Groups:
     keys: tuple[str, ...]
     ordinary: DataFrame
     oversized: DataFrame | None = None
-    n_oversized: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Self:
-        """Group `rows`. This runs one aggregate over the key columns."""
+        """Group `rows`. This runs an aggregate over the key columns at once."""
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         large = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).drop("_size")
-        n_large = large.count()
-        if not n_large:
+        if not large.count():
             return cls(keys, rows)
-        large = broadcast_if_small(materialize(large, "oversized-keys"), n_large)
-        return cls(keys, rows.join(large, [*keys], "anti"), rows.join(large, [*keys], "semi"), n_large)
+        large = lookup_table(large, "oversized-keys")
+        return cls(keys, rows.join(large, [*keys], "anti"), rows.join(large, [*keys], "semi"))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -65,39 +87,34 @@ class Groups:
 
         def by_join(rows: DataFrame) -> DataFrame:
             totals = rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in aggregates.items()))
-            return rows.join(broadcast_if_small(totals, self.n_oversized), [*self.keys])
+            return rows.join(lookup_table(totals, "group-totals"), [*self.keys])
 
         return self._apply(by_window, by_join)
 
     def with_running_sums(self, order: Order, **values: Column) -> Self:
         """Add sums up to and including each row. `order` must not have ties within a group."""
-        return self._with_running(order, values, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+        return self._with_running(_SUM, order, values)
 
     def with_running_maxima(self, order: Order, **values: Column) -> Self:
         """Add maxima up to and including each row. `order` must not have ties within a group."""
-        return self._with_running(order, values, F.max, F.greatest)
+        return self._with_running(_MAX, order, values)
 
-    def numbered(self, order: Order, columns: WindowColumns | None = None, lookback: int = 0) -> Self:
+    def numbered(self, order: Order, columns: WindowColumns = lambda window: {}, lookback: int = 0) -> Self:
         """Add `position`, counted from 1, and window `columns` that see at most `lookback` earlier rows.
 
         Only exact copies may tie in `order`.
         """
 
-        def over(window: WindowSpec) -> dict[str, Column]:
-            return dict(columns(window)) if columns else {}
-
         def by_window(rows: DataFrame) -> DataFrame:
             window = Window.partitionBy(*self.keys).orderBy(*order)
-            return rows.withColumns({"position": F.row_number().over(window).cast("long"), **over(window)})
+            return rows.withColumns({"position": F.row_number().over(window).cast("long"), **columns(window)})
 
         def by_blocks(rows: DataFrame) -> DataFrame:
             # Copies cannot be told apart by a range, so they travel as one row with a count.
             counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-            runs = _running_in_slices(
-                counted, self.keys, order, {"_last": F.col("_copies")}, F.sum, lambda a, b: F.coalesce(a + b, b)
-            )
+            runs = _running_in_slices(counted, self.keys, _SUM, order, {"_last": F.col("_copies")})
             window = Window.partitionBy(*self.keys, "_block").orderBy("position")
-            blocks = _expand_into_blocks(runs, self.keys, lookback).withColumns(over(window))
+            blocks = _expand_into_blocks(runs, self.keys, lookback).withColumns(columns(window))
             return blocks.where(~F.col("_borrowed")).drop("_block", "_borrowed")
 
         return self._apply(by_window, by_blocks)
@@ -106,13 +123,12 @@ class Groups:
         oversized = None if self.oversized is None else oversized_step(self.oversized)
         return replace(self, ordinary=ordinary_step(self.ordinary), oversized=oversized)
 
-    def _with_running(
-        self, order: Order, values: Mapping[str, Column], aggregate: Callable, combine: Callable
-    ) -> Self:
+    def _with_running(self, running: _Running, order: Order, values: Mapping[str, Column]) -> Self:
         so_far = _rows_so_far(self.keys, order)
+        by_window = {name: running.aggregate(value).over(so_far) for name, value in values.items()}
         return self._apply(
-            lambda rows: rows.withColumns({name: aggregate(v).over(so_far) for name, v in values.items()}),
-            lambda rows: _running_in_slices(rows, self.keys, order, values, aggregate, combine),
+            lambda rows: rows.withColumns(by_window),
+            lambda rows: _running_in_slices(rows, self.keys, running, order, values),
         )
 
 
@@ -121,30 +137,29 @@ def _rows_so_far(keys: Sequence[str], order: Order, last: int = Window.currentRo
 
 
 def _running_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    values: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: Sequence[str], running: _Running, order: Order, values: Mapping[str, Column]
 ) -> DataFrame:
     """Running aggregates as the aggregate of all earlier slices, combined with that within the slice."""
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    n_tasks, slice_keys = task_count(rows.sparkSession), [*keys, "_slice"]
+    ranged = rows.repartitionByRange(n_tasks, *keys, *order)
     # Range bounds come from a sample, so the slices are fixed on storage before they are read twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-    slice_keys = [*keys, "_slice"]
-    earlier_slices, within_slice = _rows_so_far(keys, ["_slice"], -1), _rows_so_far(slice_keys, order)
-    carried = (
-        sliced.groupBy(slice_keys)
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .withColumn("_carry", F.struct(*(aggregate(F.col(n)).over(earlier_slices).alias(n) for n in values)))
-        .select(*slice_keys, "_carry")
+
+    earlier_slices = _rows_so_far(keys, ["_slice"], last=-1)
+    carry = F.struct(*(running.aggregate(F.col(name)).over(earlier_slices).alias(name) for name in values))
+    slice_totals = sliced.groupBy(slice_keys).agg(
+        *(running.aggregate(value).alias(name) for name, value in values.items())
     )
-    running = {
-        name: combine(F.col("_carry")[name], aggregate(value).over(within_slice))
+    carried = lookup_table(slice_totals.select(*slice_keys, carry.alias("_carry")), "slice-totals")
+
+    within_slice = _rows_so_far(slice_keys, order)
+    results = {
+        name: running.combine(F.col("_carry")[name], running.aggregate(value).over(within_slice))
         for name, value in values.items()
     }
-    return sliced.join(carried, slice_keys).withColumns(running).drop("_slice", "_carry")
+    # Rows of one key compress so well that Spark would merge their slices into one task again if it could.
+    task_per_slice = sliced.join(carried, slice_keys).repartitionById(n_tasks, "_slice")
+    return task_per_slice.withColumns(results).drop("_slice", "_carry")
 
 
 def _expand_into_blocks(runs: DataFrame, keys: Sequence[str], lookback: int) -> DataFrame:

@@ -1,25 +1,42 @@
-"""Joins whose strategy follows from a measured size."""
+"""Joining a large table to a lookup table, with a strategy that follows from the lookup's measured size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+from sparecast.functions.numbers import or_zero
+from sparecast.session import materialize
 
-# A generous size for a row of a few keys and numbers in a hash table.
-KEY_ROW_BYTES = 256
+MAX_BROADCAST_SETTING = "spark.sparecast.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What a join's hash table needs for each row beyond its values.
+ROW_OVERHEAD_BYTES = 32
 
-def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = KEY_ROW_BYTES) -> DataFrame:
-    """Mark `rows` for broadcast if their counted size allows it.
 
-    Beyond that size the join shuffles both sides, and adaptive execution splits its skewed partitions.
+def total_bytes() -> Column:
+    """An aggregate that measures rows of any layout by their length as JSON, so long keys count in full."""
+    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES))
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Mark `rows` for broadcast if their `total_bytes`, measured here unless given, are within the limit.
+
+    Beyond the limit the join shuffles both sides, and adaptive execution splits its skewed partitions. Spark
+    does that only where both sides come straight from a shuffle, which the rebalance ensures.
     """
-    return F.broadcast(rows) if n_rows * row_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    if n_bytes is None:
+        [n_bytes] = rows.agg(total_bytes()).first()
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return F.broadcast(rows) if n_bytes <= limit else rows.hint("rebalance").hint("merge")
+
+
+def lookup_table(rows: DataFrame, name: str) -> DataFrame:
+    """`broadcast_if_small` for rows that are too costly to compute once for measuring and again for each join."""
+    return broadcast_if_small(materialize(rows, name))
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `listed`, a table of any length. Null keys are never listed."""
-    wanted = listed.select(*keys).distinct()
-    return rows.join(broadcast_if_small(wanted, wanted.count()), list(keys), "left_semi")
+    return rows.join(broadcast_if_small(listed.select(*keys).distinct()), list(keys), "left_semi")

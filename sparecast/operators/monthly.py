@@ -1,10 +1,14 @@
-"""Monthly demand per part as ordered series that start with the part's first demand."""
+"""Monthly demand per part, trimmed so that each part's series starts with its first demand.
+
+The zeros before a part's launch say nothing about its demand and would drag down every statistic.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import finite
 from sparecast.operators.groups import Groups
+from sparecast.operators.joins import lookup_table
 from sparecast.schemas import PART_DEMAND
 
 # The attributes that describe a part's segment and go into its features.
@@ -18,7 +22,13 @@ def monthly_rows(part_demand: DataFrame) -> DataFrame:
 
 def placed_rows(part_demand: DataFrame) -> DataFrame:
     """The monthly rows that have a place in a series: a part and a period."""
-    return monthly_rows(part_demand).where(F.col("part_id").isNotNull() & F.col("period_start").isNotNull())
+    is_placed = F.col("part_id").isNotNull() & F.col("period_start").isNotNull()
+    return monthly_rows(part_demand).where(is_placed).drop("period_type")
+
+
+def row_order() -> list[Column]:
+    """A part's rows by period. A restated period is ordered by its other columns, so runs always agree."""
+    return [F.asc_nulls_last(name) for name in PART_DEMAND.names if name not in ("part_id", "period_type")]
 
 
 def has_demand() -> Column:
@@ -26,20 +36,30 @@ def has_demand() -> Column:
     return ~F.col("qty").eqNullSafe(0)
 
 
-def row_order() -> list[Column]:
-    """A part's rows by period. A restated period is ordered by its other columns, so runs always agree."""
-    return [F.asc_nulls_last(name) for name in PART_DEMAND.names if name not in ("part_id", "period_type")]
+def has_started() -> Column:
+    """Whether a row lies at or after its part's `first_period`, and so survives trimming."""
+    return F.col("period_start") >= F.col("first_period")
+
 
+def first_periods(placed: DataFrame) -> DataFrame:
+    """The `first_period` with demand of every part that has one among the `placed_rows`."""
+    return placed.where(has_demand()).groupBy("part_id").agg(F.min("period_start").alias("first_period"))
 
-def trim_leading_zeros(part_demand: DataFrame) -> Groups:
-    """Each part's monthly rows from its first demand on; parts that never sold have none.
 
-    `n_trimmed` counts the rows that the part lost.
+def trimmed_rows(part_demand: DataFrame) -> DataFrame:
+    """The trimmed rows in no order, for reports that aggregate them.
+
+    Only zeros can be trimmed, so all other rows reach the aggregate without a join or a shuffle.
     """
-    period, first_period = F.col("period_start"), F.col("first_period")
-    return (
-        Groups.of(placed_rows(part_demand).drop("period_type"), "part_id")
-        .with_totals(first_period=F.min(F.when(has_demand(), period)))
-        .with_totals(n_trimmed=F.count_if(period < first_period))
-        .transform(lambda rows: rows.where(period >= first_period).drop("first_period"))
-    )
+    placed = placed_rows(part_demand)
+    zeros = placed.where(~has_demand()).join(lookup_table(first_periods(placed), "first-periods"), "part_id")
+    return placed.where(has_demand()).unionByName(zeros.where(has_started()).drop("first_period"))
+
+
+def trimmed_groups(part_demand: DataFrame, **totals_before_trimming: Column) -> Groups:
+    """The trimmed rows by part, for plans that put them in order and so shuffle them anyway."""
+    first_period = F.min(F.when(has_demand(), F.col("period_start")))
+    parts = Groups.of(placed_rows(part_demand), "part_id").with_totals(first_period=first_period)
+    if totals_before_trimming:
+        parts = parts.with_totals(**totals_before_trimming)
+    return parts.transform(lambda rows: rows.where(has_started()).drop("first_period"))

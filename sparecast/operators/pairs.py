@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparecast.functions.errors import BUCKET_EDGES, error_bucket, percentage_error
 from sparecast.functions.numbers import or_zero
 from sparecast.operators.groups import Groups, max_group_rows
-from sparecast.operators.joins import broadcast_if_small
+from sparecast.operators.joins import lookup_table
 from sparecast.session import materialize, task_count
 
 # `pair_with_quantiles` shifts the rank of an error by at most 2 / QUANTILE_SLICES of the key's pairs.
@@ -31,6 +31,11 @@ def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def _spread_distinct(actuals: DataFrame) -> DataFrame:
+    """The distinct actuals with their `copies`, dealt to all cores because each one is about to fan out."""
+    return _count_copies(actuals).repartition(task_count(actuals.sparkSession))
+
+
 def _lowest_value(holds: Callable[[Column], Column], near: Column, margin: Column) -> Column:
     """By bisection, the lowest double within `margin` of `near` from which on a condition holds."""
 
@@ -72,7 +77,7 @@ def pair_with_ranges(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[st
     `weight`. Both are differences of running totals over the key's sorted forecasts.
     """
     asker = F.struct(*(name for name in actuals.columns if name not in keys), "copies").alias("asker")
-    probes = _count_copies(actuals).select(
+    probes = _spread_distinct(actuals).select(
         *keys, asker, F.posexplode_outer(_range_starts(F.col("actual"))).alias("probe", "forecast")
     )
     merged = materialize(probes.unionByName(_count_copies(forecasts), allowMissingColumns=True), "probes")
@@ -112,11 +117,10 @@ def pair_with_quantiles(actuals: DataFrame, forecasts: DataFrame, keys: Sequence
         .rows()
     )
     slices = ranked.groupBy(*keys, F.floor((F.col("up_to") - 1) / F.col("n") * QUANTILE_SLICES).alias("slice"))
-    points = materialize(slices.agg(F.min("forecast").alias("forecast"), F.sum("copies").alias("count")), "points")
+    points = slices.agg(F.min("forecast").alias("forecast"), F.sum("copies").alias("count"))
     return (
-        _count_copies(actuals)
-        .repartition(task_count(actuals.sparkSession))
-        .join(broadcast_if_small(points, points.count()), list(keys))
+        _spread_distinct(actuals)
+        .join(lookup_table(points, "forecast-quantiles"), list(keys))
         .select(*actuals.columns, "forecast", (F.col("count") * F.col("copies")).alias("weight"))
         .withColumn("bucket", error_bucket(percentage_error(F.col("actual"), F.col("forecast"))))
     )

@@ -67,15 +67,16 @@ def estimate_weighted_quantiles(
     midpoints = ", ".join(f"{(index + 0.5) / SKETCH_POINTS}D" for index in range(SKETCH_POINTS))
     sketch = F.percentile_approx(column, F.expr(f"array({midpoints})"), SKETCH_ACCURACY)
     group = Window.partitionBy(*keys)
-    points = (
+    sketches = (
         rows.withColumn("digit", F.explode(F.sequence(F.lit(0), highest_digit)))
         .where(F.bit_get(weight, "digit") == 1)
         .groupBy(*keys, "digit")
-        .agg(F.call_function("shiftleft", F.count("*"), F.col("digit")).alias("mass"), sketch.alias("points"))
+        .agg(F.expr("shiftleft(count(*), digit)").alias("mass"), sketch.alias("points"))
         .withColumn("n", F.sum("mass").over(group))
-        .select(*keys, "n", (F.col("mass") / F.col("n") / SKETCH_POINTS).alias("share"), F.explode("points").alias("point"))
-        .withColumn("reached", F.sum("share").over(group.orderBy("point")))
     )
+    share_of_point = F.col("mass") / F.col("n") / SKETCH_POINTS
+    reached = F.sum(share_of_point).over(group.orderBy("point"))
+    points = sketches.select(*keys, "n", "mass", F.explode("points").alias("point")).withColumn("reached", reached)
     estimates = (
         F.min(F.when(F.col("reached") >= fraction, F.col("point"))).alias(name)
         for name, fraction in fractions.items()

@@ -4,12 +4,13 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions import errors
 from sparecast.functions.numbers import array_sum, finite, round_half_even
 from sparecast.models import ridge
+from sparecast.operators.groups import first_rows
 from sparecast.operators.order_lines import pack_series, usable_lines
 from sparecast.operators.splits import draw_condition
 from sparecast.operators.statistics import with_overall
@@ -74,12 +75,10 @@ def accuracy_by_horizon(forecasts: DataFrame) -> DataFrame:
 
 def latest_classes(history: DataFrame, start: date) -> DataFrame:
     """Each series' `qty_class` and `price_class` as of its latest usable line; ties go to the lowest."""
-    newest_first = Window.partitionBy(*SERIES).orderBy(
-        F.desc("date_key"), F.asc_nulls_last("qty_class"), F.asc_nulls_last("price_class")
-    )
-    # Spark applies this limit before the shuffle too, so each task passes on one line per series.
-    ranked = usable_lines(history, start).withColumn("rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("rank") == 1).select(*SERIES, "qty_class", "price_class")
+    classes = ("qty_class", "price_class")
+    last_seen = usable_lines(history, start).groupBy(*SERIES, *classes).agg(F.max("date_key").alias("date_key"))
+    newest_first = [F.desc("date_key"), *map(F.asc_nulls_last, classes)]
+    return first_rows(last_seen, SERIES, newest_first).select(*SERIES, *classes)
 
 
 def accuracy_by_class(forecasts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -103,14 +102,9 @@ def accuracy_by_class(forecasts: DataFrame, classes: DataFrame) -> DataFrame:
 def worst_series(forecasts: DataFrame, per_warehouse: int = 10) -> DataFrame:
     """Each warehouse's series that a `holdout` missed by the most units."""
     totals = ("forecast_qty", "actual_qty", "abs_error")
-    worst_first = Window.partitionBy("warehouse_id").orderBy(F.desc("abs_error"), "part_id", "stream_id")
-    return (
-        _series_totals(forecasts)
-        .withColumns({name: round_half_even(F.col(name)) for name in totals})
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= per_warehouse)
-        .select("warehouse_id", "place", "part_id", "stream_id", *totals)
-    )
+    rounded = _series_totals(forecasts).withColumns({name: round_half_even(F.col(name)) for name in totals})
+    worst = first_rows(rounded, ["warehouse_id"], [F.desc("abs_error"), "part_id", "stream_id"], per_warehouse)
+    return worst.select("warehouse_id", "place", "part_id", "stream_id", *totals)
 
 
 def _standing_figures(standing: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -25,7 +25,7 @@ from sparecast.functions.numbers import (
 )
 from sparecast.models import ridge
 from sparecast.operators.band import DEFAULT_BAND, Band
-from sparecast.operators.order_lines import pack_series, usable_lines, with_arrivals
+from sparecast.operators.order_lines import pack_series, with_arrivals
 from sparecast.schemas import LAUNCH, LAUNCH_MONTHS, SERIES, SERIES_MONTH
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings, add_months
 
@@ -91,16 +91,25 @@ def floor_and_cap_impact(forecast: DataFrame) -> DataFrame:
     )
 
 
+def with_recent_band(forecast: DataFrame, band: Band = DEFAULT_BAND) -> DataFrame:
+    """Add `band_low` and `band_high`: percentiles of the series' latest history months."""
+    recent = F.col("recent")
+    bounds = {"band_low": sorted_quantile(recent, band.low), "band_high": sorted_quantile(recent, band.high)}
+    latest_months = F.sort_array(F.slice(F.reverse("history"), 1, band.size))
+    return forecast.withColumn("recent", latest_months).withColumns(bounds).drop("recent")
+
+
 def clamp_to_recent_months(forecast: DataFrame, band: Band = DEFAULT_BAND) -> DataFrame:
     """Forecast months, held within percentiles of the series' latest history months."""
-    banded = forecast.withColumn("recent", F.sort_array(F.slice(F.reverse("history"), 1, band.size))).withColumns(
-        {
-            "band_low": sorted_quantile(F.col("recent"), band.low),
-            "band_high": sorted_quantile(F.col("recent"), band.high),
-        }
-    )
+    months = forecast_months(with_recent_band(forecast, band))
     clamped = clamp(F.col("qty"), F.col("band_low"), F.col("band_high"))
-    return forecast_months(banded).select(*SERIES_MONTH, "qty", "band_low", "band_high", clamped.alias("clamped_qty"))
+    return months.select(*SERIES_MONTH, "qty", "band_low", "band_high", clamped.alias("clamped_qty"))
+
+
+def year_earlier(horizon: Column) -> Column:
+    """The series' demand twelve months before a forecast month; null where the history is too short."""
+    first_forecast_index = F.size("history")
+    return F.get("history", first_forecast_index + (horizon - 1) - 12)
 
 
 def network_totals(forecast: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def network_totals(forecast: DataFrame) -> DataFrame:
         "year",
         "month",
         "qty",
-        F.get("history", F.size("history") + F.col("horizon") - 13).alias("prior_year_qty"),
+        year_earlier(F.col("horizon")).alias("prior_year_qty"),
         F.col("part_id").alias("part"),
         F.col("warehouse_id").alias("warehouse"),
         F.col("stream_id").alias("stream"),

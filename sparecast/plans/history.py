@@ -1,4 +1,4 @@
-"""The order-line history reshaped: gap-free days and months, stream columns and launch curves."""
+"""The order-line history reshaped: gap-free days and months, demand patterns, stream columns, launch curves."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.functions import intermittent
 from sparecast.functions.dates import year_and_month
+from sparecast.functions.numbers import array_mean
 from sparecast.operators.calendar import fill_calendar
 from sparecast.operators.order_lines import daily_sums, monthly_sums, usable_lines
 from sparecast.operators.splits import split_by_time
@@ -43,6 +45,21 @@ def months_with_cap(history: DataFrame, cutoff: date, settings: ForecastSettings
     )
 
 
+def with_demand_pattern(series: DataFrame, months: str) -> DataFrame:
+    """From a list of gap-free months, add the `sizes` and `intervals` of its demands and their `pattern`."""
+    demands = {"sizes": intermittent.demand_sizes(months), "intervals": intermittent.demand_intervals(months)}
+    measures = {"mean_interval": array_mean("intervals"), "size_variation": intermittent.size_variation(F.col("sizes"))}
+    pattern = intermittent.demand_pattern(F.col("mean_interval"), F.col("size_variation"))
+    return series.withColumns(demands).withColumns(measures).withColumn("pattern", pattern)
+
+
+def demand_patterns(history: DataFrame, start: date, cutoff: date) -> DataFrame:
+    """Every series classed by how often and how evenly it had demand in the months before `cutoff`."""
+    series = with_demand_pattern(monthly_sums(usable_lines(history, start), SERIES, start, cutoff), "months")
+    n_demands = F.size("sizes").alias("n_demand_months")
+    return series.select(*SERIES, n_demands, "mean_interval", "size_variation", "pattern")
+
+
 def stream_columns(history: DataFrame, start: date, streams: Sequence[str] = STREAMS) -> DataFrame:
     """Daily demand per part and warehouse, with a column for each of `streams` and one for all others."""
     stream = F.col("stream_id")

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.dates import month_key_label, year_and_month
 from sparecast.functions.labels import label_pieces, series_label
 from sparecast.functions.numbers import finite, or_zero
 from sparecast.operators.order_lines import daily_sums, distinct_entries, is_recent, usable_lines
-from sparecast.operators.statistics import QUARTILES, SKETCH_ACCURACY, with_overall
+from sparecast.operators.statistics import QUARTILES, SKETCH_ACCURACY
 from sparecast.schemas import DEMAND_HISTORY, SERIES
 from sparecast.settings import date_key
 
@@ -50,15 +50,17 @@ def heavy_parts(history: DataFrame, start: date, min_share: float = 0.001) -> Da
     are then counted, so the long tail of parts is never shuffled.
     """
     parts = history.where(is_recent(start) & F.col("part_id").isNotNull()).select("part_id")
-    [candidates] = parts.freqItems(["part_id"], min_share / 2).first()
-    listed = history.sparkSession.createDataFrame([(part,) for part in candidates], "candidate string")
+    candidates = parts.freqItems(["part_id"], min_share / 2).select(F.explode("part_id_freqItems").alias("candidate"))
+    # All other parts are counted together under a null candidate, which makes the counts add up to the total.
     counts = (
-        parts.join(F.broadcast(listed), F.col("part_id") == F.col("candidate"), "left")
+        parts.join(F.broadcast(candidates), F.col("part_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("part_id"))
         .agg(F.count("*").alias("estimated_rows"))
     )
-    return with_overall(counts, total_rows=F.sum("estimated_rows")).where(
-        F.col("part_id").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= min_share)
+    return (
+        counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
+        .select(F.inline("counts"), "total_rows")
+        .where(F.col("part_id").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= min_share))
     )
 
 
@@ -138,7 +140,7 @@ def label_audit(history: DataFrame, start: date) -> DataFrame:
 def restatement(history: DataFrame, arrivals: DataFrame, start: date, cutoff: date) -> DataFrame:
     """How much late bookings change each warehouse's months before `cutoff`."""
 
-    def by_closed_month(lines: DataFrame):
+    def by_closed_month(lines: DataFrame) -> GroupedData:
         closed = usable_lines(lines, start).where(F.col("date_key") < date_key(cutoff))
         return closed.groupBy("warehouse_id", *year_and_month("ds"))
 

@@ -14,11 +14,10 @@ from sparecast.functions import errors
 from sparecast.functions.dates import month_key_label
 from sparecast.functions.numbers import finite, replace_below
 from sparecast.operators.groups import max_group_rows
-from sparecast.operators.joins import broadcast_if_small
+from sparecast.operators.joins import lookup_table
 from sparecast.operators.pairs import join_in_tiles, pair_with_quantiles, pair_with_ranges
 from sparecast.operators.statistics import estimate_weighted_quantiles
 from sparecast.schemas import LAUNCH, LAUNCH_MONTHS
-from sparecast.session import materialize
 
 SCORED_MONTHS = range(2, len(LAUNCH_MONTHS) + 1)
 ERROR_PERCENTILES = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
@@ -113,10 +112,9 @@ def _join_ordinary_keys(actuals: DataFrame, forecasts: DataFrame) -> tuple[DataF
         .where(too_many_pairs | (n_right > MAX_FAN_OUT))
         .select(_launch(), n_left.alias("n_left"), n_right.alias("n_right"))
     )
-    n_crowded = crowded.count()
-    if not n_crowded:
+    if not crowded.count():
         return left.join(right, "launch", "left"), None
-    crowded = broadcast_if_small(materialize(crowded, "crowded-launches"), n_crowded)
+    crowded = lookup_table(crowded, "crowded-launches")
     joined = left.join(crowded, "launch", "anti").join(right.join(crowded, "launch", "anti"), "launch", "left")
     unmatched = left.join(crowded.where(F.col("n_right") == 0), "launch", "semi")
     matched = crowded.where((F.col("n_left") > 0) & (F.col("n_right") > 0))

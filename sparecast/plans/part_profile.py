@@ -4,23 +4,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import or_zero
-from sparecast.operators.monthly import SEGMENT, monthly_rows, placed_rows, row_order, trim_leading_zeros
+from sparecast.operators.monthly import (
+    SEGMENT,
+    first_periods,
+    has_started,
+    monthly_rows,
+    placed_rows,
+    row_order,
+    trimmed_groups,
+    trimmed_rows,
+)
 from sparecast.operators.statistics import describe
 
 CLASS_COLUMNS = ("freq_class", "price_class", "qty_class", "is_slow_mover", "has_substitute")
 
 
 def trimmed_series(part_demand: DataFrame) -> DataFrame:
-    """Each part's rows from its first demand on, numbered from 1."""
-    numbered = trim_leading_zeros(part_demand).numbered(row_order()).rows()
+    """Each part's rows from its first demand on, numbered from 1. `n_trimmed` counts the rows that it lost."""
+    numbered = trimmed_groups(part_demand, n_trimmed=F.count_if(~has_started())).numbered(row_order()).rows()
     position, n_trimmed = F.col("position").cast("int"), F.col("n_trimmed").cast("int")
     return numbered.select("part_id", position, "period_start", "qty", *SEGMENT, n_trimmed)
 
 
 def preview(part_demand: DataFrame, n_rows: int = 5) -> DataFrame:
-    """The first trimmed rows in part and time order."""
-    order = ["part_id", *row_order()]
-    first = trim_leading_zeros(part_demand).rows().orderBy(*order).limit(n_rows)
+    """The first trimmed rows in part and time order. They come from at most as many parts."""
+    placed, order = placed_rows(part_demand), ["part_id", *row_order()]
+    first_parts = F.broadcast(first_periods(placed).orderBy("part_id").limit(n_rows))
+    first = placed.join(first_parts, "part_id").where(has_started()).orderBy(*order).limit(n_rows)
     row_no = F.row_number().over(Window.orderBy(*order))
     return first.select(row_no.alias("row_no"), "part_id", "period_start", "qty", *SEGMENT)
 
@@ -49,7 +59,7 @@ def demand_profile(part_demand: DataFrame) -> DataFrame:
         columns = F.lit(name).alias("section"), label.alias("label"), value.cast("double").alias("value")
         return rows.select(*columns).where(F.col("label").isNotNull())
 
-    trimmed = trim_leading_zeros(part_demand).rows()
+    trimmed = trimmed_rows(part_demand)
     lengths = trimmed.groupBy("part_id").agg(F.count("qty").alias("n_known"))
     values = (
         section("qty_class", monthly_rows(part_demand), F.col("qty_class"), F.col("qty"))
@@ -64,8 +74,7 @@ def demand_profile(part_demand: DataFrame) -> DataFrame:
 def class_inventory(part_demand: DataFrame) -> DataFrame:
     """The values of each class column among the trimmed rows, with their rows and parts."""
     return (
-        trim_leading_zeros(part_demand)
-        .rows()
+        trimmed_rows(part_demand)
         .groupBy("part_id", *CLASS_COLUMNS)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("non_slow", F.col("is_slow_mover") == "n")
@@ -83,7 +92,7 @@ def class_inventory(part_demand: DataFrame) -> DataFrame:
 
 def segment_parts(part_demand: DataFrame) -> DataFrame:
     """One row per segment and part in it. A part whose classes changed is in several segments."""
-    return trim_leading_zeros(part_demand).rows().select(*SEGMENT, "part_id").dropna().distinct()
+    return trimmed_rows(part_demand).select(*SEGMENT, "part_id").dropna().distinct()
 
 
 def segment_lists(part_demand: DataFrame) -> DataFrame:
@@ -93,12 +102,14 @@ def segment_lists(part_demand: DataFrame) -> DataFrame:
 
 
 def class_series(part_demand: DataFrame, qty_class: str) -> DataFrame:
-    """Each part's trimmed rows of one quantity class, as time-ordered lists for a chart."""
+    """Each part's trimmed rows of one quantity class, as time-ordered lists for a chart.
+
+    Copies of a point are shuffled as one row with a count, and are only spelled out in the result.
+    """
     point = F.struct("period_start", F.col("qty").isNull().alias("nulls_last"), "qty", "copies")
     points = F.transform(F.sort_array(F.collect_list(point)), lambda run: F.array_repeat(run, run["copies"]))
     return (
-        trim_leading_zeros(part_demand)
-        .rows()
+        trimmed_rows(part_demand)
         .where(F.col("qty_class") == qty_class)
         .groupBy("part_id", "period_start", "qty")
         .agg(F.count("*").cast("int").alias("copies"))

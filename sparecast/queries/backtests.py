@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparecast.plans import backtest
+from sparecast.plans import alternatives, backtest
 from sparecast.queries.defaults import HISTORY_START, RUN_DATE
 from sparecast.settings import DEFAULT_SETTINGS, add_months
 from sparecast.sources.datasets import load_table
@@ -16,10 +16,13 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "demand_history")
 
 
+def _holdout(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    return backtest.holdout(_history(spark, data_dir), DEFAULT_SETTINGS.holdout_cutoff(run_date))
+
+
 def holdout_accuracy_by_month(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The holdout forecast's errors and error buckets for each month ahead."""
-    cutoff = DEFAULT_SETTINGS.holdout_cutoff(run_date)
-    return backtest.accuracy_by_horizon(backtest.holdout(_history(spark, data_dir), cutoff))
+    return backtest.accuracy_by_horizon(_holdout(spark, data_dir, run_date))
 
 
 def holdout_accuracy_by_class(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -31,8 +34,17 @@ def holdout_accuracy_by_class(spark: SparkSession, data_dir: str, *, run_date: d
 
 def holdout_worst_series(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The ten series of each warehouse that the holdout forecast missed by the most units."""
-    cutoff = DEFAULT_SETTINGS.holdout_cutoff(run_date)
-    return backtest.worst_series(backtest.holdout(_history(spark, data_dir), cutoff))
+    return backtest.worst_series(_holdout(spark, data_dir, run_date))
+
+
+def holdout_limit_rules(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """The holdout error and bias under the published cap and three other limits, to see what the cap costs."""
+    return alternatives.limit_rule_errors(_holdout(spark, data_dir, run_date))
+
+
+def holdout_vs_simple_forecasts(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Per demand pattern, whether the model beats last month, the recent mean, last year and Croston's method."""
+    return alternatives.simple_forecast_errors(_holdout(spark, data_dir, run_date))
 
 
 def holdout_vs_standing_forecast(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

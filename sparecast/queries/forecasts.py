@@ -139,8 +139,8 @@ def ridge_model_table(
     def denoised(name: str) -> Column:
         return F.when(F.abs(name) < NEGLIGIBLE_WEIGHT, 0.0).otherwise(F.col(name)).alias(name)
 
-    lags = _stored_models(spark, data_dir, run_date, output).select("*", F.posexplode("weights").alias("index", "weight"))
-    return lags.select(
+    models = _stored_models(spark, data_dir, run_date, output)
+    return models.select("*", F.posexplode("weights").alias("index", "weight")).select(
         *SERIES,
         (F.col("index") + 1).alias("lag_no"),
         denoised("weight"),

@@ -10,7 +10,7 @@ from sparecast.queries.defaults import HISTORY_START, RUN_DATE
 from sparecast.session import scratch_path
 from sparecast.settings import DEFAULT_SETTINGS
 from sparecast.sources.datasets import load_table
-from sparecast.sources.folders import exists, write_files
+from sparecast.sources.tables import FileTable
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,11 @@ def demand_sparsity_profile(spark: SparkSession, data_dir: str, *, run_date: dat
     return history_profile.sparsity(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
 
 
+def demand_pattern_classes(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Each series as smooth, erratic, intermittent, lumpy or rare, which decides what kind of forecast suits it."""
+    return history.demand_patterns(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
+
+
 def series_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' underscore-joined label, and whether that label would lose or confuse the series."""
     return history_profile.label_audit(_lines(spark, data_dir), HISTORY_START)
@@ -86,9 +91,7 @@ def series_wide_panel(
 
     The result has one row per sheet and day, with that sheet's column labels and quantities as lists.
     """
-    folder = f"{output or scratch_path(spark, 'wide-panel')}/sheets"
-    if exists(spark, folder):
-        raise FileExistsError(f"{folder} holds an earlier export, whose sheets would mix with the new ones")
+    output = output or scratch_path(spark, "wide-panel")
     panel = wide_panel.sheets(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
-    write_files(wide_panel.sheet_files(panel), folder)
+    FileTable(spark, f"{output}/sheets").replace(wide_panel.sheet_files(panel))
     return wide_panel.day_rows(panel)

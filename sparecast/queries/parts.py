@@ -57,6 +57,11 @@ def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return part_profile.segment_lists(_part_demand(spark, data_dir))
 
 
+def segment_part_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per segment and part in it, for catalogues whose segments are too large for `segment_members`."""
+    return part_profile.segment_parts(_part_demand(spark, data_dir))
+
+
 def fast_mover_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fast-moving part's monthly demand as time-ordered lists, ready to chart."""
     return part_profile.class_series(_part_demand(spark, data_dir), "FAST")

@@ -8,5 +8,7 @@ WITH lines AS (FROM $usable_history), trials AS (
     NATURAL LEFT JOIN (SELECT part_id, warehouse_id, stream_id, ds, sum(qty) AS actual FROM lines GROUP BY ALL)
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY part_id, warehouse_id, stream_id ORDER BY mae, n_lags, -penalty) = 1 AS is_best
+SELECT *,
+       row_number() OVER (PARTITION BY part_id, warehouse_id, stream_id ORDER BY mae, n_lags, -penalty) = 1
+           AS is_best
 FROM (SELECT * REPLACE (if(isfinite(mae), mae, NULL) AS mae) FROM errors)

@@ -58,7 +58,7 @@ PART_DEMAND = _layout(
     has_substitute=StringType(),
     assembly=IntegerType(),
 )
-DEMAND_EXPORTS = _layout(file_name=StringType(), file_bytes=BinaryType())
+FILES = _layout(file_name=StringType(), file_bytes=BinaryType())
 LAUNCH_ACTUALS = _layout(
     **dict.fromkeys(LAUNCH, StringType()),
     launch_month=IntegerType(),

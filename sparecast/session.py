@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -10,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.sources import folders
 
-SESSION_DEFAULTS = {
+# Options that can only be given when a session starts.
+START_OPTIONS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
+    # Split a join's hot key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a stream lists each of a batch's files, up to 10,000, in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams remember every booking they have seen, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,8 +36,17 @@ _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=Non
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's defaults; `conf` overrides them."""
-    builder = SparkSession.builder.appName("sparecast").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("sparecast").config(map={**START_OPTIONS, **(conf or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those `SQL_DEFAULTS` that neither the cluster nor the user has set."""
+    already_set = spark.conf.getAll
+    for option, value in SQL_DEFAULTS.items():
+        if option not in already_set:
+            spark.conf.set(option, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +59,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sparecast-"))
+        context.setCheckpointDir(configured or _folder_for_this_process())
     return f"{(configured or context.getCheckpointDir()).rstrip('/')}/sparecast"
 
 
+def _folder_for_this_process() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="sparecast-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else uses."""
     parent = _scratch_scope.get() or shared_folder(spark)
@@ -72,13 +96,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a `with` block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but also keeps the partitions of `rows` and the order within each."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def task_count(spark: SparkSession) -> int:

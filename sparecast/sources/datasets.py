@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sparecast import schemas
 from sparecast.sources import folders
 from sparecast.sources.csv_files import GB18030, UTF8, read_csv
+from sparecast.sources.tables import ParquetTable
 
 LAYOUTS = {
     "demand_history": schemas.DEMAND_HISTORY,
     "demand_arrivals": schemas.DEMAND_ARRIVALS,
     "part_demand": schemas.PART_DEMAND,
-    "demand_exports": schemas.DEMAND_EXPORTS,
+    "demand_exports": schemas.FILES,
     "launch_actuals": schemas.LAUNCH_ACTUALS,
     "launch_forecasts": schemas.LAUNCH_FORECASTS,
     "standing_forecasts": schemas.STANDING_FORECASTS,
@@ -24,10 +25,13 @@ CSV_ENCODINGS = {"part_demand": GB18030}
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<name>.parquet` or, failing that, `<name>.csv`; either may be a file or a folder of files."""
+    """Read `<name>.parquet` or `<name>.csv`, each a file or a folder, or else the table `<name>` that a job stored."""
     parquet_path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if folders.exists(spark, parquet_path):
         return schemas.conform(spark.read.parquet(parquet_path), LAYOUTS[name])
     if folders.exists(spark, csv_path):
         return read_csv(spark, csv_path, LAYOUTS[name], CSV_ENCODINGS.get(name, UTF8))
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    stored = ParquetTable(spark, f"{data_dir}/{name}", LAYOUTS[name])
+    if stored.current():
+        return stored.read()
+    raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or stored table {name}")

@@ -17,8 +17,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.numbers import finite
 from sparecast.schemas import PART_DEMAND
+from sparecast.session import task_count
 from sparecast.sources.csv_files import GB18030
-from sparecast.sources.folders import write_files
+from sparecast.sources.folders import plain_name, write_files
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -34,11 +35,6 @@ _SPELLINGS = {
 }
 
 
-def file_name(uri: Column) -> Column:
-    """The plain name of the file that a percent-encoded URI points to."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
 def _decode_line(line: bytes) -> tuple[str, bool]:
     line = line.removesuffix(b"\r")
     try:
@@ -98,13 +94,15 @@ def read_extract_lines(reader: DataFrameReader | DataStreamReader, folder: str)
             F.col("value").cast("binary").alias("line"),
         )
     )
+    # Spark gives a task only a few dozen files however small they are, and each task writes a file of its own.
+    raw = raw.coalesce(task_count(raw.sparkSession))
     lines = raw.mapInArrow(_decode, "uri string, is_header boolean, text string, decoded boolean")
     status = F.when(F.col("is_header") | (F.col("text") == ""), SKIPPED).when(F.col("sound"), ACCEPTED)
     return (
         _with_record(lines)
         .withColumn("status", status.otherwise(REJECTED))
         .select(
-            file_name(F.col("uri")).alias("file_name"),
+            plain_name(F.col("uri")).alias("file_name"),
             "status",
             *(F.when(F.col("status") == ACCEPTED, F.col("record")[name]).alias(name) for name in PART_DEMAND.names),
             F.when(F.col("status") == REJECTED, F.col("text")).alias("raw_text"),

@@ -5,11 +5,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# Spark puts this file into a folder once all of its tasks have committed.
+FINISHED_MARKER = "_SUCCESS"
 
-def _locate(spark: SparkSession, path: str):
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for `path`, so that it means what it means to Spark's readers and writers."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -26,12 +32,35 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def plain_name(encoded_name: Column) -> Column:
+    """A file's own name, from the percent-encoded one in Spark's file metadata."""
+    return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make a folder that Spark's own writers did not fill count among the `finished_folders`."""
+    file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
+    file_system.createNewFile(marker)
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders in `path` that Spark has written to the end."""
-    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
+    file_system, markers = _locate(spark, f"{path}/*/{FINISHED_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files in `folder` that have no bytes."""
+    file_system, root = FileSystem.from_uri(absolute_uri(spark, folder))
+    entries = file_system.get_file_info(FileSelector(root))
+    return [entry.base_name for entry in entries if entry.size == 0 and _is_visible(entry.base_name)]
+
+
+def _is_visible(name: str) -> bool:
+    """Whether `name` stays inside its folder and is not one that Spark's readers skip."""
+    return bool(name) and name[0] not in "._" and "/" not in name
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Make sure that the folder `path` exists."""
     file_system, location = _locate(spark, path)
@@ -62,7 +91,7 @@ def write_files(files: DataFrame, folder: str) -> int:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                if not name or name[0] in "._" or "/" in name:
+                if not _is_visible(name):
                     raise ValueError(f"{name!r} is not the name of a visible file in the folder")
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(unfinished) as output:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparecast.schemas import FILES
 from sparecast.sources import folders
 from sparecast.sources.csv_files import UTF8, read_csv, write_csv
 
@@ -137,6 +138,21 @@ class CsvTable(FolderTable):
         write_csv(rows, path, self.encoding)
 
 
+class FileTable(FolderTable):
+    """A `FolderTable` whose rows are whole files, for exports in which each file has a layout of its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, FILES)
+
+    def _read_folders(self, paths: list[str]) -> DataFrame:
+        files = self.spark.read.format("binaryFile").load(paths)
+        return files.select(folders.plain_name(F.col("_metadata.file_name")), "content").toDF(*FILES.names)
+
+    def _write_folder(self, rows: DataFrame, path: str) -> None:
+        folders.write_files(rows, path)
+        folders.mark_finished(self.spark, path)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` with `rows` and return them as stored."""
     table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by)

@@ -1,11 +1,11 @@
 """Alerts for series whose booked demand passes the month's standing forecast."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import finite, or_zero
-from sparecast.operators.groups import Groups
-from sparecast.operators.joins import broadcast_if_small
+from sparecast.operators.groups import Groups, first_rows
+from sparecast.operators.joins import broadcast_if_small, keep_listed
 from sparecast.schemas import FORECAST, SERIES_DDL, SERIES_MONTH, conform
 from sparecast.session import materialize
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
@@ -30,12 +30,8 @@ def first_overruns(entries: DataFrame) -> DataFrame:
         .rows()
     )
     has_been_within = (F.col("history_qty") <= plan) | (F.col("first_within") < booking)
-    return (
-        running.where((total > plan) & has_been_within)
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*SERIES_MONTH).orderBy(*_BOOKING_ORDER)))
-        .where(F.col("rank") == 1)
-        .select(*SERIES_MONTH, "entry_id", "posted_at", "running_qty")
-    )
+    overruns = running.where((total > plan) & has_been_within)
+    return first_rows(overruns, SERIES_MONTH, _BOOKING_ORDER).select(*SERIES_MONTH, *_BOOKING_ORDER, "running_qty")
 
 
 class PlanOverrunAlerts(ArrivalsJob):
@@ -60,17 +56,20 @@ class PlanOverrunAlerts(ArrivalsJob):
         self._alerts = LatestTable(
             spark, f"{folder}/alerts", f"{_MONTH}, plan_qty double, {entry}, running_qty double", SERIES_MONTH
         )
+        if self._plans.is_new:
+            self._plans.load(self._planned_months(history, standing))
+
+    def _planned_months(self, history: DataFrame, standing: DataFrame) -> DataFrame:
+        """Each series and month with a standing figure: its largest one, and the demand already in the history."""
         plans = conform(standing, FORECAST).groupBy(*SERIES_MONTH).agg(F.max(finite("qty")).alias("plan_qty"))
         known = self.usable(history).groupBy(*SERIES_MONTH).agg(F.sum("qty").alias("qty"))
-        self._plans.load_once(
-            plans.dropna().join(known, [*SERIES_MONTH], "left").withColumn("history_qty", or_zero("qty"))
-        )
+        return plans.dropna().join(known, [*SERIES_MONTH], "left").withColumn("history_qty", or_zero("qty"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         booked = self.usable(batch)
         self._entries.add(booked, batch_id)
-        touched = materialize(self._plans.read(only=booked.select(*SERIES_MONTH)), "touched-months")
-        entries = self._entries.read().join(broadcast_if_small(touched, touched.count()), [*SERIES_MONTH])
+        touched = materialize(keep_listed(self._plans.read(), booked, SERIES_MONTH), "touched-months")
+        entries = self._entries.read().join(broadcast_if_small(touched), [*SERIES_MONTH])
         # A touched month without an overrun gets a row without an entry, which withdraws any earlier alert.
         self._alerts.add(touched.join(first_overruns(entries), [*SERIES_MONTH], "left"), batch_id)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from sparecast.functions.dates import year_and_month
 from sparecast.operators.order_lines import BROKEN_STATUSES, distinct_entries, usable_lines, with_status
@@ -37,7 +36,7 @@ class DailyDemand(ArrivalsJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: ForecastSettings = DEFAULT_SETTINGS):
         super().__init__(spark, folder, settings)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", StructType([*DEMAND_ARRIVALS]).add("status", "string"))
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", f"{DEMAND_ARRIVALS.toDDL()}, status string")
         self._days = TotalsTable(
             spark,
             f"{folder}/days",
@@ -68,7 +67,8 @@ class MonthlyDemand(ArrivalsJob):
             f"{SERIES_DDL}, year int, month int, qty double, arrived_qty double, n_entries long",
             {"qty": "sum", "arrived_qty": "sum", "n_entries": "sum"},
         )
-        self._months.load_once(self.usable(history).withColumns({"arrived_qty": F.lit(0.0), "n_entries": F.lit(0)}))
+        if self._months.is_new:
+            self._months.load(self.usable(history).withColumns({"arrived_qty": F.lit(0.0), "n_entries": F.lit(0)}))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         entries = self.usable(batch).withColumns({"arrived_qty": F.col("qty"), "n_entries": F.lit(1)})

@@ -1,12 +1,13 @@
 """Loading demand extracts as they land in a folder, each exactly once."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.numbers import or_zero
 from sparecast.schemas import PART_DEMAND
-from sparecast.sources import extracts
+from sparecast.sources import extracts, folders
 from sparecast.sources.tables import ParquetTable
 from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import BatchTable
@@ -31,12 +32,11 @@ class ExtractLoader(StreamJob):
         return extracts.read_extract_lines(reader, feed)
 
     def catch_up(self, feed: str, *, max_files: int | None = None) -> None:
-        landed = self.spark.read.text(feed).inputFiles()
         super().catch_up(feed, max_files=max_files)
-        # A file of no bytes gives the stream no row. It is what was there before and is still not entered.
-        names = self.spark.createDataFrame([(uri,) for uri in landed], "uri string")
-        names = names.select(extracts.file_name(F.col("uri")).alias("file_name")).union(self._empty_files.read())
-        self._empty_files.replace(names.subtract(self._ledger.read().select("file_name")))
+        # A file of no bytes gives the stream no row, so only a listing can enter it in the ledger.
+        if names := folders.empty_files(self.spark, feed):
+            listed = self.spark.createDataFrame(pa.table({"file_name": names}))
+            self._empty_files.replace(self._empty_files.read().union(listed).distinct())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.part_demand.add(extracts.accepted_lines(batch), batch_id)
@@ -52,4 +52,6 @@ class ExtractLoader(StreamJob):
         self._ledger.add(entries, batch_id)
 
     def result(self) -> DataFrame:
-        return self._ledger.read().unionByName(self._empty_files.read(), allowMissingColumns=True).fillna(0)
+        loaded = self._ledger.read()
+        empty = self._empty_files.read().join(loaded, "file_name", "anti")
+        return loaded.unionByName(empty, allowMissingColumns=True).fillna(0)

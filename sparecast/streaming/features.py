@@ -1,79 +1,65 @@
 """Each part's feature row for its next month, kept ready as monthly figures arrive in any order.
 
-Only a part's latest rows and its first demand can ever matter, whatever arrives later. Its state is those
-dozen rows, and every task cuts its input down to them before the shuffle.
+Whatever arrives later, only two things about a part can ever matter: the period of its first demand, and
+as many of its latest rows as there are lags. They are stored beside its features, so a batch needs
+nothing else from the past.
 """
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparecast.functions.numbers import finite
-from sparecast.operators.monthly import placed_rows
+from sparecast.operators.groups import first_rows
+from sparecast.operators.monthly import first_periods, placed_rows
 from sparecast.plans.features import LAGS, RECENT_STATISTICS, with_recent_statistics
 from sparecast.schemas import PART_DEMAND
 from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import LatestTable
 
-# A period travels as ISO text and an unknown quantity as infinity, so that rows sort in series order.
-_ROW = "part_id string, period string, qty double"
-_STATE = "periods array<string>, quantities array<double>"
-_TAIL = "part_id string, last_period string, newest_first array<double>"
+_FEATURES = ", ".join(f"{name} double" for name in (*LAGS, *RECENT_STATISTICS))
+_SUMMARY = "first_period timestamp_ntz, latest array<struct<period_start timestamp_ntz, unknown boolean, qty double>>"
+
 
+def _summarise(placed: DataFrame) -> DataFrame:
+    """Per part, its `first_period` with demand, if any, and its `latest` rows, which sort in series order."""
+    row = F.struct("period_start", F.col("qty").isNull().alias("unknown"), "qty")
+    latest = first_rows(placed, ["part_id"], [F.desc("period_start"), F.desc_nulls_first("qty")], len(LAGS))
+    listed = latest.groupBy("part_id").agg(F.collect_list(row).alias("latest"))
+    return listed.join(first_periods(placed), "part_id", "left")
 
-def _rows_that_matter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = batch.sort_values(["period", "qty"])
-        has_demand = rows["qty"] != 0
-        is_first_demand = has_demand & (has_demand.groupby(rows["part_id"]).cumsum() == 1)
-        yield rows[is_first_demand | (rows.groupby("part_id").cumcount(ascending=False) < len(LAGS))]
 
+def _combine(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The summaries of the `arrived` parts over all their rows so far, with `latest` sorted newest first."""
+    earlier = known.select("part_id", F.col("first_period").alias("known_first"), F.col("latest").alias("known_latest"))
+    candidates = F.concat("latest", F.coalesce("known_latest", F.array()))
+    return arrived.join(earlier, "part_id", "left").select(
+        "part_id",
+        F.least("first_period", "known_first").alias("first_period"),
+        F.slice(F.sort_array(candidates, asc=False), 1, len(LAGS)).alias("latest"),
+    )
 
-def _update_part(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = list(zip(*state.get)) if state.exists else []
-    for batch in batches:
-        rows = sorted([*rows, *zip(batch["period"].tolist(), batch["qty"].tolist())])
-        earlier_demand = [row for row in rows[: -len(LAGS)] if row[1] != 0]
-        rows = earlier_demand[:1] + rows[-len(LAGS) :]
-    state.update(tuple(map(list, zip(*rows))))
 
-    first_period = next((period for period, qty in rows if qty != 0), None)
-    if first_period is not None:
-        newest_first = [qty for period, qty in reversed(rows[-len(LAGS) :]) if period >= first_period]
-        yield pd.DataFrame({"part_id": key, "last_period": [rows[-1][0]], "newest_first": [newest_first]})
+def _with_features(summaries: DataFrame) -> DataFrame:
+    trimmed = F.filter("latest", lambda row: row["period_start"] >= F.col("first_period"))
+    lags = {name: F.get("quantities", index) for index, name in enumerate(LAGS)}
+    rows = summaries.withColumns({"last_period": F.get("latest.period_start", 0), "quantities": trimmed["qty"]})
+    return with_recent_statistics(rows.withColumns(lags))
 
 
 class LatestFeatures(StreamJob):
     """Per part with any demand: its latest period, and the lags and recent statistics of the next one."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        features = ", ".join(f"{name} double" for name in (*LAGS, *RECENT_STATISTICS))
-        self._features = LatestTable(
-            spark, f"{folder}/features", f"part_id string, last_period timestamp_ntz, {features}", ["part_id"]
-        )
+        columns = f"part_id string, last_period timestamp_ntz, {_FEATURES}, {_SUMMARY}"
+        self._parts = LatestTable(spark, f"{folder}/features", columns, ["part_id"])
 
     def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
-        period, qty = F.col("period_start").cast("string"), F.coalesce("qty", F.lit(math.inf))
-        return (
-            placed_rows(reader.schema(PART_DEMAND).parquet(feed))
-            .select("part_id", period.alias("period"), qty.alias("qty"))
-            .mapInPandas(_rows_that_matter, _ROW)
-            .groupBy("part_id")
-            .applyInPandasWithState(_update_part, _TAIL, _STATE, self.output_mode, GroupStateTimeout.NoTimeout)
-        )
+        return placed_rows(reader.schema(PART_DEMAND).parquet(feed)).select("part_id", "period_start", "qty")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lags = {name: finite(F.get("newest_first", index)) for index, name in enumerate(LAGS)}
-        rows = batch.withColumns({"last_period": F.col("last_period").cast("timestamp_ntz"), **lags})
-        self._features.add(with_recent_statistics(rows), batch_id)
+        known = self._parts.read(only=batch.select("part_id"))
+        self._parts.add(_with_features(_combine(_summarise(batch), known)), batch_id)
 
     def result(self) -> DataFrame:
-        return self._features.read()
+        return self._parts.read().where(F.col("first_period").isNotNull()).drop("first_period", "latest")

@@ -18,8 +18,6 @@ class StreamJob(ABC):
     stopped. Spark may then repeat its last batch; the tables take each batch number only once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -45,8 +43,8 @@ class StreamJob(ABC):
         # By default Spark ignores a file that was last changed a week before the newest one it has seen.
         stream = self.read(self.spark.readStream.options(maxFileAge="36500d", **limit), feed)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, feed: str, *, max_files: int | None = None) -> None:
         """Process the files that have landed since the last call, and return."""

@@ -1,15 +1,16 @@
 """Next-day forecasts from stored models, refreshed as order lines are booked."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import array_sum
 from sparecast.models.ridge import predict_next_day
-from sparecast.operators.joins import keep_listed
+from sparecast.operators.joins import lookup_table
+from sparecast.operators.order_lines import daily_sums
 from sparecast.schemas import SERIES, SERIES_DDL
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
-from sparecast.streaming.tables import LatestTable, TotalsTable
+from sparecast.streaming.tables import BatchTable, LatestTable
 
 
 class NextDayForecast(ArrivalsJob):
@@ -32,32 +33,40 @@ class NextDayForecast(ArrivalsJob):
         self._forecasts = LatestTable(
             spark, f"{folder}/forecasts", f"{SERIES_DDL}, ds date, window_qty double, qty double", SERIES
         )
-        self._days = TotalsTable(
-            spark, f"{folder}/days", f"{SERIES_DDL}, ds date, qty double, booked boolean", {"qty": "sum", "booked": "max"}
-        )
-        self._days.load_once(self.usable(history).withColumn("booked", F.lit(False)))
+        self._days = BatchTable(spark, f"{folder}/days", f"{SERIES_DDL}, ds date, qty double")
+        if self._days.is_new:
+            self._days.load(daily_sums(self.usable(history)))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         booked = self.usable(batch).where(F.col("ds") <= F.to_date("posted_at"))
-        self._days.add(booked.withColumn("booked", F.lit(True)), batch_id)
-
-        latest_booked = F.max(F.when(F.col("booked"), F.col("ds"))).over(Window.partitionBy(*SERIES))
-        days_back = F.datediff("next_day", "ds")
-        recent = (F.sum(F.when(days_back == lag + 1, F.col("qty")).otherwise(0.0)) for lag in range(self.settings.lags))
-        forecasts = (
-            self._days.read(only=booked.select(*SERIES))
-            .withColumn("next_day", F.date_add(latest_booked, 1))
-            .groupBy(*SERIES, "next_day")
-            .agg(F.array(*recent).alias("recent"))
-            .join(keep_listed(self._models, booked, SERIES), [*SERIES])
-            .select(
-                *SERIES,
-                F.col("next_day").alias("ds"),
-                array_sum("recent").alias("window_qty"),
-                predict_next_day(F.col("recent"), self.settings).alias("qty"),
-            )
+        self._days.add(daily_sums(booked), batch_id)
+
+        next_days = lookup_table(self._next_days(booked), "next-days")
+        forecasts = self._recent_days(next_days).join(self._models.join(next_days, [*SERIES]), [*SERIES])
+        qty = predict_next_day(F.col("recent"), self.settings)
+        self._forecasts.add(
+            forecasts.withColumns({"ds": F.col("next_day"), "window_qty": array_sum("recent.qty"), "qty": qty}),
+            batch_id,
+        )
+
+    def _next_days(self, booked: DataFrame) -> DataFrame:
+        """The `next_day` of each series that a batch touches. A late booking doesn't move it back."""
+        earlier = self._forecasts.read(only=booked.select(*SERIES)).select(*SERIES, "ds")
+        candidates = earlier.union(booked.select(*SERIES, F.date_add("ds", 1)))
+        return candidates.groupBy(*SERIES).agg(F.max("ds").alias("next_day"))
+
+    def _recent_days(self, next_days: DataFrame) -> DataFrame:
+        """Per series, `recent`: the `qty` of each day with lines, by how many days (`lag`) it precedes the next."""
+        return (
+            self._days.read()
+            .join(next_days, [*SERIES])
+            .withColumn("lag", F.datediff("next_day", "ds"))
+            .where(F.col("lag").between(1, self.settings.lags))
+            .groupBy(*SERIES, "lag")
+            .agg(F.sum("qty").alias("qty"))
+            .groupBy(*SERIES)
+            .agg(F.sort_array(F.collect_list(F.struct("lag", "qty"))).alias("recent"))
         )
-        self._forecasts.add(forecasts, batch_id)
 
     def result(self) -> DataFrame:
         return self._forecasts.read()

@@ -1,51 +1,72 @@
-"""Tables that a stream updates at a cost in proportion to the batch rather than to the table.
-
-A batch is appended as it is and merged with the rest when the table is read. Every so often a batch
-rewrites the table in merged form, which keeps reading cheap.
-"""
+"""Tables that a stream updates at a cost in proportion to the batch rather than to the table."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparecast.operators.groups import first_rows
 from sparecast.operators.joins import keep_listed
 from sparecast.sources.tables import ParquetTable
 
 COMPACT_AFTER_BATCHES = 32
 
 
+def _label(batch_id: int) -> str:
+    return f"batch-{batch_id}"
+
+
 class BatchTable:
     """A table that keeps all rows of all batches, and takes each batch number only once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._stored = ParquetTable(spark, path, schema)
 
-    def load_once(self, rows: DataFrame) -> None:
-        """Give the table its starting rows, unless it already has contents."""
-        if not self._stored.current():
-            self._stored.replace(rows)
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet, as on a job's first start."""
+        return not self._stored.current()
+
+    def load(self, rows: DataFrame) -> None:
+        """Give a new table its starting rows."""
+        self._stored.append(rows, label="start")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch; a replayed batch changes nothing."""
+        self._stored.append(rows, _label(batch_id))
+
+    def read(self) -> DataFrame:
+        """The rows as of the last batch."""
+        return self._stored.read()
+
+
+class MergedTable(BatchTable, ABC):
+    """A `BatchTable` with one row per key.
+
+    A batch is appended as it is and merged with the rest when the table is read. Every so often a batch
+    rewrites the table in merged form, which keeps reading cheap.
+    """
+
+    @abstractmethod
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of several batches to one per key."""
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table; a replayed batch changes nothing."""
-        label = f"batch-{batch_id}"
         if len(self._stored.current()) < COMPACT_AFTER_BATCHES:
-            self._stored.append(rows, label)
+            super().add(rows, batch_id)
         else:
             stored = self._stored.read()
-            self._stored.replace(self._merge(stored.union(rows.select(*stored.columns))), label)
+            self._stored.replace(self._merge(stored.union(rows.select(*stored.columns))), _label(batch_id))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The merged rows: all of them, or those that match a row of `only` in its columns."""
+        """The merged rows: all of them, or those that match a row of `only` in its key columns."""
         rows = self._stored.read()
         return self._merge(rows if only is None else keep_listed(rows, only, only.columns))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows
-
 
-class TotalsTable(BatchTable):
+class TotalsTable(MergedTable):
     """One row per key, whose other columns are combined over the batches by 'sum' or 'max'."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str]):
@@ -57,14 +78,14 @@ class TotalsTable(BatchTable):
         totals = (F.call_function(aggregate, name).alias(name) for name, aggregate in self._combine.items())
         return rows.groupBy(*keys).agg(*totals)
 
-    def load_once(self, rows: DataFrame) -> None:
-        super().load_once(self._merge(rows))
+    def load(self, rows: DataFrame) -> None:
+        super().load(self._merge(rows))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         super().add(self._merge(rows), batch_id)
 
 
-class LatestTable(BatchTable):
+class LatestTable(MergedTable):
     """One row per key: the one from the latest batch that had the key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -72,8 +93,7 @@ class LatestTable(BatchTable):
         self._keys = keys
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_id")))
-        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+        return first_rows(rows, self._keys, [F.desc("batch_id")]).drop("place")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         super().add(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", conf)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", conf)
     session._jvm.System.setProperty("derby.system.home", str(home))
     return session
 

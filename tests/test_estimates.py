@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def exact(sql: str, data_dir: str) -> dict:
 
 
 def test_line_size_quartiles(spark, data_dir):
-    groups = exact("SELECT qty_class, stream_id, list(qty) FROM demand_history WHERE isfinite(qty) GROUP BY ALL", data_dir)
+    sql = "SELECT qty_class, stream_id, list(qty) FROM demand_history WHERE isfinite(qty) GROUP BY ALL"
+    groups = exact(sql, data_dir)
     for row in approx_demand_quartiles(spark, data_dir).collect():
         values = groups.pop((row.qty_class, row.stream_id))
         assert (row.n, row.min_qty, row.max_qty) == (len(values), min(values), max(values))
@@ -91,9 +93,9 @@ def test_weighted_quantiles_count_each_row_by_its_weight(spark):
     random = np.random.default_rng(0)
     values, weights = random.normal(size=3000), random.integers(1, 300, 3000)
     weights[0] = 2**18
-    rows = spark.createDataFrame(zip(values.tolist(), weights.tolist()), "value double, weight long")
+    rows = spark.createDataFrame(pd.DataFrame({"key": "k", "value": values, "weight": weights}))
     fractions = {"low": 0.1, "middle": 0.5, "high": 0.99}
-    [row] = estimate_weighted_quantiles(rows.withColumn("key", F.lit("k")), ["key"], "value", "weight", fractions).collect()
+    [row] = estimate_weighted_quantiles(rows, ["key"], "value", "weight", fractions).collect()
     assert row.n == weights.sum()
     assert_near_ranks({p: row[name] for name, p in fractions.items()}, np.repeat(values, weights), 0.002)
 

@@ -32,13 +32,14 @@ def test_the_forecast_reads_six_columns_once_with_its_filters_in_the_scan(spark,
     assert "GreaterThan(date_key,20220101)" in pushed
     assert "(forecast_flag,Y)" in pushed
     assert len(columns.split(",")) == 6
-    assert (plan.count("Exchange"), plan.count("MapInArrow"), plan.count("Join"), plan.count("Filter (")) == (2, 1, 0, 1)
+    assert [plan.count(step) for step in ("Exchange", "MapInArrow", "Join", "Filter (")] == [2, 1, 0, 1]
 
 
 @pytest.mark.parametrize(
     ("name", "shuffles", "python_steps"),
     [
         ("monthly_demand_history", 1, 0),
+        ("demand_pattern_classes", 1, 0),
         ("demand_stream_pivot", 1, 0),
         ("demand_feature_table", 1, 0),
         ("trimmed_monthly_demand", 1, 0),
@@ -50,6 +51,8 @@ def test_the_forecast_reads_six_columns_once_with_its_filters_in_the_scan(spark,
         ("forecast_band_clamp", 2, 1),
         ("holdout_accuracy_by_month", 3, 1),
         ("holdout_worst_series", 3, 1),
+        ("holdout_limit_rules", 3, 1),
+        ("holdout_vs_simple_forecasts", 3, 1),
         ("rolling_origin_backtest", 3, 1),
     ],
 )
@@ -59,17 +62,31 @@ def test_shuffles_and_python_steps_are_as_few_as_designed(spark, sample_dir, pla
     assert not re.search("SinglePartition|Join|Cartesian", plan)
 
 
-def test_a_list_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
-    rows, listed = spark.range(1000), spark.range(100)
-    assert "BroadcastHashJoin" in plan_of(joins.keep_listed(rows, listed, ["id"]))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    assert "Broadcast" not in plan_of(joins.keep_listed(rows, listed, ["id"]))
+@pytest.mark.parametrize(("n_keys", "key_length", "is_small"), [(100, 1, True), (1000, 1, False), (1, 20_000, False)])
+def test_a_list_is_broadcast_only_while_its_bytes_are_few(spark, plan_of, session_conf, n_keys, key_length, is_small):
+    session_conf(joins.MAX_BROADCAST_SETTING, 10_000)
+    keys = spark.range(n_keys).select(F.repeat(F.col("id").cast("string"), key_length).alias("key"))
+    assert ("Broadcast" in plan_of(joins.keep_listed(keys, keys, ["key"]))) == is_small
+
+
+def test_a_hot_key_is_split_when_the_list_is_too_long_to_broadcast(spark, session_conf):
+    session_conf(joins.MAX_BROADCAST_SETTING, 0)
+    session_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    session_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    listed = spark.range(200_000).selectExpr("id AS key")
+    kept = joins.keep_listed(rows, listed, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(kept) == 200_000
+    assert kept.task.value_counts().max() < 200_000 / 4
 
 
 @pytest.mark.parametrize("value", ["id", "0"], ids=["distinct rows", "copies"])
 def test_no_task_gets_much_of_an_oversized_group(spark, session_conf, value):
     session_conf(MAX_GROUP_ROWS_SETTING, 100)
     rows = spark.range(20_000).selectExpr("'hot' AS key", f"{value} AS value")
-    numbered = Groups.of(rows, "key").numbered(["value"]).rows().withColumn("task", F.spark_partition_id()).toPandas()
-    assert sorted(numbered.position) == list(range(1, 20_001))
-    assert numbered.task.value_counts().max() < 20_000 / 4
+    numbered = Groups.of(rows, "key").numbered(["value"])
+    for groups in (numbered, numbered.with_running_maxima(["position"], peak=F.col("value"))):
+        found = groups.rows().withColumn("task", F.spark_partition_id()).toPandas()
+        assert sorted(found.position) == list(range(1, 20_001))
+        assert found.task.value_counts().max() < 20_000 / 4

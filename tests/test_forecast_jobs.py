@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.jobs.batched_forecast import forecast_in_batches
-from sparecast.jobs.forecast import ForecastReport, fallback_table, run_forecast
+from sparecast.jobs.forecast import ForecastReport, fallback_table, publish_fallback, run_forecast
 from sparecast.jobs.merge import refresh_touched_series, upsert_forecast
 from sparecast.plans.forecast import forecast_series, forecast_table
 from sparecast.queries.statements import statement
@@ -84,7 +84,7 @@ def test_listed_parts_are_appended_once(history, target, tmp_path, parts, added)
     assert (parts_of(target), target.read().count()) == ({"old", *added}, 1 + 26 * len(added))
 
 
-def test_a_refused_write_is_saved_as_csv_and_still_fails(spark, awkward_dir, tmp_path):
+def test_a_refused_write_still_fails_but_can_be_published_later(spark, awkward_dir, target, tmp_path):
     (tmp_path / "a file").touch()
     unwritable = ParquetTable(spark, f"{tmp_path}/a file/forecast", FORECAST)
     with pytest.raises(Exception, match="not a directory") as refusal:
@@ -92,6 +92,14 @@ def test_a_refused_write_is_saved_as_csv_and_still_fails(spark, awkward_dir, tmp
     assert "fallback" in refusal.value.__notes__[-1]
     expected = run_sql(statement("demand_forecast_refresh"), awkward_dir)
     assert_rows(fallback_table(spark, str(tmp_path)).read(), expected)
+    publish_fallback(spark, str(tmp_path), target)
+    assert_rows(target.read(), expected)
+
+
+def test_publishing_without_a_saved_forecast_leaves_the_target_alone(spark, target, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no forecast was saved"):
+        publish_fallback(spark, str(tmp_path), target)
+    assert_rows(target.read(), [OLD_ROW])
 
 
 def test_merging_again_changes_no_quantity_and_a_failed_merge_changes_nothing(spark, target):

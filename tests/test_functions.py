@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparecast.functions import dates, errors, labels, numbers
+from sparecast.functions import dates, errors, intermittent, labels, numbers
 from sparecast.schemas import DEMAND_HISTORY, conform
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from tests.made_up import AWKWARD_TEXT, INF, NAN, order_line, table
@@ -88,6 +88,21 @@ def test_array_statistics(apply):
     assert deviations == [pytest.approx(np.std(arrays[0], ddof=1)), None, None, 0, 1]
 
 
+def test_crostons_rate_is_smoothed_size_over_smoothed_interval(apply):
+    def rate(periods):
+        return intermittent.croston_rate(intermittent.demand_sizes(periods), intermittent.demand_intervals(periods))
+
+    arrays = [[0.0, 10.0, 0.0, -1.0, 0.0, 20.0, 0.0], [4.0, 4.0], [0.0, 0.0], []]
+    assert apply(intermittent.demand_intervals, arrays, "array<double>") == [[2, 4], [1, 1], [], []]
+    assert apply(rate, arrays, "array<double>") == pytest.approx([0.95 * 11 / 2.2, 0.95 * 4, 0, 0])
+
+
+def test_demand_patterns_change_at_their_thresholds(apply):
+    measures = [[1.0, 0.48], [1.31, 0.49], [1.32, 0.0], [1.32, 0.49], [3.0, None]]
+    found = apply(lambda pair: intermittent.demand_pattern(pair[0], pair[1]), measures, "array<double>")
+    assert found == ["smooth", "erratic", "intermittent", "lumpy", "rare"]
+
+
 def test_error_buckets_are_closed_on_the_left(apply):
     values = [0.0, 0.1, 0.3, 0.5, 1.0, 100000.0, -0.01, None]
     assert apply(errors.error_bucket, values) == [*errors.BUCKET_LABELS, None, None, None]

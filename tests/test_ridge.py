@@ -93,7 +93,8 @@ def test_diverging_and_singular_series_still_get_finite_forecasts(spark):
 
 def test_other_settings_change_the_calendar(spark):
     short = ForecastSettings(history_start=date(2022, 1, 20), lags=7, horizon_days=40)
-    rows = forecast_table(forecast_series(table(spark, "demand_history", daily_lines([1] * 90)), date(2022, 4, 1), short))
+    history = table(spark, "demand_history", daily_lines([1] * 90))
+    rows = forecast_table(forecast_series(history, date(2022, 4, 1), short))
     months = {row.month: row.qty for row in rows.collect()}
     assert [months[month] for month in (1, 2, 3)] == [11, 28, 31]
     assert sorted(months) == [1, 2, 3, 4, 5]

@@ -72,7 +72,8 @@ def test_wide_sheets_hold_exactly_the_zero_filled_days(spark, awkward_dir, tmp_p
     returned = series_wide_panel(spark, awkward_dir, output=str(tmp_path)).toPandas()
     days = run_sql(statement("daily_demand_zero_filled"), awkward_dir).to_pandas()
     keys = [days[key].str.replace("%", "%25").str.replace("_", "%5F") for key in SERIES]
-    expected = days.assign(label=keys[0] + "_" + keys[1] + "_" + keys[2]).pivot(index="ds", columns="label", values="qty")
+    days["label"] = keys[0].str.cat(keys[1:], sep="_")
+    expected = days.pivot(index="ds", columns="label", values="qty")
 
     sheets = pd.concat([pd.read_csv(file, index_col="ds") for file in tmp_path.rglob("sheet-*.csv")], axis=1)
     cells = returned.explode(["labels", "quantities"]).pivot(index="ds", columns="labels", values="quantities")

@@ -10,7 +10,7 @@ from sparecast.session import materialize, scratch_path, scratch_scope
 from sparecast.sources.csv_files import GB18030, UTF8, write_csv
 from sparecast.sources.datasets import CSV_ENCODINGS, LAYOUTS, load_table
 from sparecast.sources.folders import write_files
-from sparecast.sources.tables import CsvTable, ParquetTable
+from sparecast.sources.tables import CsvTable, FileTable, ParquetTable
 from tests.comparison import assert_rows
 from tests.made_up import AWKWARD_TEXT, INF, NAN
 
@@ -28,6 +28,13 @@ def test_a_table_holds_its_last_replacement_and_later_appends(spark, tmp_path, k
     assert (earlier.count(), len(table.superseded()), table.labels()) == (5, 1, {"once"})
 
 
+def test_a_new_export_of_files_does_not_mix_with_the_last(spark, tmp_path):
+    table = FileTable(spark, str(tmp_path))
+    for files in ([("a.csv", b"1"), ("b.csv", b"2")], [("a b+%.csv", b"3")]):
+        table.replace(spark.createDataFrame(files, table.schema))
+        assert_rows(table.read(), files)
+
+
 def test_a_failed_write_leaves_no_rows_and_can_be_retried(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), "id long")
     table.replace(spark.range(1))
