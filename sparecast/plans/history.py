@@ -11,7 +11,6 @@ from sparecast.functions.dates import year_and_month
 from sparecast.functions.numbers import array_mean
 from sparecast.operators.calendar import fill_calendar
 from sparecast.operators.order_lines import daily_sums, monthly_sums, usable_lines
-from sparecast.operators.splits import split_by_time
 from sparecast.plans.forecast import sigma_cap
 from sparecast.schemas import LAUNCH, LAUNCH_MONTHS, SERIES
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
@@ -20,8 +19,8 @@ from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 STREAMS = ("regular", "urgent", "warranty", "campaign", "direct_ship", "contract")
 
 
-def zero_filled_days(history: DataFrame, start: date, last_day: date, test_from: date) -> DataFrame:
-    """Every series on the shared calendar from `start` through `last_day`, split into train and test."""
+def zero_filled_days(history: DataFrame, start: date, last_day: date) -> DataFrame:
+    """Every series' daily sums on the shared calendar from `start` through `last_day`, 0 without lines."""
     on_calendar = F.col("ds") <= last_day
     # Later lines move to the first day without their quantity, so that their series still gets its zeros.
     lines = usable_lines(history, start).withColumns(
@@ -30,8 +29,7 @@ def zero_filled_days(history: DataFrame, start: date, last_day: date, test_from:
             "qty": F.when(on_calendar, F.col("qty")).otherwise(0.0),
         }
     )
-    days = fill_calendar(daily_sums(lines), SERIES, (start, last_day), fill=0.0)
-    return days.select(*SERIES, "ds", "qty", split_by_time(F.col("ds"), test_from).alias("split"))
+    return fill_calendar(daily_sums(lines), SERIES, (start, last_day), fill=0.0).drop("is_gap")
 
 
 def months_with_cap(history: DataFrame, cutoff: date, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -14,7 +14,7 @@ from sparecast.functions import errors
 from sparecast.functions.dates import month_key_label
 from sparecast.functions.numbers import finite, replace_below
 from sparecast.operators.groups import max_group_rows
-from sparecast.operators.joins import lookup_table
+from sparecast.operators.joins import keep_listed, lookup_table
 from sparecast.operators.pairs import join_in_tiles, pair_with_quantiles, pair_with_ranges
 from sparecast.operators.statistics import estimate_weighted_quantiles
 from sparecast.schemas import LAUNCH, LAUNCH_MONTHS
@@ -70,6 +70,12 @@ def new_parts(actuals: DataFrame) -> DataFrame:
     return actuals.where(_is_new()).select("part_id")
 
 
+def forecasts_for(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The forecast rows that the new parts among `actuals` are scored against."""
+    launches = actuals.where(_is_new()).select(_launch())
+    return keep_listed(forecasts.select("*", _launch()), launches, ["launch"]).drop("launch")
+
+
 def coverage(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per key of either table: its rows in each, its pairs, and whether it is unmatched or repeated."""
     actual_keys = actuals.select(*LAUNCH, F.lit(True).alias("is_actual"), _is_new().alias("is_new"))

@@ -1,76 +1,89 @@
-"""Daily demand as wide panels: a row per day and a column per series.
+"""Daily demand as wide panels: a row per day and a column per series, named by its `escaped_label`.
 
 No row can hold a column for each of millions of series, so the series are dealt into sheets of a size
 that a spreadsheet or a charting tool can open.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.csv
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.labels import escaped_label
 from sparecast.operators.batches import to_arrow
 from sparecast.operators.order_lines import pack_series, unpack_days
-from sparecast.schemas import SERIES
+from sparecast.plans.history import zero_filled_days
+from sparecast.schemas import FILES, SERIES
 from sparecast.session import materialize, task_count
 
 SERIES_PER_SHEET = 200
 
 
-def sheets(history: DataFrame, start: date, last_day: date, series_per_sheet: int = SERIES_PER_SHEET) -> DataFrame:
-    """One row per `sheet`: its series' `labels` in order, and `cells`, a list of their sums for each day.
+def series_columns(history: DataFrame, labels: Sequence[str], start: date, last_day: date) -> DataFrame:
+    """One row per day, with a named column for each of a short list of series. An unknown series is null."""
+    label = escaped_label(*SERIES)
+    days = zero_filled_days(history.where(label.isin(*labels)), start, last_day).withColumn("label", label)
+    return days.groupBy("ds").pivot("label", list(labels)).sum("qty")
 
-    Series are dealt by a hash of their label, so a sheet holds about `series_per_sheet` of them however
-    unevenly they are spread over parts or warehouses.
-    """
-    end = last_day + timedelta(days=1)
-    packed = pack_series(history, start, end).select(escaped_label(*SERIES).alias("label"), "days")
-    series = materialize(packed, "labelled-series")
-    n_sheets = max(math.ceil(series.count() / series_per_sheet), 1)
-
-    def transpose(sheet: pa.Table) -> pa.Table:
-        sheet = sheet.sort_by("label")
-        daily = unpack_days(sheet["days"].combine_chunks(), (end - start).days)
-        cells = to_arrow(daily.T[np.newaxis])
-        return pa.table({"sheet": sheet["sheet"][:1], "labels": [sheet["label"].to_pylist()], "cells": cells})
-
-    return (
-        series.withColumn("sheet", F.pmod(F.xxhash64("label"), n_sheets))
-        .repartition(task_count(history.sparkSession), "sheet")
-        .groupBy("sheet")
-        .applyInArrow(transpose, "sheet long, labels array<string>, cells array<array<double>>")
-        .withColumn("first_day", F.lit(start))
-    )
-
-
-def day_rows(panel: DataFrame) -> DataFrame:
-    """One row per sheet and day, whose `quantities` stand in the order of the `labels`."""
-    days = panel.select("sheet", "first_day", "labels", F.posexplode("cells").alias("day", "quantities"))
-    return days.select("sheet", F.date_add("first_day", F.col("day")).alias("ds"), "labels", "quantities")
 
+@dataclass(frozen=True)
+class Sheets:
+    """All series, each as its `label` and packed `days`, and the number of sheets that they fill.
 
-def series_columns(panel: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per day, with a named column for each of a short list of series."""
-    chosen = day_rows(panel.where(F.arrays_overlap("labels", F.lit(list(labels)))))
-    cells = chosen.select("ds", F.inline(F.arrays_zip("labels", "quantities")))
-    return cells.groupBy("ds").pivot("labels", list(labels)).sum("quantities")
-
-
-def sheet_files(panel: DataFrame) -> DataFrame:
-    """Each sheet as the `file_name` and `file_bytes` of a UTF-8 CSV file, headed by `ds` and its labels."""
-
-    def quoted(label: Column) -> Column:
-        return F.concat(F.lit('"'), F.replace(label, F.lit('"'), F.lit('""')), F.lit('"'))
-
-    def line(quantities: Column, day: Column) -> Column:
-        return F.concat_ws(",", F.date_add("first_day", day), quantities.cast("array<string>"))
+    A hash of the label picks the sheet, so sheets are about equally full however large a part or warehouse is.
+    """
 
-    header = F.concat_ws(",", F.lit("ds"), F.transform("labels", quoted))
-    text = F.concat_ws("\n", header, F.transform("cells", line), F.lit(""))
-    name = F.format_string("sheet-%06d.csv", "sheet")
-    return panel.select(name.alias("file_name"), text.cast("binary").alias("file_bytes"))
+    series: DataFrame
+    n_sheets: int
+    start: date
+    n_days: int
+
+    @classmethod
+    def deal(cls, history: DataFrame, start: date, last_day: date, series_per_sheet: int = SERIES_PER_SHEET) -> Self:
+        """The sheets of all usable series, over the days from `start` through `last_day`."""
+        end = last_day + timedelta(days=1)
+        packed = pack_series(history, start, end).select(escaped_label(*SERIES).alias("label"), "days")
+        series = materialize(packed, "labelled-series")
+        n_sheets = max(math.ceil(series.count() / series_per_sheet), 1)
+        return cls(series, n_sheets, start, (end - start).days)
+
+    def csv_files(self) -> DataFrame:
+        """Each sheet as the `file_name` and `file_bytes` of a UTF-8 CSV file, headed by `ds` and its labels."""
+        calendar = np.datetime64(self.start) + np.arange(self.n_days)
+
+        def as_file(number: int, labels: list[str], daily: np.ndarray) -> pa.Table:
+            text = pa.BufferOutputStream()
+            pyarrow.csv.write_csv(pa.table([calendar, *daily], ["ds", *labels]), text)
+            return pa.table({"file_name": [f"sheet-{number:06d}.csv"], "file_bytes": [text.getvalue().to_pybytes()]})
+
+        return self._map(as_file, FILES.toDDL())
+
+    def day_rows(self) -> DataFrame:
+        """One row per sheet and day, whose `quantities` stand in the order of the `labels`."""
+
+        def by_day(number: int, labels: list[str], daily: np.ndarray) -> pa.Table:
+            return pa.table({"sheet": [number], "labels": [labels], "cells": to_arrow(daily.T[np.newaxis])})
+
+        sheets = self._map(by_day, "sheet long, labels array<string>, cells array<array<double>>")
+        days = sheets.select("sheet", "labels", F.posexplode("cells").alias("day", "quantities"))
+        return days.select("sheet", F.date_add(F.lit(self.start), F.col("day")).alias("ds"), "labels", "quantities")
+
+    def _map(self, present: Callable[[int, list[str], np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Call `present` with each sheet's number, its sorted labels and its matrix of (series, day)."""
+        n_days = self.n_days
+
+        def unpack(sheet: pa.Table) -> pa.Table:
+            sheet = sheet.sort_by("label")
+            daily = unpack_days(sheet["days"].combine_chunks(), n_days)
+            return present(sheet["sheet"][0].as_py(), sheet["label"].to_pylist(), daily)
+
+        n_tasks = min(self.n_sheets, task_count(self.series.sparkSession))
+        dealt = self.series.withColumn("sheet", F.pmod(F.hash("label"), self.n_sheets))
+        return dealt.repartitionById(n_tasks, "sheet").groupBy("sheet").applyInArrow(unpack, schema)

@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparecast.jobs.ingest import validate_history
+from sparecast.operators.splits import split_by_time
 from sparecast.plans import history, history_profile, wide_panel
 from sparecast.queries.defaults import HISTORY_START, RUN_DATE
 from sparecast.session import scratch_path
@@ -66,7 +68,8 @@ def late_arrival_restatement(spark: SparkSession, data_dir: str, *, run_date: da
 def daily_demand_zero_filled(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Every series' gap-free days through the cutoff, marked as training or held-out days."""
     cutoff, test_from = DEFAULT_SETTINGS.cutoff(run_date), DEFAULT_SETTINGS.holdout_cutoff(run_date)
-    return history.zero_filled_days(_lines(spark, data_dir), HISTORY_START, cutoff, test_from)
+    days = history.zero_filled_days(_lines(spark, data_dir), HISTORY_START, cutoff)
+    return days.withColumn("split", split_by_time(F.col("ds"), test_from))
 
 
 def monthly_demand_history(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -92,6 +95,6 @@ def series_wide_panel(
     The result has one row per sheet and day, with that sheet's column labels and quantities as lists.
     """
     output = output or scratch_path(spark, "wide-panel")
-    panel = wide_panel.sheets(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
-    FileTable(spark, f"{output}/sheets").replace(wide_panel.sheet_files(panel))
-    return wide_panel.day_rows(panel)
+    sheets = wide_panel.Sheets.deal(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
+    FileTable(spark, f"{output}/sheets").replace(sheets.csv_files())
+    return sheets.day_rows()

@@ -58,8 +58,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_record(lines: DataFrame) -> DataFrame:
     """Add the typed `record` of each line, and whether it is `sound`."""
 
-    def unquoted(index: int) -> Column:
-        field = F.get("fields", index)
+    def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
@@ -70,9 +69,10 @@ def _with_record(lines: DataFrame) -> DataFrame:
         return F.when(F.col(name).rlike(rf"\A{_SPELLINGS[name]}\z"), finite(value) if name == "qty" else value)
 
     understood = (F.col(name).isNull() | F.col("record")[name].isNotNull() for name in _SPELLINGS)
+    fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     return (
-        lines.withColumn("fields", F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(rf"\G({_FIELD}),")))
-        .withColumns({name: unquoted(index) for index, name in enumerate(PART_DEMAND.names)})
+        lines.withColumn("fields", F.transform(fields, unquoted))
+        .withColumns({name: F.get("fields", index) for index, name in enumerate(PART_DEMAND.names)})
         .withColumn("record", F.struct(*(typed(name).alias(name) for name in PART_DEMAND.names)))
         .withColumn("sound", reduce(operator.and_, understood, F.col("decoded") & F.col("text").rlike(_LINE)))
     )

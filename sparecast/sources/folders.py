@@ -1,5 +1,9 @@
-"""Folders and whole files on any file system that the cluster shares."""
+"""Folders and whole files on a file system that the cluster shares.
 
+Folders are handled through Hadoop. Whole files go through PyArrow, because Python tasks cannot reach Hadoop.
+"""
+
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,10 +30,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def absolute_uri(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme and root that the session would give it."""
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and root that the session would give it, as PyArrow spells them."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
 def plain_name(encoded_name: Column) -> Column:
@@ -38,7 +42,7 @@ def plain_name(encoded_name: Column) -> Column:
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Make a folder that Spark's own writers did not fill count among the `finished_folders`."""
+    """Make `folder` count among the `finished_folders`, even where Spark is set to leave no marker of its own."""
     file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
     file_system.createNewFile(marker)
 
@@ -51,7 +55,7 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
 
 def empty_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the visible files in `folder` that have no bytes."""
-    file_system, root = FileSystem.from_uri(absolute_uri(spark, folder))
+    file_system, root = FileSystem.from_uri(_arrow_uri(spark, folder))
     entries = file_system.get_file_info(FileSelector(root))
     return [entry.base_name for entry in entries if entry.size == 0 and _is_visible(entry.base_name)]
 
@@ -85,7 +89,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     A file gets its name only once it is whole, so a reader or a retried task never meets half of one.
     """
     create_folder(files.sparkSession, folder)
-    uri = absolute_uri(files.sparkSession, folder)
+    uri = _arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

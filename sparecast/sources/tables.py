@@ -101,8 +101,10 @@ class FolderTable(ABC):
         name = f"{number:010d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
         if not _WRITE_FOLDER.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        self._write_folder(rows.select(*self.schema.names).to(self.schema), f"{self.path}/{name}")
-        logger.info("wrote %s/%s", self.path, name)
+        folder = f"{self.path}/{name}"
+        self._write_folder(rows.select(*self.schema.names).to(self.schema), folder)
+        folders.mark_finished(self.spark, folder)
+        logger.info("wrote %s", folder)
 
 
 class ParquetTable(FolderTable):
@@ -150,7 +152,6 @@ class FileTable(FolderTable):
 
     def _write_folder(self, rows: DataFrame, path: str) -> None:
         folders.write_files(rows, path)
-        folders.mark_finished(self.spark, path)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

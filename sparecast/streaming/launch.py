@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sparecast.plans.launch import OBSERVED, scored_pairs
+from sparecast.plans.launch import OBSERVED, forecasts_for, scored_pairs
 from sparecast.schemas import LAUNCH_ACTUALS
+from sparecast.session import materialize
 from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import TotalsTable
 
@@ -27,8 +28,10 @@ class LaunchAccuracy(StreamJob):
         return reader.schema(LAUNCH_ACTUALS).parquet(feed)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Scoring reads the forecasts several times, so those of the batch are picked out in one scan first.
+        forecasts = materialize(forecasts_for(batch, self._forecasts), "batch-forecasts")
         weight, is_zero = F.col("weight"), F.col("actual") == 0
-        pairs = scored_pairs(batch, self._forecasts, OBSERVED).select(
+        pairs = scored_pairs(batch, forecasts, OBSERVED).select(
             "launch.warehouse_id",
             "month_no",
             F.when(is_zero, 0).otherwise(weight).alias("n_scored"),

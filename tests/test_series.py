@@ -6,6 +6,7 @@ import pandas as pd
 
 from sparecast.operators import sequences
 from sparecast.operators.band import clamp_from_anchor
+from sparecast.operators.splits import split_by_time
 from sparecast.plans import features, history, part_profile, wide_panel
 from sparecast.queries.history import history_validation, series_wide_panel
 from sparecast.queries.panels import daily_panel_split
@@ -44,13 +45,9 @@ def test_stepping_a_row_forward_gives_the_next_row_of_the_table(spark):
 
 def test_days_are_summed_and_zero_filled_within_the_calendar(spark):
     lines = [order_line("P", 20220102, 2.0), order_line("P", 20220102, 3.0), order_line("P", 20220105, 9.0)]
-    days = history.zero_filled_days(table(spark, "demand_history", lines), START, date(2022, 1, 4), date(2022, 1, 3))
-    assert [(row.qty, row.split) for row in days.orderBy("ds").collect()] == [
-        (0, "train"),
-        (5, "train"),
-        (0, "test"),
-        (0, "test"),
-    ]
+    days = history.zero_filled_days(table(spark, "demand_history", lines), START, date(2022, 1, 4))
+    split_days = days.orderBy("ds").select("qty", split_by_time(days.ds, date(2022, 1, 3)))
+    assert split_days.collect() == [(0, "train"), (5, "train"), (0, "test"), (0, "test")]
 
 
 def test_the_clamp_starts_at_the_anchor(spark):
@@ -83,11 +80,16 @@ def test_wide_sheets_hold_exactly_the_zero_filled_days(spark, awkward_dir, tmp_p
         assert (found.to_numpy() == expected.to_numpy()).all()
 
 
-def test_chosen_series_become_named_columns_whichever_sheets_they_are_on(spark):
+def test_the_series_of_one_part_are_spread_over_many_sheets(spark):
+    lines = table(spark, "demand_history", [order_line(warehouse=f"W{n}") for n in range(40)])
+    sheets = wide_panel.Sheets.deal(lines, START, START, series_per_sheet=5).day_rows().collect()
+    assert len(sheets) > 4
+    assert sorted(label for sheet in sheets for label in sheet.labels) == sorted(f"P_W{n}_regular" for n in range(40))
+
+
+def test_chosen_series_become_named_columns(spark):
     lines = table(spark, "demand_history", [order_line(f"P{n}", 20220102, float(n)) for n in range(40)])
-    panel = wide_panel.sheets(lines, START, date(2022, 1, 2), series_per_sheet=5)
-    columns = wide_panel.series_columns(panel, ["P7_W_regular", "P30_W_regular"])
-    assert panel.count() > 4
+    columns = wide_panel.series_columns(lines, ["P7_W_regular", "P30_W_regular"], START, date(2022, 1, 2))
     assert columns.columns == ["ds", "P7_W_regular", "P30_W_regular"]
     assert_rows(columns, [(START, 0, 0), (date(2022, 1, 2), 7, 30)])
 

@@ -10,7 +10,7 @@ from sparecast.session import materialize, scratch_path, scratch_scope
 from sparecast.sources.csv_files import GB18030, UTF8, write_csv
 from sparecast.sources.datasets import CSV_ENCODINGS, LAYOUTS, load_table
 from sparecast.sources.folders import write_files
-from sparecast.sources.tables import CsvTable, FileTable, ParquetTable
+from sparecast.sources.tables import CsvTable, FileTable, ParquetTable, store
 from tests.comparison import assert_rows
 from tests.made_up import AWKWARD_TEXT, INF, NAN
 
@@ -35,6 +35,11 @@ def test_a_new_export_of_files_does_not_mix_with_the_last(spark, tmp_path):
         assert_rows(table.read(), files)
 
 
+def test_a_write_counts_even_where_spark_leaves_no_marker(spark, tmp_path, session_conf):
+    session_conf("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    assert store(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_a_failed_write_leaves_no_rows_and_can_be_retried(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), "id long")
     table.replace(spark.range(1))
