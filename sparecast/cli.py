@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 
@@ -48,17 +49,12 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder for the result and any reports"},
     "database": {"type": Path, "help": f"publish there instead of in the output folder; {_DATABASE_HELP}"},
     "run-date": {"required": True, "type": date.fromisoformat, "help": "a day in the last complete month"},
-    "history-start": {
-        "type": date.fromisoformat,
-        "default": DEFAULT_SETTINGS.history_start,
-        "help": "only later order lines are used; default %(default)s",
-    },
     "parts": {"help": "text file with one part number per line; all parts by default"},
     "holdout": {"action": "store_true", "help": "forecast from half a year earlier"},
     "append": {"action": "store_true", "help": "keep the table's rows, as after a run with --holdout or --parts"},
     "run-id": {"required": True, "help": "names the run, so that it can be continued"},
-    "batches": {"type": int, "default": DEFAULT_BATCHES, "help": "default %(default)s"},
 }
+_SETTINGS = asdict(DEFAULT_SETTINGS)
 
 
 def _database_table(spark: SparkSession, config: Path, schema: StructType) -> JdbcTable:
@@ -77,6 +73,10 @@ def _part_list(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.text(path).toDF("part_id") if path else None
 
 
+def _settings(args: Namespace) -> ForecastSettings:
+    return ForecastSettings(**{name: vars(args)[name] for name in _SETTINGS})
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every series and publish the result."""
     report = run_forecast(
@@ -86,7 +86,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
         args.output,
         holdout=args.holdout,
         parts=_part_list(spark, args.parts),
-        settings=ForecastSettings(history_start=args.history_start),
+        settings=_settings(args),
     )
     print(report)
 
@@ -100,7 +100,7 @@ def _batched_forecast(spark: SparkSession, args: Namespace) -> None:
         args.output,
         args.run_id,
         n_batches=args.batches,
-        settings=ForecastSettings(history_start=args.history_start),
+        settings=_settings(args),
     )
     for progress in batches:
         print(progress)
@@ -146,6 +146,13 @@ def _add_options(parser: ArgumentParser, *names: str) -> None:
         parser.add_argument(f"--{name}", **_OPTIONS[name])
 
 
+def _add_defaults(parser: ArgumentParser, **defaults: date | float) -> None:
+    """An option for each date or number that has a default."""
+    for name, default in defaults.items():
+        parse = date.fromisoformat if isinstance(default, date) else type(default)
+        parser.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default %(default)s")
+
+
 def _help_texts(documented: Callable) -> dict[str, str]:
     text = inspect.getdoc(documented)
     return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
@@ -158,10 +165,8 @@ def _add_queries(parser: ArgumentParser) -> None:
         subparser = queries.add_parser(name, **_help_texts(query))
         subparser.add_argument("--data", required=True, help="folder of input tables, as Parquet or CSV")
         _add_options(subparser, "output")
-        for option, default in (query.__kwdefaults__ or {}).items():
-            if isinstance(default, date):
-                flag = f"--{option.replace('_', '-')}"
-                subparser.add_argument(flag, type=date.fromisoformat, default=default, help="default %(default)s")
+        dates = {option: default for option, default in (query.__kwdefaults__ or {}).items() if option != "output"}
+        _add_defaults(subparser, **dates)
 
 
 def _add_streams(parser: ArgumentParser) -> None:
@@ -179,17 +184,18 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="sparecast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *options: str) -> ArgumentParser:
+    def command(name: str, run: Callable, *options: str, **defaults: date | float) -> ArgumentParser:
         subparser = commands.add_parser(name, **_help_texts(run))
         subparser.set_defaults(run=run)
         _add_options(subparser, *options)
+        _add_defaults(subparser, **defaults)
         return subparser
 
-    run_options = ("history", "run-date", "output", "history-start")
-    command("forecast", _forecast, *run_options, "database", "parts", "holdout")
-    command("batched-forecast", _batched_forecast, *run_options, "run-id", "batches")
+    run_options = ("history", "run-date", "output")
+    command("forecast", _forecast, *run_options, "database", "parts", "holdout", **_SETTINGS)
+    command("batched-forecast", _batched_forecast, *run_options, "run-id", batches=DEFAULT_BATCHES, **_SETTINGS)
     command("publish-fallback", _publish_fallback, "output", "database", "append")
-    command("extract", _extract, "source-database", "output", "history-start", "parts")
+    command("extract", _extract, "source-database", "output", "parts", history_start=DEFAULT_SETTINGS.history_start)
     command("ingest", _ingest, "landing", "output")
     _add_queries(command("query", _query))
     _add_streams(command("stream", _stream))

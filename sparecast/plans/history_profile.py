@@ -11,6 +11,7 @@ from sparecast.functions.numbers import finite, or_zero
 from sparecast.operators.order_lines import daily_sums, distinct_entries, is_recent, usable_lines
 from sparecast.operators.statistics import QUARTILES, SKETCH_ACCURACY
 from sparecast.schemas import DEMAND_HISTORY, SERIES
+from sparecast.session import in_fewer_tasks
 from sparecast.settings import date_key
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
@@ -50,7 +51,8 @@ def heavy_parts(history: DataFrame, start: date, min_share: float = 0.001) -> Da
     are then counted, so the long tail of parts is never shuffled.
     """
     parts = history.where(is_recent(start) & F.col("part_id").isNotNull()).select("part_id")
-    candidates = parts.freqItems(["part_id"], min_share / 2).select(F.explode("part_id_freqItems").alias("candidate"))
+    sketch = in_fewer_tasks(parts).freqItems(["part_id"], min_share / 2)
+    candidates = sketch.select(F.explode("part_id_freqItems").alias("candidate"))
     # All other parts are counted together under a null candidate, which makes the counts add up to the total.
     counts = (
         parts.join(F.broadcast(candidates), F.col("part_id") == F.col("candidate"), "left")
@@ -68,7 +70,7 @@ def line_size_quartiles(history: DataFrame) -> DataFrame:
     """Exact extremes and estimated quartiles of the lines' quantities, per quantity class and stream."""
     quartiles = F.percentile_approx("qty", list(QUARTILES.values()), SKETCH_ACCURACY)
     return (
-        history.where(finite("qty").isNotNull())
+        in_fewer_tasks(history.where(finite("qty").isNotNull()))
         .groupBy("qty_class", "stream_id")
         .agg(
             F.count("*").alias("n"),

@@ -103,5 +103,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage whose work is far larger than its input suggests."""
+    """How many tasks to give a stage whose work Spark cannot judge by the size of its input."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Scan `rows` in at most `task_count` tasks, where every task costs a file or a sketch however little it reads."""
+    return rows.coalesce(task_count(rows.sparkSession))

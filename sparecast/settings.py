@@ -45,6 +45,11 @@ class ForecastSettings:
     cap_sigmas: float = 3.0
     holdout_days: int = 180
 
+    def __post_init__(self) -> None:
+        for name in ("lags", "penalty", "horizon_days", "cap_sigmas"):
+            if not getattr(self, name) > 0:
+                raise ValueError(f"{name} must be positive, not {getattr(self, name)}")
+
     def cutoff(self, run_date: date) -> date:
         """The first forecast day: the start of the month after the run date.
 

@@ -25,16 +25,28 @@ def write_csv(rows: DataFrame, path: str, encoding: str = UTF8) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = UTF8) -> DataFrame:
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. In UTF-8 and GB18030 alike, the byte of a quote is always a quote."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, encoding: str = UTF8, multi_line: bool | None = None
+) -> DataFrame:
     """Read CSV files by column position, whatever language their header is in.
 
     A line that doesn't fit the schema fails the read; `sources.extracts` sets such lines aside instead.
-    Quoted text may span lines, so one task reads each file: deliver large inputs as several files.
+
+    Spark can split a file between tasks only if no quoted text spans lines. Unless `multi_line` says whether
+    any does, a quick scan finds out.
     """
+    if multi_line is None:
+        multi_line = has_quoted_line_breaks(spark, path)
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     text = (
         spark.read.schema(as_text)
-        .options(**_dialect(spark, encoding), multiLine=True, nullValue=_UNUSED_NULL_TEXT, mode="FAILFAST")
+        .options(**_dialect(spark, encoding), multiLine=multi_line, nullValue=_UNUSED_NULL_TEXT, mode="FAILFAST")
         .csv(path)
     )
     return text.withColumns(

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.numbers import finite
 from sparecast.schemas import PART_DEMAND
-from sparecast.session import task_count
+from sparecast.session import in_fewer_tasks
 from sparecast.sources.csv_files import GB18030
 from sparecast.sources.folders import plain_name, write_files
 
@@ -94,9 +94,7 @@ def read_extract_lines(reader: DataFrameReader | DataStreamReader, folder: str)
             F.col("value").cast("binary").alias("line"),
         )
     )
-    # Spark gives a task only a few dozen files however small they are, and each task writes a file of its own.
-    raw = raw.coalesce(task_count(raw.sparkSession))
-    lines = raw.mapInArrow(_decode, "uri string, is_header boolean, text string, decoded boolean")
+    lines = in_fewer_tasks(raw).mapInArrow(_decode, "uri string, is_header boolean, text string, decoded boolean")
     status = F.when(F.col("is_header") | (F.col("text") == ""), SKIPPED).when(F.col("sound"), ACCEPTED)
     return (
         _with_record(lines)

@@ -133,7 +133,8 @@ class CsvTable(FolderTable):
         self.encoding = encoding
 
     def _read_folders(self, paths: list[str]) -> DataFrame:
-        parts = (read_csv(self.spark, path, self.schema, self.encoding) for path in paths)
+        # One task wrote each file, so one task can read it.
+        parts = (read_csv(self.spark, path, self.schema, self.encoding, multi_line=True) for path in paths)
         return reduce(DataFrame.unionByName, parts)
 
     def _write_folder(self, rows: DataFrame, path: str) -> None:

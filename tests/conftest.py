@@ -14,6 +14,7 @@ from tests.made_up import AwkwardTables, write_folder
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     conf = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -23,12 +23,12 @@ def test_both_forecast_commands_publish_the_same_table(spark, sample_dir, tmp_pa
     assert_rows(read_stored(spark, f"{tmp_path}/forecast"), run_sql(statement("demand_forecast_refresh"), sample_dir))
 
 
-def test_a_part_list_is_read_as_text(spark, tmp_path):
+def test_a_run_takes_its_part_list_as_text_and_its_settings_as_options(spark, tmp_path):
     write_file(tmp_path / "lines.parquet", "demand_history", [order_line("0123"), order_line("123")])
     (tmp_path / "parts.txt").write_bytes(b"0123\r\nunknown\r\n")
     inputs = [f"--history={tmp_path}/lines.parquet", f"--parts={tmp_path}/parts.txt"]
-    main(["forecast", *inputs, "--holdout", "--run-date=2023-08-15", f"--output={tmp_path}"])
-    assert_rows(read_stored(spark, f"{tmp_path}/forecast").groupBy("part_id").count(), [("0123", 14 + 6)])
+    main(["forecast", *inputs, "--holdout", "--horizon-days=61", "--run-date=2023-08-15", f"--output={tmp_path}"])
+    assert_rows(read_stored(spark, f"{tmp_path}/forecast").groupBy("part_id").count(), [("0123", 14 + 2)])
 
 
 def test_a_query_takes_its_dates_as_options(spark, tmp_path):

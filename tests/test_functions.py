@@ -40,6 +40,12 @@ def test_a_cutoff_needs_more_days_than_lags():
         ForecastSettings(history_start=date(2022, 1, 8)).training_days(date(2022, 2, 1))
 
 
+@pytest.mark.parametrize("setting", ["lags", "penalty", "horizon_days", "cap_sigmas"])
+def test_settings_that_leave_no_forecast_are_refused(setting):
+    with pytest.raises(ValueError, match=f"{setting} must be positive"):
+        ForecastSettings(**{setting: 0})
+
+
 def test_date_keys_agree_with_the_calendar(apply):
     def parsed(key):
         try:
