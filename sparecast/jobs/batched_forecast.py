@@ -18,8 +18,8 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_BATCHES = 4
 
-_BATCH_SIZES = "batch long, n_rows long"
-_STAGED_SERIES = f"{SERIES_DDL}, days array<struct<day int, qty double>>, batch long"
+_BATCHES = "batch long, n_rows long, settings string"
+_SERIES = f"{SERIES_DDL}, days array<struct<day int, qty double>>, batch long"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,25 @@ def _batch_of_part(history: DataFrame, start: date, n_batches: int) -> Column:
     return F.greatest(F.least(bucket, F.lit(n_batches)), F.lit(1))
 
 
+def _stage_once(
+    source: DataFrame, folder: str, cutoff: date, n_batches: int, settings: ForecastSettings
+) -> tuple[DataFrame, dict[int, int]]:
+    """The packed series with their `batch`, and each batch's source rows, as the run's first start stored them."""
+    series = ParquetTable(source.sparkSession, f"{folder}/series", _SERIES, partition_by=["batch"])
+    batches = ParquetTable(source.sparkSession, f"{folder}/batches", _BATCHES)
+    if not batches.current():
+        history, start = conform(source, DEMAND_HISTORY), settings.history_start
+        batch = _batch_of_part(history, start, n_batches).alias("batch")
+        series.replace(pack_series(history, start, cutoff).select("*", batch))
+        sizes = history.where(is_recent(start)).groupBy(batch).agg(F.count("*").alias("n_rows"))
+        batches.replace(sizes.withColumn("settings", F.lit(repr(settings))))
+
+    stored = sorted(batches.read().collect())
+    if any(row.settings != repr(settings) for row in stored):
+        raise ValueError(f"the run in {folder} was started with other settings: {stored[0].settings}")
+    return series.read(), {row.batch: row.n_rows for row in stored}
+
+
 def forecast_in_batches(
     source: DataFrame,
     target: FolderTable,
@@ -51,7 +70,7 @@ def forecast_in_batches(
     n_batches: int = DEFAULT_BATCHES,
     settings: ForecastSettings = DEFAULT_SETTINGS,
 ) -> Iterator[Progress]:
-    """Empty `target` and fill it batch by batch, yielding after each commit.
+    """Empty `target` and fill it with batches of whole parts, yielding after each commit.
 
     Calling this again with the same `run_id` continues after the last commit, and does nothing once the
     run is complete. The target itself records which batches it holds, so rows and record never disagree.
@@ -60,30 +79,23 @@ def forecast_in_batches(
     The source is read on the first start only. Its packed series are kept in `run_folder`, divided by
     batch, so all batches see the same data and each reads only its own share.
     """
-    spark, start, cutoff = source.sparkSession, settings.history_start, settings.cutoff(run_date)
-    settings.training_days(cutoff)
+    spark, cutoff = source.sparkSession, settings.cutoff(run_date)
+    settings.require_history(cutoff)
     run = f"{run_id}-{cutoff}"
-    series = ParquetTable(spark, f"{run_folder}/{run}/series", _STAGED_SERIES, partition_by=["batch"])
-    sizes = ParquetTable(spark, f"{run_folder}/{run}/batch_sizes", _BATCH_SIZES)
-    attempts = ParquetTable(spark, f"{run_folder}/{run}/attempts", "attempt int")
-
-    if not sizes.current():
-        history = conform(source, DEMAND_HISTORY)
-        batch = _batch_of_part(history, start, n_batches).alias("batch")
-        series.replace(pack_series(history, start, cutoff).select("*", batch))
-        sizes.replace(history.where(is_recent(start)).groupBy(batch).agg(F.count("*").alias("n_rows")))
+    series, rows_by_batch = _stage_once(source, f"{run_folder}/{run}", cutoff, n_batches, settings)
 
     target.replace(target.empty(), label=f"{run}-start")
     committed = target.labels()
-    to_do = {batch: n_rows for batch, n_rows in sorted(sizes.read().collect()) if f"{run}-{batch}" not in committed}
-    attempt = len(attempts.current()) + 1
-    if to_do:
-        attempts.append(spark.range(1).select(F.lit(attempt).alias("attempt")))
+    to_do = [batch for batch in rows_by_batch if f"{run}-{batch}" not in committed]
+    if not to_do:
+        return
 
-    for batch in list(to_do):
-        forecast = forecast_packed(series.read().where(F.col("batch") == batch), [cutoff], cutoff, settings)
+    attempts = ParquetTable(spark, f"{run_folder}/{run}/attempts", "attempt int")
+    attempt = len(attempts.current()) + 1
+    attempts.append(spark.range(1).select(F.lit(attempt).alias("attempt")))
+    for n_done, batch in enumerate(to_do, 1):
+        forecast = forecast_packed(series.where(F.col("batch") == batch), [cutoff], cutoff, settings)
         target.append(forecast_table(forecast).withColumn("attempt", F.lit(attempt)), label=f"{run}-{batch}")
-        del to_do[batch]
-        progress = Progress(batch, attempt, sum(to_do.values()))
+        progress = Progress(batch, attempt, sum(rows_by_batch[later] for later in to_do[n_done:]))
         logger.info("committed %s", progress)
         yield progress

@@ -70,12 +70,16 @@ class ForecastSettings:
         """The first days of the months that the forecast reaches."""
         return month_starts(cutoff, self.horizon_end(cutoff))
 
-    def training_days(self, cutoff: date) -> int:
-        """How many days precede the cutoff; refuses a cutoff that leaves nothing to learn from."""
+    def require_history(self, cutoff: date) -> None:
+        """Refuse a cutoff that leaves no day with all its lags to learn from."""
         days = (cutoff - self.history_start).days
         if days <= self.lags:
             raise ValueError(f"cutoff {cutoff} leaves {days} days of history; over {self.lags} are needed")
-        return days
+
+    def training_days(self, cutoff: date) -> int:
+        """How many days precede a cutoff that `require_history` accepts."""
+        self.require_history(cutoff)
+        return (cutoff - self.history_start).days
 
 
 DEFAULT_SETTINGS = ForecastSettings()

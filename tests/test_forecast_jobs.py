@@ -12,6 +12,7 @@ from sparecast.jobs.merge import refresh_touched_series, upsert_forecast
 from sparecast.plans.forecast import forecast_series, forecast_table
 from sparecast.queries.statements import statement
 from sparecast.schemas import FORECAST
+from sparecast.settings import ForecastSettings
 from sparecast.sources.datasets import load_table
 from sparecast.sources.tables import ParquetTable, read_stored
 from tests.comparison import assert_rows, run_sql
@@ -152,6 +153,14 @@ def test_a_stopped_batched_run_is_finished_by_the_next_start(spark, awkward_dir,
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_batched_run_cannot_be_finished_with_other_settings(history, target, tmp_path):
+    run = (history, target, RUN_DATE, str(tmp_path), "august")
+    next(forecast_in_batches(*run))
+    with pytest.raises(ValueError, match="other settings"):
+        next(forecast_in_batches(*run, settings=ForecastSettings(lags=7)))
+    assert len(parts_of(target)) == 1
+
+
 @pytest.mark.parametrize("parts", [[], ["P"], ["P", "Q"]])
 def test_each_of_very_few_parts_is_a_batch(spark, target, tmp_path, parts):
     history = table(spark, "demand_history", [order_line(part) for part in parts])
