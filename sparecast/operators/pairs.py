@@ -4,6 +4,9 @@ Every actual row counts against every forecast row of its key, so a key with a m
 stands for a trillion pairs. Summaries never list those. They get weighted rows, each of which stands for
 a whole range of the key's sorted forecasts, and their number grows only with the number of actuals.
 
+For example, against an actual of 10, the forecasts 11.5, 12 and 12.5 all err upwards by 10% to 30%. One row
+with the forecast 12 and the weight 3 has the same count, bucket and total error as those three pairs.
+
 Here `actuals` and `forecasts` are long tables with the non-null `keys` and a non-null `actual` or
 `forecast`; further columns of the actuals are passed through.
 """

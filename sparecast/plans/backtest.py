@@ -203,7 +203,8 @@ def grid_search(
     series = pack_series(history, settings.history_start, settings.horizon_end(cutoff))
 
     def ranked(trial: Column) -> Column:
-        mae = round_half_even(finite(trial["mae"]), 6)
+        # The error of a diverging model can be finite and still overflow when it is scaled for rounding.
+        mae = F.coalesce(finite(round_half_even(trial["mae"], 6)), finite(trial["mae"]))
         order = F.struct(F.coalesce(mae, F.lit(math.inf)), trial["n_lags"], -trial["penalty"])
         return F.struct(order.alias("order"), trial.withField("mae", mae).alias("trial"))
 

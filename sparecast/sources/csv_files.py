@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 UTF8 = "UTF-8"
 GB18030 = "GB18030"
+BOM = "\ufeff"
 
 # Spark reads "" as null unless null has a spelling of its own. No file is expected to hold this one.
 _UNUSED_NULL_TEXT = "\x00null\x00"
@@ -25,28 +26,29 @@ def write_csv(rows: DataFrame, path: str, encoding: str = UTF8) -> None:
     ).csv(path)
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. In UTF-8 and GB18030 alike, the byte of a quote is always a quote."""
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+def _can_split(spark: SparkSession, path: str, encoding: str) -> bool:
+    """Whether a task could start reading the files at any line.
+
+    It cannot if quoted text spans lines, or if a line starts with a byte-order mark, which it would drop.
+    In UTF-8 and GB18030 alike, the byte of a quote is never part of another character.
+    """
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    starts_with_mark = F.startswith(line.cast("binary"), F.lit(BOM.encode(encoding)))
+    return spark.read.text(path).where((n_quotes % 2 == 1) | starts_with_mark).count() == 0
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, encoding: str = UTF8, multi_line: bool | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = UTF8, split: bool = True) -> DataFrame:
     """Read CSV files by column position, whatever language their header is in.
 
     A line that doesn't fit the schema fails the read; `sources.extracts` sets such lines aside instead.
-
-    Spark can split a file between tasks only if no quoted text spans lines. Unless `multi_line` says whether
-    any does, a quick scan finds out.
+    With `split`, large files are divided between tasks if a quick scan shows that this is safe.
     """
-    if multi_line is None:
-        multi_line = has_quoted_line_breaks(spark, path)
+    whole_files = not (split and _can_split(spark, path, encoding))
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     text = (
         spark.read.schema(as_text)
-        .options(**_dialect(spark, encoding), multiLine=multi_line, nullValue=_UNUSED_NULL_TEXT, mode="FAILFAST")
+        .options(**_dialect(spark, encoding), multiLine=whole_files, nullValue=_UNUSED_NULL_TEXT, mode="FAILFAST")
         .csv(path)
     )
     return text.withColumns(

@@ -134,7 +134,7 @@ class CsvTable(FolderTable):
 
     def _read_folders(self, paths: list[str]) -> DataFrame:
         # One task wrote each file, so one task can read it.
-        parts = (read_csv(self.spark, path, self.schema, self.encoding, multi_line=True) for path in paths)
+        parts = (read_csv(self.spark, path, self.schema, self.encoding, split=False) for path in paths)
         return reduce(DataFrame.unionByName, parts)
 
     def _write_folder(self, rows: DataFrame, path: str) -> None:

@@ -1,5 +1,7 @@
 """The commands, from their arguments to the tables that they leave behind."""
 
+from pathlib import Path
+
 import pytest
 
 from sparecast.cli import STREAMS, main
@@ -11,10 +13,11 @@ from tests.made_up import extract_file, month_row, order_line, write_file, write
 
 
 @pytest.mark.parametrize(("command", "names"), [("query", QUERIES), ("stream", STREAMS)])
-def test_the_help_lists_everything_that_can_be_run(capsys, command, names):
+def test_the_help_and_the_readme_list_everything_that_can_be_run(capsys, command, names):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
     assert set(names) <= set(capsys.readouterr().out.split())
+    assert set(names) <= set((Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8").split("`"))
 
 
 @pytest.mark.parametrize("command", [["forecast"], ["batched-forecast", "--run-id=august", "--batches=2"]])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sparecast.operators.joins import MAX_BROADCAST_SETTING
 from sparecast.queries import launches, multivariate, parts
 from sparecast.queries.catalog import QUERIES
 from sparecast.queries.statements import SQL_FOLDER, statement
@@ -23,6 +24,15 @@ def test_splitting_large_groups_changes_nothing(spark, awkward_dir, tiny_groups,
     assert_rows(QUERIES[name](spark, awkward_dir), run_sql(statement(name), awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["late_arrival_refresh", "class_value_inventory", "feature_table_export", "launch_errors_by_part"],
+)
+def test_shuffling_the_lookup_tables_changes_nothing(spark, awkward_dir, tiny_groups, session_conf, name):
+    session_conf(MAX_BROADCAST_SETTING, 0)
+    assert_rows(QUERIES[name](spark, awkward_dir), run_sql(statement(name), awkward_dir))
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()

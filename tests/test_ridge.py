@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparecast.models import autoregression
+from sparecast.plans.backtest import grid_search
 from sparecast.plans.forecast import floor_and_cap_impact, forecast_series, forecast_table
 from sparecast.queries.panels import pooled_ridge_forecast
 from sparecast.schemas import ITEMS
@@ -91,6 +92,14 @@ def test_diverging_and_singular_series_still_get_finite_forecasts(spark):
     assert (impact.uncapped_qty, impact.n_capped_months) == (None, 6)
 
 
+def test_a_grid_search_gives_finite_or_null_errors_however_fast_a_model_diverges(spark):
+    lines = [line for n in range(40, 65) for line in daily_lines([0] * 57 + [1e3, n * 1e3], f"times {n}")]
+    trials = grid_search(table(spark, "demand_history", lines), date(2022, 3, 1), lags=[7], penalties=[1]).collect()
+    errors = [trial.mae for trial in trials if trial.mae is not None]
+    assert 1e303 < max(errors) < np.inf
+    assert len(errors) < len(trials) == sum(trial.is_best for trial in trials)
+
+
 def test_other_settings_change_the_calendar(spark):
     short = ForecastSettings(history_start=date(2022, 1, 20), lags=7, horizon_days=40)
     history = table(spark, "demand_history", daily_lines([1] * 90))

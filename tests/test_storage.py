@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.session import materialize, scratch_path, scratch_scope
-from sparecast.sources.csv_files import GB18030, UTF8, read_csv, write_csv
+from sparecast.sources.csv_files import BOM, GB18030, UTF8, read_csv, write_csv
 from sparecast.sources.datasets import CSV_ENCODINGS, LAYOUTS, load_table
 from sparecast.sources.folders import write_files
 from sparecast.sources.tables import CsvTable, FileTable, ParquetTable, store
@@ -75,14 +75,17 @@ def test_every_value_survives_csv(spark, tmp_path, encoding):
     assert any("零件𠀀".encode(encoding) in file.read_bytes() for file in tmp_path.rglob("*.csv"))
 
 
-@pytest.mark.parametrize("encoding", [UTF8, GB18030])
-def test_a_large_csv_file_without_line_breaks_in_its_text_is_split(spark, tmp_path, session_conf, encoding):
-    texts = [text for text in (*AWKWARD_TEXT, None, " ", '"', "\\", "#", "\x00") if "\n" not in (text or "")]
+@pytest.mark.parametrize(
+    ("encoding", "odd_text", "is_split"),
+    [(UTF8, "\x00", True), (GB18030, "\x00", True), (UTF8, "a\rb", False), (UTF8, BOM, False), (GB18030, BOM, False)],
+)
+def test_a_large_csv_file_is_split_where_that_is_safe(spark, tmp_path, session_conf, encoding, odd_text, is_split):
+    texts = [*(text for text in AWKWARD_TEXT if "\n" not in text), None, " ", '"', "\\", "#", odd_text]
     rows = spark.createDataFrame([(text, n) for text in texts for n in (None, *range(200))], "text string, n int")
     write_csv(rows.coalesce(1), f"{tmp_path}/one_file", encoding)
     session_conf("spark.sql.files.maxPartitionBytes", 5000)
     found = read_csv(spark, f"{tmp_path}/one_file", rows.schema, encoding)
-    assert found.select(F.spark_partition_id()).distinct().count() > 3
+    assert (found.select(F.spark_partition_id()).distinct().count() > 3) == is_split
     assert_rows(found, rows)
 
 

@@ -49,6 +49,20 @@ def test_a_booking_counts_once_however_often_it_is_delivered(feed):
     assert_rows(job.quarantine.read().select("entry_id", "status"), [(8, "bad_date"), (9, "missing_key")])
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job = DailyDemand(spark, f"{tmp_path}/job")
+    (tmp_path / "feed").mkdir()
+    running = job.start(f"{tmp_path}/feed", every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            arrivals = table(spark, "demand_arrivals", [entry(1, 5.0), entry(number, 5.0)])
+            arrivals.coalesce(1).write.parquet(f"{tmp_path}/feed", mode="append")
+            running.processAllAvailable()
+            assert_rows(job.result().select("qty", "n_entries"), [(5 * number, number)])
+    finally:
+        running.stop()
+
+
 def test_a_batch_replayed_after_a_crash_changes_nothing(spark, feed):
     class Crashing(MonthlyDemand):
         def apply_batch(self, batch, batch_id):
