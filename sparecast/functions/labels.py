@@ -1,10 +1,26 @@
-"""Labels that name a series in wide exports. Jobs themselves always carry the keys apart."""
+"""The text of series keys: labels for wide exports, and a normal form for audits.
+
+Jobs themselves always carry the keys apart and compare them exactly.
+"""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = "_"
 
+# Chinese keyboards also have a full-width form of the blank and of each visible ASCII character.
+_FULL_WIDTH_BLANK = "\u3000"
+_FULL_WIDTH_OFFSET = 0xFEE0
+
+
+def normal_form(key: Column | str) -> Column:
+    """A key without outer blanks, with its Latin letters, digits and signs in upper case and normal width."""
+    visible = string.ascii_letters + string.digits + string.punctuation
+    full_width = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in visible)
+    return F.trim(F.translate(key, _FULL_WIDTH_BLANK + full_width + visible, f" {visible}{visible}".upper()))
+
 
 def series_label(*keys: Column | str) -> Column:
     """The keys joined by underscores. Keys that contain one can give two series the same label."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparecast.operators.order_lines import is_recent, pack_series, usable_lines
 from sparecast.plans.forecast import forecast_packed, forecast_table
 from sparecast.schemas import DEMAND_HISTORY, SERIES_DDL, conform
+from sparecast.session import single_row
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.sources.tables import FolderTable, ParquetTable
 
@@ -92,7 +93,7 @@ def forecast_in_batches(
 
     attempts = ParquetTable(spark, f"{run_folder}/{run}/attempts", "attempt int")
     attempt = len(attempts.current()) + 1
-    attempts.append(spark.range(1).select(F.lit(attempt).alias("attempt")))
+    attempts.append(single_row(spark).select(F.lit(attempt).alias("attempt")))
     for n_done, batch in enumerate(to_do, 1):
         forecast = forecast_packed(series.where(F.col("batch") == batch), [cutoff], cutoff, settings)
         target.append(forecast_table(forecast).withColumn("attempt", F.lit(attempt)), label=f"{run}-{batch}")

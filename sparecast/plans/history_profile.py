@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.dates import month_key_label, year_and_month
-from sparecast.functions.labels import label_pieces, series_label
+from sparecast.functions.labels import label_pieces, normal_form, series_label
 from sparecast.functions.numbers import finite, or_zero
 from sparecast.operators.order_lines import daily_sums, distinct_entries, is_recent, usable_lines
 from sparecast.operators.statistics import QUARTILES, SKETCH_ACCURACY
@@ -139,6 +139,29 @@ def label_audit(history: DataFrame, start: date) -> DataFrame:
     )
 
 
+def key_spellings(history: DataFrame, start: date) -> DataFrame:
+    """Spellings of a series key that share their `normal_form` with a more frequent one, and their lines."""
+    alike = Window.partitionBy("key", "normal_form").orderBy(F.desc("n_lines"), "spelling")
+    return (
+        usable_lines(history, start)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("n_lines"))
+        .unpivot("n_lines", [*SERIES], "key", "spelling")
+        .groupBy("key", "spelling")
+        .agg(F.count("*").alias("n_series"), F.sum("n_lines").alias("n_lines"))
+        .withColumn("normal_form", normal_form("spelling"))
+        .select(
+            "key",
+            "spelling",
+            F.first("spelling").over(alike).alias("usual_spelling"),
+            "n_series",
+            "n_lines",
+            F.first("n_lines").over(alike).alias("n_usual_lines"),
+        )
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
 def restatement(history: DataFrame, arrivals: DataFrame, start: date, cutoff: date) -> DataFrame:
     """How much late bookings change each warehouse's months before `cutoff`."""
 

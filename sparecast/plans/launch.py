@@ -1,168 +1,19 @@
-"""How well a supplier forecast the first months of newly launched parts.
-
-The supplier's column k forecasts month k + 1, so months 2 to 6 are scored. Each actual row of a new part
-counts against every forecast row with its part and warehouse; null keys match each other.
-"""
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+"""Reports on how well a supplier forecast months 2 to 6 of newly launched parts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions import errors
 from sparecast.functions.dates import month_key_label
-from sparecast.functions.numbers import finite, replace_below
-from sparecast.operators.groups import max_group_rows
-from sparecast.operators.joins import keep_listed, lookup_table
-from sparecast.operators.pairs import join_in_tiles, pair_with_quantiles, pair_with_ranges
+from sparecast.functions.numbers import finite
+from sparecast.operators.launches import IMPUTED, OBSERVED, SCORED_MONTHS, Policy, every_pair, scored_pairs
+from sparecast.operators.pairs import pair_with_quantiles
 from sparecast.operators.statistics import estimate_weighted_quantiles
 from sparecast.schemas import LAUNCH, LAUNCH_MONTHS
+from sparecast.session import single_row
 
-SCORED_MONTHS = range(2, len(LAUNCH_MONTHS) + 1)
 ERROR_PERCENTILES = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
 
-# What stands in for a missing value, and the forecast below which the imputed policy sees none.
-STAND_IN = 1.0
-TINY_FORECAST = 0.01
-
-# A plain join may multiply an actual row by at most this many forecast rows.
-MAX_FAN_OUT = 16
-
-
-@dataclass(frozen=True)
-class Policy:
-    """How missing values are scored. A missing forecast always counts as `STAND_IN`."""
-
-    fills_actuals: bool
-    lifts_tiny_forecasts: bool
-    scores_unmatched: bool
-
-    def actual(self, value: Column) -> Column:
-        """The actual to score; null if the month is skipped."""
-        return F.coalesce(value, F.lit(STAND_IN)) if self.fills_actuals else value
-
-    def forecast(self, value: Column) -> Column:
-        """The forecast to score."""
-        value = F.coalesce(value, F.lit(STAND_IN))
-        return replace_below(value, TINY_FORECAST, STAND_IN) if self.lifts_tiny_forecasts else value
-
-    def scores(self, matched: Column) -> Column:
-        """Whether a row is scored at all, given whether it has a forecast row."""
-        return F.lit(True) if self.scores_unmatched else matched
-
-
-IMPUTED = Policy(fills_actuals=True, lifts_tiny_forecasts=True, scores_unmatched=False)
-OBSERVED = Policy(fills_actuals=False, lifts_tiny_forecasts=False, scores_unmatched=True)
-
-
-def _launch() -> Column:
-    """Both keys as one value, which joins with itself even where a key is null."""
-    return F.struct(*LAUNCH).alias("launch")
-
-
-def _is_new() -> Column:
-    return F.col("lifecycle") == "new"
-
-
-def new_parts(actuals: DataFrame) -> DataFrame:
-    """The `part_id` of every launch of a new part."""
-    return actuals.where(_is_new()).select("part_id")
-
-
-def forecasts_for(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The forecast rows that the new parts among `actuals` are scored against."""
-    launches = actuals.where(_is_new()).select(_launch())
-    return keep_listed(forecasts.select("*", _launch()), launches, ["launch"]).drop("launch")
-
-
-def coverage(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Per key of either table: its rows in each, its pairs, and whether it is unmatched or repeated."""
-    actual_keys = actuals.select(*LAUNCH, F.lit(True).alias("is_actual"), _is_new().alias("is_new"))
-    n_actual, n_forecast = F.col("n_actual_rows"), F.col("n_forecast_rows")
-    status = (
-        F.when(n_forecast == 0, "no_forecast")
-        .when(n_actual == 0, "no_actual")
-        .when((n_actual > 1) | (n_forecast > 1), "repeated")
-        .otherwise("matched")
-    )
-    return (
-        actual_keys.union(forecasts.select(*LAUNCH, F.lit(False), F.lit(False)))
-        .groupBy(*LAUNCH)
-        .agg(
-            F.count_if("is_actual").alias("n_actual_rows"),
-            F.count_if("is_new").alias("n_new_rows"),
-            F.count_if(~F.col("is_actual")).alias("n_forecast_rows"),
-        )
-        .withColumns({"n_pairs": F.col("n_new_rows") * n_forecast, "status": status})
-    )
-
-
-@dataclass(frozen=True)
-class _Sides:
-    """New parts' actual rows and the forecast rows, by `launch`, with the scored months in arrays."""
-
-    actuals: DataFrame
-    forecasts: DataFrame
-
-
-def _join_ordinary_keys(actuals: DataFrame, forecasts: DataFrame) -> tuple[DataFrame, _Sides | None]:
-    """The left join of both tables and, if there are any, the rows of keys that have too many pairs for it."""
-    actual_months, forecast_months = map(finite, LAUNCH_MONTHS[1:]), map(finite, LAUNCH_MONTHS[:-1])
-    left = actuals.where(_is_new()).select(_launch(), "launch_month", F.array(*actual_months).alias("actuals"))
-    right = forecasts.select(_launch(), F.array(*forecast_months).alias("forecasts"))
-    n_left, n_right = F.col("n_new_rows"), F.col("n_forecast_rows")
-    too_many_pairs = n_left * F.greatest(n_right, F.lit(1)) > max_group_rows(actuals.sparkSession)
-    crowded = (
-        coverage(actuals, forecasts)
-        .where(too_many_pairs | (n_right > MAX_FAN_OUT))
-        .select(_launch(), n_left.alias("n_left"), n_right.alias("n_right"))
-    )
-    if not crowded.count():
-        return left.join(right, "launch", "left"), None
-    crowded = lookup_table(crowded, "crowded-launches")
-    joined = left.join(crowded, "launch", "anti").join(right.join(crowded, "launch", "anti"), "launch", "left")
-    unmatched = left.join(crowded.where(F.col("n_right") == 0), "launch", "semi")
-    matched = crowded.where((F.col("n_left") > 0) & (F.col("n_right") > 0))
-    rest = _Sides(left.join(matched, "launch"), right.join(matched, "launch"))
-    return joined.unionByName(unmatched, allowMissingColumns=True), rest
-
-
-def _by_month(rows: DataFrame, **arrays: str) -> DataFrame:
-    """One row per scored month: `month_no`, and that month's entry of each array under its given name."""
-    months = rows.withColumn("month_no", F.explode(F.lit(list(SCORED_MONTHS))))
-    index = F.col("month_no") - SCORED_MONTHS[0]
-    return months.withColumns({name: F.get(array, index) for name, array in arrays.items()})
-
-
-def scored_pairs(
-    actuals: DataFrame,
-    forecasts: DataFrame,
-    policy: Policy,
-    pair_crowded: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = pair_with_ranges,
-) -> DataFrame:
-    """The monthly pairs that `policy` scores, with their `error` and `bucket`, for aggregating.
-
-    A row counts `weight` times: keys with many rows come summarised by `pair_crowded`.
-    """
-    joined, crowded = _join_ordinary_keys(actuals, forecasts)
-    keys = ["launch", "month_no"]
-    actual = policy.actual(F.col("actual")).alias("actual")
-    forecast = policy.forecast(F.col("forecast")).alias("forecast")
-    error = errors.percentage_error(F.col("actual"), F.col("forecast"))
-    pairs = (
-        _by_month(joined, actual="actuals", forecast="forecasts")
-        .where(policy.scores(matched=F.col("forecasts").isNotNull()))
-        .select(*keys, "launch_month", actual, forecast, F.lit(1).cast("long").alias("weight"))
-        .dropna(subset="actual")
-        .withColumn("bucket", errors.error_bucket(error))
-    )
-    if crowded:
-        left = _by_month(crowded.actuals, actual="actuals").select(*keys, "launch_month", actual)
-        right = _by_month(crowded.forecasts, forecast="forecasts").select(*keys, forecast)
-        pairs = pairs.unionByName(pair_crowded(left.dropna(subset="actual"), right, keys))
-    return pairs.withColumn("error", error)
-
 
 def accuracy(actuals: DataFrame, forecasts: DataFrame, policy: Policy) -> DataFrame:
     """The mean percentage error and the share of each error bucket, for each of the months 2 to 6.
@@ -171,7 +22,7 @@ def accuracy(actuals: DataFrame, forecasts: DataFrame, policy: Policy) -> DataFr
     """
     error, weight = F.col("error"), F.col("weight")
     # Rows without values count nowhere, but keep a month in the report when it has no pairs.
-    every_month = _by_month(actuals.sparkSession.range(1)).select("month_no")
+    every_month = single_row(actuals.sparkSession).select(F.explode(F.lit(list(SCORED_MONTHS))).alias("month_no"))
     return (
         scored_pairs(actuals, forecasts, policy)
         .unionByName(every_month, allowMissingColumns=True)
@@ -209,25 +60,17 @@ def error_percentiles(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def errors_by_part(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every pair and month with its unfilled values, and its error and bucket under both policies."""
-    joined, crowded = _join_ordinary_keys(actuals, forecasts)
-    if crowded:
-        joined = joined.unionByName(join_in_tiles(crowded.actuals, crowded.forecasts, "launch"))
 
     def error(policy: Policy) -> Column:
         value = errors.percentage_error(policy.actual(F.col("actual")), policy.forecast(F.col("forecast")))
-        return F.when(policy.scores(F.col("forecasts").isNotNull()), value)
+        return F.when(policy.scores(F.col("is_matched")), value)
 
     policies = {"imputed": IMPUTED, "observed": OBSERVED}
     return (
-        _by_month(joined, actual="actuals", forecast="forecasts")
-        .select(
-            "launch.*",
-            "month_no",
-            "actual",
-            "forecast",
-            *(error(policy).alias(f"{name}_error") for name, policy in policies.items()),
-        )
+        every_pair(actuals, forecasts)
+        .withColumns({f"{name}_error": error(policy) for name, policy in policies.items()})
         .withColumns({f"{name}_bucket": errors.error_bucket(F.col(f"{name}_error")) for name in policies})
+        .drop("is_matched")
     )
 
 

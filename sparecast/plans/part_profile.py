@@ -15,6 +15,7 @@ from sparecast.operators.monthly import (
     trimmed_rows,
 )
 from sparecast.operators.statistics import describe
+from sparecast.session import single_row
 
 CLASS_COLUMNS = ("freq_class", "price_class", "qty_class", "is_slow_mover", "has_substitute")
 
@@ -41,6 +42,16 @@ def repeated_periods(part_demand: DataFrame) -> DataFrame:
     return counts.where(F.col("n_rows") > 1)
 
 
+def missing_months(part_demand: DataFrame) -> DataFrame:
+    """Each run of months that a part's trimmed series skips. Lags count rows, so each gap shifts them."""
+    month = F.col("month")
+    months = trimmed_rows(part_demand).select("part_id", F.trunc("period_start", "month").alias("month")).distinct()
+    next_present = F.lead(month).over(Window.partitionBy("part_id").orderBy(month))
+    n_missing = F.months_between(next_present, month).cast("int") - 1
+    gaps = months.select("part_id", F.add_months(month, 1).alias("first_missing"), n_missing.alias("n_missing"))
+    return gaps.where(F.col("n_missing") > 0)
+
+
 def input_counts(part_demand: DataFrame) -> DataFrame:
     """One row: `n_rows` of any period type, and the distinct `n_monthly_parts`, null counting as one."""
     parts = part_demand.groupBy("part_id").agg(
@@ -66,7 +77,7 @@ def demand_profile(part_demand: DataFrame) -> DataFrame:
         .union(section("has_substitute", trimmed, F.col("has_substitute"), F.col("qty")))
         .union(section("history_length", lengths, F.lit("all"), F.col("n_known")))
         # A null value counts nowhere, but keeps the section in the report when no part has any history.
-        .union(section("history_length", part_demand.sparkSession.range(1), F.lit("all"), F.lit(None)))
+        .union(section("history_length", single_row(part_demand.sparkSession), F.lit("all"), F.lit(None)))
     )
     return describe(values, ["section", "label"], "value")
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sparecast.jobs.forecast import run_forecast
 from sparecast.jobs.merge import refresh_touched_series, upsert_forecast
 from sparecast.models import ridge
+from sparecast.operators.launches import new_parts
 from sparecast.operators.order_lines import pack_series
 from sparecast.plans import forecast
-from sparecast.plans.launch import new_parts
 from sparecast.queries.defaults import HISTORY_START, RUN_DATE
 from sparecast.schemas import FORECAST, LAUNCH_FORECASTS, SERIES, conform
 from sparecast.session import scratch_path

@@ -59,6 +59,11 @@ def series_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_profile.label_audit(_lines(spark, data_dir), HISTORY_START)
 
 
+def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that differ from a more frequent one only in case, width or blanks, and so split a series' demand."""
+    return history_profile.key_spellings(_lines(spark, data_dir), HISTORY_START)
+
+
 def late_arrival_restatement(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """How much late order lines change each warehouse's months that the forecast was trained on."""
     arrivals, cutoff = load_table(spark, data_dir, "demand_arrivals"), DEFAULT_SETTINGS.cutoff(run_date)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparecast.operators.launches import IMPUTED, OBSERVED, coverage
 from sparecast.plans import launch
 from sparecast.session import scratch_path
 from sparecast.sources.datasets import load_table
@@ -28,13 +29,13 @@ def launch_long_table(spark: SparkSession, data_dir: str, *, output: str | None
 def launch_accuracy_imputed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The supplier's errors in months 2 to 6, with missing actuals and missing or tiny forecasts taken as 1."""
     inputs = _checked_inputs(spark, data_dir, output or scratch_path(spark, "launch"))
-    return launch.accuracy(*inputs, launch.IMPUTED)
+    return launch.accuracy(*inputs, IMPUTED)
 
 
 def launch_accuracy_observed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The supplier's errors in months 2 to 6 on observed actuals only, with an absent forecast taken as 1."""
     inputs = _checked_inputs(spark, data_dir, output or scratch_path(spark, "launch"))
-    return launch.accuracy(*inputs, launch.OBSERVED)
+    return launch.accuracy(*inputs, OBSERVED)
 
 
 def launch_errors_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +55,4 @@ def approx_launch_error_percentiles(spark: SparkSession, data_dir: str) -> DataF
 
 def launch_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches without a forecast, forecasts without a launch, and repeated keys that inflate the reports."""
-    return launch.coverage(*_inputs(spark, data_dir))
+    return coverage(*_inputs(spark, data_dir))

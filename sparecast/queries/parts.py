@@ -47,6 +47,11 @@ def monthly_demand_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return part_profile.preview(_part_demand(spark, data_dir))
 
 
+def missing_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of months that each part's series skips, after which its lags reach further back than they seem to."""
+    return part_profile.missing_months(_part_demand(spark, data_dir))
+
+
 def class_value_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that each class column takes, and how many rows and parts have them."""
     return part_profile.class_inventory(_part_demand(spark, data_dir))

@@ -102,6 +102,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row in one task, for selecting constants from."""
+    return spark.range(1, numPartitions=1)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a stage whose work Spark cannot judge by the size of its input."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

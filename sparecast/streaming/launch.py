@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sparecast.plans.launch import OBSERVED, forecasts_for, scored_pairs
+from sparecast.operators.launches import OBSERVED, forecasts_for, scored_pairs
 from sparecast.schemas import LAUNCH_ACTUALS
 from sparecast.session import materialize
 from sparecast.streaming.job import StreamJob

@@ -114,6 +114,10 @@ def test_error_buckets_are_closed_on_the_left(apply):
     assert apply(errors.error_bucket, values) == [*errors.BUCKET_LABELS, None, None, None]
 
 
+def test_the_normal_form_ignores_case_width_and_outer_blanks(apply):
+    assert apply(labels.normal_form, ["0a 1_", " 0A 1_ ", "０ａ\u3000１＿\u3000", "零件"], "string") == [*["0A 1_"] * 3, "零件"]
+
+
 def test_escaped_labels_keep_all_series_apart(spark):
     keys = [(first, second) for first in (*AWKWARD_TEXT, "_", "a_") for second in (*AWKWARD_TEXT, "_", "b_a")]
     series = spark.createDataFrame(keys, "part string, warehouse string")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.functions.errors import BUCKET_EDGES, SHARE_COLUMNS
+from sparecast.operators.launches import IMPUTED, OBSERVED, scored_pairs
 from sparecast.plans import launch
 from sparecast.queries.launches import launch_accuracy_observed
 from sparecast.sources.tables import read_stored
@@ -36,7 +37,7 @@ def test_the_policies_differ_on_missing_tiny_and_unmatched_values(spark):
         by_part,
         [("a", 0.2, 0.2), ("b", 2, None), ("c", 0.75, 1), ("d", None, 0.8), ("e", 0.5, 0.5), ("f", None, None)],
     )
-    for policy, mape in ((launch.IMPUTED, 0.8625), (launch.OBSERVED, 0.625)):
+    for policy, mape in ((IMPUTED, 0.8625), (OBSERVED, 0.625)):
         month = launch.accuracy(*inputs, policy).where("month_no = 2")
         assert_rows(month.select("n_scored", "n_zero_actual", "mape"), [(4, 1, mape)])
 
@@ -63,11 +64,11 @@ def crowded_key():
 def test_a_crowded_key_is_scored_exactly_without_listing_its_pairs(spark, crowded_key):
     actuals, forecasts, errors = crowded_key
     inputs = tables(spark, [(None, value) for value in actuals], [(None, value) for value in forecasts])
-    month = launch.accuracy(*inputs, launch.OBSERVED).where("month_no = 2").first()
+    month = launch.accuracy(*inputs, OBSERVED).where("month_no = 2").first()
     counts = np.bincount(np.searchsorted(BUCKET_EDGES, errors, side="right"))[1:6]
     assert (month.n_scored, month.mape) == (len(errors), pytest.approx(errors.mean()))
     assert [month[name] for name in SHARE_COLUMNS] == (counts / counts.sum()).tolist()
-    n_rows, n_pairs = launch.scored_pairs(*inputs, launch.OBSERVED).agg(F.count("*"), F.sum("weight")).first()
+    n_rows, n_pairs = scored_pairs(*inputs, OBSERVED).agg(F.count("*"), F.sum("weight")).first()
     assert n_rows <= 13 * len(actuals) < n_pairs / 100
 
 
