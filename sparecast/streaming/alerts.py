@@ -10,7 +10,7 @@ from sparecast.schemas import FORECAST, SERIES_DDL, SERIES_MONTH, conform
 from sparecast.session import materialize
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
-from sparecast.streaming.tables import BatchTable, LatestTable
+from sparecast.streaming.tables import BatchTable, CompactedTable, LatestTable
 
 _MONTH = f"{SERIES_DDL}, year int, month int"
 _BOOKING_ORDER = ("posted_at", "entry_id")
@@ -52,7 +52,7 @@ class PlanOverrunAlerts(ArrivalsJob):
         super().__init__(spark, folder, settings)
         entry = "entry_id long, posted_at timestamp_ntz"
         self._plans = BatchTable(spark, f"{folder}/plans", f"{_MONTH}, plan_qty double, history_qty double")
-        self._entries = BatchTable(spark, f"{folder}/entries", f"{_MONTH}, {entry}, qty double")
+        self._entries = CompactedTable(spark, f"{folder}/entries", f"{_MONTH}, {entry}, qty double")
         self._alerts = LatestTable(
             spark, f"{folder}/alerts", f"{_MONTH}, plan_qty double, {entry}, running_qty double", SERIES_MONTH
         )

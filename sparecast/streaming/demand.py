@@ -1,17 +1,27 @@
 """Daily and monthly demand totals, kept current from the stream of booked order lines."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.dates import year_and_month
 from sparecast.operators.order_lines import BROKEN_STATUSES, distinct_entries, usable_lines, with_status
-from sparecast.schemas import DEMAND_ARRIVALS, SERIES_DDL
+from sparecast.schemas import DEMAND_ARRIVALS, SERIES, SERIES_DDL
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import BatchTable, TotalsTable
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_deliveries = np.unique(batch["entry_id"].to_numpy(), return_index=True)
+        yield batch.take(first_deliveries)
+
+
 class ArrivalsJob(StreamJob):
     """A job whose batches hold only the bookings that no earlier batch had.
 
@@ -19,12 +29,16 @@ class ArrivalsJob(StreamJob):
     `entry_id` per booking.
     """
 
+    columns = ("entry_id", "posted_at", *SERIES, "date_key", "qty", "forecast_flag")
+
     def __init__(self, spark: SparkSession, folder: str, settings: ForecastSettings = DEFAULT_SETTINGS):
         super().__init__(spark, folder)
         self.settings = settings
 
     def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
-        return distinct_entries(reader.schema(DEMAND_ARRIVALS).parquet(feed))
+        deliveries = reader.schema(DEMAND_ARRIVALS).parquet(feed).select(*self.columns)
+        # On a stream Spark drops no copies before the shuffle, so a flood of them would all reach one task.
+        return distinct_entries(deliveries.mapInArrow(_drop_nearby_copies, deliveries.schema))
 
     def usable(self, lines: DataFrame) -> DataFrame:
         """The usable lines, with the `year` and `month` of their day."""
@@ -34,6 +48,8 @@ class ArrivalsJob(StreamJob):
 class DailyDemand(ArrivalsJob):
     """Each series' booked demand per day. Bookings with a null key or an impossible date go to `quarantine`."""
 
+    columns = tuple(DEMAND_ARRIVALS.names)
+
     def __init__(self, spark: SparkSession, folder: str, settings: ForecastSettings = DEFAULT_SETTINGS):
         super().__init__(spark, folder, settings)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", f"{DEMAND_ARRIVALS.toDDL()}, status string")

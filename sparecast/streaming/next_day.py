@@ -10,7 +10,7 @@ from sparecast.operators.order_lines import daily_sums
 from sparecast.schemas import SERIES, SERIES_DDL
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
-from sparecast.streaming.tables import BatchTable, LatestTable
+from sparecast.streaming.tables import CompactedTable, LatestTable
 
 
 class NextDayForecast(ArrivalsJob):
@@ -33,7 +33,7 @@ class NextDayForecast(ArrivalsJob):
         self._forecasts = LatestTable(
             spark, f"{folder}/forecasts", f"{SERIES_DDL}, ds date, window_qty double, qty double", SERIES
         )
-        self._days = BatchTable(spark, f"{folder}/days", f"{SERIES_DDL}, ds date, qty double")
+        self._days = CompactedTable(spark, f"{folder}/days", f"{SERIES_DDL}, ds date, qty double")
         if self._days.is_new:
             self._days.load(daily_sums(self.usable(history)))
 

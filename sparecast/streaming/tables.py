@@ -1,6 +1,5 @@
 """Tables that a stream updates at a cost in proportion to the batch rather than to the table."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,6 @@ from sparecast.sources.tables import ParquetTable
 COMPACT_AFTER_BATCHES = 32
 
 
-def _label(batch_id: int) -> str:
-    return f"batch-{batch_id}"
-
-
 class BatchTable:
     """A table that keeps all rows of all batches, and takes each batch number only once."""
 
@@ -35,30 +30,36 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch; a replayed batch changes nothing."""
-        self._stored.append(rows, _label(batch_id))
+        self._stored.append(rows, self._label(batch_id))
 
     def read(self) -> DataFrame:
         """The rows as of the last batch."""
         return self._stored.read()
 
+    def _label(self, batch_id: int) -> str:
+        """Spark replays only its last batch. An earlier number is a new batch that would be skipped as a replay."""
+        if f"batch-{batch_id + 1}" in self._stored.labels():
+            raise RuntimeError(f"{self._stored.path} is ahead of the stream's checkpoint; start in a new folder")
+        return f"batch-{batch_id}"
+
 
-class MergedTable(BatchTable, ABC):
-    """A `BatchTable` with one row per key.
+class CompactedTable(BatchTable):
+    """A `BatchTable` that is read often, and so must not grow into thousands of folders.
 
     A batch is appended as it is and merged with the rest when the table is read. Every so often a batch
-    rewrites the table in merged form, which keeps reading cheap.
+    rewrites the table in merged form.
     """
 
-    @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce the rows of several batches to one per key."""
+        """Combine the rows of several batches; unless a subclass has a rule for it, all are kept."""
+        return rows
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         if len(self._stored.current()) < COMPACT_AFTER_BATCHES:
             super().add(rows, batch_id)
         else:
             stored = self._stored.read()
-            self._stored.replace(self._merge(stored.union(rows.select(*stored.columns))), _label(batch_id))
+            self._stored.replace(self._merge(stored.union(rows.select(*stored.columns))), self._label(batch_id))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The merged rows: all of them, or those that match a row of `only` in its key columns."""
@@ -66,7 +67,7 @@ class MergedTable(BatchTable, ABC):
         return self._merge(rows if only is None else keep_listed(rows, only, only.columns))
 
 
-class TotalsTable(MergedTable):
+class TotalsTable(CompactedTable):
     """One row per key, whose other columns are combined over the batches by 'sum' or 'max'."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str]):
@@ -85,7 +86,7 @@ class TotalsTable(MergedTable):
         super().add(self._merge(rows), batch_id)
 
 
-class LatestTable(MergedTable):
+class LatestTable(CompactedTable):
     """One row per key: the one from the latest batch that had the key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):

@@ -49,6 +49,16 @@ def test_a_booking_counts_once_however_often_it_is_delivered(feed):
     assert_rows(job.quarantine.read().select("entry_id", "status"), [(8, "bad_date"), (9, "missing_key")])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    write_file(tmp_path / "feed" / "flood.parquet", "demand_arrivals", [entry(1, 5.0)] * 30_000 + [entry(2, 1.0)])
+    job = DailyDemand(spark, f"{tmp_path}/job")
+    running = job.start(f"{tmp_path}/feed")
+    running.awaitTermination()
+    assert_rows(job.result().select("qty", "n_entries"), [(6, 2)])
+    [state] = running.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     job = DailyDemand(spark, f"{tmp_path}/job")
     (tmp_path / "feed").mkdir()
@@ -146,13 +156,23 @@ def test_each_extract_is_loaded_once_and_entered_in_the_ledger(spark, tmp_path):
     assert job.part_demand.read().count() == 4
 
 
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    rows = tables.BatchTable(spark, str(tmp_path), "id long")
+    for batch_id in (0, 1):
+        rows.add(spark.range(1), batch_id)
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        rows.add(spark.range(1), 0)
+
+
 def test_compaction_and_replays_leave_the_merged_rows_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
     totals = tables.TotalsTable(spark, f"{tmp_path}/totals", "id long, qty long", {"qty": "sum"})
     latest = tables.LatestTable(spark, f"{tmp_path}/latest", "id long, qty long", ["id"])
+    all_rows = tables.CompactedTable(spark, f"{tmp_path}/all_rows", "id long, qty long")
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
-        for merged in (totals, latest):
+        for merged in (totals, latest, all_rows):
             merged.add(spark.range(2 if batch_id < 2 else 1).selectExpr("id", f"{batch_id + 1}L AS qty"), batch_id)
     assert_rows(totals.read(), [(0, 15), (1, 3)])
     assert_rows(latest.read(), [(0, 5), (1, 2)])
+    assert_rows(all_rows.read(), [(0, 1), (1, 1), (0, 2), (1, 2), (0, 3), (0, 4), (0, 5)])
     assert len(totals.read().inputFiles()) == 1
