@@ -20,6 +20,7 @@ from sparecast.schemas import DEMAND_HISTORY, FORECAST
 from sparecast.session import build_session, scratch_scope
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.sources.database import JdbcTable
+from sparecast.sources.datasets import read_input
 from sparecast.sources.tables import ParquetTable, Table, read_stored, store
 from sparecast.streaming.alerts import PlanOverrunAlerts
 from sparecast.streaming.demand import DailyDemand, MonthlyDemand
@@ -39,11 +40,14 @@ STREAMS = {
     "extracts": (ExtractLoader, []),
 }
 
+# The input table that each of these options points to.
+_INPUTS = {"history": "demand_history", "standing": "standing_forecasts", "forecasts": "launch_forecasts"}
+
 _DATABASE_HELP = "JSON file with the JDBC `url` and the table's `name`; optionally `properties` and a `staging` table"
 
 # The options of the batch commands, several of which share them.
 _OPTIONS = {
-    "history": {"required": True, "help": "Parquet table of order lines"},
+    "history": {"required": True, "help": "table of order lines, as Parquet or CSV"},
     "landing": {"required": True, "help": "folder of GB18030 CSV files"},
     "source-database": {"required": True, "type": Path, "help": _DATABASE_HELP},
     "output": {"required": True, "help": "folder for the result and any reports"},
@@ -57,6 +61,11 @@ _OPTIONS = {
 _SETTINGS = asdict(DEFAULT_SETTINGS)
 
 
+def _table(spark: SparkSession, args: Namespace, option: str) -> DataFrame:
+    path = vars(args)[option]
+    return read_input(spark, path, _INPUTS[option]) if option in _INPUTS else read_stored(spark, path)
+
+
 def _database_table(spark: SparkSession, config: Path, schema: StructType) -> JdbcTable:
     return JdbcTable(spark, schema=schema, **json.loads(config.read_text(encoding="utf-8")))
 
@@ -80,7 +89,7 @@ def _settings(args: Namespace) -> ForecastSettings:
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every series and publish the result."""
     report = run_forecast(
-        read_stored(spark, args.history),
+        _table(spark, args, "history"),
         _forecast_target(spark, args),
         args.run_date,
         args.output,
@@ -94,7 +103,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 def _batched_forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast in committed batches; repeat the command to finish a run that was stopped."""
     batches = forecast_in_batches(
-        read_stored(spark, args.history),
+        _table(spark, args, "history"),
         _forecast_folder(spark, args),
         args.run_date,
         args.output,
@@ -133,7 +142,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that land in a folder."""
     job_type, tables = STREAMS[args.name]
-    job = job_type(spark, args.output, *(read_stored(spark, vars(args)[table]) for table in tables))
+    job = job_type(spark, args.output, *(_table(spark, args, table) for table in tables))
     if args.every:
         job.start(args.feed, every=args.every).awaitTermination()
     else:
@@ -177,7 +186,7 @@ def _add_streams(parser: ArgumentParser) -> None:
         subparser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
         subparser.add_argument("--every", help="keep running, with a batch at intervals such as '5 minutes'")
         for table in tables:
-            subparser.add_argument(f"--{table}", required=True, help="Parquet table")
+            subparser.add_argument(f"--{table}", required=True, help=f"path of {_INPUTS.get(table, table)}")
 
 
 def _parser() -> ArgumentParser:

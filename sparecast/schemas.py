@@ -93,14 +93,17 @@ FORECAST = _layout(
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` the names and types of `schema`, or refuse them.
 
-    Source systems have their own column names, so columns are taken by position. A column that has
-    one of the declared names in another place shows that the layout is not the expected one.
+    Source systems have their own column names, so columns are taken by position. Only rows that have all
+    the declared names are taken by name, because partitioning a table moves columns and may add some.
+    Otherwise, a declared name in another place shows that the layout is not the expected one.
     """
+    if rows.schema == schema:
+        return rows
     found, expected = rows.columns, schema.names
     misplaced = any(name != wanted and name in expected for name, wanted in zip(found, expected))
-    if len(found) != len(expected) or misplaced:
+    if set(expected) <= set(found):
+        rows = rows.select(*expected)
+    elif len(found) != len(expected) or misplaced:
         raise ValueError(f"expected the {len(expected)} columns {expected} in this order, found {found}")
-    if rows.schema == schema:
-        return rows
     casts = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return rows.toDF(*expected).selectExpr(*casts)

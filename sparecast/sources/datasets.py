@@ -1,6 +1,7 @@
 """The input tables of a data folder, by name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from sparecast import schemas
 from sparecast.sources import folders
@@ -24,14 +25,27 @@ LAYOUTS = {
 CSV_ENCODINGS = {"part_demand": GB18030}
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an input table in its declared layout, from CSV if `path` ends in `.csv` and else from Parquet.
+
+    The path may be a file, a folder of files, a partitioned folder or a table that a job has stored.
+    """
+    layout = LAYOUTS[name]
+    if path.endswith(".csv"):
+        return read_csv(spark, path, layout, CSV_ENCODINGS.get(name, UTF8))
+    paths = ParquetTable(spark, path, layout).current() or [path]
+    rows = spark.read.parquet(*paths)
+    # Spark guesses the types of partition columns, and would read the warehouse `001` as the number 1.
+    text_fields = {field.name: field for field in layout if field.dataType == StringType()}
+    corrected = StructType([text_fields.get(field.name, field) for field in rows.schema])
+    if corrected != rows.schema:
+        rows = spark.read.schema(corrected).parquet(*paths)
+    return schemas.conform(rows, layout)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<name>.parquet` or `<name>.csv`, each a file or a folder, or else the table `<name>` that a job stored."""
-    parquet_path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if folders.exists(spark, parquet_path):
-        return schemas.conform(spark.read.parquet(parquet_path), LAYOUTS[name])
-    if folders.exists(spark, csv_path):
-        return read_csv(spark, csv_path, LAYOUTS[name], CSV_ENCODINGS.get(name, UTF8))
-    stored = ParquetTable(spark, f"{data_dir}/{name}", LAYOUTS[name])
-    if stored.current():
-        return stored.read()
-    raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or stored table {name}")
+    """Read the first of `<name>.parquet`, `<name>.csv` and `<name>` that a data folder has."""
+    for path in (f"{data_dir}/{name}{ending}" for ending in (".parquet", ".csv", "")):
+        if folders.exists(spark, path):
+            return read_input(spark, path, name)
+    raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or {name}")

@@ -11,6 +11,7 @@ from sparecast.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from sparecast.plans.forecast import forecast_series, forecast_table
 from sparecast.queries.catalog import QUERIES
 from sparecast.sources.datasets import load_table
+from tests.made_up import order_line, table
 
 
 @pytest.fixture
@@ -35,6 +36,15 @@ def test_the_forecast_reads_six_columns_once_with_its_filters_in_the_scan(spark,
     assert [plan.count(step) for step in ("Exchange", "MapInArrow", "Join", "Filter (")] == [2, 1, 0, 1]
 
 
+def test_a_partitioned_history_is_pruned_and_keeps_its_keys_as_text(spark, tmp_path, plan_of):
+    lines = [order_line(day=day, warehouse=warehouse) for day in (20211231, 20230105) for warehouse in ("001", "01")]
+    history = table(spark, "demand_history", lines)
+    history.write.parquet(f"{tmp_path}/demand_history", partitionBy=["date_key", "warehouse_id"])
+    forecast = forecast_series(load_table(spark, str(tmp_path), "demand_history"), date(2023, 9, 1))
+    assert re.search(r"PartitionFilters: \[[^]]*> 20220101", plan_of(forecast))
+    assert sorted(row.warehouse_id for row in forecast.collect()) == ["001", "01"]
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles", "python_steps"),
     [

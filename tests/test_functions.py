@@ -125,10 +125,12 @@ def test_escaped_labels_keep_all_series_apart(spark):
     assert series.select(labels.escaped_label("part", "warehouse")).distinct().count() == len(keys)
 
 
-def test_columns_are_taken_by_position_and_other_layouts_are_refused(spark):
+def test_columns_are_taken_by_position_or_by_all_their_names_and_other_layouts_are_refused(spark):
     history = table(spark, "demand_history", [order_line()])
     foreign = history.withColumn("date_key", F.col("date_key").cast("decimal(8)")).toDF(*"甲乙丙丁戊己庚辛壬癸子")
     assert conform(foreign, DEMAND_HISTORY).collect() == history.collect()
-    for other in (history.drop("kit"), history.select(*reversed(history.columns))):
+    reordered = history.select(*reversed(history.columns))
+    assert conform(reordered.withColumn("load_day", F.lit(1)), DEMAND_HISTORY).collect() == history.collect()
+    for other in (history.drop("kit"), foreign.withColumn("丑", F.lit(1)), reordered.withColumnRenamed("kit", "set")):
         with pytest.raises(ValueError, match="11 columns"):
             conform(other, DEMAND_HISTORY)
