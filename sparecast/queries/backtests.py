@@ -21,51 +21,86 @@ def _holdout(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
 
 
 def holdout_accuracy_by_month(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The holdout forecast's errors and error buckets for each month ahead."""
+    """The holdout forecast's errors and error buckets for each month ahead.
+
+    One row per `horizon`. Months without demand have no percentage error, so they count in `wmape` and `mse`
+    but not in `mape` or the shares.
+    """
     return backtest.accuracy_by_horizon(_holdout(spark, data_dir, run_date))
 
 
 def holdout_accuracy_by_class(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The holdout forecast's weighted error by quantity and price class, with subtotals."""
+    """The holdout forecast's weighted error by quantity and price class, with subtotals.
+
+    It shows which kinds of part the model serves. A series has the classes of its latest order line, and
+    `level` tells a subtotal from a null class.
+    """
     history = _history(spark, data_dir)
     forecasts = backtest.holdout(history, DEFAULT_SETTINGS.holdout_cutoff(run_date))
     return backtest.accuracy_by_class(forecasts, backtest.latest_classes(history, HISTORY_START))
 
 
 def holdout_worst_series(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The ten series of each warehouse that the holdout forecast missed by the most units."""
+    """The ten series of each warehouse that the holdout forecast missed by the most units.
+
+    This is the planners' review list. `abs_error` adds up the monthly misses, so months that are too high and
+    too low do not cancel out.
+    """
     return backtest.worst_series(_holdout(spark, data_dir, run_date))
 
 
 def holdout_limit_rules(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The holdout error and bias under the published cap and three other limits, to see what the cap costs."""
+    """The holdout error and bias under the published cap and three other limits, to see what the cap costs.
+
+    One row per `rule` of `alternatives.limit_rule_errors`. A negative `bias` means that too little was
+    forecast.
+    """
     return alternatives.limit_rule_errors(_holdout(spark, data_dir, run_date))
 
 
 def holdout_vs_simple_forecasts(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Per demand pattern, whether the model beats last month, the recent mean, last year and Croston's method."""
+    """Per demand pattern, whether the model beats last month, the recent mean, last year and Croston's method.
+
+    One row per `pattern` and `method`. Patterns and forecasts use only the months before the holdout cutoff.
+    """
     return alternatives.simple_forecast_errors(_holdout(spark, data_dir, run_date))
 
 
 def holdout_vs_standing_forecast(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Per series, whether the model or the older planning system came closer in the held-out months."""
+    """Per series, whether the model or the older planning system came closer in the held-out months.
+
+    Only months with a standing figure are compared, and series without any are left out. `winner` is 'model',
+    'standing' or 'tie'.
+    """
     standing = load_table(spark, data_dir, "standing_forecasts")
     return backtest.versus_standing(_history(spark, data_dir), standing, DEFAULT_SETTINGS.holdout_cutoff(run_date))
 
 
 def sampled_forecast_win_rate(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """How often the model beats the older planning system, estimated from a random tenth of the parts."""
+    """How often the model beats the older planning system, estimated from a random tenth of the parts.
+
+    Only the drawn parts are fitted. Each has one row with its summed errors, and all rows have the same
+    `win_rate`.
+    """
     standing = load_table(spark, data_dir, "standing_forecasts")
     return backtest.sampled_win_rate(_history(spark, data_dir), standing, DEFAULT_SETTINGS.holdout_cutoff(run_date))
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The forecast's error by month ahead, replayed from the six monthly cutoffs up to the holdout cutoff."""
+    """The forecast's error by month ahead, replayed from the six monthly cutoffs up to the holdout cutoff.
+
+    A single holdout can be lucky, which this evens out. One row per `cutoff` and `horizon`, over the series
+    that had order lines before that cutoff.
+    """
     latest = DEFAULT_SETTINGS.holdout_cutoff(run_date)
     cutoffs = [add_months(latest, -months) for months in range(ROLLING_CUTOFFS)]
     return backtest.rolling_origin(_history(spark, data_dir), cutoffs)
 
 
 def ridge_grid_search(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Every series' held-out daily error under nine settings of lags and penalty, with the best one marked."""
+    """Every series' held-out daily error under nine settings of lags and penalty, with the best one marked.
+
+    One row per series and setting; `mae` is null where the model diverged. Each series has exactly one
+    `is_best`, with ties going to fewer lags and then to the higher penalty.
+    """
     return backtest.grid_search(_history(spark, data_dir), DEFAULT_SETTINGS.holdout_cutoff(run_date))

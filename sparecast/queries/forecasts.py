@@ -43,7 +43,11 @@ def _target_holding(rows: DataFrame, output: str, audit_columns: str = "") -> Pa
 def demand_forecast_refresh(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Rebuild the forecast table: every series' monthly history and six capped forecast months."""
+    """Rebuild the forecast table: every series' monthly history and six capped forecast months.
+
+    This is the production run; see `run_forecast` for its quarantine and fallback. The result is the table
+    `forecast` as stored, with one row per series and month.
+    """
     output = output or scratch_path(spark, "refresh")
     target = ParquetTable(spark, f"{output}/forecast", FORECAST)
     run_forecast(load_table(spark, data_dir, "demand_history"), target, run_date, output)
@@ -53,7 +57,11 @@ def demand_forecast_refresh(
 def demand_forecast_holdout(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """The forecast as it would have been made half a year earlier, with the later days kept apart."""
+    """The forecast as it would have been made half a year earlier, with the later days kept apart.
+
+    The rows are appended to `holdout_forecast`, which is returned. The table `held_out` gets the actual days
+    from the cutoff on, which the model has not seen.
+    """
     output = output or scratch_path(spark, "holdout")
     target = ParquetTable(spark, f"{output}/holdout_forecast", FORECAST)
     run_forecast(load_table(spark, data_dir, "demand_history"), target, run_date, output, holdout=True)
@@ -63,7 +71,11 @@ def demand_forecast_holdout(
 def demand_forecast_listed_parts(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """The standing forecast table, with the forecast of the newly launched parts appended."""
+    """The standing forecast table, with the forecast of the newly launched parts appended.
+
+    New parts need figures before the next full run. No old row changes, so a series and month can then occur
+    more than once; `forecast_upsert` merges instead.
+    """
     output = output or scratch_path(spark, "listed-parts")
     target = _target_holding(_standing(spark, data_dir), output)
     parts = new_parts(load_table(spark, data_dir, "launch_actuals"))
@@ -74,7 +86,11 @@ def demand_forecast_listed_parts(
 def forecast_upsert(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """The standing forecast table after the new forecast months are merged in, and what each row was before."""
+    """The standing forecast table after the new forecast months are merged in, and what each row was before.
+
+    One row per series and month, whose `action` is 'inserted', 'updated' or 'kept'. Of several old figures for
+    a month, the largest counts.
+    """
     output = output or scratch_path(spark, "upsert")
     target = _target_holding(_standing(spark, data_dir), output, "old_qty double, action string")
     upsert_forecast(target, forecast.forecast_months(_forecast(spark, data_dir, run_date)))
@@ -84,7 +100,11 @@ def forecast_upsert(
 def late_arrival_refresh(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """The forecast table after refitting only the series that late order lines touch."""
+    """The forecast table after refitting only the series that late order lines touch.
+
+    The quantities equal those of a full run over history and arrivals. `refreshed` marks the series that got
+    demand before the cutoff or were new to the table.
+    """
     output = output or scratch_path(spark, "late-refresh")
     published = forecast.forecast_table(_forecast(spark, data_dir, run_date))
     target = _target_holding(published, output, "refreshed boolean")
@@ -94,30 +114,50 @@ def late_arrival_refresh(
 
 
 def forecast_revision(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """How each forecast month moves when the run is repeated a month later, on the newly booked demand."""
+    """How each forecast month moves when the run is repeated a month later, on the newly booked demand.
+
+    Large moves unsettle purchasing. One row per series and month that both runs forecast; `old_qty` and
+    `revision` are null for a series that only the later run knows.
+    """
     history, arrivals = load_table(spark, data_dir, "demand_history"), load_table(spark, data_dir, "demand_arrivals")
     return forecast.revision(history, arrivals, DEFAULT_SETTINGS.cutoff(run_date))
 
 
 def floor_and_cap_impact(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Per series, how much the daily floor and the monthly cap changed its forecast."""
+    """Per series, how much the daily floor and the monthly cap changed its forecast.
+
+    Totals cover the six months and are not rounded. `uncapped_qty` is null where the model diverged, and
+    `wiped_out` marks a forecast that a cap of 0 erased.
+    """
     return forecast.floor_and_cap_impact(_forecast(spark, data_dir, run_date))
 
 
 def forecast_band_clamp(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The forecast months, held within the 15th to 85th percentile of the last six months of demand."""
+    """The forecast months, held within the 15th to 85th percentile of the last six months of demand.
+
+    This is a more cautious figure to order by. Each series and forecast month has the published `qty`, the
+    series' band and the `clamped_qty`.
+    """
     return forecast.clamp_to_recent_months(_forecast(spark, data_dir, run_date))
 
 
 def forecast_network_totals(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The forecast totalled per part, warehouse, stream and network, beside the demand a year earlier."""
+    """The forecast totalled per part, warehouse, stream and network, beside the demand a year earlier.
+
+    One row per month and `member` of a `level`. Each level covers all series, so all four add up to the same
+    total.
+    """
     return forecast.network_totals(_forecast(spark, data_dir, run_date))
 
 
 def forecast_horizon_export(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Export the forecast as CSV in the suppliers' layout, with a column per month, and read it back."""
+    """Export the forecast as CSV in the suppliers' layout, with a column per month, and read it back.
+
+    A line is a part at a warehouse, summed over its streams, with `m1` as the first forecast month. Each export
+    supersedes the last one in `supplier_forecast`.
+    """
     output = output or scratch_path(spark, "horizon-export")
     export = CsvTable(spark, f"{output}/supplier_forecast", LAUNCH_FORECASTS)
     export.replace(forecast.supplier_layout(_forecast(spark, data_dir, run_date)))
@@ -134,7 +174,11 @@ def _stored_models(spark: SparkSession, data_dir: str, run_date: date, output: s
 def ridge_model_table(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Fit and store each series' autoregression, and list its weight and latest demand for each lag."""
+    """Fit and store each series' autoregression, and list its weight and latest demand for each lag.
+
+    The stored table `ridge_models` is all that a daily or next-day forecast needs. In the result, `lag_no`
+    counts days back from the cutoff, and the intercept repeats on a series' rows.
+    """
 
     def denoised(name: str) -> Column:
         return F.when(F.abs(name) < NEGLIGIBLE_WEIGHT, 0.0).otherwise(F.col(name)).alias(name)
@@ -152,5 +196,8 @@ def ridge_model_table(
 def ridge_daily_forecast(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Every series' next 180 days, predicted from the stored models alone."""
+    """Every series' next 180 days, predicted from the stored models alone.
+
+    Days are floored but neither capped nor rounded. `qty` is null where a model has diverged.
+    """
     return ridge.forecast_days(_stored_models(spark, data_dir, run_date, output), DEFAULT_SETTINGS)

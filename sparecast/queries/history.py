@@ -20,75 +20,130 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Sort the order lines into a clean table and a quarantine, and count each status per warehouse."""
+    """Sort the order lines into a clean table and a quarantine, and count each status per warehouse.
+
+    A line's `status` is the first of 'not_flagged', 'bad_date', 'missing_key' and 'too_early' that applies, or
+    else 'usable'. `n_repeats` counts the lines that exactly repeat another.
+    """
     return validate_history(_lines(spark, data_dir), HISTORY_START, output or scratch_path(spark, "validation"))
 
 
 def history_part_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every part with its row counts, for sizing and splitting a forecast run."""
+    """Every part with its row counts, for sizing and splitting a forecast run.
+
+    All lines count, flagged or not, and a null part is one part. Recent lines are those whose date key is above
+    the start of the history, real day or not.
+    """
     return history_profile.part_census(_lines(spark, data_dir), HISTORY_START)
 
 
 def approx_heavy_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few parts that hold at least 0.1% of the recent order lines."""
+    """The few parts that hold at least 0.1% of the recent order lines.
+
+    Such parts unbalance any work that is divided by part. A sketch finds them, and their `estimated_rows` are
+    then counted exactly.
+    """
     return history_profile.heavy_parts(_lines(spark, data_dir), HISTORY_START)
 
 
 def approx_demand_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of the order-line size, per quantity class and demand stream."""
+    """Estimated quartiles of the order-line size, per quantity class and demand stream.
+
+    Every line with a finite quantity counts, whatever its flag or date. Count, minimum and maximum are exact.
+    """
     return history_profile.line_size_quartiles(_lines(spark, data_dir))
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of active parts and series per warehouse and month, with totals."""
+    """Estimated numbers of active parts and series per warehouse and month, with totals.
+
+    They size a run at the cost of one scan, and are usually within 2% of the truth. A null warehouse or month
+    stands for all of them.
+    """
     return history_profile.active_counts(_lines(spark, data_dir), HISTORY_START)
 
 
 def demand_sparsity_profile(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """How intermittent each daily series is, which shows where a daily model has little to learn from."""
+    """How intermittent each daily series is, which shows where a daily model has little to learn from.
+
+    A demand day is one before the cutoff whose sum is not 0. Each series has their number, first and last date,
+    mean size and mean spacing, and its longest run of days without any.
+    """
     return history_profile.sparsity(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
 
 
 def demand_pattern_classes(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Each series as smooth, erratic, intermittent, lumpy or rare, which decides what kind of forecast suits it."""
+    """Each series as smooth, erratic, intermittent, lumpy or rare, which decides what kind of forecast suits it.
+
+    The `pattern` follows from the mean number of months between demands and the squared coefficient of
+    variation of their sizes. A series with demand in fewer than two months is 'rare'.
+    """
     return history.demand_patterns(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
 
 
 def series_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' underscore-joined label, and whether that label would lose or confuse the series."""
+    """Each series' underscore-joined label, and whether that label would lose or confuse the series.
+
+    Tools that read such labels split them at underscores. `round_trips` is false where that gives other keys,
+    and `n_same_label` is above 1 where series collide.
+    """
     return history_profile.label_audit(_lines(spark, data_dir), HISTORY_START)
 
 
 def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that differ from a more frequent one only in case, width or blanks, and so split a series' demand."""
+    """Keys that differ from a more frequent one only in case, width or blanks, and so split a series' demand.
+
+    One row per `key` column and odd `spelling`, beside the `usual_spelling`. Nothing is merged; the list is for
+    correcting the source.
+    """
     return history_profile.key_spellings(_lines(spark, data_dir), HISTORY_START)
 
 
 def late_arrival_restatement(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """How much late order lines change each warehouse's months that the forecast was trained on."""
+    """How much late order lines change each warehouse's months that the forecast was trained on.
+
+    One row per warehouse and closed month with such lines, each booking counted once. `change` is their
+    quantity as a fraction of what the history had.
+    """
     arrivals, cutoff = load_table(spark, data_dir, "demand_arrivals"), DEFAULT_SETTINGS.cutoff(run_date)
     return history_profile.restatement(_lines(spark, data_dir), arrivals, HISTORY_START, cutoff)
 
 
 def daily_demand_zero_filled(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Every series' gap-free days through the cutoff, marked as training or held-out days."""
+    """Every series' gap-free days through the cutoff, marked as training or held-out days.
+
+    All series share one calendar, even those whose lines all come later. Days from the holdout cutoff on have
+    the `split` 'test'.
+    """
     cutoff, test_from = DEFAULT_SETTINGS.cutoff(run_date), DEFAULT_SETTINGS.holdout_cutoff(run_date)
     days = history.zero_filled_days(_lines(spark, data_dir), HISTORY_START, cutoff)
     return days.withColumn("split", split_by_time(F.col("ds"), test_from))
 
 
 def monthly_demand_history(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Every series' gap-free months before the cutoff, with the cap that limits its forecasts."""
+    """Every series' gap-free months before the cutoff, with the cap that limits its forecasts.
+
+    Months without lines are 0, and nothing is rounded. `cap` is three standard deviations of the series'
+    months, without their mean.
+    """
     return history.months_with_cap(_lines(spark, data_dir), DEFAULT_SETTINGS.cutoff(run_date))
 
 
 def demand_stream_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily demand per part and warehouse, with a column for each demand stream."""
+    """Daily demand per part and warehouse, with a column for each demand stream.
+
+    Only days with order lines have a row. Streams with any other name or spelling add up in `other_streams`, so
+    no demand is lost.
+    """
     return history.stream_columns(_lines(spark, data_dir), HISTORY_START)
 
 
 def launch_curves_from_history(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Each part's first six months of demand at a warehouse, derived from the order lines."""
+    """Each part's first six months of demand at a warehouse, derived from the order lines.
+
+    `launch_month` is the first month whose sum over all streams is not 0, and `m1` is that month. Months from
+    the cutoff on are null.
+    """
     return history.launch_curves(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
 
 

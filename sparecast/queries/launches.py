@@ -21,38 +21,66 @@ def _checked_inputs(spark: SparkSession, data_dir: str, output: str) -> tuple[Da
 
 
 def launch_long_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store actuals and forecasts as one long table, aligned by the month since launch."""
+    """Store actuals and forecasts as one long table, aligned by the month since launch.
+
+    One row per finite monthly value, whose `source` is 'actual' or 'forecast'. The table
+    `impossible_launch_months` reports launch months that are no real month.
+    """
     output = output or scratch_path(spark, "launch")
     return store(launch.long_table(*_checked_inputs(spark, data_dir, output)), f"{output}/launch_values")
 
 
 def launch_accuracy_imputed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The supplier's errors in months 2 to 6, with missing actuals and missing or tiny forecasts taken as 1."""
+    """The supplier's errors in months 2 to 6, with missing actuals and missing or tiny forecasts taken as 1.
+
+    One row per month, with the mean percentage error and the share of each error bucket. Only new parts count,
+    and a launch without any forecast is not scored.
+    """
     inputs = _checked_inputs(spark, data_dir, output or scratch_path(spark, "launch"))
     return launch.accuracy(*inputs, IMPUTED)
 
 
 def launch_accuracy_observed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The supplier's errors in months 2 to 6 on observed actuals only, with an absent forecast taken as 1."""
+    """The supplier's errors in months 2 to 6 on observed actuals only, with an absent forecast taken as 1.
+
+    The rows are laid out as in `launch_accuracy_imputed`. Here a launch without any forecast counts against the
+    supplier, and tiny forecasts stay as they are.
+    """
     inputs = _checked_inputs(spark, data_dir, output or scratch_path(spark, "launch"))
     return launch.accuracy(*inputs, OBSERVED)
 
 
 def launch_errors_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every new part's monthly error and bucket under both policies for missing values, side by side."""
+    """Every new part's monthly error and bucket under both policies for missing values, side by side.
+
+    It traces a figure of the accuracy reports back to single launches. Each actual row meets every forecast row
+    of its key, so repeated keys multiply the rows.
+    """
     return launch.errors_by_part(*_inputs(spark, data_dir))
 
 
 def launch_wmape_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplier's errors weighted by demand, per launch month and month since launch."""
+    """The supplier's errors weighted by demand, per launch month and month since launch.
+
+    Unlike a mean of percentages, this is not dominated by parts that hardly sell. Only observed actuals count,
+    and impossible launch months form the cohort 'unknown'.
+    """
     return launch.wmape_by_cohort(*_inputs(spark, data_dir))
 
 
 def approx_launch_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the supplier's errors, which a few wild forecasts don't distort."""
+    """The estimated median and tail of the supplier's errors, which a few wild forecasts don't distort.
+
+    One row per month with errors, scored as in `launch_accuracy_observed`. `n` is exact, and each estimate lies
+    within half a percentile of its rank.
+    """
     return launch.error_percentiles(*_inputs(spark, data_dir))
 
 
 def launch_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Launches without a forecast, forecasts without a launch, and repeated keys that inflate the reports."""
+    """Launches without a forecast, forecasts without a launch, and repeated keys that inflate the reports.
+
+    One row per part and warehouse of either table. `n_pairs` is its weight in the imputed report, and `status`
+    is 'no_forecast', 'no_actual', 'repeated' or 'matched'.
+    """
     return coverage(*_inputs(spark, data_dir))

@@ -15,7 +15,11 @@ from sparecast.sources.tables import store
 
 
 def daily_panel_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every site's sales panel with one row per calendar day; gaps stay missing."""
+    """Every site's sales panel with one row per calendar day; gaps stay missing.
+
+    A site's calendar runs from its own first to its own last day, and `is_gap` marks the added days. Exact
+    copies count once, whereas differing rows for a day add up.
+    """
     return panels.regularize(load_table(spark, data_dir, "item_sales"))
 
 
@@ -35,7 +39,11 @@ def daily_panel_split(
 
 
 def panel_monthly_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide daily panels as a long table of monthly totals per site and item."""
+    """The wide daily panels as a long table of monthly totals per site and item.
+
+    `n_days` counts the days with a known value, which tells a poor month from an incomplete one. A month
+    without any has no row.
+    """
     return panels.monthly_totals(load_table(spark, data_dir, "item_sales"))
 
 
@@ -44,7 +52,8 @@ def pooled_ridge_forecast(
 ) -> DataFrame:
     """One autoregression for all item series, tested one day ahead over the test period.
 
-    The table `series_errors` reports each series' mean absolute error.
+    Series are standardised so that large and small ones can share it. One row per test day that follows 24
+    known days, in original units. The table `series_errors` reports each series' mean absolute error.
     """
     output = output or scratch_path(spark, "pooled-ridge")
     keys = ["site_id", "item"]
@@ -55,6 +64,10 @@ def pooled_ridge_forecast(
 
 
 def percentile_band_clamp(spark: SparkSession, data_dir: str, *, anchor: date = CLAMP_ANCHOR) -> DataFrame:
-    """Each series from the anchor day on, held within the 15th to 85th percentile of the six days before."""
+    """Each series from the anchor day on, held within the 15th to 85th percentile of the six days before.
+
+    This reins in values that run away. One row per series and day present; earlier days, and series without
+    values before the anchor, keep their `qty`.
+    """
     daily = daily_values(load_table(spark, data_dir, "clamp_series"), "series_id", ["qty"])
     return clamp_from_anchor(daily, "series_id", anchor)

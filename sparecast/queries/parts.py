@@ -20,7 +20,11 @@ def _part_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Unpack the archived extracts into a folder and load them, setting broken lines aside."""
+    """Unpack the archived extracts into a folder and load them, setting broken lines aside.
+
+    The result has one row per data line, whose fields are null unless it was `accepted`. The table
+    `part_demand` gets the accepted lines, and `quarantine` the raw text of the others.
+    """
     landing = scratch_path(spark, "landing")
     land_archive(load_table(spark, data_dir, "demand_exports"), landing)
     lines = ingest_extracts(spark, landing, output or scratch_path(spark, "extracts"))
@@ -30,15 +34,21 @@ def demand_export_ingest(spark: SparkSession, data_dir: str, *, output: str | No
 def monthly_demand_profile(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Demand described by quantity class and substitution flag, and the length of the parts' histories.
 
-    The table `input_counts` reports the rows read and the distinct monthly parts.
+    Each `section` and `label` has a count, mean, deviation, extremes and exact quartiles. The table
+    `input_counts` reports the rows read and the distinct monthly parts.
     """
+    output = output or scratch_path(spark, "profile")
     part_demand = _part_demand(spark, data_dir)
-    store(part_profile.input_counts(part_demand), f"{output or scratch_path(spark, 'profile')}/input_counts")
+    store(part_profile.input_counts(part_demand), f"{output}/input_counts")
     return part_profile.demand_profile(part_demand)
 
 
 def trimmed_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each part's numbered months from its first demand on; parts that never sold are left out."""
+    """Each part's numbered months from its first demand on; parts that never sold are left out.
+
+    Later zeros and repeated periods stay, and missing months are not added. `n_trimmed` counts the leading
+    zeros that the part lost.
+    """
     return part_profile.trimmed_series(_part_demand(spark, data_dir))
 
 
@@ -48,17 +58,28 @@ def monthly_demand_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of months that each part's series skips, after which its lags reach further back than they seem to."""
+    """The runs of months that each part's series skips, after which its lags reach further back than they seem to.
+
+    One row per gap, with its `first_missing` month and its length in months.
+    """
     return part_profile.missing_months(_part_demand(spark, data_dir))
 
 
 def class_value_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that each class column takes, and how many rows and parts have them."""
+    """The values that each class column takes, and how many rows and parts have them.
+
+    One row per `attribute` and `label` among the trimmed rows, null included, which brings stray spellings to
+    light. A part whose class changed counts under each of its values.
+    """
     return part_profile.class_inventory(_part_demand(spark, data_dir))
 
 
 def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list of parts in each segment of classes, substitution flag and assembly."""
+    """The list of parts in each segment of classes, substitution flag and assembly.
+
+    Segments come from the trimmed rows that have all five attributes. A part whose classes changed is in
+    several lists.
+    """
     return part_profile.segment_lists(_part_demand(spark, data_dir))
 
 
@@ -68,7 +89,11 @@ def segment_part_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fast_mover_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fast-moving part's monthly demand as time-ordered lists, ready to chart."""
+    """Each fast-moving part's monthly demand as time-ordered lists, ready to chart.
+
+    `periods` and `quantities` are equally long and hold the part's trimmed rows of the class 'FAST', repeats
+    and unknown quantities included.
+    """
     return part_profile.class_series(_part_demand(spark, data_dir), "FAST")
 
 
@@ -77,23 +102,34 @@ def demand_feature_table(
 ) -> DataFrame:
     """The monthly training table: eleven lags, statistics of the last six periods and calendar fields.
 
-    The table `repeated_periods` reports the periods that a part has more than once.
+    One row per trimmed monthly row from `since` on, whose features come only from the rows before it. The table
+    `repeated_periods` reports the periods that a part has more than once.
     """
+    output = output or scratch_path(spark, "features")
     part_demand = _part_demand(spark, data_dir)
-    store(part_profile.repeated_periods(part_demand), f"{output or scratch_path(spark, 'features')}/repeated_periods")
+    store(part_profile.repeated_periods(part_demand), f"{output}/repeated_periods")
     return features.feature_table(part_demand, since)
 
 
 def feature_table_export(
     spark: SparkSession, data_dir: str, *, since: date = FEATURES_SINCE, output: str | None = None
 ) -> DataFrame:
-    """Export the training table as GB18030 CSV, with earlier peaks added and gaps filled, and read it back."""
+    """Export the training table as GB18030 CSV, with earlier peaks added and gaps filled, and read it back.
+
+    See `features.export_table` for how it differs from the training table. Each export supersedes the last one
+    in `feature_export`.
+    """
+    output = output or scratch_path(spark, "features")
     rows = features.export_table(_part_demand(spark, data_dir), since)
-    export = CsvTable(spark, f"{output or scratch_path(spark, 'features')}/feature_export", rows.schema, GB18030)
+    export = CsvTable(spark, f"{output}/feature_export", rows.schema, GB18030)
     export.replace(rows)
     return export.read()
 
 
 def naive_baseline_errors(spark: SparkSession, data_dir: str, *, since: date = FEATURES_SINCE) -> DataFrame:
-    """The errors of three simple monthly predictors: the bar that a learned model has to clear."""
+    """The errors of three simple monthly predictors: the bar that a learned model has to clear.
+
+    One row per quantity class and `method`: the 'last' value, or the 'mean' or 'median' of the last six. All
+    three are scored on the same rows.
+    """
     return features.baseline_errors(features.feature_table(_part_demand(spark, data_dir), since))
