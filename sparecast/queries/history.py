@@ -153,6 +153,7 @@ def series_wide_panel(
     """Export zero-filled daily demand as CSV sheets with a row per day and a named column per series.
 
     The result has one row per sheet and day, with that sheet's column labels and quantities as lists.
+    For a DataFrame with real columns for a few chosen series, use `wide_panel.series_columns`.
     """
     output = output or scratch_path(spark, "wide-panel")
     sheets = wide_panel.Sheets.deal(_lines(spark, data_dir), HISTORY_START, DEFAULT_SETTINGS.cutoff(run_date))
