@@ -29,8 +29,13 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Wide rows reach Python in small batches, which bounds the memory of a worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# Makes Spark drop a query's shuffle files when the query ends, and not at some later garbage collection.
+SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,6 +54,17 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def option_set(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Give one of Spark's SQL options another value for the length of a `with` block."""
+    before = spark.conf.get(option)
+    spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -90,9 +106,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute `rows` once into the shared folder, where losing an executor cannot change them."""
+    """Compute `rows` once into the shared folder, where losing an executor cannot change them.
+
+    The shuffles that led to them are of no more use then, so their disk space is given back.
+    """
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    with option_set(rows.sparkSession, SHUFFLE_CLEANUP_OPTION, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

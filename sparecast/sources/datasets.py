@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from sparecast import schemas
+from sparecast.session import apply_defaults
 from sparecast.sources import folders
 from sparecast.sources.csv_files import GB18030, UTF8, read_csv
 from sparecast.sources.tables import ParquetTable
@@ -29,7 +30,9 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read an input table in its declared layout, from CSV if `path` ends in `.csv` and else from Parquet.
 
     The path may be a file, a folder of files, a partitioned folder or a table that a job has stored.
+    Every job starts here, so this is also where a session gets the options that the library's plans rely on.
     """
+    apply_defaults(spark)
     layout = LAYOUTS[name]
     if path.endswith(".csv"):
         return read_csv(spark, path, layout, CSV_ENCODINGS.get(name, UTF8))
