@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from sparecast.functions.numbers import or_zero
 from sparecast.session import materialize
@@ -14,10 +15,26 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 # What a join's hash table needs for each row beyond its values.
 ROW_OVERHEAD_BYTES = 32
 
+# What Spark's rows need for a number, or for the place of a longer value.
+FIELD_BYTES = 8
 
-def total_bytes() -> Column:
-    """An aggregate that measures rows of any layout by their length as JSON, so long keys count in full."""
-    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES))
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(FIELD_BYTES))
+    if isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(FIELD_BYTES)
+    return or_zero(content) + FIELD_BYTES
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that measures the memory that `rows` take in a join, with long keys and lists counted in full."""
+    return or_zero(F.sum(_value_bytes(F.struct("*"), rows.schema) + ROW_OVERHEAD_BYTES))
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
@@ -27,7 +44,7 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame
     does that only where both sides come straight from a shuffle, which the rebalance ensures.
     """
     if n_bytes is None:
-        [n_bytes] = rows.agg(total_bytes()).first()
+        [n_bytes] = rows.agg(total_bytes(rows)).first()
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     return F.broadcast(rows) if n_bytes <= limit else rows.hint("rebalance").hint("merge")
 
