@@ -6,7 +6,18 @@ Texts, token lists and spans are given as digests here, which makes the results
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import byte_bpe, decontamination, fertility, licences, personal_data
+from sparecast.llm import (
+    byte_bpe,
+    decontamination,
+    fertility,
+    language_model,
+    licences,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+)
+from sparecast.llm.minhash import Similarity
 from sparecast.llm.vocabularies import MULTILINGUAL_RANKS, vocabulary_file
 
 
@@ -19,6 +30,22 @@ def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model of nine tenths of the corpus, and whether it was held out."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = language_model.train(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word windows of benchmark items, and of how many items."""
     documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -40,6 +67,11 @@ def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the smallest ID that it reaches through texts sharing 80% of their four-word shingles."""
+    return near_duplicates.group_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much personal data of each kind it has, and where that and the terms that reveal it stand."""
 
@@ -56,6 +88,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words go because an earlier one has the same 13 in a row, and a digest of the rest."""
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    cleaned = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its expected grade, and whether it is kept as probably both well written and not toxic."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality.fit_model(documents, quality.ratings_from_labels(labels), quality.LABEL_GRADES)
+    return quality.grade(documents, model).drop("text")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of multilingual byte-level tokens, and digests of them and of what they decode to."""
     codec = byte_bpe.Codec(vocabulary_file(MULTILINGUAL_RANKS))
