@@ -37,6 +37,7 @@ SQL_DEFAULTS = {
 SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_own_folders: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,9 +67,9 @@ def option_set(spark: SparkSession, option: str, value: str) -> Iterator[None]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The library's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """This application's own folder under `spark.checkpoint.dir`, which every executor can reach, until it ends.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that option unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -76,7 +77,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or _folder_for_this_process())
-    return f"{(configured or context.getCheckpointDir()).rstrip('/')}/sparecast"
+    parent = f"{(configured or context.getCheckpointDir()).rstrip('/')}/sparecast"
+    if parent not in _own_folders:
+        _own_folders[parent] = folders.folder_until_exit(spark, parent)
+    return _own_folders[parent]
 
 
 def _folder_for_this_process() -> str:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +53,11 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the visible files in `folder` that have no bytes."""
-    file_system, root = FileSystem.from_uri(_arrow_uri(spark, folder))
-    entries = file_system.get_file_info(FileSelector(root))
-    return [entry.base_name for entry in entries if entry.size == 0 and _is_visible(entry.base_name)]
+def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to the folder `path`, that match a glob `pattern`."""
+    file_system, glob = _locate(spark, f"{path}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(glob) or ())
+    return sorted("/".join(names[-len(pattern.split("/")) :]) for names in found)
 
 
 def _is_visible(name: str) -> bool:
@@ -71,6 +71,15 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new random name in `parent`, which is removed when the application ends."""
+    own_folder = f"{parent}/session-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return own_folder
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new random name in `parent`, and remove that folder after the `with` block."""

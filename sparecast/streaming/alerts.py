@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import finite, or_zero
 from sparecast.operators.groups import Groups, first_rows
-from sparecast.operators.joins import broadcast_if_small, keep_listed
+from sparecast.operators.joins import broadcast_if_small
 from sparecast.schemas import FORECAST, SERIES_DDL, SERIES_MONTH, conform
 from sparecast.session import materialize
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
-from sparecast.streaming.tables import BatchTable, CompactedTable, LatestTable
+from sparecast.streaming.tables import CompactedTable, LatestTable, by_month
 
 _MONTH = f"{SERIES_DDL}, year int, month int"
 _BOOKING_ORDER = ("posted_at", "entry_id")
@@ -37,8 +37,8 @@ def first_overruns(entries: DataFrame) -> DataFrame:
 class PlanOverrunAlerts(ArrivalsJob):
     """One alert per series and month in which bookings passed the standing forecast.
 
-    A late delivery can change which entry crossed the plan, or show that none did. Entries are therefore
-    kept in a table, and each batch works out again the months that it touches.
+    A late delivery can change which entry crossed the plan, or show that none did. The entries of planned months
+    are therefore kept in a table, and each batch reads and works out again only the months that it touches.
     """
 
     def __init__(
@@ -50,11 +50,11 @@ class PlanOverrunAlerts(ArrivalsJob):
         settings: ForecastSettings = DEFAULT_SETTINGS,
     ):
         super().__init__(spark, folder, settings)
-        entry = "entry_id long, posted_at timestamp_ntz"
-        self._plans = BatchTable(spark, f"{folder}/plans", f"{_MONTH}, plan_qty double, history_qty double")
-        self._entries = CompactedTable(spark, f"{folder}/entries", f"{_MONTH}, {entry}, qty double")
+        entry, month = "entry_id long, posted_at timestamp_ntz", by_month(F.col("year"), F.col("month"))
+        self._plans = CompactedTable(spark, f"{folder}/plans", f"{_MONTH}, plan_qty double, history_qty double", month)
+        self._entries = CompactedTable(spark, f"{folder}/entries", f"{_MONTH}, {entry}, qty double", month)
         self._alerts = LatestTable(
-            spark, f"{folder}/alerts", f"{_MONTH}, plan_qty double, {entry}, running_qty double", SERIES_MONTH
+            spark, f"{folder}/alerts", f"{_MONTH}, plan_qty double, {entry}, running_qty double", SERIES_MONTH, month
         )
         if self._plans.is_new:
             self._plans.load(self._planned_months(history, standing))
@@ -67,9 +67,10 @@ class PlanOverrunAlerts(ArrivalsJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         booked = self.usable(batch)
-        self._entries.add(booked, batch_id)
-        touched = materialize(keep_listed(self._plans.read(), booked, SERIES_MONTH), "touched-months")
-        entries = self._entries.read().join(broadcast_if_small(touched), [*SERIES_MONTH])
+        touched = materialize(self._plans.read(only=booked.select(*SERIES_MONTH)), "touched-months")
+        planned = broadcast_if_small(touched)
+        self._entries.add(booked.join(planned, [*SERIES_MONTH], "left_semi"), batch_id)
+        entries = self._entries.read_partitions(touched).join(planned, [*SERIES_MONTH])
         # A touched month without an overrun gets a row without an entry, which withdraws any earlier alert.
         self._alerts.add(touched.join(first_overruns(entries), [*SERIES_MONTH], "left"), batch_id)
 

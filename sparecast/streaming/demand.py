@@ -13,7 +13,7 @@ from sparecast.operators.order_lines import BROKEN_STATUSES, distinct_entries, u
 from sparecast.schemas import DEMAND_ARRIVALS, SERIES, SERIES_DDL
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.job import StreamJob
-from sparecast.streaming.tables import BatchTable, TotalsTable
+from sparecast.streaming.tables import BatchTable, TotalsTable, by_month
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,6 +58,7 @@ class DailyDemand(ArrivalsJob):
             f"{folder}/days",
             f"{SERIES_DDL}, ds date, qty double, n_entries long, last_posted_at timestamp_ntz",
             {"qty": "sum", "n_entries": "sum", "last_posted_at": "max"},
+            by_month(*year_and_month("ds")),
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -82,6 +83,7 @@ class MonthlyDemand(ArrivalsJob):
             f"{folder}/months",
             f"{SERIES_DDL}, year int, month int, qty double, arrived_qty double, n_entries long",
             {"qty": "sum", "arrived_qty": "sum", "n_entries": "sum"},
+            by_month(F.col("year"), F.col("month")),
         )
         if self._months.is_new:
             self._months.load(self.usable(history).withColumns({"arrived_qty": F.lit(0.0), "n_entries": F.lit(0)}))

@@ -1,6 +1,5 @@
 """Loading demand extracts as they land in a folder, each exactly once."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -8,7 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 from sparecast.functions.numbers import or_zero
 from sparecast.schemas import PART_DEMAND
 from sparecast.sources import extracts, folders
-from sparecast.sources.tables import ParquetTable
 from sparecast.streaming.job import StreamJob
 from sparecast.streaming.tables import BatchTable
 
@@ -26,22 +24,17 @@ class ExtractLoader(StreamJob):
         self.part_demand = BatchTable(spark, f"{folder}/part_demand", f"file_name string, {PART_DEMAND.toDDL()}")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", "file_name string, raw_text string")
         self._ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
-        self._empty_files = ParquetTable(spark, f"{folder}/empty_files", "file_name string")
 
     def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
         return extracts.read_extract_lines(reader, feed)
 
-    def catch_up(self, feed: str, *, max_files: int | None = None) -> None:
-        super().catch_up(feed, max_files=max_files)
-        # A file of no bytes gives the stream no row, so only a listing can enter it in the ledger.
-        if names := folders.empty_files(self.spark, feed):
-            listed = self.spark.createDataFrame(pa.table({"file_name": names}))
-            self._empty_files.replace(self._empty_files.read().union(listed).distinct())
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.part_demand.add(extracts.accepted_lines(batch), batch_id)
         self.quarantine.add(extracts.rejected_lines(batch), batch_id)
-        entries = batch.groupBy("file_name").agg(
+        # A file of no bytes gives the stream no row, so every file gets one that counts nowhere.
+        name = folders.plain_name(F.substring_index("path", "/", -1)).alias("file_name")
+        lines = batch.unionByName(self.batch_files(batch_id).select(name), allowMissingColumns=True)
+        entries = lines.groupBy("file_name").agg(
             F.count_if(F.col("status") == extracts.ACCEPTED).alias("n_accepted"),
             F.count_if(F.col("status") == extracts.REJECTED).alias("n_rejected"),
             F.count_distinct("part_id").alias("n_parts"),
@@ -52,6 +45,4 @@ class ExtractLoader(StreamJob):
         self._ledger.add(entries, batch_id)
 
     def result(self) -> DataFrame:
-        loaded = self._ledger.read()
-        empty = self._empty_files.read().join(loaded, "file_name", "anti")
-        return loaded.unionByName(empty, allowMissingColumns=True).fillna(0)
+        return self._ledger.read()

@@ -14,7 +14,7 @@ from sparecast.operators.monthly import first_periods, placed_rows
 from sparecast.plans.features import LAGS, RECENT_STATISTICS, with_recent_statistics
 from sparecast.schemas import PART_DEMAND
 from sparecast.streaming.job import StreamJob
-from sparecast.streaming.tables import LatestTable
+from sparecast.streaming.tables import LatestTable, by_part
 
 _FEATURES = ", ".join(f"{name} double" for name in (*LAGS, *RECENT_STATISTICS))
 _SUMMARY = "first_period timestamp_ntz, latest array<struct<period_start timestamp_ntz, unknown boolean, qty double>>"
@@ -52,7 +52,7 @@ class LatestFeatures(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = f"part_id string, last_period timestamp_ntz, {_FEATURES}, {_SUMMARY}"
-        self._parts = LatestTable(spark, f"{folder}/features", columns, ["part_id"])
+        self._parts = LatestTable(spark, f"{folder}/features", columns, ["part_id"], by_part())
 
     def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
         return placed_rows(reader.schema(PART_DEMAND).parquet(feed)).select("part_id", "period_start", "qty")

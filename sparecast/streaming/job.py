@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from sparecast.session import scratch_path, scratch_scope
+from sparecast.session import apply_defaults, scratch_path, scratch_scope
+from sparecast.sources import folders
 
 # Bounds a batch, and with it the rows that any one key can bring to a task, when a backlog is caught up.
 MAX_BYTES_PER_BATCH = 8 * 2**30
@@ -19,7 +20,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self.folder = folder
 
     @abstractmethod
@@ -50,6 +51,13 @@ class StreamJob(ABC):
         """Process the files that have landed since the last call, and return."""
         self.start(feed, max_files=max_files).awaitTermination()
 
+    def batch_files(self, batch_id: int) -> DataFrame:
+        """The percent-encoded `path` of every file in a batch, even one without rows, from the checkpoint's own log."""
+        log = f"{self.folder}/checkpoint/sources/0/{batch_id}"
+        log = log if folders.exists(self.spark, log) else f"{log}.compact"
+        entries = self.spark.read.schema("path string, batchId long").json(log)
+        return entries.where(entries["batchId"] == batch_id).select("path")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch updates Spark's state once, however often the job reads the rows. They are read
         # back through the job's own session, because a stream's session has adaptive execution turned off.

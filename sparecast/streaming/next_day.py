@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparecast.functions.dates import year_and_month
 from sparecast.functions.numbers import array_sum
 from sparecast.models.ridge import predict_next_day
 from sparecast.operators.joins import lookup_table
@@ -10,7 +11,7 @@ from sparecast.operators.order_lines import daily_sums
 from sparecast.schemas import SERIES, SERIES_DDL
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
-from sparecast.streaming.tables import CompactedTable, LatestTable
+from sparecast.streaming.tables import CompactedTable, LatestTable, by_month, by_part
 
 
 class NextDayForecast(ArrivalsJob):
@@ -31,9 +32,10 @@ class NextDayForecast(ArrivalsJob):
         super().__init__(spark, folder, settings)
         self._models = models.select(*SERIES, "intercept", "weights")
         self._forecasts = LatestTable(
-            spark, f"{folder}/forecasts", f"{SERIES_DDL}, ds date, window_qty double, qty double", SERIES
+            spark, f"{folder}/forecasts", f"{SERIES_DDL}, ds date, window_qty double, qty double", SERIES, by_part()
         )
-        self._days = CompactedTable(spark, f"{folder}/days", f"{SERIES_DDL}, ds date, qty double")
+        month = by_month(*year_and_month("ds"))
+        self._days = CompactedTable(spark, f"{folder}/days", f"{SERIES_DDL}, ds date, qty double", month)
         if self._days.is_new:
             self._days.load(daily_sums(self.usable(history)))
 
@@ -57,8 +59,9 @@ class NextDayForecast(ArrivalsJob):
 
     def _recent_days(self, next_days: DataFrame) -> DataFrame:
         """Per series, `recent`: the `qty` of each day with lines, by how many days (`lag`) it precedes the next."""
+        window = F.sequence(F.date_sub("next_day", self.settings.lags), F.date_sub("next_day", 1))
         return (
-            self._days.read()
+            self._days.read_partitions(next_days.select("next_day").distinct().select(F.explode(window).alias("ds")))
             .join(next_days, [*SERIES])
             .withColumn("lag", F.datediff("next_day", "ds"))
             .where(F.col("lag").between(1, self.settings.lags))

@@ -1,23 +1,37 @@
 """Tables that a stream updates at a cost in proportion to the batch rather than to the table."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparecast.operators.groups import first_rows
 from sparecast.operators.joins import keep_listed
+from sparecast.session import materialize
+from sparecast.sources import folders
 from sparecast.sources.tables import ParquetTable
 
 COMPACT_AFTER_BATCHES = 32
+PART_BUCKETS = 32
+
+
+def by_month(year: Column, month: Column) -> Column:
+    """A partition for each calendar month."""
+    return year.cast("long") * 100 + month
+
+
+def by_part() -> Column:
+    """A partition for each of `PART_BUCKETS` hashes of the part."""
+    return F.pmod(F.xxhash64("part_id"), PART_BUCKETS)
 
 
 class BatchTable:
     """A table that keeps all rows of all batches, and takes each batch number only once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._stored = ParquetTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+        self._stored = ParquetTable(spark, path, schema, partition_by)
 
     @property
     def is_new(self) -> bool:
@@ -44,38 +58,74 @@ class BatchTable:
 
 
 class CompactedTable(BatchTable):
-    """A `BatchTable` that is read often, and so must not grow into thousands of folders.
+    """A `BatchTable` that batches read, divided by a whole number `partition` so that they need not read all of it.
 
-    A batch is appended as it is and merged with the rest when the table is read. Every so often a batch
-    rewrites the table in merged form.
+    A batch is appended as it is and merged with the rest when the table is read. Once a partition has many pieces,
+    the next batch that touches it writes it anew in merged form. Other partitions are neither read nor written.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+        super().__init__(spark, path, f"{schema}, partition long, merged boolean", ["partition", "merged"])
+        self._schema = StructType.fromDDL(schema)
+        self._partition = F.lit(0) if partition is None else partition
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Combine the rows of several batches; unless a subclass has a rule for it, all are kept."""
         return rows
 
+    def load(self, rows: DataFrame) -> None:
+        super().load(self._placed(rows))
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        if len(self._stored.current()) < COMPACT_AFTER_BATCHES:
-            super().add(rows, batch_id)
-        else:
-            stored = self._stored.read()
-            self._stored.replace(self._merge(stored.union(rows.select(*stored.columns))), self._label(batch_id))
+        rows, crowded = rows.select(*self._schema.names), {}
+        if len(self._stored.current()) >= COMPACT_AFTER_BATCHES:
+            rows = materialize(rows, "batch-rows")
+            crowded = {key: paths for key, paths in self._pieces(rows).items() if len(paths) >= COMPACT_AFTER_BATCHES}
+            rows = self._merge(self._read_pieces(crowded).union(rows))
+        super().add(self._placed(rows, list(crowded)), batch_id)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The merged rows: all of them, or those that match a row of `only` in its key columns."""
-        rows = self._stored.read()
+        rows = self._read_pieces(self._pieces(only))
         return self._merge(rows if only is None else keep_listed(rows, only, only.columns))
 
+    def read_partitions(self, of_rows: DataFrame) -> DataFrame:
+        """The merged rows of the partitions that some other rows would go into."""
+        return self._merge(self._read_pieces(self._pieces(of_rows)))
+
+    def _placed(self, rows: DataFrame, merged: Sequence[int] = ()) -> DataFrame:
+        placed = rows.withColumns({"partition": self._partition, "merged": self._partition.isin(*merged)})
+        return placed.hint("rebalance", "partition")
+
+    def _pieces(self, of_rows: DataFrame | None) -> dict[int, list[str]]:
+        """The folders of all partitions, or of those that some rows would go into, since each was last merged."""
+        keys = ["*"] if of_rows is None else [key for [key] in of_rows.select(self._partition).distinct().collect()]
+        pattern = "*/partition={" + ",".join(map(str, keys)) + "}/merged=*"
+        root, finished, pieces = self._stored.path, set(self._stored.current()), {}
+        for path in folders.matching(self._stored.spark, root, pattern):
+            write, partition, merged = path.split("/")
+            if f"{root}/{write}" in finished:
+                key = int(partition.removeprefix("partition="))
+                pieces[key] = [*([] if merged == "merged=true" else pieces.get(key, [])), f"{root}/{path}"]
+        return pieces
+
+    def _read_pieces(self, pieces: Mapping[int, list[str]]) -> DataFrame:
+        if not pieces:
+            return self._stored.empty().select(*self._schema.names)
+        return self._stored.spark.read.schema(self._schema).parquet(*chain.from_iterable(pieces.values()))
+
 
 class TotalsTable(CompactedTable):
     """One row per key, whose other columns are combined over the batches by 'sum' or 'max'."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str], partition: Column | None = None
+    ):
+        super().__init__(spark, path, schema, partition)
         self._combine = combine
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        keys = (name for name in self._stored.schema.names if name not in self._combine)
+        keys = (name for name in self._schema.names if name not in self._combine)
         totals = (F.call_function(aggregate, name).alias(name) for name, aggregate in self._combine.items())
         return rows.groupBy(*keys).agg(*totals)
 
@@ -89,8 +139,10 @@ class TotalsTable(CompactedTable):
 class LatestTable(CompactedTable):
     """One row per key: the one from the latest batch that had the key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, batch_id long")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column | None = None
+    ):
+        super().__init__(spark, path, f"{schema}, batch_id long", partition)
         self._keys = keys
 
     def _merge(self, rows: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Streaming jobs under redelivery, late rows, restarts and crashes."""
 
+import re
 import uuid
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sparecast.schemas import SERIES_DDL
 from sparecast.settings import ForecastSettings
@@ -176,3 +178,78 @@ def test_compaction_and_replays_leave_the_merged_rows_alone(spark, tmp_path, mon
     assert_rows(latest.read(), [(0, 5), (1, 2)])
     assert_rows(all_rows.read(), [(0, 1), (1, 1), (0, 2), (1, 2), (0, 3), (0, 4), (0, 5)])
     assert len(totals.read().inputFiles()) == 1
+
+
+def test_compaction_rewrites_only_the_partitions_that_a_batch_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
+    totals = tables.TotalsTable(spark, str(tmp_path), "id long, qty long", {"qty": "sum"}, partition=F.col("id"))
+    totals.load(spark.range(2).withColumn("qty", F.lit(10)))
+    for batch_id in range(4):
+        totals.add(spark.range(1).withColumn("qty", F.lit(1)), batch_id)
+    assert_rows(totals.read(), [(0, 14), (1, 10)])
+    assert (len(totals.read().inputFiles()), len(list(tmp_path.glob("*/partition=1")))) == (2, 1)
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """Collects, by table, the partitions whose files a stream has scanned."""
+    found, read_pieces = {}, tables.CompactedTable._read_pieces
+
+    def recording(self, pieces):
+        rows = read_pieces(self, pieces)
+        for name, partition in re.findall(r"/(\w+)/[^/]+/partition=(\d+)", " ".join(rows.inputFiles())):
+            found.setdefault(name, set()).add(int(partition))
+        return rows
+
+    monkeypatch.setattr(tables.CompactedTable, "_read_pieces", recording)
+    return found
+
+
+def test_alerts_read_only_the_months_of_the_batch(spark, feed, partitions_read):
+    standing = table(spark, "standing_forecasts", [("P", "W", "regular", 2023, month, 1.0) for month in range(1, 13)])
+    deliver = feed(PlanOverrunAlerts, "demand_arrivals", table(spark, "demand_history", []), standing)
+    deliver(entry(1, 2.0, day=20230310))
+    partitions_read.clear()
+    job = deliver(entry(2, 2.0))
+    assert partitions_read == {"plans": {202309}, "entries": {202309}}
+    assert_rows(job.result().select("month", "entry_id"), [(3, 1), (9, 2)])
+
+
+def test_the_next_day_reads_only_the_months_of_its_lags(spark, feed, partitions_read):
+    history = table(spark, "demand_history", [order_line("P", 20230020 + 100 * month) for month in range(1, 9)])
+    columns = f"{SERIES_DDL}, intercept double, weights array<double>"
+    models = spark.createDataFrame([("P", "W", "regular", 0.0, [1.0] * 24)], columns)
+    job = feed(NextDayForecast, "demand_arrivals", history, models)(entry(1, 2.0))
+    assert partitions_read == {"days": {202308, 202309}}
+    assert_rows(job.result().select("qty"), [(3,)])
+
+
+def test_features_read_only_the_buckets_of_the_batch_s_parts(feed, partitions_read):
+    deliver = feed(LatestFeatures, "part_demand")
+    deliver(*(month_row(f"P{number}", 0, 1.0) for number in range(100)))
+    job = deliver(month_row("P7", 1, 2.0))
+    assert len(partitions_read["features"]) == 1
+    assert_rows(job.result().groupBy("lag_1", "lag_2").count(), [(1, None, 99), (2, 1, 1)])
+
+
+def test_a_running_loader_enters_files_without_bytes_in_the_ledger(spark, tmp_path, session_conf):
+    session_conf("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    (tmp_path / "landing").mkdir()
+    job, names = ExtractLoader(spark, f"{tmp_path}/job"), ["a b+%41.csv", "需求.csv", "third.csv"]
+    running = job.start(f"{tmp_path}/landing", every="100 milliseconds")
+    try:
+        for name in names:
+            (tmp_path / "landing" / name).touch()
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.result(), [(name, 0, 0, 0, 0, None, None) for name in names])
+
+
+def test_a_stream_in_a_plain_session_keeps_its_state_off_the_heap(spark, tmp_path):
+    write_file(tmp_path / "feed" / "first.parquet", "demand_arrivals", [entry(1, 5.0)])
+    running = DailyDemand(spark.newSession(), f"{tmp_path}/job").start(f"{tmp_path}/feed")
+    running.awaitTermination()
+    [state] = running.lastProgress.stateOperators
+    assert "rocksdbPutCount" in state.customMetrics
