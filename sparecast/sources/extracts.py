@@ -11,13 +11,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.numbers import finite
 from sparecast.schemas import PART_DEMAND
-from sparecast.session import in_fewer_tasks
+from sparecast.session import in_fewer_tasks, option_set
 from sparecast.sources.csv_files import GB18030
 from sparecast.sources.folders import plain_name, write_files
 
@@ -35,23 +36,34 @@ _SPELLINGS = {
 }
 
 
-def _decode_line(line: bytes) -> tuple[str, bool]:
-    line = line.removesuffix(b"\r")
-    try:
-        return line.decode("ascii" if line.isascii() else GB18030), True
-    except UnicodeDecodeError:
-        return line.decode(GB18030, "backslashreplace"), False
+def _decoded(lines: DataFrame) -> DataFrame:
+    """Replace each `line` of bytes by its `text`, and keep it as `undecodable` if the text does not encode back."""
+    line, text = F.col("line"), F.col("text")
+    n_bytes = F.octet_length(line) - F.endswith(line, F.lit(b"\r")).cast("int")
+    spark = lines.sparkSession
+    # Both options are read when the columns are made: they admit the encoding, and let broken bytes pass.
+    with (
+        option_set(spark, "spark.sql.legacy.javaCharsets", "true"),
+        option_set(spark, "spark.sql.legacy.codingErrorAction", "true"),
+    ):
+        lines = lines.withColumn("line", F.substring(line, 1, n_bytes)).withColumn("text", F.decode(line, GB18030))
+        return lines.withColumn("undecodable", F.when(F.encode(text, GB18030) != line, line)).drop("line")
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode lines and mark each file's first. A task sees the lines of a file's split together, in order."""
+def _mark_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark each file's first line, and escape the bytes of undecodable ones.
+
+    A task sees the lines of a file's split together and in order, which no SQL function can rely on in a stream.
+    """
     current_split = None
     for batch in batches:
-        splits = batch["split"].to_numpy()
+        splits, undecodable = batch["split"].to_numpy(), batch["undecodable"]
         opens_split = np.append(splits[0] != current_split, splits[1:] != splits[:-1])
         current_split = splits[-1]
-        text, decoded = zip(*map(_decode_line, batch["line"].to_numpy(zero_copy_only=False)))
         is_header = opens_split & (batch["split_start"].to_numpy() == 0)
+        escaped = [line.decode(GB18030, "backslashreplace") for line in undecodable.drop_null().to_pylist()]
+        text = pc.replace_with_mask(batch["text"], undecodable.is_valid(), pa.array(escaped, pa.string()))
+        decoded = undecodable.is_null()
         yield pa.record_batch({"uri": batch["uri"], "is_header": is_header, "text": text, "decoded": decoded})
 
 
@@ -94,7 +106,8 @@ def read_extract_lines(reader: DataFrameReader | DataStreamReader, folder: str)
             F.col("value").cast("binary").alias("line"),
         )
     )
-    lines = in_fewer_tasks(raw).mapInArrow(_decode, "uri string, is_header boolean, text string, decoded boolean")
+    marked = "uri string, is_header boolean, text string, decoded boolean"
+    lines = _decoded(in_fewer_tasks(raw)).mapInArrow(_mark_lines, marked)
     status = F.when(F.col("is_header") | (F.col("text") == ""), SKIPPED).when(F.col("sound"), ACCEPTED)
     return (
         _with_record(lines)
