@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparecast.jobs.batched_forecast import DEFAULT_BATCHES, forecast_in_batches
+from sparecast.jobs.database_forecast import PARTS_PER_BATCH, forecast_between_databases
 from sparecast.jobs.forecast import publish_fallback, run_forecast
 from sparecast.jobs.ingest import extract_history, ingest_extracts
 from sparecast.queries.catalog import QUERIES
@@ -50,6 +51,7 @@ _OPTIONS = {
     "history": {"required": True, "help": "table of order lines, as Parquet or CSV"},
     "landing": {"required": True, "help": "folder of GB18030 CSV files"},
     "source-database": {"required": True, "type": Path, "help": _DATABASE_HELP},
+    "target-database": {"required": True, "type": Path, "help": "as for the source, but with a `staging` table"},
     "output": {"required": True, "help": "folder for the result and any reports"},
     "database": {"type": Path, "help": f"publish there instead of in the output folder; {_DATABASE_HELP}"},
     "run-date": {"required": True, "type": date.fromisoformat, "help": "a day in the last complete month"},
@@ -115,6 +117,19 @@ def _batched_forecast(spark: SparkSession, args: Namespace) -> None:
         print(progress)
 
 
+def _database_forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast from one database table into another, committing batches of parts."""
+    forecast_between_databases(
+        _database_table(spark, args.source_database, DEMAND_HISTORY),
+        _database_table(spark, args.target_database, FORECAST),
+        args.run_date,
+        args.output,
+        parts_per_batch=args.parts_per_batch,
+        settings=_settings(args),
+        on_commit=print,
+    )
+
+
 def _publish_fallback(spark: SparkSession, args: Namespace) -> None:
     """Publish the forecast that a run saved when its target refused it."""
     publish_fallback(spark, args.output, _forecast_target(spark, args), append=args.append)
@@ -136,6 +151,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables and store its result."""
     query = QUERIES[args.name]
     options = {name: vars(args)[name] for name in query.__kwdefaults__ or {}}
+    if "parts" in options:
+        options["parts"] = _part_list(spark, args.parts)
     store(query(spark, args.data, **options), f"{args.output}/{args.name}").show()
 
 
@@ -168,14 +185,16 @@ def _help_texts(documented: Callable) -> dict[str, str]:
 
 
 def _add_queries(parser: ArgumentParser) -> None:
-    """A subcommand for each query, with an option for each of its dates."""
+    """A subcommand for each query, with options for its dates and its list of parts."""
     queries = parser.add_subparsers(dest="name", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
         subparser = queries.add_parser(name, **_help_texts(query))
         subparser.add_argument("--data", required=True, help="folder of input tables, as Parquet or CSV")
         _add_options(subparser, "output")
-        dates = {option: default for option, default in (query.__kwdefaults__ or {}).items() if option != "output"}
-        _add_defaults(subparser, **dates)
+        options = query.__kwdefaults__ or {}
+        if "parts" in options:
+            subparser.add_argument("--parts", help="text file with one part number per line")
+        _add_defaults(subparser, **{option: default for option, default in options.items() if default is not None})
 
 
 def _add_streams(parser: ArgumentParser) -> None:
@@ -203,6 +222,8 @@ def _parser() -> ArgumentParser:
     run_options = ("history", "run-date", "output")
     command("forecast", _forecast, *run_options, "database", "parts", "holdout", **_SETTINGS)
     command("batched-forecast", _batched_forecast, *run_options, "run-id", batches=DEFAULT_BATCHES, **_SETTINGS)
+    databases = ("source-database", "target-database", "run-date", "output")
+    command("database-forecast", _database_forecast, *databases, parts_per_batch=PARTS_PER_BATCH, **_SETTINGS)
     command("publish-fallback", _publish_fallback, "output", "database", "append")
     command("extract", _extract, "source-database", "output", "parts", history_start=DEFAULT_SETTINGS.history_start)
     command("ingest", _ingest, "landing", "output")

@@ -67,17 +67,21 @@ def daily_sums(lines: DataFrame, end: date | None = None) -> DataFrame:
     return lines.groupBy(*SERIES, day).agg(F.sum("qty").alias("qty"))
 
 
-def pack_series(history: DataFrame, start: date, end: date) -> DataFrame:
-    """One row per series of the usable lines, whose `days` lists its daily sums before `end`.
+def pack_days(sums: DataFrame, start: date, end: date) -> DataFrame:
+    """One row per series of some `daily_sums`, whose `days` lists those before `end`.
 
     Each entry is a `day`, counted from `start`, and its `qty`, so the calendar bounds the list however many
     lines the series has. Days without lines are left for the model's task to fill and are never shuffled.
     """
     entry = F.struct(F.datediff("ds", F.lit(start)).alias("day"), "qty")
-    days = F.collect_list(F.when(F.col("ds").isNotNull(), entry))
+    days = F.collect_list(F.when(F.col("ds") < end, entry))
     # A series' days are scattered over all tasks, so starting its lists before the shuffle would save nothing.
-    by_series = daily_sums(usable_lines(history, start), end).repartition(*SERIES)
-    return by_series.groupBy(*SERIES).agg(days.alias("days"))
+    return sums.repartition(*SERIES).groupBy(*SERIES).agg(days.alias("days"))
+
+
+def pack_series(history: DataFrame, start: date, end: date) -> DataFrame:
+    """`pack_days` for the usable lines of a history."""
+    return pack_days(daily_sums(usable_lines(history, start), end), start, end)
 
 
 def unpack_days(days: pa.ListArray, n_days: int) -> np.ndarray:
