@@ -23,14 +23,16 @@ def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return rows.withColumns({name: rows.agg(aggregate).scalar() for name, aggregate in aggregates.items()})
 
 
-def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def describe(rows: DataFrame, keys: Sequence[str], column: str, weight: Column | int = 1) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of a column's non-null values per group.
 
     Spark's exact percentile gathers a group's distinct values in one task. Here they are counted and
-    ranked in parallel, and a quartile is read off the running count. Keys must not be null.
+    ranked in parallel, and a quartile is read off the running count. Keys must not be null, and a row counts
+    `weight` times.
     """
     value, count = F.col(column), F.col("count")
-    counts = materialize(rows.groupBy(*keys, column).agg(F.count(column).alias("count")), "value-counts")
+    known = F.sum(F.when(value.isNotNull(), weight).otherwise(0)).alias("count")
+    counts = materialize(rows.groupBy(*keys, column).agg(known), "value-counts")
     ranked = (
         Groups.of(counts, *keys)
         .with_totals(n=F.sum(count), total=F.sum(value * count))

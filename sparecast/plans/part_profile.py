@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparecast.functions.numbers import or_zero
+from sparecast.functions.numbers import finite, or_zero
+from sparecast.operators.joins import broadcast_if_small
 from sparecast.operators.monthly import (
     SEGMENT,
     first_periods,
+    has_demand,
     has_started,
     monthly_rows,
     placed_rows,
@@ -52,34 +54,50 @@ def missing_months(part_demand: DataFrame) -> DataFrame:
     return gaps.where(F.col("n_missing") > 0)
 
 
-def input_counts(part_demand: DataFrame) -> DataFrame:
-    """One row: `n_rows` of any period type, and the distinct `n_monthly_parts`, null counting as one."""
-    parts = part_demand.groupBy("part_id").agg(
-        F.count("*").alias("n_rows"), F.bool_or(F.col("period_type") == "month").alias("is_monthly")
+def part_summaries(part_demand: DataFrame) -> DataFrame:
+    """Per part, null included: its `n_rows`, whether any `is_monthly`, and its `first_period` with monthly demand."""
+    is_monthly = F.col("period_type") == "month"
+    parts = part_demand.withColumn("qty", finite("qty")).groupBy("part_id")
+    return parts.agg(
+        F.count("*").alias("n_rows"),
+        F.bool_or(is_monthly).alias("is_monthly"),
+        F.min(F.when(is_monthly & has_demand(), F.col("period_start"))).alias("first_period"),
     )
-    return parts.agg(or_zero(F.sum("n_rows")).alias("n_rows"), F.count_if("is_monthly").alias("n_monthly_parts"))
 
 
-def demand_profile(part_demand: DataFrame) -> DataFrame:
+def input_counts(summaries: DataFrame) -> DataFrame:
+    """One row from the `part_summaries`: all `n_rows`, and the distinct `n_monthly_parts`, null counting as one."""
+    return summaries.agg(or_zero(F.sum("n_rows")).alias("n_rows"), F.count_if("is_monthly").alias("n_monthly_parts"))
+
+
+def demand_profile(part_demand: DataFrame, summaries: DataFrame) -> DataFrame:
     """The distribution of demand per quantity class and substitution flag, and of the parts' history lengths.
 
-    Quantity classes are described over all monthly rows, the other sections over the trimmed ones.
+    Quantity classes are described over all monthly rows, the other sections over the trimmed ones. Given the
+    `part_summaries`, one pass over the rows tallies all three.
     """
+    qty, n_known, of_part = F.col("qty"), F.col("n_known"), F.col("section") == "history_length"
+
+    def tally(section: str, label: Column, value: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), label.alias("label"), value.alias("value"))
 
-    def section(name: str, rows: DataFrame, label: Column, value: Column) -> DataFrame:
-        columns = F.lit(name).alias("section"), label.alias("label"), value.cast("double").alias("value")
-        return rows.select(*columns).where(F.col("label").isNotNull())
-
-    trimmed = trimmed_rows(part_demand)
-    lengths = trimmed.groupBy("part_id").agg(F.count("qty").alias("n_known"))
-    values = (
-        section("qty_class", monthly_rows(part_demand), F.col("qty_class"), F.col("qty"))
-        .union(section("has_substitute", trimmed, F.col("has_substitute"), F.col("qty")))
-        .union(section("history_length", lengths, F.lit("all"), F.col("n_known")))
-        # A null value counts nowhere, but keeps the section in the report when no part has any history.
-        .union(section("history_length", single_row(part_demand.sparkSession), F.lit("all"), F.lit(None)))
+    tallies = F.array(
+        tally("qty_class", F.col("qty_class"), qty),
+        tally("has_substitute", F.when(has_started(), F.col("has_substitute")), qty),
+        tally("history_length", F.when(has_started(), F.col("part_id")), F.lit(None)),
     )
-    return describe(values, ["section", "label"], "value")
+    first_periods_of = broadcast_if_small(summaries.select("part_id", "first_period"))
+    rows = monthly_rows(part_demand).join(first_periods_of, "part_id", "left").select(qty, F.inline(tallies))
+    counts = rows.dropna(subset="label").groupBy("section", "label", "value").agg(F.count(qty).alias("n_known"))
+    values = counts.select(
+        "section",
+        F.when(of_part, "all").otherwise(F.col("label")).alias("label"),
+        F.when(of_part, n_known).otherwise(F.col("value")).alias("value"),
+        F.when(of_part, 1).otherwise(n_known).alias("weight"),
+    )
+    # A null value counts nowhere, but keeps the section in the report when no part has any history.
+    no_part = single_row(part_demand.sparkSession).select(*map(F.lit, ("history_length", "all", None, 0)))
+    return describe(values.union(no_part), ["section", "label"], "value", F.col("weight"))
 
 
 def class_inventory(part_demand: DataFrame) -> DataFrame:
@@ -112,18 +130,18 @@ def segment_lists(part_demand: DataFrame) -> DataFrame:
     return segment_parts(part_demand).groupBy(*SEGMENT).agg(members, F.count("*").alias("n_parts"))
 
 
-def class_series(part_demand: DataFrame, qty_class: str) -> DataFrame:
-    """Each part's trimmed rows of one quantity class, as time-ordered lists for a chart.
+def class_points(part_demand: DataFrame, qty_class: str) -> DataFrame:
+    """The distinct periods and quantities of each part's trimmed rows of one quantity class, and their `copies`."""
+    of_class = trimmed_rows(part_demand).where(F.col("qty_class") == qty_class)
+    return of_class.groupBy("part_id", "period_start", "qty").agg(F.count("*").alias("copies"))
 
-    Copies of a point are shuffled as one row with a count, and are only spelled out in the result.
-    """
+
+def class_series(part_demand: DataFrame, qty_class: str) -> DataFrame:
+    """The `class_points` as time-ordered lists for a chart. Copies are only spelled out in the result."""
     point = F.struct("period_start", F.col("qty").isNull().alias("nulls_last"), "qty", "copies")
-    points = F.transform(F.sort_array(F.collect_list(point)), lambda run: F.array_repeat(run, run["copies"]))
+    points = F.transform(F.sort_array(F.collect_list(point)), lambda run: F.array_repeat(run, run.copies.cast("int")))
     return (
-        trimmed_rows(part_demand)
-        .where(F.col("qty_class") == qty_class)
-        .groupBy("part_id", "period_start", "qty")
-        .agg(F.count("*").cast("int").alias("copies"))
+        class_points(part_demand, qty_class)
         .groupBy("part_id")
         .agg(F.flatten(points).alias("points"))
         .select(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.jobs.ingest import ingest_extracts
+from sparecast.operators.part_lists import PartList, of_parts
 from sparecast.plans import features, part_profile
 from sparecast.queries.defaults import FEATURES_SINCE
-from sparecast.session import scratch_path
+from sparecast.session import materialize, scratch_path
 from sparecast.sources.csv_files import GB18030
 from sparecast.sources.datasets import load_table
 from sparecast.sources.extracts import archived_name, land_archive
@@ -39,8 +40,9 @@ def monthly_demand_profile(spark: SparkSession, data_dir: str, *, output: str |
     """
     output = output or scratch_path(spark, "profile")
     part_demand = _part_demand(spark, data_dir)
-    store(part_profile.input_counts(part_demand), f"{output}/input_counts")
-    return part_profile.demand_profile(part_demand)
+    summaries = materialize(part_profile.part_summaries(part_demand), "part-summaries")
+    store(part_profile.input_counts(summaries), f"{output}/input_counts")
+    return part_profile.demand_profile(part_demand, summaries)
 
 
 def trimmed_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +99,29 @@ def fast_mover_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return part_profile.class_series(_part_demand(spark, data_dir), "FAST")
 
 
+def fast_mover_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct point of `fast_mover_series`, for histories that are too long or repetitive for a list.
+
+    `copies` tells how many of the part's rows have that period and quantity.
+    """
+    return part_profile.class_points(_part_demand(spark, data_dir), "FAST")
+
+
 def demand_feature_table(
-    spark: SparkSession, data_dir: str, *, since: date = FEATURES_SINCE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = FEATURES_SINCE,
+    parts: PartList | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """The monthly training table: eleven lags, statistics of the last six periods and calendar fields.
 
     One row per trimmed monthly row from `since` on, whose features come only from the rows before it. The table
-    `repeated_periods` reports the periods that a part has more than once.
+    `repeated_periods` reports the periods that a part has more than once. `parts` restricts both to a list.
     """
     output = output or scratch_path(spark, "features")
-    part_demand = _part_demand(spark, data_dir)
+    part_demand = of_parts(_part_demand(spark, data_dir), parts)
     store(part_profile.repeated_periods(part_demand), f"{output}/repeated_periods")
     return features.feature_table(part_demand, since)
 

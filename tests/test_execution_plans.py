@@ -1,6 +1,7 @@
 """The physical plans keep the shape that they need on a large cluster."""
 
 import re
+import sys
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from sparecast.operators import joins
 from sparecast.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from sparecast.plans.forecast import forecast_series, forecast_table
 from sparecast.queries.catalog import QUERIES
-from sparecast.sources.datasets import load_table
+from sparecast.sources.datasets import LAYOUTS, load_table
 from tests.made_up import order_line, table
 
 
@@ -79,11 +80,38 @@ def test_a_list_is_broadcast_only_while_its_bytes_are_few(spark, plan_of, sessio
     assert ("Broadcast" in plan_of(joins.keep_listed(keys, keys, ["key"]))) == is_small
 
 
-def test_a_hot_key_is_split_when_the_list_is_too_long_to_broadcast(spark, session_conf):
-    session_conf(joins.MAX_BROADCAST_SETTING, 0)
-    session_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    session_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("monthly_demand_profile", "part_demand"),
+        ("demand_forecast_refresh", "demand_history"),
+        ("demand_forecast_holdout", "demand_history"),
+        ("history_validation", "demand_history"),
+        ("gru_shared_model", "multivariate_series"),
+    ],
+)
+def test_all_jobs_of_a_query_together_read_its_source_at_most_twice(spark, awkward_dir, monkeypatch, name, source):
+    rows, n_read = load_table(spark, awkward_dir, source), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    topic = sys.modules[QUERIES[name].__module__]
+    monkeypatch.setattr(topic, "load_table", lambda *_: rows.mapInArrow(count, LAYOUTS[source]))
+    QUERIES[name](spark, awkward_dir).collect()
+    assert 0 < n_read.value <= 2 * rows.count()
+
+
+def test_a_plain_session_splits_a_hot_key_when_the_list_is_too_long_to_broadcast(spark, sample_dir):
+    spark = spark.newSession()
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    load_table(spark, sample_dir, "demand_history")
+    spark.conf.set(joins.MAX_BROADCAST_SETTING, 0)
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     listed = spark.range(200_000).selectExpr("id AS key")
     kept = joins.keep_listed(rows, listed, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
