@@ -63,6 +63,25 @@ def forecast_months(
     return map_batches(series, compute, ["days"], adds, SERIES_PER_BATCH)
 
 
+def forecast_from_own_cutoffs(series: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Replace the `days` of packed series that each have a `cutoff` by the lists `history` and `uncapped`."""
+    start = settings.history_start
+
+    def compute(days: pa.ListArray, cutoffs: pa.Array) -> Iterator[tuple]:
+        months = {}
+        for cutoff in cutoffs.unique().to_pylist():
+            rows = np.flatnonzero(cutoffs.to_numpy(zero_copy_only=False) == np.datetime64(cutoff))
+            daily = unpack_days(days.take(rows), settings.training_days(cutoff))
+            [raw] = _forecast_days(daily, settings.lags, [settings.penalty], settings.horizon_days)
+            uncapped = _by_month(np.where(raw < settings.daily_floor, 0.0, raw), cutoff, settings.horizon_end(cutoff))
+            months.update(zip(rows, zip(_by_month(daily, start, cutoff), uncapped)))
+        yield tuple(zip(*(months[row] for row in range(len(days)))))
+
+    adds = "history array<double>, uncapped array<double>"
+    series = series.withColumn("origin", F.col("cutoff"))
+    return map_batches(series, compute, ["days", "origin"], adds, SERIES_PER_BATCH)
+
+
 def fit_models(series: DataFrame, cutoff: date, settings: ForecastSettings) -> DataFrame:
     """The model table: per series its `intercept`, `weights`, `recent` days and `cutoff`.
 

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from sparecast.functions import errors
 from sparecast.functions.dates import month_key_label
 from sparecast.functions.numbers import finite
-from sparecast.operators.launches import IMPUTED, OBSERVED, SCORED_MONTHS, Policy, every_pair, scored_pairs
+from sparecast.operators.launches import (
+    IMPUTED,
+    OBSERVED,
+    SCORED_MONTHS,
+    Policy,
+    distinct_pairs,
+    every_pair,
+    scored_pairs,
+)
 from sparecast.operators.pairs import pair_with_quantiles
 from sparecast.operators.statistics import estimate_weighted_quantiles
 from sparecast.schemas import LAUNCH, LAUNCH_MONTHS
@@ -60,15 +68,22 @@ def error_percentiles(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def errors_by_part(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every pair and month with its unfilled values, and its error and bucket under both policies."""
+    return _with_errors(every_pair(actuals, forecasts))
 
+
+def error_counts(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The distinct rows of `errors_by_part`, each with its `n_pairs`."""
+    return _with_errors(distinct_pairs(actuals, forecasts))
+
+
+def _with_errors(pairs: DataFrame) -> DataFrame:
     def error(policy: Policy) -> Column:
         value = errors.percentage_error(policy.actual(F.col("actual")), policy.forecast(F.col("forecast")))
         return F.when(policy.scores(F.col("is_matched")), value)
 
     policies = {"imputed": IMPUTED, "observed": OBSERVED}
     return (
-        every_pair(actuals, forecasts)
-        .withColumns({f"{name}_error": error(policy) for name, policy in policies.items()})
+        pairs.withColumns({f"{name}_error": error(policy) for name, policy in policies.items()})
         .withColumns({f"{name}_bucket": errors.error_bucket(F.col(f"{name}_error")) for name in policies})
         .drop("is_matched")
     )

@@ -1,10 +1,14 @@
 """Scoring a supplier's forecasts for newly launched parts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.operators.launches import IMPUTED, OBSERVED, coverage
-from sparecast.plans import launch
+from sparecast.plans import launch, launch_replay
+from sparecast.queries.defaults import RUN_DATE
 from sparecast.session import scratch_path
+from sparecast.settings import DEFAULT_SETTINGS
 from sparecast.sources.datasets import load_table
 from sparecast.sources.tables import store
 
@@ -59,6 +63,21 @@ def launch_errors_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch.errors_by_part(*_inputs(spark, data_dir))
 
 
+def launch_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rows of `launch_errors_by_part` with their `n_pairs`, for launches whose rows are often repeated."""
+    return launch.error_counts(*_inputs(spark, data_dir))
+
+
+def launch_model_vs_supplier(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether the supplier or the production model, run at the end of the launch month, came closer in months 2 to 6.
+
+    One row per launch up to the run date's month that has observed actuals and a series with earlier demand. Errors
+    are sums of absolute differences over the pairs of `launch_accuracy_observed`.
+    """
+    history = load_table(spark, data_dir, "demand_history")
+    return launch_replay.model_vs_supplier(history, *_inputs(spark, data_dir), DEFAULT_SETTINGS.cutoff(run_date))
+
+
 def launch_wmape_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier's errors weighted by demand, per launch month and month since launch.
 
