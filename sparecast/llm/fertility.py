@@ -131,20 +131,17 @@ def _symbols(words: Words) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(is_symbol, bool)), words.text_bounds))
 
 
-def _main_scripts(words: Words, lengths: np.ndarray) -> pa.Array:
-    """The script that most of each text is written in, the first of `SCRIPT_NAMES` in a tie."""
-    letters = regex.compile("|".join(rf"(?P<{name}>\p{{{name}}})" for name in SCRIPTS) + r"|(?P<Other>\p{L})")
-    data, _ = arrays.bytes_of(words.vocabulary)
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+def _main_scripts(texts: pa.Array) -> pa.Array:
+    """The script that most of each text's letters belong to, the first of `SCRIPT_NAMES` in a tie."""
+    scripts = regex.compile("|".join(rf"(?P<{name}>\p{{{name}}})" for name in SCRIPTS) + "|(?P<Other>.)")
+    points = np.frombuffer(arrays.bytes_of(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     script_of = np.zeros(points.max(initial=0) + 1, np.int8)
-    for point in np.flatnonzero(np.bincount(points)).tolist():
-        if letter := letters.match(chr(point)):
-            script_of[point] = SCRIPT_NAMES.index(letter.lastgroup)
-    scripts = np.maximum.reduceat(script_of[points], arrays.bounds_of(lengths)[:-1])
-    shape = len(words.texts), len(SCRIPT_NAMES)
-    weights = (lengths * (scripts > 0))[words.ids]
-    shares = np.bincount(words.rows * shape[1] + scripts[words.ids], weights, shape[0] * shape[1])
-    return pa.array(SCRIPT_NAMES).take(shares.reshape(shape).argmax(axis=1))
+    for letter in filter(str.isalpha, map(chr, np.flatnonzero(np.bincount(points)))):
+        script_of[ord(letter)] = SCRIPT_NAMES.index(scripts.match(letter).lastgroup)
+    cells = np.repeat(np.arange(len(texts)) * len(SCRIPT_NAMES), pc.utf8_length(texts).fill_null(0))
+    n_letters = np.bincount(cells + script_of[points], minlength=len(texts) * len(SCRIPT_NAMES)).reshape(len(texts), -1)
+    n_letters[:, 0] = 0
+    return pa.array(SCRIPT_NAMES).take(n_letters.argmax(axis=1))
 
 
 def _token_measures(words: Words, n_chars: np.ndarray, tokens: pa.ListArray, is_fallback: np.ndarray) -> list:
@@ -168,7 +165,7 @@ def measure(documents: DataFrame, vocabularies: Mapping[str, Vocabulary], carry:
         lengths = pc.utf8_length(words.vocabulary).to_numpy()
         n_chars = arrays.list_sums(lengths[words.ids], words.bounds)
         columns = [words.counts, n_chars, _symbols(words), _repeated_lines(chunk["text"]), _repeated_words(words)]
-        columns.append(_main_scripts(words, lengths))
+        columns.append(_main_scripts(chunk["text"]))
         for name, vocabulary in vocabularies.items():
             columns += _token_measures(words, n_chars, caches[name](words.vocabulary), vocabulary.is_fallback)
         return columns

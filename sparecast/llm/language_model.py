@@ -210,7 +210,8 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: Scorer) ->
             return found["level"], found["count"]
 
         parts = chunks(home.to_batches())
-        return pa.Table.from_batches(scored_batch(part["doc_id"], *scorer.scores(part["text"], lookup)) for part in parts)
+        batches = (scored_batch(part["doc_id"], *scorer.scores(part["text"], lookup)) for part in parts)
+        return pa.Table.from_batches(batches)
 
     probes = dealt.select(F.col("home").alias("home"), F.col("text").alias("text")).groupBy("home")
     answers = outward.deliver(probes.applyInArrow(ask, PARCELS)).cogroup(model.shards.groupBy("shard"))

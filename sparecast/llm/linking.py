@@ -82,7 +82,8 @@ def link_within_groups(members: DataFrame, test: PairTest) -> DataFrame:
     def forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_tile_forest(tiles, test) for tiles in whole_runs(batches, "tile"))
 
-    small = members.where(F.col("pivot").isNull()).select(F.col("group").alias("tile"), F.lit(0).alias("side"), "id", "payload")
+    small = members.where(F.col("pivot").isNull())
+    small = small.select(F.col("group").alias("tile"), F.lit(0).alias("side"), "id", "payload")
     compared = _compare_with_pivots(members.where(F.col("pivot").isNotNull()), test)
     to_pivots = compared.where("core").select(F.col("id").alias("node"), F.col("pivot").alias("parent"))
     tiles = small.unionByName(_tiles(compared)).repartition(task_count(members.sparkSession), "tile")

@@ -85,7 +85,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """Ratings on a scale of `LABEL_GRADES` out of 0/1 labels: one grade for `quality`, and one for not being `toxic`."""
+    """Ratings with `LABEL_GRADES` grades from 0/1 labels: one up for `quality`, and one for not being `toxic`."""
     return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
 
 

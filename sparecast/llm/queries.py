@@ -3,6 +3,8 @@
 Texts, token lists and spans are given as digests here, which makes the results of two runs cheap to compare.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from sparecast.llm import (
 from sparecast.llm.minhash import Similarity
 from sparecast.llm.vocabularies import MULTILINGUAL_RANKS, vocabulary_file
 
+# Independent statements of some of the queries in DuckDB SQL, which the tests compare them with.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of a data folder."""
@@ -90,7 +95,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words go because an earlier one has the same 13 in a row, and a digest of the rest."""
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     cleaned = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 

@@ -54,7 +54,8 @@ def _sightings(chunk: pa.RecordBatch, min_words: int) -> np.ndarray:
     words = Words(chunk["text"])
     firsts, keys = words.windows(min_words)
     rows = words.rows[firsts]
-    sightings = records_of(SIGHTING, key=keys, doc_id=chunk["doc_id"].to_numpy()[rows], start=firsts - words.bounds[rows])
+    doc_ids, starts = chunk["doc_id"].to_numpy()[rows], firsts - words.bounds[rows]
+    sightings = records_of(SIGHTING, key=keys, doc_id=doc_ids, start=starts)
     single, recurring = _split_by_recurrence(sightings)
     runs = arrays.run_bounds(recurring["key"], recurring["doc_id"])
     by_document = recurring.take(runs[:-1])
@@ -73,7 +74,8 @@ def _leads(sightings: np.ndarray) -> np.ndarray:
     is_lead = recurring["doc_id"] > sources["doc_id"]
     is_lead[runs[:-1]] = is_lead[runs[1:] - 1]
     own = {name: recurring[name] for name in ("doc_id", "start", "extent")}
-    return records_of(LEAD, **own, source=sources["doc_id"], section=sources["start"] // SECTION_WINDOWS).compress(is_lead)
+    leads = records_of(LEAD, **own, source=sources["doc_id"], section=sources["start"] // SECTION_WINDOWS)
+    return leads.compress(is_lead)
 
 
 def _leads_by_document(leads: np.ndarray, min_words: int) -> tuple[np.ndarray, pa.ListArray]:
@@ -115,7 +117,8 @@ def _cut_passages(texts: DataFrame, leads: DataFrame) -> DataFrame:
             rows, starts, ends = arrays.spans_of(chunk["leads"])
             # Where rows share an ID, a lead may stem from a longer text than this one.
             ends = np.minimum(ends, words.counts[rows])
-            ranges, rows, starts, ends = ranges.filter(starts < ends), *(part[starts < ends] for part in (rows, starts, ends))
+            inside = starts < ends
+            ranges, rows, starts, ends = ranges.filter(inside), rows[inside], starts[inside], ends[inside]
             identity = chunk["doc_id"].take(rows), chunk["version"].take(rows)
             role = ranges.field("origin"), ranges.field("is_reference")
             yield passages_batch(*identity, *role, starts, words.passages(rows, starts, ends))
@@ -159,7 +162,8 @@ def _matches(passages: DataFrame, min_words: int, reference_bytes: int) -> DataF
     parts = parts.repartition(task_count(passages.sparkSession), "shard", "part").groupBy("shard", "part")
     parts = parts.agg(F.collect_set(F.struct("doc_id", "version", "start", "text")).alias("passages"))
     automata = _automata(passages.where("is_reference")).join(demand, "shard")
-    automata = automata.select("shard", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"), "automaton")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    automata = automata.select("shard", every_part, "automaton")
     return parts.join(broadcast_if_small(automata), ["shard", "part"]).mapInArrow(stream, MATCHES)
 
 
@@ -195,4 +199,5 @@ def remove_repeats(
     matches = _matches(materialize(_cut_passages(ordered, leads), "passages"), min_words, reference_bytes)
     matches = matches.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     marked = texts.join(lookup_table(matches, "matches"), ["doc_id", "version"], "left")
-    return annotate(marked, _remove, f"n_words long, n_removed long, spans {SPANS}, text string", ["version", "matches"])
+    outcome = f"n_words long, n_removed long, spans {SPANS}, text string"
+    return annotate(marked, _remove, outcome, drops=["version", "matches"])

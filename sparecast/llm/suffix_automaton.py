@@ -84,7 +84,8 @@ class SuffixAutomaton:
         """For each word, the length of the longest run that ends with it and is in a document with a smaller ID."""
         known = pc.add(pc.index_in(words.vocabulary, self.vocabulary), FIRST_WORD).fill_null(UNKNOWN_WORD)
         symbols = known.to_numpy()[words.ids].tolist()
-        move, n_symbols, links, lengths, earliest = self.moves.get, self.n_symbols, self.links, self.lengths, self.earliest
+        move, n_symbols = self.moves.get, self.n_symbols
+        links, lengths, earliest = self.links, self.lengths, self.earliest
         statistics = []
         for doc_id, (start, end) in zip(doc_ids, pairwise(words.bounds.tolist())):
             state = length = 0

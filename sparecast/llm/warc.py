@@ -92,7 +92,7 @@ def _body(message: str, head: str, length: Column) -> Column:
 
 
 def _unfolded(head: str) -> Column:
-    return F.regexp_replace(head, "\r\n[ \t]+", " ")
+    return F.regexp_replace(F.make_valid_utf8(head), "\r\n[ \t]+", " ")
 
 
 def _field(head: str, name: str) -> Column:

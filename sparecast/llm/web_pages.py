@@ -83,7 +83,7 @@ def _read_html(page: str, url: str) -> dict:
 
 
 def convert(payload: bytes | None, content_type: str | None, codings: str, url: str | None) -> dict:
-    """The `outcome` (`converted`, `not_text` or `undecodable`) and, as far as there are any, `text`, `title`, `links`."""
+    """The `outcome` (`converted`, `not_text` or `undecodable`), with any `text`, `title` and `links`."""
     media_type = (content_type or "").partition(";")[0].strip().lower()
     if payload is None or media_type not in (*HTML_TYPES, "text/plain"):
         return {"outcome": "not_text"}
