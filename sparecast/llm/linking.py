@@ -87,4 +87,5 @@ def link_within_groups(members: DataFrame, test: PairTest) -> DataFrame:
     compared = _compare_with_pivots(members.where(F.col("pivot").isNotNull()), test)
     to_pivots = compared.where("core").select(F.col("id").alias("node"), F.col("pivot").alias("parent"))
     tiles = small.unionByName(_tiles(compared)).repartition(task_count(members.sparkSession), "tile")
-    return tiles.sortWithinPartitions("tile").mapInArrow(forests, LINKS).unionByName(to_pivots)
+    # A task that is run again may find another forest, so each is stored whole before any of it is shuffled.
+    return materialize(tiles.sortWithinPartitions("tile").mapInArrow(forests, LINKS), "links").unionByName(to_pivots)

@@ -75,7 +75,8 @@ class Route:
         """Parcels of the first hop, grouped by their final shard."""
         width = self._widest_range
         while width > 1:
-            parts = parcels.withColumn("part", F.pmod(F.xxhash64("parcel"), width)).groupBy("shard", "part")
+            # A task that is run again may pack its records differently, but they all take the same way as before.
+            parts = parcels.withColumn("part", F.spark_partition_id() % width).groupBy("shard", "part")
             width //= self.fan_out
             parcels = parts.applyInArrow(self._relay(width), PARCELS)
         return parcels.groupBy("shard")

@@ -104,7 +104,9 @@ def _find_leads(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame
     def gather(parcels: pa.Table) -> pa.Table:
         return pa.table(leads_batch(*_leads_by_document(by_document.unpack(parcels), min_words)))
 
-    leads = by_key.send(texts, lambda chunk: _sightings(chunk, min_words)).applyInArrow(compare, PARCELS)
+    # Which sightings are salted depends on the chunks, so a task that is run again must cut the same ones.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    leads = by_key.send(in_order, lambda chunk: _sightings(chunk, min_words)).applyInArrow(compare, PARCELS)
     return by_document.deliver(leads).applyInArrow(gather, LEADS)
 
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.test_task_failures import failing_once
+
 # Names that operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = (
     "score kept n_words spans version group id shard home digest lines term item_ids token_ids script a.b Findings"
@@ -41,6 +43,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return with_clashing_columns(spark.createDataFrame(table).repartition(n_partitions))
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """Documents whose every reading task fails once, after it has passed them on."""
+    return with_clashing_columns(failing_once(rows.select("doc_id", "text")))
+
+
 def ascii_lower(text: str | None) -> str:
     return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 

@@ -9,7 +9,7 @@ import pytest
 from sparecast.llm import bloom, language_model
 from sparecast.llm.language_model import ModelSettings
 from tests.comparison import assert_rows
-from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, prose, windows_of, words_of
+from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, flaky, prose, windows_of, words_of
 
 START, END = object(), object()
 TRAINING = list(enumerate([*ODD_TEXTS, *(prose(seed, 150, 300) for seed in range(20)), *["same same"] * 30]))
@@ -56,7 +56,7 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
 
 def test_scores_are_those_of_exact_quantised_counts_if_the_filter_is_roomy(spark):
     settings = ModelSettings(order=3, bits_per_event=4000, shard_bytes=2000)
-    model = language_model.train(documents(spark, TRAINING), settings)
+    model = language_model.train(flaky(documents(spark, TRAINING)), settings)
     assert model.n_shards > 3
     scores = language_model.score(documents(spark, TRAINING + UNSEEN), model)
     assert_rows(scores, exact_scores(TRAINING + UNSEEN, settings))

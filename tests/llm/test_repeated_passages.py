@@ -11,7 +11,7 @@ from sparecast.llm import suffix_automaton
 from sparecast.llm.repeated_passages import remove_repeats
 from sparecast.llm.words import Words
 from sparecast.operators.joins import MAX_BROADCAST_SETTING
-from tests.llm.made_up import ODD_TEXTS, documents, in_any_order, numbered_words, prose, windows_of, words_of
+from tests.llm.made_up import ODD_TEXTS, documents, flaky, in_any_order, numbered_words, prose, windows_of, words_of
 
 LETTERS = st.text("abc", max_size=30)
 
@@ -58,7 +58,7 @@ def test_removal_is_that_of_comparing_all_windows(spark, session_conf, broadcast
     rows += [rows[-1], (rows[-2][0], "short"), (rows[-3][0], long[:3000])]
     rows += [(None, common), (None, numbered_words(50, 70))]
     rows += [(600, numbered_words(50, 70)), (600, numbered_words(50, 70)), (601, numbered_words(45, 60))]
-    cleaned = remove_repeats(documents(spark, rows), min_words=6, **limits).collect()
+    cleaned = remove_repeats(flaky(documents(spark, rows)), min_words=6, **limits).collect()
     found = ((*row[:3], words_of(row.text)) for row in cleaned)
     assert in_any_order(found) == in_any_order(plain_removal(rows, 6))
 

@@ -75,8 +75,8 @@ def test_every_odd_record_has_a_defined_outcome(spark):
     ]
     rows = derived(spark, records).collect()
     texts = {row.refers_to[5:-1]: parsed(row.record)[1] for row in rows if row.record_type == "conversion"}
-    long = "\n".join(["word"] * 200_000)
-    assert texts == {"twice": "a b", "empty": "", "long": long, "coded": "packed", "altered": "wrong", "latin": "\ufffd"}
+    assert texts.pop("long") == "\n".join(["word"] * 200_000)
+    assert texts == {"twice": "a b", "empty": "", "coded": "packed", "altered": "wrong", "latin": "\ufffd"}
     unconverted = {(row.refers_to, row.outcome, row.concurrent_to) for row in rows if row.outcome != "converted"}
     outcomes = {"<urn:image>": "not_text", "<urn:broken>": "undecodable", None: "not_text"}
     assert unconverted == {(*outcome, None) for outcome in outcomes.items()}
