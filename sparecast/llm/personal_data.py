@@ -67,12 +67,13 @@ class Disclosure:
     """When a term counts as giving an entity away.
 
     A term occurs with an entity if it is among the `context_terms` before or after a mention, and no other match of
-    that kind lies between. The pair must occur in `min_texts` different texts, since a single sighting says nothing.
-    From a disclosed share of `generalise_at` the term gives way to its class, and from `remove_at` it is removed.
+    that kind lies between. From a disclosed share of `generalise_at` the term gives way to its class, and from
+    `remove_at` it is removed. A rare name beside an address identifies it even if both occur only once; raising
+    `min_texts` spares the pairs that fewer different texts have.
     """
 
     context_terms: int = 20
-    min_texts: int = 3
+    min_texts: int = 1
     generalise_at: float = 0.85
     remove_at: float = 1.0
 

@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     junk = {doc_id: prose(doc_id, 100).replace(" ", "### ") for doc_id in range(100, 121)}
     toxic = {doc_id: f"{prose(doc_id, 100)} you nitwit" for doc_id in range(200, 221)}
     others = {300: f"{clean[0]} again", 301: f"{prose(301, 100)} {item}", 302: item, 303: None, 304: ""}
-    others[305] = f"{prose(305, 100)} jo@example.org"
+    others[305] = f"{prose(305, 100, 40)} Quillon jo@example.org"
     rows = [*(clean | junk | toxic | others).items(), (1, clean[1])]
     labelled = {range(50): (1, 0), range(100, 120): (0, 0), range(200, 220): (1, 1)}
     labels = [(doc_id, *flags) for doc_ids, flags in labelled.items() for doc_id in doc_ids]
@@ -44,7 +44,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert ids_after == [{300, 301, 302, 305}, {301, 302, 305}, {301, 305}, {301, 305}, {301, 305}]
 
     decoded = byte_bpe.decode(docs, byte_bpe.Codec(vocabulary_file(MULTILINGUAL_RANKS))).collect()
-    expected = clean | {301: f"{prose(301, 100)} ", 305: f"{prose(305, 100)} [EMAIL]"}
+    expected = clean | {301: f"{prose(301, 100)} ", 305: f"{prose(305, 100, 40)}  [EMAIL]"}
     assert {row.doc_id: row.decoded_text for row in decoded} == expected
     assert [row.lossless for row in decoded] == [True] * len(expected)
 
