@@ -20,14 +20,14 @@ class Similarity:
 
     A signature has `n_chunks` chunks of `chunk_size` symbols, each the lowest `bits` (8 or 16) of one minimum. Two
     signatures that differ in at most `max_distance` symbols have a chunk that differs in at most `chunk_errors`,
-    by the pigeonhole principle. With the defaults, a pair at exactly 80% lies beyond that distance 4 times in a
-    million, and one at 85% less than once in a billion. A lower `percent` needs more errors or shorter chunks.
+    by the pigeonhole principle. With the defaults, a pair at exactly 80% lies beyond that distance 3 times in
+    10^7, and one at 85% about once in 10^11. A lower `percent` needs more errors or shorter chunks.
     """
 
     shingle_words: int = 5
     percent: int = 80
     bits: int = 16
-    n_chunks: int = 20
+    n_chunks: int = 25
     chunk_size: int = 5
     chunk_errors: int = 1
 
