@@ -23,6 +23,9 @@ TERM_PATTERN = r"[\p{L}\p{N}\p{M}]++"
 # Every match of a kind has one of these in it, so other texts need no closer look.
 HINT_PATTERN = r"[@+0-9](?:(?<=@)|(?<=\+)[0-9]|\.[0-9]++\.[0-9]|(?:[ -]?[0-9]){15})"
 
+# Where a match is, in code points for the findings and in bytes for cutting the text.
+PLACES = ("start", "end", "byte_start", "byte_end")
+
 FINDINGS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -79,7 +82,7 @@ class Disclosure:
 
 
 def _matches(texts: DataFrame, pattern: str, context_terms: int = 0) -> DataFrame:
-    """The leftmost non-overlapping matches in each text: `text_key`, `value`, `start`, `end` and nearby terms."""
+    """The leftmost non-overlapping matches in each text: `text_key`, `value`, its `PLACES` and nearby terms."""
 
     def terms(gap: str) -> Column:
         return F.regexp_extract_all(gap, F.lit(TERM_PATTERN), 0)
@@ -98,10 +101,13 @@ def _matches(texts: DataFrame, pattern: str, context_terms: int = 0) -> DataFram
         "place",
         "value",
         (F.length("before") + F.length("value")).alias("advance"),
+        (F.octet_length("before") + F.octet_length("value")).alias("byte_advance"),
         F.concat(*nearby).alias("context"),
     )
-    end = F.sum("advance").over(Window.partitionBy("text_key").orderBy("place")).cast("int")
-    return found.select("text_key", "value", (end - F.length("value")).alias("start"), end.alias("end"), "context")
+    so_far = Window.partitionBy("text_key").orderBy("place")
+    end, byte_end = (F.sum(advance).over(so_far).cast("int") for advance in ("advance", "byte_advance"))
+    places = end - F.length("value"), end, byte_end - F.octet_length("value"), byte_end
+    return found.select("text_key", "value", *(place.alias(name) for place, name in zip(places, PLACES)), "context")
 
 
 def _mentions(texts: DataFrame, context_terms: int) -> DataFrame:
@@ -157,26 +163,40 @@ def _revealing_terms(corpus: DataFrame, texts: DataFrame, mentions: DataFrame, s
     uses = _matches(affected, TERM_PATTERN).withColumn("term", F.lower("value"))
     replacement = F.when(F.col("disclosed") >= settings.remove_at, "").otherwise(_generalised(F.col("value")))
     return uses.join(broadcast_if_small(risky), ["text_key", "term"]).select(
-        "text_key", "start", "end", F.lit(TERM_KIND).alias("kind"), replacement.alias("replacement")
+        "text_key", *PLACES, F.lit(TERM_KIND).alias("kind"), replacement.alias("replacement")
     )
 
 
 def _edits_by_text(spans: DataFrame) -> DataFrame:
     """Each text's `findings`, and the `edits` that mask them: of spans that overlap, the first speaks for all."""
     in_order = Window.partitionBy("text_key").orderBy("start", F.desc("end"), "kind")
-    masked_to = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    edit = F.when(F.col("start") >= F.col("masked_to"), F.struct("masked_to", "start", "replacement"))
+    masked_to = F.coalesce(F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    edit = F.when(F.col("byte_start") >= F.col("masked_to"), F.struct("masked_to", "byte_start", "replacement"))
     return (
         spans.withColumn("masked_to", masked_to)
         .groupBy("text_key")
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "end", "kind", "replacement"))).alias("findings"),
             F.sort_array(F.collect_list(edit)).alias("edits"),
-            F.max("end").alias("last_end"),
+            F.max("byte_end").alias("last_end"),
         )
     )
 
 
+def _masked(text: Column, edits: Column, last_end: Column) -> Column:
+    """A text after its `edits`. It is cut as bytes, because finding a code point means counting from the start."""
+
+    def rebuilt(data: Column) -> Column:
+        def up_to(edit: Column) -> Column:
+            unchanged = F.substr(data, edit.masked_to + 1, edit.byte_start - edit.masked_to)
+            return F.concat(unchanged.cast("string"), edit.replacement)
+
+        return F.concat(F.array_join(F.transform(edits, up_to), ""), F.substr(data, last_end + 1).cast("string"))
+
+    # As the only item of a list, the bytes are copied once and not for every edit.
+    return F.when(edits.isNull(), text).otherwise(F.transform(F.array(text.cast("binary")), rebuilt)[0])
+
+
 def sanitise(documents: DataFrame, settings: Disclosure = Disclosure(), carry: Sequence[str] = ()) -> DataFrame:
     """Mask e-mail addresses, IP addresses, card and phone numbers, and the terms that disclose them.
 
@@ -193,19 +213,12 @@ def sanitise(documents: DataFrame, settings: Disclosure = Disclosure(), carry: S
     texts = materialize(suspects.withColumn("text_key", _key(F.col("text"))), "suspect-texts")
     mentions = materialize(_mentions(texts, settings.context_terms), "mentions")
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
-    spans = mentions.select("text_key", "start", "end", "kind", label.alias("replacement"))
+    spans = mentions.select("text_key", *PLACES, "kind", label.alias("replacement"))
     spans = spans.unionByName(_revealing_terms(corpus, texts, mentions, settings))
     edits = lookup_table(_edits_by_text(spans), "edits")
-
-    text = corpus["text"]
-    pieces = F.transform(
-        edits["edits"],
-        lambda edit: F.concat(text.substr(edit.masked_to + 1, edit.start - edit.masked_to), edit.replacement),
-    )
-    masked = F.concat(F.array_join(pieces, ""), F.substr(text, edits["last_end"] + 1))
-    return corpus.join(edits, _key(text) == edits["text_key"], "left").select(
+    return corpus.join(edits, _key(corpus["text"]) == edits["text_key"], "left").select(
         "doc_id",
-        *(corpus[name] for name in carry),
-        F.coalesce(masked, text).alias("text"),
+        *(corpus[name] for name in carry if name.lower() != "findings"),
+        _masked(corpus["text"], edits["edits"], edits["last_end"]).alias("text"),
         F.coalesce(edits["findings"], F.array().cast(FINDINGS)).alias("findings"),
     )

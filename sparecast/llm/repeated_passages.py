@@ -171,7 +171,7 @@ def _matches(passages: DataFrame, min_words: int, reference_bytes: int) -> DataF
 
 def _remove(chunk: pa.RecordBatch) -> tuple:
     words = Words(chunk["text"])
-    rows, starts, ends = merged = arrays.merge_ranges_by(*arrays.spans_of(chunk["matches"]))
+    rows, starts, ends = merged = arrays.merge_ranges_by(*arrays.spans_of(chunk["_matches"]))
     n_removed = arrays.list_sums(ends - starts, arrays.bounds_by(rows, len(chunk)))
     return words.counts, n_removed, words.character_spans(*merged), words.without(*merged)
 
@@ -195,11 +195,13 @@ def remove_repeats(
     document stay, and so do those between rows with the same ID. A row without an ID is neither earlier nor later
     than any other, so it neither loses words nor causes a loss.
     """
-    texts = texts_of(documents, carry).withColumn("version", F.xxhash64("text"))
-    ordered = texts.select("doc_id", "version", "text").where(F.col("doc_id").isNotNull())
+    texts = texts_of(documents, carry)
+    # The version tells apart the texts of rows that share an ID.
+    ordered = texts.select("doc_id", F.xxhash64("text").alias("version"), "text").where(F.col("doc_id").isNotNull())
     leads = _find_leads(ordered.drop("version"), min_words, shard_bytes)
     matches = _matches(materialize(_cut_passages(ordered, leads), "passages"), min_words, reference_bytes)
-    matches = matches.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("matches"))
-    marked = texts.join(lookup_table(matches, "matches"), ["doc_id", "version"], "left")
+    matches = matches.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")))
+    matches = lookup_table(matches.toDF("doc_id", "_version", "_matches"), "matches")
+    marked = texts.withColumn("_version", F.xxhash64("text")).join(matches, ["doc_id", "_version"], "left")
     outcome = f"n_words long, n_removed long, spans {SPANS}, text string"
-    return annotate(marked, _remove, outcome, drops=["version", "matches"])
+    return annotate(marked, _remove, outcome, drops=["_version", "_matches"])

@@ -40,7 +40,7 @@ def test_matching_statistics_are_the_longest_matches_in_earlier_documents(refere
 def test_thirteen_words_go_from_the_later_document_but_twelve_stay(spark):
     later = f"é\n{numbered_words(2, 15)}\tend".replace("w5 ", "w5 \n ")
     rows = [(9, later), (1, numbered_words(0, 20)), (5, numbered_words(0, 12)), (6, numbered_words(0, 20).upper())]
-    cleaned = remove_repeats(documents(spark, rows), carry=["score"]).orderBy("doc_id").collect()
+    cleaned = remove_repeats(documents(spark, rows), carry=["version"]).orderBy("doc_id").collect()
     assert [row.n_removed for row in cleaned] == [0, 0, 0, 13]
     assert tuple(cleaned[-1]) == (9, "unrelated", 15, 13, [(2, len(later) - 4)], "é\n\tend")
 
