@@ -62,13 +62,13 @@ def _local_forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest reachable node, as `root`, for each `node` that `links` (`node`, `parent`) tie to another.
 
-    Links are shuffled by their larger end. The many links of a large component all lead to its smallest node, so
-    they stay spread over the tasks.
+    The first round deals links by both ends, which thins out those of a busy node. Later rounds bring a node's links
+    together at their larger end; the many links of a large component lead to its smallest node, and so stay spread.
     """
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
+    links = links.distinct()
     while True:
-        by_node = links.repartition("node").distinct().sortWithinPartitions("node")
-        forest = materialize(by_node.mapInArrow(_local_forests, LINKS), "forest")
+        forest = materialize(links.sortWithinPartitions("node").mapInArrow(_local_forests, LINKS), "forest")
         ends = forest.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
         roots = ends.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("rival"))
         roots = materialize(roots, "roots")
@@ -76,4 +76,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return roots.drop("rival")
         jumped = forest.join(broadcast_if_small(unsettled), "parent", "left")
-        links = jumped.select("node", F.coalesce("root", "parent").alias("parent"))
+        links = jumped.select("node", F.coalesce("root", "parent").alias("parent")).distinct().repartition("node")
