@@ -101,6 +101,14 @@ class Codec:
         ids, bounds = arrays.flattened(cache(segments.dictionary).take(segments.indices))
         return arrays.lists(ids, bounds[np.searchsorted(cuts, text_bounds)])
 
+    def decode(self, token_ids: pa.ListArray) -> pa.LargeBinaryArray:
+        """The bytes that each list of token IDs stands for."""
+        ids, bounds = arrays.flattened(token_ids)
+        unknown = len(self.token_bytes) - 1
+        ids = ids.fill_null(unknown).to_numpy()
+        data, token_bounds = arrays.bytes_of(self.token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        return arrays.byte_strings(data, token_bounds[bounds])
+
     def offsets(self, texts: pa.Array, token_ids: pa.ListArray) -> pa.ListArray:
         """The code points that each token has bytes of. The tokens of a split character all cover that character."""
         data, text_bounds = arrays.bytes_of(texts)
@@ -133,14 +141,21 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     Bytes are joined before they are read as UTF-8, so a character that was split between tokens comes back whole.
     Where a list holds only part of a character, an unknown ID or a null, the text has U+FFFD. A null list is empty.
     """
-    token_bytes = codec.token_bytes
-    unknown = len(token_bytes) - 1
 
     def joined(chunk: pa.RecordBatch) -> list[pa.Array]:
-        ids, bounds = arrays.flattened(chunk["token_ids"])
-        ids = ids.fill_null(unknown).to_numpy()
-        data, token_bounds = arrays.bytes_of(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return [arrays.byte_strings(data, token_bounds[bounds])]
+        return [codec.decode(chunk["token_ids"])]
 
     decoded = annotate(encoded, joined, "decoded_bytes binary", limit=TOKENS_PER_CHUNK, by="token_ids")
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+
+
+def round_trip(documents: DataFrame, codec: Codec, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of `encode` with the `decoded_bytes` of `decode`, for which a task then needs one worker and not two."""
+    cache = TokenCache(codec.encode_segments)
+
+    def there_and_back(chunk: pa.RecordBatch) -> list[pa.Array]:
+        token_ids = codec.encode(chunk["text"], cache)
+        return [token_ids, codec.decode(token_ids)]
+
+    adds = "token_ids array<int>, decoded_bytes binary"
+    return annotate(texts_of(documents, carry), there_and_back, adds, drops=["text"], limit=BYTES_PER_CHUNK)

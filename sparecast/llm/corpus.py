@@ -78,5 +78,7 @@ def annotate(
         for chunk in chunks(batches, limit, by):
             columns = [*(chunk[field.name] for field in kept), *build(*compute(chunk)).columns]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
+        # The worker outlives its task, and would keep the freed buffers from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

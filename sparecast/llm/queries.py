@@ -110,7 +110,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of multilingual byte-level tokens, and digests of them and of what they decode to."""
     codec = byte_bpe.Codec(vocabulary_file(MULTILINGUAL_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents"), codec), codec).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("token_ids")).alias("ids_sha256"),

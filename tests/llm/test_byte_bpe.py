@@ -40,8 +40,10 @@ def test_every_row_survives_the_round_trip(spark, codec, encoding):
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     decoded = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), codec), codec)
     texts = ((doc_id, text or "") for doc_id, text in rows)
-    expected = ((doc_id, encoding.encode_ordinary(text), text.encode(), text) for doc_id, text in texts)
+    expected = [(doc_id, encoding.encode_ordinary(text), text.encode(), text) for doc_id, text in texts]
     assert in_any_order(decoded.collect()) == in_any_order(expected)
+    in_one_pass = byte_bpe.round_trip(documents(spark, rows), codec)
+    assert in_any_order(in_one_pass.collect()) == in_any_order(row[:3] for row in expected)
 
 
 def test_offsets_are_the_library_s_and_cover_split_characters(spark, codec):
