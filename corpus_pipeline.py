@@ -66,8 +66,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     codec = byte_bpe.Codec(vocabulary_file(MULTILINGUAL_RANKS))
     docs = docs.select("doc_id", "text", "lang", "source", F.sha2(F.nvl("text", F.lit("")), 256).alias("text_sha256"))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, codec, carry=("lang", "source", "text_sha256")), codec)
-    return decoded.select(
+    return byte_bpe.round_trip(docs, codec, carry=("lang", "source", "text_sha256")).select(
         "doc_id",
         "lang",
         "source",
