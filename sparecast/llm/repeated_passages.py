@@ -72,8 +72,9 @@ def _leads(sightings: np.ndarray) -> np.ndarray:
     runs = arrays.run_bounds(recurring["key"])
     sources = recurring.take(np.repeat(runs[:-1], np.diff(runs)))
     is_lead = recurring["doc_id"] > sources["doc_id"]
+    # Every occurrence in a later document must be found, but one in the source is enough for that.
+    own = {"doc_id": recurring["doc_id"], "start": recurring["start"], "extent": recurring["extent"] * is_lead}
     is_lead[runs[:-1]] = is_lead[runs[1:] - 1]
-    own = {name: recurring[name] for name in ("doc_id", "start", "extent")}
     leads = records_of(LEAD, **own, source=sources["doc_id"], section=sources["start"] // SECTION_WINDOWS)
     return leads.compress(is_lead)
 
