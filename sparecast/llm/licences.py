@@ -140,7 +140,7 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     canonical = texts_of(documents).select(
         "doc_id", F.xxhash64("text").alias("version"), F.array(canonical_lines(F.col("text"))).alias("lines")
     )
-    canonical = canonical.withColumn("lines", F.explode(lines))
+    canonical = canonical.withColumn("lines", F.explode_outer(lines))
     units = F.posexplode(F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))).alias("place", "unit")
     digests = canonical.select("doc_id", "version", units).select(
         "doc_id", "version", (F.col("place") == 0).alias("entire"), wording_digest(F.col("unit")).alias("digest")
