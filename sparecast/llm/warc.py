@@ -8,6 +8,8 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,9 @@ VERSION = "WARC/1.1"
 LINE_END = "\r\n"
 BLANK_LINE = 2 * LINE_END
 
+# Stands before every record but the first. It may also occur inside one.
+PIECE_BORDER = "\nWARC/"
+
 # The digits that Spark writes numbers to base 32 in, and those of the Base32 encoding.
 RADIX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -47,24 +52,53 @@ def record_text(fields: dict[str, Column], block: Column) -> Column:
     return F.concat(F.concat_ws(LINE_END, F.lit(VERSION), *lines), F.lit(BLANK_LINE), block)
 
 
-def _split_archive(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+class _Rejoined(io.RawIOBase):
+    """A file that was cut into `pieces` at every `PIECE_BORDER`, which holds only one piece at a time."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.rest = memoryview(next(pieces))
+        self.pieces = (PIECE_BORDER.encode() + piece for piece in pieces)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self.rest = self.rest or memoryview(next(self.pieces, b""))
+        size = min(len(buffer), len(self.rest))
+        buffer[:size], self.rest = self.rest[:size], self.rest[size:]
+        return size
+
+
+def _split_archive(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The records of one file, by the lengths that they state."""
+    stream = io.BufferedReader(_Rejoined(pieces))
+    if stream.peek().startswith(b"\x1f\x8b"):
+        stream = gzip.open(stream)
     for line in stream:
         if line.startswith(b"WARC/"):
-            head = [line]
-            while head[-1].strip():
-                head.append(stream.readline())
-            length = CONTENT_LENGTH.search(b"".join(head))
-            yield b"".join(head) + stream.read(int(length[1]) if length else 0)
+            parts = [line]
+            while parts[-1].strip():
+                parts.append(stream.readline())
+            length = CONTENT_LENGTH.search(b"".join(parts))
+            missing = int(length[1]) if length else 0
+            while part := stream.read(min(missing, CHUNK_BYTES)):
+                parts.append(part)
+                missing -= len(part)
+            yield b"".join(parts)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """A row with the bytes of each `record` in plain or gzipped archives. A task holds one file as it is stored."""
+    """A row with the bytes of each `record` in plain or gzipped archives.
+
+    A file whose name ends in `.gz` may have any size, since a task holds only a few of its records at a time. Any
+    other is held whole. A record that states a greater length than its file has left ends with the file.
+    """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
         records, n_bytes = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for record in _split_archive(content.as_py()):
+        for _, of_file in groupby(rows, key=itemgetter(0)):
+            for record in _split_archive(piece.as_py() for _, piece in of_file):
                 records.append(record)
                 n_bytes += len(record)
                 if n_bytes > CHUNK_BYTES:
@@ -72,8 +106,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     records, n_bytes = [], 0
         yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
-    files = apply_defaults(spark).read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(split, "record binary")
+    # Spark never divides a gzipped file between tasks, so its pieces arrive together and in order.
+    file, is_gzipped = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
+    streamed = apply_defaults(spark).read.text(path, lineSep=PIECE_BORDER).where(is_gzipped)
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzipped)
+    pieces = streamed.select(file, F.col("value").cast("binary")).union(whole.select(file, "content"))
+    return pieces.toDF("file", "piece").mapInArrow(split, "record binary")
 
 
 def write_archives(records: DataFrame, path: str) -> None:

@@ -101,5 +101,18 @@ def test_archives_survive_being_read_derived_and_written(spark, tmp_path):
     assert len(written) == 6
 
 
+def test_records_are_read_byte_for_byte_however_their_file_is_stored(spark, tmp_path, session_conf):
+    session_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    payloads = [bytes(range(256)) * 999, response("inner", b"quoted") * 3, b"", b"\nWARC/\nWARC/"]
+    records = [response(str(number), payload) for number, payload in enumerate(payloads)]
+    overstated = b"WARC/1.1\r\nContent-Length: " + b"9" * 30 + b"\r\n\r\nshort"
+    packed = b"".join(map(gzip.compress, [*records, overstated]))
+    files = {"a.warc.gz": packed, "b.warc.gz": packed, "misnamed.warc": packed, "plain.warc": gzip.decompress(packed)}
+    for name, content in (files | {"empty.warc.gz": gzip.compress(b""), "empty.warc": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    found = [bytes(row.record) for row in warc.read_archives(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted([*(record[:-4] for record in records), overstated] * len(files))
+
+
 def test_an_empty_table(spark):
     assert derived(spark, []).isEmpty()
