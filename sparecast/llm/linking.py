@@ -2,7 +2,8 @@
 
 Only connectivity matters, so a task skips every pair that is connected already and emits a spanning forest. A group
 that is too large for one task is first compared with its pivot, which settles a crowd of near copies in linear
-time. The members that the pivot does not take are then compared with all others, in tiles of bounded size.
+time. The members that the pivot does not take are then compared with all others, in tiles of bounded size. Where they
+are so many that this would take quadratic time, the group is dispersed into smaller ones first.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,12 +17,18 @@ from pyspark.sql import functions as F
 from sparecast.llm import arrays
 from sparecast.llm.components import LINKS, Forest, whole_runs
 from sparecast.llm.corpus import annotate
-from sparecast.operators.joins import broadcast_if_small, lookup_table
+from sparecast.operators.joins import broadcast_if_small, keep_listed, lookup_table
 from sparecast.session import materialize, task_count
 
 # Takes a column of payloads, and returns a function that tells which pairs of its rows are linked.
 PairTest = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Takes members (`id`, `group`), and puts them into smaller groups without parting any pair that is to be linked.
+Dispersal = Callable[[DataFrame], DataFrame]
+
+# Tiles copy a whole group once for each block outside its core. Beyond so many blocks, dispersing it costs less.
+MAX_OUTER_BLOCKS = 4
+
 
 def _compare_with_pivots(crowded: DataFrame, test: PairTest) -> DataFrame:
     """Mark the members that are linked with the pivot of their group as its `core`."""
@@ -36,16 +43,21 @@ def _compare_with_pivots(crowded: DataFrame, test: PairTest) -> DataFrame:
     return materialize(annotate(paired, near_pivot, "core boolean", drops=["pivot_payload"], by="payload"), "cores")
 
 
-def _tiles(compared: DataFrame) -> DataFrame:
-    """Deal a group's members into blocks, and copy each to the pairs of blocks that are not both of the core."""
+def _block_counts(compared: DataFrame) -> DataFrame:
+    """The blocks that each group needs outside its core, `n_outer`, and for it, `n_core`, unless it is all core."""
 
     def blocks_of(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)))
 
     core = F.col("core")
     sizes = compared.groupBy("group").agg(blocks_of(~core).alias("n_outer"), blocks_of(core).alias("n_core"))
-    sizes = broadcast_if_small(materialize(sizes.where(F.col("n_outer") > 0), "blocks"))
-    n_outer, n_core, draw = F.col("n_outer"), F.col("n_core"), F.xxhash64("id", "payload")
+    return materialize(sizes.where(F.col("n_outer") > 0), "blocks")
+
+
+def _tiles(compared: DataFrame, block_counts: DataFrame) -> DataFrame:
+    """Deal a group's members into blocks, and copy each to the pairs of blocks that are not both of the core."""
+    sizes = broadcast_if_small(block_counts)
+    core, n_outer, n_core, draw = F.col("core"), F.col("n_outer"), F.col("n_core"), F.xxhash64("id", "payload")
     block = F.when(core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
     partners = F.sequence(F.lit(0), F.when(core, n_outer).otherwise(n_outer + n_core) - 1)
     copies = compared.join(sizes, "group").withColumn("block", block).withColumn("partner", F.explode(partners))
@@ -72,7 +84,15 @@ def _tile_forest(tiles: pa.RecordBatch, test: PairTest) -> pa.RecordBatch:
         forest.connect(left, left + distance)
 
 
-def link_within_groups(members: DataFrame, test: PairTest) -> DataFrame:
+def _dispersed(crowded: DataFrame, disperse: Dispersal) -> DataFrame:
+    """The members of `crowded` groups in their new groups, with new pivots."""
+    payloads = crowded.select("id", "payload", "weight").distinct()
+    members = materialize(disperse(crowded).join(payloads.hint("merge"), "id"), "dispersed")
+    pivots = members.groupBy("group").agg(F.when(F.sum("weight") > 1, F.min("id")).alias("pivot"))
+    return members.join(lookup_table(pivots.where(F.col("pivot").isNotNull()), "new-pivots"), "group", "left")
+
+
+def link_within_groups(members: DataFrame, test: PairTest, disperse: Dispersal | None = None) -> DataFrame:
     """`LINKS` that connect exactly what the pairs which share a group and pass the `test` connect.
 
     `members` has a `group`, an `id`, the `payload` for the test, and the `weight` that it has in a block, which
@@ -85,7 +105,12 @@ def link_within_groups(members: DataFrame, test: PairTest) -> DataFrame:
     small = members.where(F.col("pivot").isNull())
     small = small.select(F.col("group").alias("tile"), F.lit(0).alias("side"), "id", "payload")
     compared = _compare_with_pivots(members.where(F.col("pivot").isNotNull()), test)
-    to_pivots = compared.where("core").select(F.col("id").alias("node"), F.col("pivot").alias("parent"))
-    tiles = small.unionByName(_tiles(compared)).repartition(task_count(members.sparkSession), "tile")
+    links = compared.where("core").select(F.col("id").alias("node"), F.col("pivot").alias("parent"))
+    block_counts, unsettled = _block_counts(compared), F.col("n_outer") > MAX_OUTER_BLOCKS
+    if disperse and not block_counts.where(unsettled).isEmpty():
+        crowded = keep_listed(compared, block_counts.where(unsettled), ["group"])
+        links = links.unionByName(link_within_groups(_dispersed(crowded, disperse), test))
+        block_counts = block_counts.where(~unsettled)
+    tiles = small.unionByName(_tiles(compared, block_counts)).repartition(task_count(members.sparkSession), "tile")
     # A task that is run again may find another forest, so each is stored whole before any of it is shuffled.
-    return materialize(tiles.sortWithinPartitions("tile").mapInArrow(forests, LINKS), "links").unionByName(to_pivots)
+    return materialize(tiles.sortWithinPartitions("tile").mapInArrow(forests, LINKS), "links").unionByName(links)

@@ -4,17 +4,21 @@
 2. Each chunk of a signature is indexed once for every way to leave out its allowed errors. Signatures within the
    distance threshold then share a key, and those pairs connect documents into neighbourhoods.
 3. Only the texts in a neighbourhood are shuffled, to confirm the same pairs on their full shingle sets.
+
+A bucket or neighbourhood with many members that are unlike one another is dispersed by their rare shingles.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.llm import crowds
 from sparecast.llm.components import connected_components
 from sparecast.llm.corpus import annotate, texts_of
-from sparecast.llm.linking import link_within_groups
+from sparecast.llm.linking import Dispersal, link_within_groups
 from sparecast.llm.minhash import Similarity
 from sparecast.operators.joins import broadcast_if_small, lookup_table
 from sparecast.session import materialize, task_count
@@ -43,27 +47,33 @@ def _bucket_members(signatures: DataFrame, similarity: Similarity, block_rows: i
     return materialize(keys.join(lookup_table(buckets, "buckets"), "group"), "bucket-members")
 
 
-def hamming_neighbourhoods(signatures: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def hamming_neighbourhoods(
+    signatures: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS, disperse: Dispersal | None = None
+) -> DataFrame:
     """Connect all `signatures` (`id`, `signature`) that lie within the distance threshold of one another.
 
     The result gives each connected `id` its `group`, and a `centrality` that is highest for the most typical member.
+    Where the texts are at hand, `disperse` may part those members of large buckets that it proves to be unlike.
     """
     members = _bucket_members(signatures, similarity, block_rows)
     payloads = signatures.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi")
     with_payloads = members.join(lookup_table(payloads.withColumnRenamed("signature", "payload"), "signatures"), "id")
-    links = link_within_groups(with_payloads.withColumn("weight", F.lit(1 / block_rows)), similarity.signature_test)
+    with_payloads = with_payloads.withColumn("weight", F.lit(1 / block_rows))
+    links = link_within_groups(with_payloads, similarity.signature_test, disperse)
     centralities = members.groupBy("id").agg(F.sum("size").alias("centrality"))
     return connected_components(links).toDF("id", "group").join(centralities, "id")
 
 
-def _confirmed_links(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def _confirmed_links(
+    texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, block_rows: int, disperse: Dispersal
+) -> DataFrame:
     weight = F.greatest(F.lit(1 / block_rows), F.octet_length("payload") / BLOCK_BYTES)
     members = texts.toDF("id", "payload").join(lookup_table(neighbourhoods, "neighbourhoods"), "id")
     members = materialize(members.distinct().withColumn("weight", weight), "neighbours")
     most_central = F.max_by("id", F.struct("centrality", "id")).alias("pivot")
     crowded = members.groupBy("group").agg(most_central, F.sum("weight").alias("total")).where("total > 1")
     members = members.join(lookup_table(crowded.drop("total"), "crowded"), "group", "left")
-    return link_within_groups(members, similarity.text_test)
+    return link_within_groups(members, similarity.text_test, disperse)
 
 
 def group_duplicates(
@@ -88,8 +98,9 @@ def group_duplicates(
     originals = broadcast_if_small(sets.where("n_copies > 1").select("digest", "id"))
     copies = linkable.join(originals, "digest").select(F.col("doc_id").alias("node"), F.col("id").alias("parent"))
 
-    neighbourhoods = hamming_neighbourhoods(sets.select("id", "signature"), similarity, block_rows)
-    links = copies.unionByName(_confirmed_links(texts, neighbourhoods, similarity, block_rows))
+    disperse = partial(crowds.disperse, texts=texts, similarity=similarity, max_holders=block_rows)
+    neighbourhoods = hamming_neighbourhoods(sets.select("id", "signature"), similarity, block_rows, disperse)
+    links = copies.unionByName(_confirmed_links(texts, neighbourhoods, similarity, block_rows, disperse))
     roots = broadcast_if_small(connected_components(links).withColumnRenamed("node", "doc_id"))
     component = F.coalesce("root", "doc_id")
     return sketches.join(roots, "doc_id", "left").select(
