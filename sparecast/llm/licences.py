@@ -1,9 +1,12 @@
 """Recognising licences by the digest of their canonical form, with DataFrame functions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, comment marks, list
-numbers, copyright lines and equivalent spellings make no difference, and any other change of wording does.
+numbers, copyright lines, the holder's name and equivalent spellings make no difference, and any other change of
+wording does.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +45,33 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The words between which the short licences name their holder, in canonical form.
+HOLDER_PLACES = {"neitherthenameof": "northenamesof", "softwareisprovidedby": "asis", "innoeventshall": "beliable"}
+MAX_HOLDER_LENGTH = 80
+
+# Wordings that a short licence is also published with.
+ALTERNATIVE_WORDINGS = {
+    "ISC": ("and/or distribute", "and distribute"),
+    "MIT": ("permission notice", "permission notice (including the next paragraph)"),
+}
+
+# The `canonical_sha256` of the published texts of long licences. Apache's is also known without its appendix.
+LONG_LICENCE_DIGESTS = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("CC0-1.0", "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-3.0", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "d2c0620f3da5f8181335afc3fb633b9e18cb7d6c146a4a0864cd484228aebabf"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+)
+
 # The names by which one-line notices refer to a licence, and the sentences that they put a name in.
 LICENCE_NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
@@ -66,16 +96,19 @@ NOTICE_ARTICLES = ("", "the", "a")
 
 RESERVED_ID, RESERVED_NOTICE = "LicenseRef-All-Rights-Reserved", "allrightsreserved"
 
-# Patterns for lower-case text. A copyright line needs a sign or a year, so a wrapped sentence is not taken for one.
-LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]*+"
+# Patterns for the start of a line of lower-case text. A copyright line needs a sign, a year or a paragraph of its own,
+# so a wrapped sentence is not taken for one.
+LEADING_MARKS = r"[^\p{L}\p{N}\n©(]*+"
 COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:©|\(c\)|\d{4}|[<\[{](?:year|yyyy))|©|\(c\) *+\d{4}).*"
+COPYRIGHT_PARAGRAPH = r"(?<![^\r\n]\r?\n)[ \t]*+copyright[ \t:]++(?!holder|owner|notice|law).*+(?=\n[ \t\r]*+\n)"
 LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]+\S)"
 NOT_WORDING = r"[^a-z\p{L}\p{N}\n]++"
 
 
 def canonical_lines(text: Column) -> Column:
     """A text reduced to its wording, in letters and digits, with its line breaks still in place."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"{LINE_START}(?:{COPYRIGHT_LINE}|{LIST_NUMBER})", "")
+    ignored = f"(?md)^(?:{COPYRIGHT_PARAGRAPH}|{LEADING_MARKS}(?:{COPYRIGHT_LINE}|{LIST_NUMBER}))"
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), ignored, "")
     text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), NOT_WORDING, "")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
@@ -85,29 +118,38 @@ def canonical_lines(text: Column) -> Column:
 def wording_digest(lines: Column) -> Column:
     """The SHA-256 of `canonical_lines`, however they are wrapped. A reservation of rights counts only by itself."""
     wording = F.replace(lines, F.lit("\n"))
+    for before, after in HOLDER_PLACES.items():
+        wording = F.regexp_replace(wording, f"{before}.{{1,{MAX_HOLDER_LENGTH}}}?{after}", before + after)
     return F.sha2(F.regexp_replace(wording, f"{RESERVED_NOTICE}(?:(?=.)|(?<=.{RESERVED_NOTICE}))", ""), 256)
 
 
-def standard_licences(spark: SparkSession) -> DataFrame:
-    """A catalogue (`licence_id`, `text`) of short licences, with and without a title, and of one-line notices."""
-
-    def each(values: tuple[str, ...]) -> Column:
-        return F.explode(F.lit(list(values)))
+def _table(spark: SparkSession, rows: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    entries = (F.struct(F.lit(licence).alias("licence_id"), F.lit(value).alias(column)) for licence, value in rows)
+    return single_row(spark).select(F.inline(F.array(*entries)))
 
-    def table(rows: list[tuple[str, str]]) -> DataFrame:
-        entries = (F.struct(F.lit(licence).alias("licence_id"), F.lit(text).alias("text")) for licence, text in rows)
-        return single_row(spark).select(F.inline(F.array(*entries)))
 
-    texts = [(RESERVED_ID, "All rights reserved.")]
-    texts += [(licence, f"SPDX-License-Identifier: {licence}") for licence in LICENCE_NAMES]
+def _short_licences() -> Iterator[tuple[str, str]]:
+    """The texts in `TEXT_FOLDER`, in each of their wordings, with and without a title."""
     for path in sorted(TEXT_FOLDER.glob("*.txt")):
-        licence, body = path.stem.removesuffix(".header"), path.read_text(encoding="utf-8")
+        licence, bodies = path.stem.removesuffix(".header"), [path.read_text(encoding="utf-8")]
+        if licence in ALTERNATIVE_WORDINGS:
+            bodies.append(bodies[0].replace(*ALTERNATIVE_WORDINGS[licence]))
         name = LICENCE_NAMES[licence][0]
-        texts += [(licence, f"{title}\n{body}") for title in ("", name, f"The {name}", f"The {name} ({licence})")]
-    names = table([(licence, name) for licence, names in LICENCE_NAMES.items() for name in (licence, *names)])
+        for title, body in product(("", name, f"The {name}", f"The {name} ({licence})"), bodies):
+            yield licence, f"{title}\n{body}"
+
+
+def standard_licences(spark: SparkSession) -> DataFrame:
+    """A catalogue with the `text` of short licences and of one-line notices, and the `digest` of long licences."""
+    texts = [(RESERVED_ID, "All rights reserved."), *_short_licences()]
+    texts += [(licence, f"SPDX-License-Identifier: {licence}") for licence in LICENCE_NAMES]
+    names = ((licence, name) for licence, names in LICENCE_NAMES.items() for name in (licence, *names))
+    notices = _table(spark, names, "name")
     for part, values in (("subject", NOTICE_SUBJECTS), ("verb", NOTICE_VERBS), ("article", NOTICE_ARTICLES)):
-        names = names.withColumn(part, each(values))
-    return table(texts).union(names.select("licence_id", F.concat_ws(" ", "subject", "verb", "article", "text")))
+        notices = notices.withColumn(part, F.explode(F.lit(list(values))))
+    notices = notices.select("licence_id", F.concat_ws(" ", "subject", "verb", "article", "name"))
+    digests = _table(spark, LONG_LICENCE_DIGESTS, "digest")
+    return _table(spark, texts, "text").union(notices).unionByName(digests, allowMissingColumns=True)
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +160,9 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
-    entries = catalogue.select("licence_id", wording_digest(canonical_lines(F.col("text"))).alias("digest"))
+    given = F.col("digest").cast("string") if "digest" in catalogue.columns else F.lit(None)
+    digest = F.when(F.col("text").isNull(), given).otherwise(wording_digest(canonical_lines(F.col("text"))))
+    entries = catalogue.select("licence_id", digest.alias("digest"))
     usable = F.col("licence_id").isNotNull() & (F.col("digest") != F.sha2(F.lit(""), 256))
     return lookup_table(entries.where(usable).distinct(), "licence-digests")
 
@@ -126,6 +170,8 @@ def _known_digests(catalogue: DataFrame) -> DataFrame:
 def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up every text in a `catalogue` (`licence_id`, `text`), by default the `standard_licences`.
 
+    An entry whose text is null may give its `digest` instead, as `canonical_sha256` reports it.
+
     The entire text is looked up, and so is each entire paragraph and line, which finds a notice within other text.
     The result has `doc_id`, the text's `canonical_sha256`, the `licence_id` that the entire text is (the first by
     name if several are worded alike), all `licence_ids` found, and their widest `scope`: `text`, `passage` or null.
