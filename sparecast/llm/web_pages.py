@@ -1,13 +1,31 @@
 """The visible text, title and links in the payload of one HTTP response."""
 
+import codecs
 import html
 import re
 import zlib
 from urllib.parse import urljoin
 
+import zstandard
+
 # A payload that unpacks to more than this is taken for an attack and reported as undecodable.
 MAX_UNPACKED_BYTES = 128 * 2**20
 
+# So many bytes of Zstandard unpack to at most 32 MiB, which is how far a payload can get beyond the limit.
+ZSTD_STEP_BYTES = 1024
+
+BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+
+# Charsets that pages name, and the wider ones that browsers read them as.
+WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "shift_jis": "cp932",
+}
+
 HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 
 # Each pattern runs to the end of the page where its closing mark is missing, so broken markup takes linear time.
@@ -36,25 +54,50 @@ def _unchunked(payload: bytes) -> bytes:
     return b"".join(pieces)
 
 
+def _inflated(payload: bytes) -> bytes:
+    """Unpack a gzip or zlib stream, or the bare deflate stream that some servers send instead."""
+    has_header = payload.startswith(b"\x1f\x8b") or int.from_bytes(payload[:1]) & 0x0F == zlib.DEFLATED
+    stream = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
+    body = stream.decompress(payload, MAX_UNPACKED_BYTES)
+    if not stream.eof:
+        raise ValueError("the compressed stream is cut short or too large")
+    return body
+
+
+def _from_zstd(payload: bytes) -> bytes:
+    stream, body = zstandard.ZstdDecompressor().decompressobj(), bytearray()
+    for start in range(0, len(payload), ZSTD_STEP_BYTES):
+        piece = payload[start : start + ZSTD_STEP_BYTES]
+        while piece and len(body) <= MAX_UNPACKED_BYTES:
+            if stream.eof:
+                stream = zstandard.ZstdDecompressor().decompressobj()
+            body += stream.decompress(piece)
+            piece = stream.unused_data
+    if not stream.eof or len(body) > MAX_UNPACKED_BYTES:
+        raise ValueError("the compressed stream is cut short or too large")
+    return bytes(body)
+
+
 def _unpacked(payload: bytes, codings: str) -> bytes:
     """Undo content and transfer codings, which are listed in the order in which they were applied."""
     for coding in reversed(re.findall(r"[\w-]+", codings.lower())):
         if coding == "chunked":
             payload = _unchunked(payload)
         elif coding in ("gzip", "x-gzip", "deflate"):
-            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            payload = stream.decompress(payload, MAX_UNPACKED_BYTES)
-            if not stream.eof:
-                raise ValueError("the compressed stream is cut short or too large")
+            payload = _inflated(payload)
+        elif coding == "zstd":
+            payload = _from_zstd(payload)
         elif coding != "identity":
             raise ValueError(f"unknown coding {coding}")
     return payload
 
 
 def _decoded(body: bytes, content_type: str) -> str:
-    """The text by the charset that the header names, or else the page itself, or else UTF-8."""
-    for charset in CHARSET.findall(f"{content_type} {body[:1024].decode('latin-1')}"):
+    """The text by the charset that a byte-order mark names, or else the header, the page itself, or else UTF-8."""
+    marked = [charset for mark, charset in BYTE_ORDER_MARKS.items() if body.startswith(mark)]
+    for label in marked + CHARSET.findall(f"{content_type} {body[:1024].decode('latin-1')}"):
         try:
+            charset = WIDER_CHARSETS.get(codecs.lookup(label).name, label)
             return body.decode(charset, "replace").encode().decode("utf-8-sig")
         except (LookupError, UnicodeError):
             continue
@@ -90,6 +133,6 @@ def convert(payload: bytes | None, content_type: str | None, codings: str, url:
     try:
         text = _decoded(_unpacked(payload, codings), content_type or "")
         content = _read_html(text, url or "") if media_type in HTML_TYPES else {"text": text}
-    except (ValueError, zlib.error):
+    except (ValueError, zlib.error, zstandard.ZstdError):
         return {"outcome": "undecodable"}
     return {"outcome": "converted", **content}
