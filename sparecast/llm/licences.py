@@ -6,7 +6,9 @@ wording does.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import product
+from operator import or_
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,10 +119,13 @@ def canonical_lines(text: Column) -> Column:
 
 def wording_digest(lines: Column) -> Column:
     """The SHA-256 of `canonical_lines`, however they are wrapped. A reservation of rights counts only by itself."""
-    wording = F.replace(lines, F.lit("\n"))
+    wording = unnamed = F.replace(lines, F.lit("\n"))
     for before, after in HOLDER_PLACES.items():
-        wording = F.regexp_replace(wording, f"{before}.{{1,{MAX_HOLDER_LENGTH}}}?{after}", before + after)
-    return F.sha2(F.regexp_replace(wording, f"{RESERVED_NOTICE}(?:(?=.)|(?<=.{RESERVED_NOTICE}))", ""), 256)
+        unnamed = F.regexp_replace(unnamed, f"{before}.{{1,{MAX_HOLDER_LENGTH}}}?{after}", before + after)
+    reduced = F.regexp_replace(unnamed, f"{RESERVED_NOTICE}(?:(?=.)|(?<=.{RESERVED_NOTICE}))", "")
+    # Hardly any passage has these words, and looking for them costs far less than trying the patterns.
+    may_change = reduce(or_, map(wording.contains, (*HOLDER_PLACES, RESERVED_NOTICE)))
+    return F.sha2(F.when(may_change, reduced).otherwise(wording), 256)
 
 
 def _table(spark: SparkSession, rows: Iterable[tuple[str, str]], column: str) -> DataFrame:
