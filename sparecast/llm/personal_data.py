@@ -3,7 +3,7 @@
 Addresses and numbers found by patterns are the protected entities. Following the C-sanitisation of Sanchez and
 Batet (2016), a term t discloses the share PMI(c; t) / IC(c) of what there is to know about an entity c, where the
 pointwise mutual information and the information content are estimated from the documents of the whole corpus. The
-share is 1 for a term that only ever appears near the entity, and 0 for one that is independent of it.
+share is 1 for a term that only ever appears in texts with the entity, and 0 for one that is independent of it.
 """
 
 from collections.abc import Callable, Sequence
@@ -69,10 +69,12 @@ KINDS = {
 class Disclosure:
     """When a term counts as giving an entity away.
 
-    A term occurs with an entity if it is among the `context_terms` before or after a mention, and no other match of
-    that kind lies between. From a disclosed share of `generalise_at` the term gives way to its class, and from
-    `remove_at` it is removed. A rare name beside an address identifies it even if both occur only once; raising
-    `min_texts` spares the pairs that fewer different texts have.
+    A term occurs with an entity if one text has both, however far apart. From a disclosed share of `generalise_at`
+    the term gives way to its class, and from `remove_at` it is removed, in every text that mentions the entity.
+
+    A single text cannot tell a rare name from its other rare words, so a pair that no second text has counts if the
+    term is among the `context_terms` before or after a mention. Raising `min_texts` spares the pairs that fewer
+    different texts have.
     """
 
     context_terms: int = 20
@@ -81,39 +83,32 @@ class Disclosure:
     remove_at: float = 1.0
 
 
-def _matches(texts: DataFrame, pattern: str, context_terms: int = 0) -> DataFrame:
-    """The leftmost non-overlapping matches in each text: `text_key`, `value`, its `PLACES` and nearby terms."""
-
-    def terms(gap: str) -> Column:
-        return F.regexp_extract_all(gap, F.lit(TERM_PATTERN), 0)
-
+def _matches(texts: DataFrame, pattern: str) -> DataFrame:
+    """The leftmost non-overlapping matches in each text: `text_key`, `value` and its `PLACES`."""
     pieces = texts.select(
         "text_key",
         F.regexp_extract_all("text", F.lit(pattern), 0).alias("value"),
         F.split("text", pattern).alias("before"),
     )
-    pieces = pieces.withColumn("after", F.slice("before", 2, F.size("value")))
-    found = pieces.select("text_key", F.posexplode(F.arrays_zip("value", "before", "after")).alias("place", "piece"))
+    found = pieces.select("text_key", F.posexplode(F.arrays_zip("value", "before")).alias("place", "piece"))
     found = found.select("text_key", "place", "piece.*").where(F.col("value").isNotNull())
-    nearby = (F.slice(side, 1, context_terms) for side in (F.reverse(terms("before")), terms("after")))
     found = found.select(
         "text_key",
         "place",
         "value",
         (F.length("before") + F.length("value")).alias("advance"),
         (F.octet_length("before") + F.octet_length("value")).alias("byte_advance"),
-        F.concat(*nearby).alias("context"),
     )
     so_far = Window.partitionBy("text_key").orderBy("place")
     end, byte_end = (F.sum(advance).over(so_far).cast("int") for advance in ("advance", "byte_advance"))
     places = end - F.length("value"), end, byte_end - F.octet_length("value"), byte_end
-    return found.select("text_key", "value", *(place.alias(name) for place, name in zip(places, PLACES)), "context")
+    return found.select("text_key", "value", *(place.alias(name) for place, name in zip(places, PLACES)))
 
 
-def _mentions(texts: DataFrame, context_terms: int) -> DataFrame:
+def _mentions(texts: DataFrame) -> DataFrame:
     """The valid matches of all `KINDS`, each with its `kind` and the `entity` that it names."""
     of_kinds = (
-        _matches(texts, kind.pattern, context_terms)
+        _matches(texts, kind.pattern)
         .where(kind.is_valid(F.col("value")))
         .withColumns({"kind": F.lit(name), "entity": _key(F.concat(F.lit(name), kind.identity(F.col("value"))))})
         .drop("value")
@@ -126,20 +121,102 @@ def _key(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def _disclosing_pairs(corpus: DataFrame, sightings: DataFrame, settings: Disclosure) -> DataFrame:
-    """The (`entity`, `term`) whose `disclosed` share is too high. A sighting without a term is the entity's own."""
-    counts = sightings.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    counts = materialize(counts.where(F.col("n_texts") >= settings.min_texts), "co-occurrences")
-    entities = counts.where(F.col("term").isNull()).select("entity", F.col("n_both").alias("n_entity"))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0))
-    uses = corpus.select(F.explode_outer(terms).alias("term"))
-    uses = uses.join(broadcast_if_small(counts.select("term").distinct()), "term", "left_semi")
-    frequencies = lookup_table(uses.groupBy("term").agg(F.count("*").alias("n_term")), "term-frequencies")
-    pairs = counts.join(frequencies, "term").join(broadcast_if_small(entities), "entity")
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)
+
+
+def _split_at_mentions(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The texts that have mentions, with the `entities` of these in order and the `pieces` of the text.
+
+    Every piece but the last ends with a mention, turned into blanks. Mentions are ASCII, so no place shifts.
+    """
+    order = "byte_start", "byte_end", "entity"
+    earlier = Window.partitionBy("text_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    cuts = mentions.withColumn("done_to", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
+    cuts = cuts.groupBy("text_key").agg(
+        F.sort_array(F.collect_list(F.struct(*order, "done_to"))).alias("cuts"), F.max("byte_end").alias("last_end")
+    )
+
+    def split(data: Column) -> Column:
+        def piece(cut: Column) -> Column:
+            start = F.greatest(cut.byte_start, cut.done_to)
+            before = F.substr(data, cut.done_to + 1, start - cut.done_to)
+            return F.concat(before.cast("string"), F.repeat(F.lit(" "), cut.byte_end - start))
+
+        return F.array_append(F.transform("cuts", piece), F.substr(data, F.col("last_end") + 1).cast("string"))
+
+    pieces = F.transform(F.array(F.col("text").cast("binary")), split)[0]
+    return texts.join(lookup_table(cuts, "cuts"), "text_key").select(
+        "text_key", "copies", "text", F.col("cuts.entity").alias("entities"), pieces.alias("pieces")
+    )
+
+
+def _free_terms() -> Column:
+    """The terms of a split text outside its mentions, in order and in lower case."""
+    return F.transform(_terms(F.array_join("pieces", "")), lambda term: F.lower(term))
+
+
+def _held_terms(split: DataFrame) -> DataFrame:
+    """Each `term` of each split text once, be it within a mention or outside."""
+    terms = F.array_union(_terms(F.lower("text")), _free_terms())
+    return split.select("text_key", "copies", F.explode(terms).alias("term"))
+
+
+def _term_frequencies(corpus: DataFrame, split: DataFrame) -> DataFrame:
+    """For each `term` of the split texts, how many of them have it (`n_texts`), and how many documents (`n_term`)."""
+    terms = _terms(F.lower("text"))
+    uses = corpus.select(F.explode(F.array_distinct(terms)), F.lit(1), F.lit(0))
+    # A word that touches a mention is a term of its own only once the text is split.
+    uses = uses.union(split.select(F.explode(F.array_except(_free_terms(), terms)), "copies", F.lit(0)))
+    uses = uses.union(_held_terms(split).select("term", F.lit(0), F.lit(1))).toDF("term", "n_term", "n_texts")
+    return uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_term", "n_texts"))).where("n_texts > 0")
+
+
+def _disclosed(n_documents: int, n_both: str, n_entity: str = "n_entity") -> Column:
+    """The share that a term of `n_term` documents discloses. It rises with `n_both` and falls with `n_entity`."""
     # PMI(c; t) = IC(c) - IC(c | t). An entity that every document names has no information to disclose.
-    left_to_know = F.try_divide(F.log(F.col("n_term") / F.col("n_both")), F.log(corpus.count() / F.col("n_entity")))
-    pairs = pairs.select("entity", "term", (1 - left_to_know).alias("disclosed"))
-    return pairs.where(F.col("disclosed") >= settings.generalise_at)
+    return 1 - F.try_divide(F.log(F.col("n_term") / F.col(n_both)), F.log(n_documents / F.col(n_entity)))
+
+
+def _recurring_risks(
+    split: DataFrame, entities: DataFrame, frequencies: DataFrame, n_documents: int, settings: Disclosure
+) -> DataFrame:
+    """`text_key`, `term` and the `disclosed` share for the disclosing pairs that several texts have, anywhere."""
+    recurs = F.col("n_texts") >= max(settings.min_texts, 2)
+    # Entities of the very same texts are disclosed alike, so one stands for all of a repeated list of addresses.
+    distinct = entities.where(recurs).groupBy("texts_hash", "n_entity").agg(F.min("entity").alias("entity"))
+    named = split.select("text_key", F.explode(F.array_distinct("entities")).alias("entity"))
+    named = lookup_table(named.join(lookup_table(distinct, "recurring-entities"), "entity"), "recurring-mentions")
+    terms = _held_terms(split).join(broadcast_if_small(frequencies.where(recurs).drop("n_texts")), "term")
+    # A term that would fall short even if it were in all of the entity's documents need not be counted.
+    sightings = terms.join(named, "text_key").where(_disclosed(n_documents, "n_entity") >= settings.generalise_at)
+    sightings = materialize(sightings, "sightings")
+    pairs = sightings.groupBy("entity", "term", "n_entity", "n_term")
+    pairs = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")).where(recurs)
+    risks = pairs.select("entity", "term", _disclosed(n_documents, "n_both").alias("disclosed"))
+    risks = lookup_table(risks.where(F.col("disclosed") >= settings.generalise_at), "risks")
+    return sightings.join(risks, ["entity", "term"]).select("text_key", "term", "disclosed")
+
+
+def _nearby_risks(
+    split: DataFrame, entities: DataFrame, frequencies: DataFrame, n_documents: int, settings: Disclosure
+) -> DataFrame:
+    """`text_key`, `term` and the `disclosed` share for the terms that disclose a nearby entity by that text alone."""
+    # Mentions get even places and the terms between them odd ones.
+    lengths = F.transform("pieces", lambda piece: F.size(_terms(piece))).alias("n_terms")
+    named = split.select("text_key", F.posexplode(F.arrays_zip("entities", lengths)).alias("number", "piece"))
+    place = 2 * F.sum("piece.n_terms").over(Window.partitionBy("text_key").orderBy("number"))
+    named = named.select("text_key", F.col("piece.entities").alias("entity"), place.alias("place")).dropna()
+    named = named.join(broadcast_if_small(entities.select("entity", "n_entity")), "entity")
+    named = named.groupBy("text_key", "place").agg(F.min("n_entity").alias("n_entity"))
+    uses = split.select("text_key", "copies", F.posexplode(_free_terms()).alias("place", "term"))
+    uses = uses.withColumn("place", 2 * F.col("place") + 1).join(broadcast_if_small(frequencies), "term")
+    uses = uses.where(_disclosed(n_documents, "copies", n_entity="copies") >= settings.generalise_at)
+    reach = 2 * settings.context_terms
+    rarest = F.min("n_entity").over(Window.partitionBy("text_key").orderBy("place").rangeBetween(-reach, reach))
+    uses = uses.unionByName(named, allowMissingColumns=True).withColumn("n_entity", rarest)
+    risks = uses.select("text_key", "term", _disclosed(n_documents, "copies").alias("disclosed"))
+    return risks.where(F.col("disclosed") >= settings.generalise_at)
 
 
 def _generalised(term: Column) -> Column:
@@ -152,14 +229,23 @@ def _generalised(term: Column) -> Column:
 
 
 def _revealing_terms(corpus: DataFrame, texts: DataFrame, mentions: DataFrame, settings: Disclosure) -> DataFrame:
-    """Every place where a text uses a term that, in that text, stands near an entity which it discloses."""
-    nearby = F.explode(F.array_append(F.transform("context", lambda term: F.lower(term)), F.lit(None)))
-    sightings = mentions.select("text_key", "entity", nearby.alias("term")).distinct()
-    sightings = sightings.join(broadcast_if_small(texts.select("text_key", "copies")), "text_key")
-    sightings = materialize(sightings, "sightings")
-    risky = sightings.join(lookup_table(_disclosing_pairs(corpus, sightings, settings), "risks"), ["entity", "term"])
+    """Every place outside the mentions where a text uses a term that discloses one of its entities."""
+    split = materialize(_split_at_mentions(texts, mentions), "split-texts")
+    named = split.select("text_key", "copies", F.explode(F.array_distinct("entities")).alias("entity"))
+    entities = named.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"),
+        F.count("*").alias("n_texts"),
+        F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "text_key")) for seed in range(2))).alias("texts_hash"),
+    )
+    frequencies = materialize(_term_frequencies(corpus, split), "term-frequencies")
+    counts = materialize(entities, "entities"), frequencies, corpus.count()
+    risky = _recurring_risks(split, *counts, settings)
+    if settings.min_texts <= 1:
+        # A pair that recurs discloses more than any one of its texts shows, so the maximum below is its full share.
+        risky = risky.unionByName(_nearby_risks(split, *counts, settings))
     risky = materialize(risky.groupBy("text_key", "term").agg(F.max("disclosed").alias("disclosed")), "risky-terms")
-    affected = texts.join(broadcast_if_small(risky.select("text_key").distinct()), "text_key", "left_semi")
+    affected = split.join(broadcast_if_small(risky.select("text_key").distinct()), "text_key", "left_semi")
+    affected = affected.select("text_key", F.array_join("pieces", "").alias("text"))
     uses = _matches(affected, TERM_PATTERN).withColumn("term", F.lower("value"))
     replacement = F.when(F.col("disclosed") >= settings.remove_at, "").otherwise(_generalised(F.col("value")))
     return uses.join(broadcast_if_small(risky), ["text_key", "term"]).select(
@@ -211,7 +297,7 @@ def sanitise(documents: DataFrame, settings: Disclosure = Disclosure(), carry: S
     corpus = texts_of(documents, carry)
     suspects = corpus.where(F.col("text").rlike(HINT_PATTERN)).groupBy("text").agg(F.count("*").alias("copies"))
     texts = materialize(suspects.withColumn("text_key", _key(F.col("text"))), "suspect-texts")
-    mentions = materialize(_mentions(texts, settings.context_terms), "mentions")
+    mentions = materialize(_mentions(texts), "mentions")
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     spans = mentions.select("text_key", *PLACES, "kind", label.alias("replacement"))
     spans = spans.unionByName(_revealing_terms(corpus, texts, mentions, settings))
