@@ -34,13 +34,12 @@ SHARE_SCALE = 5.0
 class Training:
     """How a model is fitted.
 
-    The fit uses at most `max_examples` rated documents, chosen by a hash of their IDs. Spark picks the up to
-    `max_weights` features whose correlation with the grade is `min_evidence` standard errors or more from none, so
-    what is collected for the optimiser is bounded by the product of the two limits.
+    The fit uses at most `max_examples` rated documents, chosen by a hash of their IDs. Spark picks every feature
+    whose correlation with the grade is `min_evidence` standard errors or more from none, and the `l1` penalty
+    decides which of them get a weight.
     """
 
     max_examples: int = 20_000
-    max_weights: int = 1024
     min_evidence: float = 3.0
     l1: float = 1.0
     l2: float = 0.02
@@ -113,16 +112,16 @@ def _feature_lists(examples: DataFrame, only: np.ndarray | None = None) -> DataF
 
 
 def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
-    """The buckets with the highest score statistic against the grade, in order."""
+    """All buckets whose score statistic against the grade is evidence enough, in order."""
     n_examples, mean, variance = examples.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
     entries = _feature_lists(examples).select("grade", F.inline(F.arrays_zip("buckets", "values")))
     value = F.col("values")
     # Two imagined sightings keep a feature that only one document has from looking certain.
     spread = F.sum(value * value) - F.sum(value) ** 2 / max(n_examples, 1) + 2
     evidence = F.try_divide(F.abs(F.sum(value * (F.col("grade") - F.lit(mean)))), F.sqrt(spread * F.lit(variance)))
-    ranked = entries.groupBy("buckets").agg(F.round(evidence, 6).alias("evidence"))
-    ranked = ranked.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "buckets")
-    return np.array(sorted(row.buckets for row in ranked.take(training.max_weights)), np.int64)
+    tested = entries.groupBy("buckets").agg(F.round(evidence, 6).alias("evidence"))
+    telling = tested.where(F.col("evidence") >= training.min_evidence).select("buckets")
+    return np.sort(telling.toArrow()["buckets"].to_numpy()).astype(np.int64)
 
 
 def fit_model(documents: DataFrame, ratings: DataFrame, n_grades: int, training: Training = Training()) -> QualityModel:

@@ -62,6 +62,16 @@ def test_held_out_sample_documents_are_told_from_junk_and_abuse(spark, data_root
     assert graded[graded.toxic == 1].kept.mean() < 0.2
 
 
+def test_a_rare_flaw_is_learned_beside_any_number_of_commoner_ones(spark):
+    # Made up for the test: 1500 codes mark one kind of junk, and a single word a rarer kind.
+    codes = " ".join(f"x{number}" for number in range(1500))
+    rated = [(f"plain words {codes}", 0)] * 40 + [("plain words casino", 0)] * 20 + [("plain words", 1)] * 140
+    rows = documents(spark, enumerate(text for text, _ in rated))
+    ratings = spark.createDataFrame(list(enumerate(grade for _, grade in rated)), "doc_id long, grade int")
+    graded = quality.grade(rows, quality.fit_model(rows, ratings, 2)).orderBy("doc_id")
+    assert [row.kept for row in graded.collect()] == [grade == 1 for _, grade in rated]
+
+
 def test_without_ratings_all_grades_are_equally_likely(spark):
     model = quality.fit_model(documents(spark, []), spark.createDataFrame([], "doc_id long, grade int"), 3)
     [row] = quality.grade(documents(spark, [(1, "text")]), model).collect()
