@@ -1,5 +1,7 @@
 """NumPy idioms for ragged data. `bounds` always means the n + 1 offsets that cut a flat array into n lists."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -115,3 +117,9 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 text are the first of a code point."""
     return (data & 0xC0) != 0x80
+
+
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of some texts end to end, and their bounds."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), bounds_of(lengths)
