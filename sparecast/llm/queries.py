@@ -3,8 +3,12 @@
 Texts, token lists and spans are given as digests here, which makes the results of two runs cheap to compare.
 """
 
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +20,13 @@ from sparecast.llm import (
     licences,
     near_duplicates,
     personal_data,
+    prefix_trie,
     quality,
     repeated_passages,
+    spelling,
+    toxicity,
 )
+from sparecast.llm.corpus import batch_of
 from sparecast.llm.minhash import Similarity
 from sparecast.llm.vocabularies import MULTILINGUAL_RANKS, vocabulary_file
 
@@ -35,6 +43,31 @@ def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
+def _member_digests(members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """For each group of whole-number `keys`, the `_list_digest` of its `member` IDs in order, as the column `name`.
+
+    A group may have any size: neighbouring IDs are joined into pieces first, which then pass through the hash in turn.
+    """
+    piece = F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",").alias("piece")
+    pieces = members.groupBy(*keys, F.shiftright("member", 14).alias("range")).agg(piece)
+    schema = "".join(f"{key} long, " for key in keys) + f"{name} string"
+    build = batch_of(schema)
+
+    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in groupby(rows, lambda row: row[:-1]):
+            digest = hashlib.sha256(next(group)[-1].encode())
+            for row in group:
+                digest.update(f",{row[-1]}".encode())
+            yield *key, digest.hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = digests(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while some := list(islice(results, 10_000)):
+            yield build(*zip(*some))
+
+    return pieces.repartition(*keys).sortWithinPartitions(*keys, "range").drop("range").mapInArrow(run, schema)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log10 probability under a model of nine tenths of the corpus, and whether it was held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -122,3 +155,28 @@ def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the digest of its canonical form, and the licences that it or one of its passages is."""
     found = licences.scan_licences(read_table(spark, data_dir, "documents"))
     return found.withColumn("licence_ids", F.array_join("licence_ids", ","))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity under a model of two thirds of the labels, and whether its label was held out."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    scored = toxicity.score(documents, toxicity.fit_model(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of six letters and five uses or more, its much more frequent spelling, if any, and where that leads."""
+    return spelling.group_variants(spelling.letter_runs(read_table(spark, data_dir, "documents"), min_length=6))
+
+
+def trie_report(trie: prefix_trie.PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the IDs of the conversations that end in it."""
+    node = ["conv_id", "depth"]
+    nodes = trie.nodes().drop("n_ends").join(_member_digests(trie.ends(), node, "ends_sha256"), node, "left")
+    return nodes.fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct opening of a conversation, who shares it, how it branches, and the words that sharing it saves."""
+    return trie_report(prefix_trie.build_trie(read_table(spark, data_dir, "conversations")))
