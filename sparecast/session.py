@@ -63,7 +63,10 @@ def option_set(spark: SparkSession, option: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(option, before)
+        if before is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

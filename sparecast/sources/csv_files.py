@@ -1,9 +1,16 @@
 """CSV files with a header, written and read so that every value survives the trip."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sparecast.session import option_set
+from sparecast.sources.csv_records import find_records, has_large_file
+
+logger = logging.getLogger(__name__)
+
 UTF8 = "UTF-8"
 GB18030 = "GB18030"
 BOM = "\ufeff"
@@ -11,6 +18,12 @@ BOM = "\ufeff"
 # Spark reads "" as null unless null has a spelling of its own. No file is expected to hold this one.
 _UNUSED_NULL_TEXT = "\x00null\x00"
 
+# Unless the quote also escapes its own escape, the parser gives that role to NUL and drops some from quoted text.
+_STRICT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": _UNUSED_NULL_TEXT, "mode": "FAILFAST"}
+
+# `from_csv` takes U+FFFF for the end of the record, so that character has a stand-in while a record is parsed.
+_RECORD_END, _UNUSED_END_TEXT = "\uffff", "\x00end\x00"
+
 
 def _dialect(spark: SparkSession, encoding: str) -> dict[str, str | bool]:
     if encoding != UTF8:
@@ -26,31 +39,43 @@ def write_csv(rows: DataFrame, path: str, encoding: str = UTF8) -> None:
     ).csv(path)
 
 
-def _can_split(spark: SparkSession, path: str, encoding: str) -> bool:
-    """Whether a task could start reading the files at any line.
+def _parsed(records: DataFrame, names: list[str], encoding: str) -> DataFrame:
+    """The fields of each `record` of bytes, as text."""
+    end, stand_in = F.lit(_RECORD_END), F.lit(_UNUSED_END_TEXT)
+    # As in Spark's own reader, bytes that are no character become U+FFFD. The option is read when the column is made.
+    with option_set(records.sparkSession, "spark.sql.legacy.codingErrorAction", "true"):
+        records = records.select(F.replace(F.decode("record", encoding), end, stand_in).alias("text"))
+    # An empty field in front keeps the parser from dropping a byte-order mark that starts the first value.
+    layout = ", ".join(f"field_{number} string" for number in range(len(names) + 1))
+    fields = records.select(F.inline(F.array(F.from_csv(F.concat(F.lit(","), "text"), layout, _STRICT))))
+    return fields.select(*(F.replace(field, stand_in, end) for field in fields.columns[1:])).toDF(*names)
 
-    It cannot if quoted text spans lines, or if a line starts with a byte-order mark, which it would drop.
-    In UTF-8 and GB18030 alike, the byte of a quote is never part of another character.
-    """
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    starts_with_mark = F.startswith(line.cast("binary"), F.lit(BOM.encode(encoding)))
-    return spark.read.text(path).where((n_quotes % 2 == 1) | starts_with_mark).count() == 0
+
+def _text_fields(spark: SparkSession, path: str, names: list[str], encoding: str, split: bool) -> DataFrame:
+    """The fields of all records as text, by the cheapest reader that leaves no large file to a single task."""
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    reader = spark.read.schema(as_text).options(**_dialect(spark, encoding) | _STRICT)
+    if not (split and has_large_file(spark, path)):
+        return reader.csv(path, multiLine=True)
+    records = find_records(spark, path, BOM.encode(encoding))
+    if records is None:
+        return reader.csv(path)
+    fields = _parsed(records.rows, names, encoding)
+    if not records.irregular_files:
+        return fields
+    logger.warning("quotes inside bare fields leave each of these files to one task: %s", records.irregular_files)
+    is_irregular = F.col("_metadata.file_path").isin(records.irregular_files)
+    return fields.union(reader.csv(path, multiLine=True).where(is_irregular))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = UTF8, split: bool = True) -> DataFrame:
     """Read CSV files by column position, whatever language their header is in.
 
     A line that doesn't fit the schema fails the read; `sources.extracts` sets such lines aside instead.
-    With `split`, large files are divided between tasks if a quick scan shows that this is safe.
+    Small files are read once, each by one task. With `split`, larger ones are divided between tasks after a
+    quick scan of their quotes, which lets `sources.csv_records` find the records where quoted text spans lines.
     """
-    whole_files = not (split and _can_split(spark, path, encoding))
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    text = (
-        spark.read.schema(as_text)
-        .options(**_dialect(spark, encoding), multiLine=whole_files, nullValue=_UNUSED_NULL_TEXT, mode="FAILFAST")
-        .csv(path)
-    )
+    text = _text_fields(spark, path, schema.names, encoding, split)
     return text.withColumns(
         {
             field.name: F.nullif(text[field.name], F.lit("")).cast(field.dataType)
