@@ -20,7 +20,8 @@ from sparecast.functions.numbers import finite
 from sparecast.schemas import PART_DEMAND
 from sparecast.session import in_fewer_tasks, option_set
 from sparecast.sources.csv_files import GB18030
-from sparecast.sources.folders import plain_name, write_files
+from sparecast.sources.folders import plain_name
+from sparecast.sources.whole_files import write_files
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 

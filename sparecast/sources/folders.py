@@ -1,16 +1,10 @@
-"""Folders and whole files on a file system that the cluster shares.
+"""Folders on a file system that the cluster shares, handled through Hadoop."""
 
-Folders are handled through Hadoop. Whole files go through PyArrow, because Python tasks cannot reach Hadoop.
-"""
-
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme and root that the session would give it, as PyArrow spells them."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and root that the session's readers and writers would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The `qualified` path, percent-encoded."""
     file_system, location = _locate(spark, path)
-    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def plain_name(encoded_name: Column) -> Column:
@@ -60,17 +60,19 @@ def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return sorted("/".join(names[-len(pattern.split("/")) :]) for names in found)
 
 
-def _is_visible(name: str) -> bool:
-    """Whether `name` stays inside its folder and is not one that Spark's readers skip."""
-    return bool(name) and name[0] not in "._" and "/" not in name
-
-
 def create_folder(spark: SparkSession, path: str) -> None:
     """Make sure that the folder `path` exists."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new random name in `parent`, which is removed when the application ends."""
     own_folder = f"{parent}/session-{uuid.uuid4().hex}"
@@ -90,26 +92,3 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield own_folder
     finally:
         file_system.delete(location, True)
-
-
-def write_files(files: DataFrame, folder: str) -> int:
-    """Have the executors write each row's `file_bytes` to its `file_name` in `folder`; returns how many.
-
-    A file gets its name only once it is whole, so a reader or a retried task never meets half of one.
-    """
-    create_folder(files.sparkSession, folder)
-    uri = _arrow_uri(files.sparkSession, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                if not _is_visible(name):
-                    raise ValueError(f"{name!r} is not the name of a visible file in the folder")
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished) as output:
-                    output.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{name}")
-            yield batch.select(["file_name"])
-
-    return files.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from sparecast.schemas import FILES
 from sparecast.sources import folders
 from sparecast.sources.csv_files import UTF8, read_csv, write_csv
+from sparecast.sources.whole_files import write_files
 
 logger = logging.getLogger(__name__)
 
@@ -152,7 +153,7 @@ class FileTable(FolderTable):
         return files.select(folders.plain_name(F.col("_metadata.file_name")), "content").toDF(*FILES.names)
 
     def _write_folder(self, rows: DataFrame, path: str) -> None:
-        folders.write_files(rows, path)
+        write_files(rows, path)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from sparecast.session import materialize, scratch_path, scratch_scope
 from sparecast.sources.csv_files import BOM, GB18030, UTF8, read_csv, write_csv
 from sparecast.sources.datasets import CSV_ENCODINGS, LAYOUTS, load_table
-from sparecast.sources.folders import write_files
 from sparecast.sources.tables import CsvTable, FileTable, ParquetTable, store
+from sparecast.sources.whole_files import write_files
 from tests.comparison import assert_rows
 from tests.made_up import AWKWARD_TEXT, INF, NAN
 
@@ -35,6 +35,15 @@ def test_a_new_export_of_files_does_not_mix_with_the_last(spark, tmp_path):
         assert_rows(table.read(), files)
 
 
+def test_a_job_that_fails_late_leaves_none_of_its_files_and_all_others(spark, tmp_path):
+    (tmp_path / "0.csv").write_text("earlier")
+    name = F.when(F.col("id") < 39, F.concat("id", F.lit(".csv"))).otherwise(F.raise_error("lost"))
+    files = spark.range(0, 40, 1, 20).select(name.alias("file_name"), F.lit(b"later").alias("file_bytes"))
+    with pytest.raises(Exception, match="lost"):
+        write_files(files, str(tmp_path))
+    assert {path.name: path.read_text() for path in tmp_path.rglob("*.csv")} == {"0.csv": "earlier"}
+
+
 def test_a_write_counts_even_where_spark_leaves_no_marker(spark, tmp_path, session_conf):
     session_conf("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     assert store(spark.range(3), str(tmp_path)).count() == 3
@@ -76,16 +85,15 @@ def test_every_value_survives_csv(spark, tmp_path, encoding):
 
 
 @pytest.mark.parametrize(
-    ("encoding", "odd_text", "is_split"),
-    [(UTF8, "\x00", True), (GB18030, "\x00", True), (UTF8, "a\rb", False), (UTF8, BOM, False), (GB18030, BOM, False)],
+    ("encoding", "odd_text"), [(UTF8, "\x00"), (GB18030, "\x00"), (UTF8, "a\rb"), (UTF8, BOM), (GB18030, BOM)]
 )
-def test_a_large_csv_file_is_split_where_that_is_safe(spark, tmp_path, session_conf, encoding, odd_text, is_split):
+def test_a_large_csv_file_is_split_whatever_it_holds(spark, tmp_path, session_conf, encoding, odd_text):
     texts = [*(text for text in AWKWARD_TEXT if "\n" not in text), None, " ", '"', "\\", "#", odd_text]
     rows = spark.createDataFrame([(text, n) for text in texts for n in (None, *range(200))], "text string, n int")
     write_csv(rows.coalesce(1), f"{tmp_path}/one_file", encoding)
     session_conf("spark.sql.files.maxPartitionBytes", 5000)
     found = read_csv(spark, f"{tmp_path}/one_file", rows.schema, encoding)
-    assert (found.select(F.spark_partition_id()).distinct().count() > 3) == is_split
+    assert found.select(F.spark_partition_id()).distinct().count() > 3
     assert_rows(found, rows)
 
 
