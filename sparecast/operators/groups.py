@@ -16,7 +16,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparecast.operators.joins import lookup_table
+from sparecast.operators.joins import lookup_if_any, lookup_table
 from sparecast.session import materialize, task_count
 
 MAX_GROUP_ROWS_SETTING = "spark.sparecast.maxGroupRows"
@@ -65,9 +65,9 @@ class Groups:
         """Group `rows`. This runs an aggregate over the key columns at once."""
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         large = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).drop("_size")
-        if not large.count():
+        large = lookup_if_any(large, "oversized-keys")
+        if large is None:
             return cls(keys, rows)
-        large = lookup_table(large, "oversized-keys")
         return cls(keys, rows.join(large, [*keys], "anti"), rows.join(large, [*keys], "semi"))
 
     def rows(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -54,6 +54,13 @@ def lookup_table(rows: DataFrame, name: str) -> DataFrame:
     return broadcast_if_small(materialize(rows, name))
 
 
+def lookup_if_any(rows: DataFrame, name: str) -> DataFrame | None:
+    """A `lookup_table` that is measured while it is stored, in a single job, or None if it has no rows."""
+    size = Observation()
+    stored = materialize(rows.observe(size, total_bytes(rows).alias("n_bytes")), name)
+    return broadcast_if_small(stored, size.get["n_bytes"]) if size.get["n_bytes"] else None
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `listed`, a table of any length. Null keys are never listed."""
     return rows.join(broadcast_if_small(listed.select(*keys).distinct()), list(keys), "left_semi")

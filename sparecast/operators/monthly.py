@@ -56,10 +56,13 @@ def trimmed_rows(part_demand: DataFrame) -> DataFrame:
     return placed.where(has_demand()).unionByName(zeros.where(has_started()).drop("first_period"))
 
 
-def trimmed_groups(part_demand: DataFrame, **totals_before_trimming: Column) -> Groups:
-    """The trimmed rows by part, for plans that put them in order and so shuffle them anyway."""
-    first_period = F.min(F.when(has_demand(), F.col("period_start")))
-    parts = Groups.of(placed_rows(part_demand), "part_id").with_totals(first_period=first_period)
+def trimmed_groups(part_demand: DataFrame | Groups, **totals_before_trimming: Column) -> Groups:
+    """The trimmed rows by part, for plans that put them in order. Rows that come grouped by part need no shuffle."""
+    if isinstance(part_demand, Groups):
+        parts = part_demand.transform(placed_rows)
+    else:
+        parts = Groups.of(placed_rows(part_demand), "part_id")
+    parts = parts.with_totals(first_period=F.min(F.when(has_demand(), F.col("period_start"))))
     if totals_before_trimming:
         parts = parts.with_totals(**totals_before_trimming)
     return parts.transform(lambda rows: rows.where(has_started()).drop("first_period"))

@@ -1,19 +1,27 @@
 """Restricting a job to a list of parts, which may have any length."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from sparecast.operators.groups import Groups
 from sparecast.operators.joins import keep_listed
 from sparecast.session import materialize
 
 PartList = DataFrame | Iterable[str]
+Rows = TypeVar("Rows", DataFrame, Groups)
 
 # How many parts are taken from the cluster at a time, for writing them into queries.
 PARTS_PER_FETCH = 100_000
 
+# The longest list that is written into a filter, and the longest part number in it.
+MAX_PARTS_IN_FILTER = 1000
+MAX_PART_BYTES = 1024
+
 
 def part_table(spark: SparkSession, parts: PartList) -> DataFrame:
     """A list of parts, or a table that has them as `part_id`, as such a table."""
@@ -24,9 +32,37 @@ def part_table(spark: SparkSession, parts: PartList) -> DataFrame:
     return spark.createDataFrame([(part,) for part in parts], "part_id string")
 
 
-def of_parts(rows: DataFrame, parts: PartList | None) -> DataFrame:
-    """The rows of the listed parts, or all rows for None."""
-    return rows if parts is None else keep_listed(rows, part_table(rows.sparkSession, parts), ["part_id"])
+def short_list(parts: DataFrame) -> list[str] | None:
+    """The distinct parts of a `part_table` in order, without null, or None if they are too many for a filter."""
+    within_size = F.when(F.octet_length("part_id") <= MAX_PART_BYTES, F.col("part_id"))
+    first = parts.select("part_id").dropna().select(within_size).distinct().limit(MAX_PARTS_IN_FILTER + 1)
+    found = [part for [part] in first.collect()]
+    return None if len(found) > MAX_PARTS_IN_FILTER or None in found else sorted(found)
+
+
+def is_among(parts: list[str]) -> Column:
+    """Whether `part_id` is in a `short_list`, as a filter that scans use to skip folders, buckets and row groups."""
+    # A database is handed the first comparison and may ignore case or blanks in it, so Spark checks the bytes too.
+    return F.col("part_id").isin(parts) & F.hex("part_id").isin([part.encode().hex().upper() for part in parts])
+
+
+def part_filter(spark: SparkSession, parts: PartList | None) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows of the listed parts, or all rows for None.
+
+    A short list becomes a filter that reaches the scan, and a longer one a join. Null is never listed.
+    """
+    if parts is None:
+        return lambda rows: rows
+    listed = part_table(spark, parts)
+    if (few := short_list(listed)) is not None:
+        return lambda rows: rows.where(is_among(few))
+    return lambda rows: keep_listed(rows, listed, ["part_id"])
+
+
+def of_parts(rows: Rows, parts: PartList | None) -> Rows:
+    """The `part_filter` applied to a table, or to its groups by part."""
+    table = rows.ordinary if isinstance(rows, Groups) else rows
+    return rows.transform(part_filter(table.sparkSession, parts))
 
 
 def in_waves(parts: DataFrame, list_length: int, lists_per_wave: int) -> Iterator[dict[int, list[Row]]]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import finite, or_zero
+from sparecast.operators.groups import Groups
 from sparecast.operators.joins import broadcast_if_small
 from sparecast.operators.monthly import (
     SEGMENT,
@@ -22,7 +23,7 @@ from sparecast.session import single_row
 CLASS_COLUMNS = ("freq_class", "price_class", "qty_class", "is_slow_mover", "has_substitute")
 
 
-def trimmed_series(part_demand: DataFrame) -> DataFrame:
+def trimmed_series(part_demand: DataFrame | Groups) -> DataFrame:
     """Each part's rows from its first demand on, numbered from 1. `n_trimmed` counts the rows that it lost."""
     numbered = trimmed_groups(part_demand, n_trimmed=F.count_if(~has_started())).numbered(row_order()).rows()
     position, n_trimmed = F.col("position").cast("int"), F.col("n_trimmed").cast("int")
@@ -38,8 +39,10 @@ def preview(part_demand: DataFrame, n_rows: int = 5) -> DataFrame:
     return first.select(row_no.alias("row_no"), "part_id", "period_start", "qty", *SEGMENT)
 
 
-def repeated_periods(part_demand: DataFrame) -> DataFrame:
+def repeated_periods(part_demand: DataFrame | Groups) -> DataFrame:
     """Periods that a part has more than once. Lags count rows, so each repeat shifts them."""
+    if isinstance(part_demand, Groups):
+        return part_demand.transform(repeated_periods).rows()
     counts = placed_rows(part_demand).groupBy("part_id", "period_start").agg(F.count("*").alias("n_rows"))
     return counts.where(F.col("n_rows") > 1)
 

@@ -11,7 +11,7 @@ from sparecast.plans import features, part_profile
 from sparecast.queries.defaults import FEATURES_SINCE
 from sparecast.session import materialize, scratch_path
 from sparecast.sources.csv_files import GB18030
-from sparecast.sources.datasets import load_table
+from sparecast.sources.datasets import load_by_part, load_table
 from sparecast.sources.extracts import archived_name, land_archive
 from sparecast.sources.tables import CsvTable, store
 
@@ -51,7 +51,7 @@ def trimmed_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     Later zeros and repeated periods stay, and missing months are not added. `n_trimmed` counts the leading
     zeros that the part lost.
     """
-    return part_profile.trimmed_series(_part_demand(spark, data_dir))
+    return part_profile.trimmed_series(load_by_part(spark, data_dir, "part_demand"))
 
 
 def monthly_demand_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def demand_feature_table(
     `repeated_periods` reports the periods that a part has more than once. `parts` restricts both to a list.
     """
     output = output or scratch_path(spark, "features")
-    part_demand = of_parts(_part_demand(spark, data_dir), parts)
+    part_demand = of_parts(load_by_part(spark, data_dir, "part_demand"), parts)
     store(part_profile.repeated_periods(part_demand), f"{output}/repeated_periods")
     return features.feature_table(part_demand, since)
 
@@ -135,7 +135,7 @@ def feature_table_export(
     in `feature_export`.
     """
     output = output or scratch_path(spark, "features")
-    rows = features.export_table(_part_demand(spark, data_dir), since)
+    rows = features.export_table(load_by_part(spark, data_dir, "part_demand"), since)
     export = CsvTable(spark, f"{output}/feature_export", rows.schema, GB18030)
     export.replace(rows)
     return export.read()

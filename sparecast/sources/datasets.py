@@ -1,12 +1,16 @@
 """The input tables of a data folder, by name."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from sparecast import schemas
+from sparecast.operators.groups import Groups
 from sparecast.session import apply_defaults
 from sparecast.sources import folders
 from sparecast.sources.csv_files import GB18030, UTF8, read_csv
+from sparecast.sources.part_tables import PartBuckets
 from sparecast.sources.tables import ParquetTable
 
 LAYOUTS = {
@@ -37,6 +41,13 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     if path.endswith(".csv"):
         return read_csv(spark, path, layout, CSV_ENCODINGS.get(name, UTF8))
     paths = ParquetTable(spark, path, layout).current() or [path]
+    # Spark discovers partitions under only one root at a time.
+    if len(paths) > 1 and any(folders.matching(spark, folder, "*=*") for folder in paths):
+        return reduce(DataFrame.union, (_read_parquet(spark, [folder], layout) for folder in paths))
+    return _read_parquet(spark, paths, layout)
+
+
+def _read_parquet(spark: SparkSession, paths: list[str], layout: StructType) -> DataFrame:
     rows = spark.read.parquet(*paths)
     # Spark guesses the types of partition columns, and would read the warehouse `001` as the number 1.
     text_fields = {field.name: field for field in layout if field.dataType == StringType()}
@@ -46,9 +57,19 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     return schemas.conform(rows, layout)
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the first of `<name>.parquet`, `<name>.csv` and `<name>` that a data folder has."""
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     for path in (f"{data_dir}/{name}{ending}" for ending in (".parquet", ".csv", "")):
         if folders.exists(spark, path):
-            return read_input(spark, path, name)
+            return path
     raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or {name}")
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the first of `<name>.parquet`, `<name>.csv` and `<name>` that a data folder has."""
+    return read_input(spark, _table_path(spark, data_dir, name), name)
+
+
+def load_by_part(spark: SparkSession, data_dir: str, name: str) -> DataFrame | Groups:
+    """As `load_table`, but a table that was stored in `PartBuckets` comes as its groups by part."""
+    path = _table_path(apply_defaults(spark), data_dir, name)
+    return PartBuckets(spark, path, LAYOUTS[name]).groups() or read_input(spark, path, name)
