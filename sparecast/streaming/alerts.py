@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import finite, or_zero
 from sparecast.operators.groups import Groups, first_rows
-from sparecast.operators.joins import broadcast_if_small
+from sparecast.operators.joins import broadcast_if_small, keep_listed
 from sparecast.schemas import FORECAST, SERIES_DDL, SERIES_MONTH, conform
 from sparecast.session import materialize
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
-from sparecast.streaming.tables import CompactedTable, LatestTable, by_month
+from sparecast.streaming.tables import MONTH, START, BatchTable, in_months_of
 
 _MONTH = f"{SERIES_DDL}, year int, month int"
 _BOOKING_ORDER = ("posted_at", "entry_id")
@@ -50,14 +50,12 @@ class PlanOverrunAlerts(ArrivalsJob):
         settings: ForecastSettings = DEFAULT_SETTINGS,
     ):
         super().__init__(spark, folder, settings)
-        entry, month = "entry_id long, posted_at timestamp_ntz", by_month(F.col("year"), F.col("month"))
-        self._plans = CompactedTable(spark, f"{folder}/plans", f"{_MONTH}, plan_qty double, history_qty double", month)
-        self._entries = CompactedTable(spark, f"{folder}/entries", f"{_MONTH}, {entry}, qty double", month)
-        self._alerts = LatestTable(
-            spark, f"{folder}/alerts", f"{_MONTH}, plan_qty double, {entry}, running_qty double", SERIES_MONTH, month
-        )
-        if self._plans.is_new:
-            self._plans.load(self._planned_months(history, standing))
+        entry, plan = "entry_id long, posted_at timestamp_ntz", f"{_MONTH}, plan_qty double"
+        self._plans = BatchTable(spark, f"{folder}/plans", f"{plan}, history_qty double", MONTH)
+        self._entries = BatchTable(spark, f"{folder}/entries", f"{_MONTH}, {entry}, qty double", MONTH)
+        self._alerts = BatchTable(spark, f"{folder}/alerts", f"{plan}, {entry}, running_qty double")
+        if not self._plans.has(START):
+            self._plans.add(self._planned_months(history, standing), START)
 
     def _planned_months(self, history: DataFrame, standing: DataFrame) -> DataFrame:
         """Each series and month with a standing figure: its largest one, and the demand already in the history."""
@@ -67,12 +65,13 @@ class PlanOverrunAlerts(ArrivalsJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         booked = self.usable(batch)
-        touched = materialize(self._plans.read(only=booked.select(*SERIES_MONTH)), "touched-months")
+        plans = in_months_of(self._plans.read(), booked)
+        touched = materialize(keep_listed(plans, booked, SERIES_MONTH), "touched-months")
         planned = broadcast_if_small(touched)
         self._entries.add(booked.join(planned, [*SERIES_MONTH], "left_semi"), batch_id)
-        entries = self._entries.read_partitions(touched).join(planned, [*SERIES_MONTH])
+        entries = in_months_of(self._entries.read(), touched).join(planned, [*SERIES_MONTH])
         # A touched month without an overrun gets a row without an entry, which withdraws any earlier alert.
         self._alerts.add(touched.join(first_overruns(entries), [*SERIES_MONTH], "left"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().where(F.col("entry_id").isNotNull())
+        return self._alerts.latest(SERIES_MONTH).where(F.col("entry_id").isNotNull())

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.dates import year_and_month
 from sparecast.operators.order_lines import BROKEN_STATUSES, distinct_entries, usable_lines, with_status
-from sparecast.schemas import DEMAND_ARRIVALS, SERIES, SERIES_DDL
+from sparecast.schemas import DEMAND_ARRIVALS, SERIES, SERIES_DDL, SERIES_MONTH
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.job import StreamJob
-from sparecast.streaming.tables import BatchTable, TotalsTable, by_month
+from sparecast.streaming.tables import MONTH, START, BatchTable
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,22 +53,22 @@ class DailyDemand(ArrivalsJob):
     def __init__(self, spark: SparkSession, folder: str, settings: ForecastSettings = DEFAULT_SETTINGS):
         super().__init__(spark, folder, settings)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", f"{DEMAND_ARRIVALS.toDDL()}, status string")
-        self._days = TotalsTable(
-            spark,
-            f"{folder}/days",
-            f"{SERIES_DDL}, ds date, qty double, n_entries long, last_posted_at timestamp_ntz",
-            {"qty": "sum", "n_entries": "sum", "last_posted_at": "max"},
-            by_month(*year_and_month("ds")),
-        )
+        totals = f"{SERIES_DDL}, ds date, qty double, n_entries long, last_posted_at timestamp_ntz"
+        self._days = BatchTable(spark, f"{folder}/days", f"{totals}, year int, month int", MONTH)
+
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("qty", "n_entries"))
+        return rows.groupBy(*SERIES, "ds", *MONTH).agg(*sums, F.max("last_posted_at").alias("last_posted_at"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         checked = with_status(batch, self.settings.history_start)
         self.quarantine.add(checked.where(F.col("status").isin(*BROKEN_STATUSES)), batch_id)
         entries = self.usable(batch).withColumns({"n_entries": F.lit(1), "last_posted_at": F.col("posted_at")})
-        self._days.add(entries, batch_id)
+        self._days.add(self._totals(entries), batch_id)
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        return self._totals(self._days.read()).drop(*MONTH)
 
 
 class MonthlyDemand(ArrivalsJob):
@@ -78,19 +78,20 @@ class MonthlyDemand(ArrivalsJob):
         self, spark: SparkSession, folder: str, history: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS
     ):
         super().__init__(spark, folder, settings)
-        self._months = TotalsTable(
-            spark,
-            f"{folder}/months",
-            f"{SERIES_DDL}, year int, month int, qty double, arrived_qty double, n_entries long",
-            {"qty": "sum", "arrived_qty": "sum", "n_entries": "sum"},
-            by_month(F.col("year"), F.col("month")),
-        )
-        if self._months.is_new:
-            self._months.load(self.usable(history).withColumns({"arrived_qty": F.lit(0.0), "n_entries": F.lit(0)}))
+        totals = f"{SERIES_DDL}, year int, month int, qty double, arrived_qty double, n_entries long"
+        self._months = BatchTable(spark, f"{folder}/months", totals, MONTH)
+        if not self._months.has(START):
+            known = self.usable(history).withColumns({"arrived_qty": F.lit(0.0), "n_entries": F.lit(0)})
+            self._months.add(self._totals(known), START)
+
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("qty", "arrived_qty", "n_entries"))
+        return rows.groupBy(*SERIES_MONTH).agg(*sums)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         entries = self.usable(batch).withColumns({"arrived_qty": F.col("qty"), "n_entries": F.lit(1)})
-        self._months.add(entries, batch_id)
+        self._months.add(self._totals(entries), batch_id)
 
     def result(self) -> DataFrame:
-        return self._months.read()
+        return self._totals(self._months.read())

@@ -1,49 +1,47 @@
 """Each part's feature row for its next month, kept ready as monthly figures arrive in any order.
 
 Whatever arrives later, only two things about a part can ever matter: the period of its first demand, and
-as many of its latest rows as there are lags. They are stored beside its features, so a batch needs
-nothing else from the past.
+as many of its latest rows as there are lags. Spark's state holds those, so a batch reads no table at all.
 """
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sparecast.operators.groups import first_rows
-from sparecast.operators.monthly import first_periods, placed_rows
+from sparecast.functions.numbers import finite
+from sparecast.operators.monthly import placed_rows
 from sparecast.plans.features import LAGS, RECENT_STATISTICS, with_recent_statistics
 from sparecast.schemas import PART_DEMAND
 from sparecast.streaming.job import StreamJob
-from sparecast.streaming.tables import LatestTable, by_part
+from sparecast.streaming.state import keep_readings
+from sparecast.streaming.tables import BatchTable
 
 _FEATURES = ", ".join(f"{name} double" for name in (*LAGS, *RECENT_STATISTICS))
-_SUMMARY = "first_period timestamp_ntz, latest array<struct<period_start timestamp_ntz, unknown boolean, qty double>>"
-
 
-def _summarise(placed: DataFrame) -> DataFrame:
-    """Per part, its `first_period` with demand, if any, and its `latest` rows, which sort in series order."""
-    row = F.struct("period_start", F.col("qty").isNull().alias("unknown"), "qty")
-    latest = first_rows(placed, ["part_id"], [F.desc("period_start"), F.desc_nulls_first("qty")], len(LAGS))
-    listed = latest.groupBy("part_id").agg(F.collect_list(row).alias("latest"))
-    return listed.join(first_periods(placed), "part_id", "left")
+# Stands for an unknown quantity, which counts as demand and comes last within its period.
+_UNKNOWN = math.inf
 
 
-def _combine(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The summaries of the `arrived` parts over all their rows so far, with `latest` sorted newest first."""
-    earlier = known.select("part_id", F.col("first_period").alias("known_first"), F.col("latest").alias("known_latest"))
-    candidates = F.concat("latest", F.coalesce("known_latest", F.array()))
-    return arrived.join(earlier, "part_id", "left").select(
-        "part_id",
-        F.least("first_period", "known_first").alias("first_period"),
-        F.slice(F.sort_array(candidates, asc=False), 1, len(LAGS)).alias("latest"),
-    )
+def _latest_and_first(periods: np.ndarray, quantities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A part's latest rows, newest first, and after them its first row with demand unless that is one of them."""
+    newest_first = np.lexsort((quantities, periods))[::-1]
+    latest, older = np.split(newest_first, [len(LAGS)])
+    kept = np.append(latest, older[quantities[older] != 0][-1:])
+    return periods[kept], quantities[kept]
 
 
-def _with_features(summaries: DataFrame) -> DataFrame:
-    trimmed = F.filter("latest", lambda row: row["period_start"] >= F.col("first_period"))
-    lags = {name: F.get("quantities", index) for index, name in enumerate(LAGS)}
-    rows = summaries.withColumns({"last_period": F.get("latest.period_start", 0), "quantities": trimmed["qty"]})
-    return with_recent_statistics(rows.withColumns(lags))
+def _with_features(parts: DataFrame) -> DataFrame:
+    """The parts that have had demand, with the features that follow from their kept rows."""
+    rows = F.arrays_zip("moments", "quantities")
+    parts = parts.withColumn("first_period", F.array_min(F.filter(rows, lambda row: row.quantities != 0)["moments"]))
+    trimmed = F.filter(rows, lambda row: row.moments >= F.col("first_period"))["quantities"]
+    last_period = F.timestamp_add("MICROSECOND", F.get("moments", 0), F.to_timestamp_ntz(F.lit("1970-01-01")))
+    parts = parts.withColumns({"last_period": last_period, "lags": trimmed})
+    lags = {name: finite(F.get("lags", index)) for index, name in enumerate(LAGS)}
+    return with_recent_statistics(parts.where(F.col("first_period").isNotNull()).withColumns(lags))
 
 
 class LatestFeatures(StreamJob):
@@ -51,15 +49,15 @@ class LatestFeatures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = f"part_id string, last_period timestamp_ntz, {_FEATURES}, {_SUMMARY}"
-        self._parts = LatestTable(spark, f"{folder}/features", columns, ["part_id"], by_part())
+        columns = f"part_id string, last_period timestamp_ntz, {_FEATURES}"
+        self._parts = BatchTable(spark, f"{folder}/features", columns)
 
     def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
-        return placed_rows(reader.schema(PART_DEMAND).parquet(feed)).select("part_id", "period_start", "qty")
+        rows = placed_rows(reader.schema(PART_DEMAND).parquet(feed)).fillna(_UNKNOWN, ["qty"])
+        return keep_readings(rows.withColumnRenamed("period_start", "moment"), ["part_id"], _latest_and_first)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._parts.read(only=batch.select("part_id"))
-        self._parts.add(_with_features(_combine(_summarise(batch), known)), batch_id)
+        self._parts.add(_with_features(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._parts.read().where(F.col("first_period").isNotNull()).drop("first_period", "latest")
+        return self._parts.latest(["part_id"])

@@ -8,7 +8,7 @@ from sparecast.operators.launches import OBSERVED, forecasts_for, scored_pairs
 from sparecast.schemas import LAUNCH_ACTUALS
 from sparecast.session import materialize
 from sparecast.streaming.job import StreamJob
-from sparecast.streaming.tables import TotalsTable
+from sparecast.streaming.tables import BatchTable
 
 
 class LaunchAccuracy(StreamJob):
@@ -17,12 +17,13 @@ class LaunchAccuracy(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame):
         super().__init__(spark, folder)
         self._forecasts = forecasts
-        self._scores = TotalsTable(
-            spark,
-            f"{folder}/scores",
-            "warehouse_id string, month_no int, n_scored long, n_zero_actual long, error_sum double",
-            {"n_scored": "sum", "n_zero_actual": "sum", "error_sum": "sum"},
-        )
+        totals = "warehouse_id string, month_no int, n_scored long, n_zero_actual long, error_sum double"
+        self._scores = BatchTable(spark, f"{folder}/scores", totals)
+
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_scored", "n_zero_actual", "error_sum"))
+        return rows.groupBy("warehouse_id", "month_no").agg(*sums)
 
     def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
         return reader.schema(LAUNCH_ACTUALS).parquet(feed)
@@ -38,7 +39,8 @@ class LaunchAccuracy(StreamJob):
             F.when(is_zero, weight).otherwise(0).alias("n_zero_actual"),
             (F.col("error") * weight).alias("error_sum"),
         )
-        self._scores.add(pairs, batch_id)
+        self._scores.add(self._totals(pairs), batch_id)
 
     def result(self) -> DataFrame:
-        return self._scores.read().withColumn("mape", F.try_divide("error_sum", "n_scored")).drop("error_sum")
+        totals = self._totals(self._scores.read())
+        return totals.withColumn("mape", F.try_divide("error_sum", "n_scored")).drop("error_sum")

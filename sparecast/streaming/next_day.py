@@ -1,17 +1,29 @@
 """Next-day forecasts from stored models, refreshed as order lines are booked."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sparecast.functions.dates import year_and_month
 from sparecast.functions.numbers import array_sum
 from sparecast.models.ridge import predict_next_day
-from sparecast.operators.joins import lookup_table
+from sparecast.operators.joins import broadcast_if_small
 from sparecast.operators.order_lines import daily_sums
 from sparecast.schemas import SERIES, SERIES_DDL
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
-from sparecast.streaming.tables import CompactedTable, LatestTable, by_month, by_part
+from sparecast.streaming.state import keep_readings
+from sparecast.streaming.tables import MONTH, START, BatchTable, in_months_of
+
+
+def _latest_days(n_days: int, days: np.ndarray, quantities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of those among the last `n_days` days that have bookings. A late booking never moves the end back."""
+    recent = days > days.max() - n_days
+    days, places = np.unique(days[recent], return_inverse=True)
+    return days, np.bincount(places, quantities[recent])
 
 
 class NextDayForecast(ArrivalsJob):
@@ -19,6 +31,7 @@ class NextDayForecast(ArrivalsJob):
 
     `models` is a table from `ridge.fit_models` and is never refitted. Bookings dated after the day on
     which they were posted are ignored, so that a mistyped date cannot move a series into the future.
+    Spark's state holds each series' latest booked days, so a batch reads only the history's months within its lags.
     """
 
     def __init__(
@@ -31,38 +44,36 @@ class NextDayForecast(ArrivalsJob):
     ):
         super().__init__(spark, folder, settings)
         self._models = models.select(*SERIES, "intercept", "weights")
-        self._forecasts = LatestTable(
-            spark, f"{folder}/forecasts", f"{SERIES_DDL}, ds date, window_qty double, qty double", SERIES, by_part()
-        )
-        month = by_month(*year_and_month("ds"))
-        self._days = CompactedTable(spark, f"{folder}/days", f"{SERIES_DDL}, ds date, qty double", month)
-        if self._days.is_new:
-            self._days.load(daily_sums(self.usable(history)))
+        day = f"{SERIES_DDL}, ds date"
+        self._forecasts = BatchTable(spark, f"{folder}/forecasts", f"{day}, window_qty double, qty double")
+        self._history = BatchTable(spark, f"{folder}/days", f"{day}, qty double, year int, month int", MONTH)
+        if not self._history.has(START):
+            self._history.add(daily_sums(self.usable(history)).select("*", *year_and_month("ds")), START)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        booked = self.usable(batch).where(F.col("ds") <= F.to_date("posted_at"))
-        self._days.add(daily_sums(booked), batch_id)
+    def read(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        booked = self.usable(super().read(reader, feed)).where(F.col("ds") <= F.to_date("posted_at"))
+        reduction = partial(_latest_days, self.settings.lags)
+        return keep_readings(booked.withColumn("moment", F.unix_date("ds")), SERIES, reduction)
 
-        next_days = lookup_table(self._next_days(booked), "next-days")
-        forecasts = self._recent_days(next_days).join(self._models.join(next_days, [*SERIES]), [*SERIES])
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        booked = batch.withColumn("ds", F.transform("moments", lambda day: F.date_from_unix_date(day)))
+        booked = booked.withColumn("next_day", F.date_add(F.array_max("ds"), 1))
+        next_days = broadcast_if_small(booked.select(*SERIES, "next_day"))
+        forecasts = self._recent_days(booked, next_days).join(self._models.join(next_days, [*SERIES]), [*SERIES])
         qty = predict_next_day(F.col("recent"), self.settings)
         self._forecasts.add(
             forecasts.withColumns({"ds": F.col("next_day"), "window_qty": array_sum("recent.qty"), "qty": qty}),
             batch_id,
         )
 
-    def _next_days(self, booked: DataFrame) -> DataFrame:
-        """The `next_day` of each series that a batch touches. A late booking doesn't move it back."""
-        earlier = self._forecasts.read(only=booked.select(*SERIES)).select(*SERIES, "ds")
-        candidates = earlier.union(booked.select(*SERIES, F.date_add("ds", 1)))
-        return candidates.groupBy(*SERIES).agg(F.max("ds").alias("next_day"))
-
-    def _recent_days(self, next_days: DataFrame) -> DataFrame:
+    def _recent_days(self, booked: DataFrame, next_days: DataFrame) -> DataFrame:
         """Per series, `recent`: the `qty` of each day with lines, by how many days (`lag`) it precedes the next."""
         window = F.sequence(F.date_sub("next_day", self.settings.lags), F.date_sub("next_day", 1))
+        needed = booked.select("next_day").distinct().select(F.explode(window).alias("ds"))
+        known = in_months_of(self._history.read(), needed.select(*year_and_month("ds"))).join(next_days, [*SERIES])
         return (
-            self._days.read_partitions(next_days.select("next_day").distinct().select(F.explode(window).alias("ds")))
-            .join(next_days, [*SERIES])
+            known.select(*SERIES, "next_day", "ds", "qty")
+            .union(booked.select(*SERIES, "next_day", F.inline(F.arrays_zip("ds", "quantities"))))
             .withColumn("lag", F.datediff("next_day", "ds"))
             .where(F.col("lag").between(1, self.settings.lags))
             .groupBy(*SERIES, "lag")
@@ -72,4 +83,4 @@ class NextDayForecast(ArrivalsJob):
         )
 
     def result(self) -> DataFrame:
-        return self._forecasts.read()
+        return self._forecasts.latest(SERIES)

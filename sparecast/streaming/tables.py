@@ -1,155 +1,62 @@
-"""Tables that a stream updates at a cost in proportion to the batch rather than to the table."""
+"""The tables that streams write: plain Parquet with a partition for each batch, which any Spark job can read."""
 
-from collections.abc import Mapping, Sequence
-from itertools import chain
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparecast.operators.groups import first_rows
-from sparecast.operators.joins import keep_listed
-from sparecast.session import materialize
 from sparecast.sources import folders
-from sparecast.sources.tables import ParquetTable
 
-COMPACT_AFTER_BATCHES = 32
-PART_BUCKETS = 32
+# The `batch_id` of the rows that a table has before the first batch.
+START = -1
 
-
-def by_month(year: Column, month: Column) -> Column:
-    """A partition for each calendar month."""
-    return year.cast("long") * 100 + month
-
-
-def by_part() -> Column:
-    """A partition for each of `PART_BUCKETS` hashes of the part."""
-    return F.pmod(F.xxhash64("part_id"), PART_BUCKETS)
+MONTH = ("year", "month")
 
 
 class BatchTable:
-    """A table that keeps all rows of all batches, and takes each batch number only once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
-        self._stored = ParquetTable(spark, path, schema, partition_by)
-
-    @property
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet, as on a job's first start."""
-        return not self._stored.current()
-
-    def load(self, rows: DataFrame) -> None:
-        """Give a new table its starting rows."""
-        self._stored.append(rows, label="start")
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch; a replayed batch changes nothing."""
-        self._stored.append(rows, self._label(batch_id))
-
-    def read(self) -> DataFrame:
-        """The rows as of the last batch."""
-        return self._stored.read()
+    """A table that takes each batch number only once, so that a replayed batch changes nothing.
 
-    def _label(self, batch_id: int) -> str:
-        """Spark replays only its last batch. An earlier number is a new batch that would be skipped as a replay."""
-        if f"batch-{batch_id + 1}" in self._stored.labels():
-            raise RuntimeError(f"{self._stored.path} is ahead of the stream's checkpoint; start in a new folder")
-        return f"batch-{batch_id}"
-
-
-class CompactedTable(BatchTable):
-    """A `BatchTable` that batches read, divided by a whole number `partition` so that they need not read all of it.
-
-    A batch is appended as it is and merged with the rest when the table is read. Once a partition has many pieces,
-    the next batch that touches it writes it anew in merged form. Other partitions are neither read nor written.
+    A batch is written to a hidden folder and then renamed, so readers see all of it or nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
-        super().__init__(spark, path, f"{schema}, partition long, merged boolean", ["partition", "merged"])
-        self._schema = StructType.fromDDL(schema)
-        self._partition = F.lit(0) if partition is None else partition
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """Combine the rows of several batches; unless a subclass has a rule for it, all are kept."""
-        return rows
-
-    def load(self, rows: DataFrame) -> None:
-        super().load(self._placed(rows))
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        self.spark, self.path, self.partition_by = spark, path, list(partition_by)
+        self.schema = StructType.fromDDL(schema)
+        folders.create_folder(spark, path)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        rows, crowded = rows.select(*self._schema.names), {}
-        if len(self._stored.current()) >= COMPACT_AFTER_BATCHES:
-            rows = materialize(rows, "batch-rows")
-            crowded = {key: paths for key, paths in self._pieces(rows).items() if len(paths) >= COMPACT_AFTER_BATCHES}
-            rows = self._merge(self._read_pieces(crowded).union(rows))
-        super().add(self._placed(rows, list(crowded)), batch_id)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The merged rows: all of them, or those that match a row of `only` in its key columns."""
-        rows = self._read_pieces(self._pieces(only))
-        return self._merge(rows if only is None else keep_listed(rows, only, only.columns))
-
-    def read_partitions(self, of_rows: DataFrame) -> DataFrame:
-        """The merged rows of the partitions that some other rows would go into."""
-        return self._merge(self._read_pieces(self._pieces(of_rows)))
-
-    def _placed(self, rows: DataFrame, merged: Sequence[int] = ()) -> DataFrame:
-        placed = rows.withColumns({"partition": self._partition, "merged": self._partition.isin(*merged)})
-        return placed.hint("rebalance", "partition")
-
-    def _pieces(self, of_rows: DataFrame | None) -> dict[int, list[str]]:
-        """The folders of all partitions, or of those that some rows would go into, since each was last merged."""
-        keys = ["*"] if of_rows is None else [key for [key] in of_rows.select(self._partition).distinct().collect()]
-        pattern = "*/partition={" + ",".join(map(str, keys)) + "}/merged=*"
-        root, finished, pieces = self._stored.path, set(self._stored.current()), {}
-        for path in folders.matching(self._stored.spark, root, pattern):
-            write, partition, merged = path.split("/")
-            if f"{root}/{write}" in finished:
-                key = int(partition.removeprefix("partition="))
-                pieces[key] = [*([] if merged == "merged=true" else pieces.get(key, [])), f"{root}/{path}"]
-        return pieces
-
-    def _read_pieces(self, pieces: Mapping[int, list[str]]) -> DataFrame:
-        if not pieces:
-            return self._stored.empty().select(*self._schema.names)
-        return self._stored.spark.read.schema(self._schema).parquet(*chain.from_iterable(pieces.values()))
-
-
-class TotalsTable(CompactedTable):
-    """One row per key, whose other columns are combined over the batches by 'sum' or 'max'."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str], partition: Column | None = None
-    ):
-        super().__init__(spark, path, schema, partition)
-        self._combine = combine
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        keys = (name for name in self._schema.names if name not in self._combine)
-        totals = (F.call_function(aggregate, name).alias(name) for name, aggregate in self._combine.items())
-        return rows.groupBy(*keys).agg(*totals)
-
-    def load(self, rows: DataFrame) -> None:
-        super().load(self._merge(rows))
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been added."""
+        return folders.exists(self.spark, f"{self.path}/batch_id={batch_id}")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        super().add(self._merge(rows), batch_id)
-
-
-class LatestTable(CompactedTable):
-    """One row per key: the one from the latest batch that had the key."""
+        """Add the table's columns of `rows`, unless the table has this batch already."""
+        # Spark replays only its last batch. An earlier number is a new batch that would be skipped as a replay.
+        if self.has(batch_id + 1):
+            raise RuntimeError(f"{self.path} is ahead of the stream's checkpoint; start in a new folder")
+        if self.has(batch_id):
+            return
+        rows, unfinished = rows.select(*self.schema.names).to(self.schema), f"{self.path}/_{uuid.uuid4().hex}"
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.parquet(unfinished, partitionBy=self.partition_by)
+        folders.rename(self.spark, unfinished, f"{self.path}/batch_id={batch_id}")
+
+    def _with_batch_id(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema.toDDL()}, batch_id long").parquet(self.path)
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column | None = None
-    ):
-        super().__init__(spark, path, f"{schema}, batch_id long", partition)
-        self._keys = keys
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self._with_batch_id().select(*self.schema.names)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return first_rows(rows, self._keys, [F.desc("batch_id")]).drop("place")
+    def latest(self, keys: Sequence[str]) -> DataFrame:
+        """For each key, its row from the last batch that had one."""
+        return first_rows(self._with_batch_id(), keys, [F.desc("batch_id")]).select(*self.schema.names)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        super().add(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        return super().read(only).drop("batch_id")
+def in_months_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The `rows` in a `year` and `month` that `others` have too, by a filter that skips the other months' partitions."""
+    month_key = F.col("year").cast("long") * 100 + F.col("month")
+    return rows.where(month_key.isin([key for [key] in others.select(month_key).distinct().collect()]))

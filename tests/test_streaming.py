@@ -1,7 +1,7 @@
 """Streaming jobs under redelivery, late rows, restarts and crashes."""
 
-import re
 import uuid
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
@@ -166,70 +166,63 @@ def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
         rows.add(spark.range(1), 0)
 
 
-def test_compaction_and_replays_leave_the_merged_rows_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
-    totals = tables.TotalsTable(spark, f"{tmp_path}/totals", "id long, qty long", {"qty": "sum"})
-    latest = tables.LatestTable(spark, f"{tmp_path}/latest", "id long, qty long", ["id"])
-    all_rows = tables.CompactedTable(spark, f"{tmp_path}/all_rows", "id long, qty long")
+def test_replays_and_failed_batches_leave_a_plain_parquet_table(spark, tmp_path):
+    rows = tables.BatchTable(spark, str(tmp_path), "id long, qty long", ["id"])
+    assert rows.read().isEmpty()
+    with pytest.raises(Exception, match="lost"):
+        rows.add(spark.range(8).selectExpr("id", "if(id < 7, 1L, raise_error('lost')) AS qty"), 0)
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
-        for merged in (totals, latest, all_rows):
-            merged.add(spark.range(2 if batch_id < 2 else 1).selectExpr("id", f"{batch_id + 1}L AS qty"), batch_id)
-    assert_rows(totals.read(), [(0, 15), (1, 3)])
-    assert_rows(latest.read(), [(0, 5), (1, 2)])
-    assert_rows(all_rows.read(), [(0, 1), (1, 1), (0, 2), (1, 2), (0, 3), (0, 4), (0, 5)])
-    assert len(totals.read().inputFiles()) == 1
-
-
-def test_compaction_rewrites_only_the_partitions_that_a_batch_touches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
-    totals = tables.TotalsTable(spark, str(tmp_path), "id long, qty long", {"qty": "sum"}, partition=F.col("id"))
-    totals.load(spark.range(2).withColumn("qty", F.lit(10)))
-    for batch_id in range(4):
-        totals.add(spark.range(1).withColumn("qty", F.lit(1)), batch_id)
-    assert_rows(totals.read(), [(0, 14), (1, 10)])
-    assert (len(totals.read().inputFiles()), len(list(tmp_path.glob("*/partition=1")))) == (2, 1)
+        rows.add(spark.range(2 if batch_id < 2 else 1).selectExpr("id", f"{batch_id + 1}L AS qty"), batch_id)
+    assert_rows(rows.latest(["id"]), [(0, 5), (1, 2)])
+    assert_rows(rows.read(), [(0, 1), (1, 1), (0, 2), (1, 2), (0, 3), (0, 4), (0, 5)])
+    assert_rows(spark.read.parquet(str(tmp_path)).groupBy("id").sum("qty"), [(0, 15), (1, 3)])
 
 
 @pytest.fixture
-def partitions_read(monkeypatch):
-    """Collects, by table, the partitions whose files a stream has scanned."""
-    found, read_pieces = {}, tables.CompactedTable._read_pieces
+def unreadable(tmp_path):
+    """Spoils a job's files for a `with` block, but for those whose path has one of some words, so that a scan fails."""
 
-    def recording(self, pieces):
-        rows = read_pieces(self, pieces)
-        for name, partition in re.findall(r"/(\w+)/[^/]+/partition=(\d+)", " ".join(rows.inputFiles())):
-            found.setdefault(name, set()).add(int(partition))
-        return rows
+    @contextmanager
+    def all_but(*spared: str):
+        files = (file for file in (tmp_path / "job").rglob("*.parquet") if not any(map(str(file).count, spared)))
+        contents = {file: file.read_bytes() for file in files}
+        assert contents
+        for file in contents:
+            file.write_bytes(b"corrupted for the test")
+        yield
+        for file, content in contents.items():
+            file.write_bytes(content)
 
-    monkeypatch.setattr(tables.CompactedTable, "_read_pieces", recording)
-    return found
+    return all_but
 
 
-def test_alerts_read_only_the_months_of_the_batch(spark, feed, partitions_read):
+def test_alerts_read_only_the_months_of_the_batch(spark, feed, unreadable):
     standing = table(spark, "standing_forecasts", [("P", "W", "regular", 2023, month, 1.0) for month in range(1, 13)])
     deliver = feed(PlanOverrunAlerts, "demand_arrivals", table(spark, "demand_history", []), standing)
     deliver(entry(1, 2.0, day=20230310))
-    partitions_read.clear()
-    job = deliver(entry(2, 2.0))
-    assert partitions_read == {"plans": {202309}, "entries": {202309}}
+    with unreadable("month=9"):
+        job = deliver(entry(2, 2.0))
     assert_rows(job.result().select("month", "entry_id"), [(3, 1), (9, 2)])
 
 
-def test_the_next_day_reads_only_the_months_of_its_lags(spark, feed, partitions_read):
+def test_the_next_day_reads_only_the_months_of_its_lags(spark, feed, unreadable):
     history = table(spark, "demand_history", [order_line("P", 20230020 + 100 * month) for month in range(1, 9)])
     columns = f"{SERIES_DDL}, intercept double, weights array<double>"
     models = spark.createDataFrame([("P", "W", "regular", 0.0, [1.0] * 24)], columns)
-    job = feed(NextDayForecast, "demand_arrivals", history, models)(entry(1, 2.0))
-    assert partitions_read == {"days": {202308, 202309}}
-    assert_rows(job.result().select("qty"), [(3,)])
+    deliver = feed(NextDayForecast, "demand_arrivals", history, models)
+    assert_rows(deliver(entry(1, 2.0)).result().select("qty"), [(3,)])
+    with unreadable("month=8", "month=9"):
+        job = deliver(*((number, *entry(2, 1.0)[1:]) for number in range(2, 202)))
+    assert_rows(job.result().select("qty"), [(203,)])
 
 
-def test_features_read_only_the_buckets_of_the_batch_s_parts(feed, partitions_read):
+def test_features_read_no_table_even_if_a_batch_touches_every_part(feed, unreadable):
     deliver = feed(LatestFeatures, "part_demand")
     deliver(*(month_row(f"P{number}", 0, 1.0) for number in range(100)))
-    job = deliver(month_row("P7", 1, 2.0))
-    assert len(partitions_read["features"]) == 1
-    assert_rows(job.result().groupBy("lag_1", "lag_2").count(), [(1, None, 99), (2, 1, 1)])
+    hot_part = (month_row("P7", month, float(month)) for month in range(2, 500))
+    with unreadable():
+        job = deliver(*(month_row(f"P{number}", 1, 2.0) for number in range(100)), *hot_part)
+    assert_rows(job.result().groupBy("lag_1", "lag_2").count(), [(2, 1, 99), (499, 498, 1)])
 
 
 def test_a_running_loader_enters_files_without_bytes_in_the_ledger(spark, tmp_path, session_conf):
