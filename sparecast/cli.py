@@ -16,12 +16,16 @@ from sparecast.jobs.batched_forecast import DEFAULT_BATCHES, forecast_in_batches
 from sparecast.jobs.database_forecast import PARTS_PER_BATCH, forecast_between_databases
 from sparecast.jobs.forecast import publish_fallback, run_forecast
 from sparecast.jobs.ingest import extract_history, ingest_extracts
+from sparecast.jobs.part_lookup import look_up_parts, store_history
+from sparecast.jobs.scoring import score_extracts, train_model
 from sparecast.queries.catalog import QUERIES
-from sparecast.schemas import DEMAND_HISTORY, FORECAST
+from sparecast.queries.defaults import FEATURES_SINCE
+from sparecast.schemas import DEMAND_HISTORY, FORECAST, PART_DEMAND
 from sparecast.session import build_session, scratch_scope
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.sources.database import JdbcTable
-from sparecast.sources.datasets import read_input
+from sparecast.sources.datasets import load_by_part, load_table, read_input
+from sparecast.sources.part_tables import PartBuckets
 from sparecast.sources.tables import ParquetTable, Table, read_stored, store
 from sparecast.streaming.alerts import PlanOverrunAlerts
 from sparecast.streaming.demand import DailyDemand, MonthlyDemand
@@ -44,18 +48,22 @@ STREAMS = {
 # The input table that each of these options points to.
 _INPUTS = {"history": "demand_history", "standing": "standing_forecasts", "forecasts": "launch_forecasts"}
 
+_PARTS_HELP = "text file with one part number per line"
 _DATABASE_HELP = "JSON file with the JDBC `url` and the table's `name`; optionally `properties` and a `staging` table"
 
 # The options of the batch commands, several of which share them.
 _OPTIONS = {
     "history": {"required": True, "help": "table of order lines, as Parquet or CSV"},
+    "data": {"required": True, "help": "folder of input tables, as Parquet or CSV"},
+    "table": {"required": True, "help": "folder of the history that is arranged for lookups"},
+    "model": {"required": True, "help": "folder of the stored boosted model"},
     "landing": {"required": True, "help": "folder of GB18030 CSV files"},
     "source-database": {"required": True, "type": Path, "help": _DATABASE_HELP},
     "target-database": {"required": True, "type": Path, "help": "as for the source, but with a `staging` table"},
     "output": {"required": True, "help": "folder for the result and any reports"},
     "database": {"type": Path, "help": f"publish there instead of in the output folder; {_DATABASE_HELP}"},
     "run-date": {"required": True, "type": date.fromisoformat, "help": "a day in the last complete month"},
-    "parts": {"help": "text file with one part number per line; all parts by default"},
+    "parts": {"help": f"{_PARTS_HELP}; all parts by default"},
     "holdout": {"action": "store_true", "help": "forecast from half a year earlier"},
     "append": {"action": "store_true", "help": "keep the table's rows, as after a run with --holdout or --parts"},
     "run-id": {"required": True, "help": "names the run, so that it can be continued"},
@@ -147,6 +155,32 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_extracts(spark, args.landing, args.output).groupBy("accepted").count().show()
 
 
+def _arrange_history(spark: SparkSession, args: Namespace) -> None:
+    """Store the order lines so that those of a few parts can be fetched without reading the rest."""
+    store_history(_table(spark, args, "history"), args.table, append=args.append)
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the recent order lines of some parts from an arranged history."""
+    store(look_up_parts(spark, args.table, _part_list(spark, args.parts), args.history_start), args.output).show()
+
+
+def _bucket_demand(spark: SparkSession, args: Namespace) -> None:
+    """Store `part_demand` in buckets by part, from which features are built without a shuffle."""
+    buckets = PartBuckets(spark, f"{args.output}/part_demand", PART_DEMAND, order=["period_start"])
+    buckets.replace(load_table(spark, args.data, "part_demand"))
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit the boosted model on all of `part_demand` and store it."""
+    train_model(load_by_part(spark, args.data, "part_demand"), args.model, args.since)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score a folder of demand extracts with a stored model."""
+    store(score_extracts(spark, args.model, args.landing, args.since), args.output).show()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables and store its result."""
     query = QUERIES[args.name]
@@ -185,15 +219,16 @@ def _help_texts(documented: Callable) -> dict[str, str]:
 
 
 def _add_queries(parser: ArgumentParser) -> None:
-    """A subcommand for each query, with options for its dates and its list of parts."""
+    """A subcommand for each query, with options for its dates, its list of parts and its model."""
     queries = parser.add_subparsers(dest="name", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
         subparser = queries.add_parser(name, **_help_texts(query))
-        subparser.add_argument("--data", required=True, help="folder of input tables, as Parquet or CSV")
-        _add_options(subparser, "output")
+        _add_options(subparser, "data", "output")
         options = query.__kwdefaults__ or {}
         if "parts" in options:
-            subparser.add_argument("--parts", help="text file with one part number per line")
+            subparser.add_argument("--parts", help=_PARTS_HELP)
+        if "model" in options:
+            subparser.add_argument("--model", help=_OPTIONS["model"]["help"])
         _add_defaults(subparser, **{option: default for option, default in options.items() if default is not None})
 
 
@@ -227,6 +262,12 @@ def _parser() -> ArgumentParser:
     command("publish-fallback", _publish_fallback, "output", "database", "append")
     command("extract", _extract, "source-database", "output", "parts", history_start=DEFAULT_SETTINGS.history_start)
     command("ingest", _ingest, "landing", "output")
+    command("arrange-history", _arrange_history, "history", "table", "append")
+    lookup = command("lookup", _lookup, "table", "output", history_start=DEFAULT_SETTINGS.history_start)
+    lookup.add_argument("--parts", required=True, help=_PARTS_HELP)
+    command("bucket-demand", _bucket_demand, "data", "output")
+    command("train", _train, "data", "model", since=FEATURES_SINCE)
+    command("score", _score, "model", "landing", "output", since=FEATURES_SINCE)
     _add_queries(command("query", _query))
     _add_streams(command("stream", _stream))
     return parser

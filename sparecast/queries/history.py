@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.jobs.ingest import validate_history
+from sparecast.jobs.part_lookup import look_up_parts, store_history
+from sparecast.operators.launches import most_launched_parts
+from sparecast.operators.part_lists import PartList
 from sparecast.operators.splits import split_by_time
 from sparecast.plans import history, history_profile, wide_panel
 from sparecast.queries.defaults import HISTORY_START, RUN_DATE
@@ -37,6 +40,20 @@ def history_part_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_profile.part_census(_lines(spark, data_dir), HISTORY_START)
 
 
+def history_part_lookup(
+    spark: SparkSession, data_dir: str, *, parts: PartList | None = None, output: str | None = None
+) -> DataFrame:
+    """Store the whole history for lookups by part, and fetch the recent lines of some parts from there.
+
+    The parts are by default the two with the most new launches. Their lines come unchanged, flagged or not, if their
+    date key is above the start of the history. `look_up_parts` answers further lists from `history_by_part`.
+    """
+    path = f"{output or scratch_path(spark, 'lookup')}/history_by_part"
+    store_history(_lines(spark, data_dir), path)
+    parts = most_launched_parts(load_table(spark, data_dir, "launch_actuals"), 2) if parts is None else parts
+    return look_up_parts(spark, path, parts, HISTORY_START)
+
+
 def approx_heavy_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few parts that hold at least 0.1% of the recent order lines.
 

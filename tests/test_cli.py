@@ -1,10 +1,13 @@
 """The commands, from their arguments to the tables that they leave behind."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from sparecast import cli
 from sparecast.cli import STREAMS, main
+from sparecast.models.boosting import BoostingSettings
 from sparecast.queries.catalog import QUERIES
 from sparecast.queries.statements import statement
 from sparecast.sources.tables import read_stored
@@ -53,3 +56,30 @@ def test_a_stream_catches_up_and_returns(spark, tmp_path):
     write_file(tmp_path / "feed" / "first.parquet", "part_demand", [month_row("P", 0, 3.0)])
     main(["stream", "latest-features", f"--feed={tmp_path}/feed", f"--output={tmp_path}/job"])
     assert_rows(read_stored(spark, f"{tmp_path}/job/features").select("part_id", "lag_1"), [("P", 3)])
+
+
+def test_an_arranged_history_answers_lookups_and_feeds_a_forecast(spark, tmp_path):
+    write_file(tmp_path / "lines.parquet", "demand_history", [order_line("0123"), order_line("123")])
+    (tmp_path / "parts.txt").write_text("0123\n")
+    arranged, parts = f"{tmp_path}/arranged", f"--parts={tmp_path}/parts.txt"
+    for mode in ([], ["--append"]):
+        main(["arrange-history", f"--history={tmp_path}/lines.parquet", f"--table={arranged}", *mode])
+    main(["lookup", f"--table={arranged}", parts, f"--output={tmp_path}/found"])
+    assert_rows(read_stored(spark, f"{tmp_path}/found"), [order_line("0123")] * 2)
+    main(["forecast", f"--history={arranged}", parts, "--run-date=2023-08-15", f"--output={tmp_path}"])
+    january = read_stored(spark, f"{tmp_path}/forecast").where("year = 2023 AND month = 1")
+    assert_rows(january.select("part_id", "qty"), [("0123", 2)])
+
+
+def test_a_model_is_trained_from_buckets_and_scores_extracts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "train_model", partial(cli.train_model, settings=BoostingSettings(trees=2)))
+    write_file(tmp_path / "part_demand.parquet", "part_demand", [month_row("P", month, 4.0) for month in range(9)])
+    # The extract is made up for the test.
+    (tmp_path / "landing").mkdir()
+    lines = (f"{part},2020-02-01 00:00:00,month,7,C,A,SLOW,n,n,5" for part in "PQ")
+    (tmp_path / "landing" / "a.csv").write_bytes(extract_file(lines))
+    main(["bucket-demand", f"--data={tmp_path}", f"--output={tmp_path}/data"])
+    main(["train", f"--data={tmp_path}/data", f"--model={tmp_path}/model"])
+    main(["score", f"--model={tmp_path}/model", f"--landing={tmp_path}/landing", f"--output={tmp_path}/scores"])
+    scores = read_stored(spark, f"{tmp_path}/scores").select("part_id", "known_part", "prediction")
+    assert_rows(scores, [("P", True, 4), ("Q", False, 4)])
