@@ -12,14 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sparecast.llm import arrays
 from sparecast.llm.corpus import annotate, batch_of, chunks, texts_of
 from sparecast.operators.joins import lookup_table
-from sparecast.session import materialize
+from sparecast.session import checkpointed, materialize
 
 BUCKET_BITS = 22
 N_BUCKETS = 2**BUCKET_BITS
@@ -28,7 +30,10 @@ N_BUCKETS = 2**BUCKET_BITS
 SLICE_LENGTH = 2**18
 
 # Each step of the regression is a job over all examples, whose short feature lists are cheap to go through.
-EXAMPLES_PER_TASK = 50_000
+EXAMPLES_PER_TASK = 20_000
+
+# How MLlib marks a sparse vector in a table.
+SPARSE_KIND = 0
 
 
 @dataclass(frozen=True)
@@ -36,13 +41,15 @@ class Training:
     """How a model is fitted.
 
     `smoothing` is added to both counts of an n-gram. Its ratio is taken as 0 unless the likelihood-ratio statistic
-    of its counts reaches `min_evidence`, which by default chance does once in ten thousand times. `penalty` weighs
-    half the squared weights against the summed loss of all examples.
+    of its counts reaches `min_evidence`, which by default chance does once in ten thousand times. Among very many
+    examples the slightest difference does that, so the ratio must also be `min_ratio` or more away from 0. `penalty`
+    weighs half the squared weights against the summed loss of all examples.
     """
 
     sizes: tuple[int, ...] = (3, 4, 5, 6)
     smoothing: float = 1.0
     min_evidence: float = 15.14
+    min_ratio: float = 1.0
     penalty: float = 1.0
     iterations: int = 100
 
@@ -127,24 +134,27 @@ def _log_count_ratios(examples: DataFrame, n_clean: int, n_toxic: int, training:
     counts = _text_counts(examples, training.sizes)
     clean, toxic = F.col("n_clean") + training.smoothing, F.col("n_toxic") + training.smoothing
     [balance] = counts.agg(F.sum(clean) / F.sum(toxic)).first()
-    telling = counts.where(_evidence(n_clean, n_toxic) >= training.min_evidence)
-    ratios = telling.select("bucket", F.log(toxic / clean * F.lit(balance))).toArrow().sort_by("bucket")
+    ratio = F.log(toxic / clean * F.lit(balance))
+    is_telling = (_evidence(n_clean, n_toxic) >= training.min_evidence) & (F.abs(ratio) >= training.min_ratio)
+    ratios = counts.where(is_telling).select("bucket", ratio).toArrow().sort_by("bucket")
     return tuple(column.to_numpy() for column in ratios.columns)
 
 
 def _feature_vectors(examples: DataFrame, sizes: Sequence[int], buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's `label`, and as its `features` the ratios of those `buckets` that it has."""
+    """Each example's `label`, and as its `features` a sparse vector with the ratios of those `buckets` that it has."""
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    layout = to_arrow_schema(schema)
 
-    def listed(chunk: pa.RecordBatch) -> list[pa.ListArray]:
-        rows, found = ngram_buckets(chunk["text"], sizes, only=buckets)
-        places, bounds = np.searchsorted(buckets, found), arrays.bounds_by(rows, len(chunk))
-        return [arrays.lists(places, bounds), arrays.lists(ratios[places], bounds)]
-
-    n_features = len(buckets)
-    as_vector = F.udf(lambda places, values: SparseVector(n_features, places, values), VectorUDT(), useArrow=False)
-    lists = annotate(examples, listed, "places array<int>, values array<double>", drops=["text"], limit=SLICE_LENGTH)
-    lists = materialize(lists, "ngram-features")
-    return lists.select(F.col("toxic").cast("double").alias("label"), as_vector("places", "values").alias("features"))
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, SLICE_LENGTH):
+            rows, found = ngram_buckets(chunk["text"], sizes, only=buckets)
+            places, bounds = np.searchsorted(buckets, found).astype(np.int32), arrays.bounds_by(rows, len(chunk))
+            kinds, lengths = np.full(len(chunk), SPARSE_KIND, np.int8), np.full(len(chunk), len(buckets), np.int32)
+            fields = kinds, lengths, arrays.lists(places, bounds), arrays.lists(ratios[places], bounds)
+            vectors = pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+            yield pa.record_batch([chunk["toxic"], vectors], schema.names).cast(layout)
+
+    return checkpointed(examples.mapInArrow(vectorise, schema))
 
 
 def fit_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:

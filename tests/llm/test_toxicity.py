@@ -68,9 +68,10 @@ def test_ratios_weights_and_scores_equal_a_dense_version(spark, examples, model)
     observed = np.array([having, np.bincount(toxic)[:, None] - having])
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / len(texts)
     evidence = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    telling = evidence >= training.min_evidence
+    ratios = np.log(shares[1] / shares[0])
+    telling = (evidence >= training.min_evidence) & (abs(ratios) >= training.min_ratio)
     assert model.buckets.tolist() == buckets[telling].tolist()
-    assert model.ratios == pytest.approx(np.log(shares[1] / shares[0])[telling])
+    assert model.ratios == pytest.approx(ratios[telling])
 
     features = np.column_stack([present[:, telling] * model.ratios, np.ones(len(texts))])
     weights, penalty = np.zeros(features.shape[1]), np.diag([training.penalty] * telling.sum() + [0])
