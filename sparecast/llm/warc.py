@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm import web_pages
-from sparecast.llm.corpus import CHUNK_BYTES, annotate
+from sparecast.llm.corpus import CHUNK_BYTES, batch_of, chunks
 from sparecast.session import apply_defaults
 
 VERSION = "WARC/1.1"
@@ -30,7 +30,7 @@ PIECE_BORDER = "\nWARC/"
 RADIX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.I | re.M)
-PAGE = "page struct<outcome: string, text: string, title: string, links: array<string>>"
+PAGE = "struct<outcome: string, text: string, title: string, links: array<string>, segment: int, total_bytes: long>"
 
 
 def labelled_digest(sha1: Column) -> Column:
@@ -121,16 +121,18 @@ def write_archives(records: DataFrame, path: str) -> None:
 
 
 def _head(message: str) -> Column:
-    return F.substring_index(F.col(message).cast("string"), BLANK_LINE, 1)
+    """A message up to the line feed before its first blank line. Some servers end lines without a carriage return."""
+    return F.substring_index(F.substring_index(F.col(message).cast("string"), "\n\r\n", 1), "\n\n", 1)
 
 
 def _body(message: str, head: str, length: Column) -> Column:
-    length = F.coalesce(length, F.octet_length(message))
-    return F.substring(message, F.octet_length(head) + len(BLANK_LINE) + 1, length)
+    blank_line = F.octet_length(head) + 2
+    start = blank_line + F.when(F.substring(message, blank_line, 1) == F.lit(b"\r"), 2).otherwise(1)
+    return F.substring(message, start, F.coalesce(length, F.octet_length(message)))
 
 
 def _unfolded(head: str) -> Column:
-    return F.regexp_replace(F.make_valid_utf8(head), "\r\n[ \t]+", " ")
+    return F.regexp_replace(F.rtrim(F.make_valid_utf8(head), F.lit("\r")), "\r?\n[ \t]+", " ")
 
 
 def _field(head: str, name: str) -> Column:
@@ -164,7 +166,7 @@ def _responses(records: DataFrame) -> DataFrame:
 
 
 def _converted(responses: DataFrame) -> DataFrame:
-    """Replace each payload by its `PAGE`."""
+    """Replace each payload by a row for each segment of its `page`."""
     inputs = ("payload", "content_type", "codings", "target_uri")
     codings = F.concat_ws(",", _field("http_head", "Content-Encoding"), _field("http_head", "Transfer-Encoding"))
     responses = responses.withColumns(
@@ -181,10 +183,25 @@ def _converted(responses: DataFrame) -> DataFrame:
         }
     )
 
-    def pages(chunk: pa.RecordBatch) -> list[list[dict]]:
-        return [list(map(web_pages.convert, *(chunk[name].to_pylist() for name in inputs)))]
+    kept, build = responses.drop("payload", "codings").schema, batch_of(f"page {PAGE}")
 
-    return annotate(responses, pages, PAGE, drops=["payload", "codings"], by="payload")
+    def with_pages(chunk: pa.RecordBatch, rows: list[int], pages: list[dict]) -> pa.RecordBatch:
+        return chunk.select(kept.names).take(pa.array(rows, pa.int64())).append_column("page", build(pages)["page"])
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, by="payload"):
+            rows, pages, length = [], [], 0
+            for row, segments in enumerate(map(web_pages.convert, *(chunk[name].to_pylist() for name in inputs))):
+                for page in segments:
+                    rows.append(row)
+                    pages.append(page)
+                    length += len(page.get("text", ""))
+                    if length > CHUNK_BYTES:
+                        yield with_pages(chunk, rows, pages)
+                        rows, pages, length = [], [], 0
+            yield with_pages(chunk, rows, pages)
+
+    return responses.mapInArrow(convert, f"{kept.toNullable().toDDL()}, page {PAGE}")
 
 
 def _is_intact(part: str) -> Column:
@@ -202,7 +219,7 @@ def _metadata() -> Column:
     return F.to_json(
         F.struct(
             _fields("warc_head").alias("warc_headers"),
-            F.substring_index("http_head", LINE_END, 1).alias("http_status_line"),
+            F.regexp_extract("http_head", "[^\r\n]*", 0).alias("http_status_line"),
             _fields("http_head").alias("http_headers"),
             digests("block"),
             digests("payload"),
@@ -221,13 +238,14 @@ def derive(records: DataFrame) -> DataFrame:
     The conversion holds the visible text. The metadata is JSON with all WARC and HTTP headers of the response, its
     stated and recomputed digests, and the page's title and links. Both refer to the response by its ID, and the
     metadata also names the conversion. The result has `record_type`, `record_id`, `refers_to`, `concurrent_to`,
-    `target_uri`, `date`, `source_payload_digest`, `source_intact`, `outcome`, `block_digest`, `content_length` and
-    the whole `record`.
-
-    Null and empty records and those of other types give nothing. A header that a response lacks is null, and left
-    out of the derived records. An empty page gives an empty conversion, and a page of any length is converted whole.
-    A payload that is not text or cannot be unpacked gives metadata only. A repeated response gives the same
-    records again, with the same IDs. Other columns are ignored.
+    `target_uri`, `date`, `source_payload_digest`, `source_intact`, `outcome`, `segment_number`, `block_digest`,
+    `content_length` and the whole `record`.
+
+    A text of any length is converted whole: beyond `web_pages.SEGMENT_LENGTH` it goes on in `continuation` records,
+    of which only the last has an `outcome`. Null and empty records and those of other types give nothing. A header
+    that a response lacks is null, and left out of the derived records. An empty page gives an empty conversion. A
+    payload that is not text, or breaks off within its first segment, gives metadata only. A repeated response gives
+    the same records again, with the same IDs, and nothing is ranked that could tie. Other columns are ignored.
     """
     apply_defaults(records.sparkSession)
     identity = F.coalesce("refers_to", "warc_head"), F.col("block_sha1")
@@ -239,15 +257,26 @@ def derive(records: DataFrame) -> DataFrame:
         }
     )
 
-    def derivative(kind: str, own_id: Column, partner: Column, media_type: str, block: Column) -> Column:
-        values = F.lit(kind), own_id, partner, F.lit(media_type), block
-        names = "record_type", "record_id", "concurrent_to", "media_type", "block"
-        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
-
-    metadata_id, conversion_id = record_id(F.lit("metadata"), *identity), F.col("conversion_id")
+    page, conversion_id = F.col("page"), F.col("conversion_id")
+    is_continuation = page.segment > 1
+    metadata = {
+        "record_type": F.lit("metadata"),
+        "record_id": record_id(F.lit("metadata"), *identity),
+        "concurrent_to": conversion_id,
+        "media_type": F.lit("application/json"),
+        "block": F.when(page.outcome.isNotNull(), _metadata()),
+    }
+    text = {
+        "record_type": F.when(is_continuation, "continuation").otherwise("conversion"),
+        "record_id": F.when(is_continuation, record_id(conversion_id, page.segment)).otherwise(conversion_id),
+        "media_type": F.when(is_continuation, None).otherwise("text/plain; charset=utf-8"),
+        "block": page.text,
+        "segment_number": page.segment,
+        "segment_origin": F.when(is_continuation, conversion_id),
+        "total_bytes": page.total_bytes,
+    }
     derivatives = F.array(
-        derivative("metadata", metadata_id, conversion_id, "application/json", _metadata()),
-        derivative("conversion", conversion_id, F.lit(None), "text/plain; charset=utf-8", F.col("page.text")),
+        *(F.struct(*(own.get(name, F.lit(None)).alias(name) for name in metadata | text)) for own in (metadata, text))
     )
     source = "target_uri", "date", "source_payload_digest", "source_intact"
     rows = responses.select("refers_to", *source, "page.outcome", F.inline(derivatives))
@@ -261,6 +290,9 @@ def derive(records: DataFrame) -> DataFrame:
         "WARC-Target-URI": "target_uri",
         "WARC-Date": "date",
         "WARC-Block-Digest": "block_digest",
+        "WARC-Segment-Number": "segment_number",
+        "WARC-Segment-Origin-ID": "segment_origin",
+        "WARC-Segment-Total-Length": "total_bytes",
         "Content-Type": "media_type",
     }
     return rows.select(
@@ -270,6 +302,7 @@ def derive(records: DataFrame) -> DataFrame:
         "concurrent_to",
         *source,
         "outcome",
+        "segment_number",
         "block_digest",
         F.octet_length("block").cast("long").alias("content_length"),
         record_text({name: F.col(column) for name, column in fields.items()}, F.col("block")).alias("record"),

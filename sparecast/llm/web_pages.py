@@ -1,20 +1,29 @@
-"""The visible text, title and links in the payload of one HTTP response."""
+"""The visible text, title and links in the payload of one HTTP response.
+
+A payload is unpacked, decoded and read piece by piece, so it may unpack to any size. Only a single tag, the title and
+the list of links are held whole.
+"""
 
 import codecs
 import html
 import re
 import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from urllib.parse import urljoin
 
 import zstandard
 
-# A payload that unpacks to more than this is taken for an attack and reported as undecodable.
-MAX_UNPACKED_BYTES = 128 * 2**20
+# How much is decoded and read at a time.
+PIECE_BYTES = 2**20
+
+# A text that is longer than this many characters is given in segments of this length.
+SEGMENT_LENGTH = 8 * 2**20
 
-# So many bytes of Zstandard unpack to at most 32 MiB, which is how far a payload can get beyond the limit.
-ZSTD_STEP_BYTES = 1024
+# How many packed bytes are unpacked at a time. They give at most 4 MiB with deflate, and 32 MiB with Zstandard.
+DEFLATE_STEP_BYTES, ZSTD_STEP_BYTES = 4096, 1024
 
-BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
 # Charsets that pages name, and the wider ones that browsers read them as.
 WIDER_CHARSETS = {
@@ -24,18 +33,15 @@ WIDER_CHARSETS = {
     "gbk": "gb18030",
     "iso8859-1": "cp1252",
     "shift_jis": "cp932",
+    "utf-16": "utf-16-le",
+    "utf-32": "utf-32-le",
 }
 
-HTML_TYPES = ("", "text/html", "application/xhtml+xml")
+# Codecs of Python's that no browser has, some of which can give half a surrogate pair.
+NOT_CHARSETS = ("punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
 
-# Each pattern runs to the end of the page where its closing mark is missing, so broken markup takes linear time.
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
-TITLE = re.compile(r"<title\b[^>]*+>?(.*?)(?:</title\s*>|\Z)", re.I | re.S)
-TAG = re.compile(rf"<(/?[a-zA-Z][^\s/>]*+|[!?])({ATTRIBUTES})>?")
-HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
-CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
-CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+XHTML_TYPE = "application/xhtml+xml"
+HTML_TYPES = ("", "text/html", XHTML_TYPE)
 
 # The elements that a browser sets on lines of their own.
 BLOCKS = frozenset(
@@ -43,65 +49,159 @@ BLOCKS = frozenset(
     "main nav ol p pre section table td th tr ul".split()
 )
 
+# A tag runs to the end of the page where its closing mark is missing, so broken markup takes linear time.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+MARKUP = re.compile(rf"<(?:(!)(?=--)|(/?[a-zA-Z][^\s/>]*+|[!?])({ATTRIBUTES})(>)?)")
+HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
+CHARSET = re.compile(r"""(?:charset|encoding)\s*=\s*["']?([\w-]+)""", re.I)
+CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+
+# What ends a comment, and each element whose content is neither markup nor visible text.
+COMMENT = "!--"
+CLOSING_MARKS = {
+    COMMENT: re.compile("-->"),
+    **{name: re.compile(rf"(?=</{name}[\s/>])", re.I) for name in ("script", "style", "template", "title")},
+}
+
+# No closing mark or named character is longer, so this much of a piece waits for the next one.
+LOOKAHEAD = 40
+
+# Halves of surrogate pairs are in no decoded text. One stands for the text of other pieces while white space is
+# collapsed, and the others for the white space that `pre` keeps.
+OTHER_TEXT = "\ud800"
+KEPT_SPACE = {"\n": "\ud801", " ": "\ud802", "\t": "\ud803"}
+PROTECT_SPACE = str.maketrans(KEPT_SPACE | {"\r": None})
+
 
-def _unchunked(payload: bytes) -> bytes:
-    pieces, place = [], 0
+def _unchunked(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    payload, place = b"".join(pieces), 0
     while (header := CHUNK_SIZE.match(payload, place)) and (size := int(header[1], 16)):
         place = min(header.end() + size, len(payload))
-        pieces.append(payload[header.end() : place])
+        yield payload[header.end() : place]
     if not header:
         raise ValueError("the last chunk is missing")
-    return b"".join(pieces)
 
 
-def _inflated(payload: bytes) -> bytes:
-    """Unpack a gzip or zlib stream, or the bare deflate stream that some servers send instead."""
-    has_header = payload.startswith(b"\x1f\x8b") or int.from_bytes(payload[:1]) & 0x0F == zlib.DEFLATED
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
-    body = stream.decompress(payload, MAX_UNPACKED_BYTES)
-    if not stream.eof:
-        raise ValueError("the compressed stream is cut short or too large")
-    return body
+def _in_pieces(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The same bytes in pieces of `size`, but for the last."""
+    rest = b""
+    for piece in pieces:
+        rest += piece
+        end = len(rest) - len(rest) % size
+        yield from (rest[start : start + size] for start in range(0, end, size))
+        rest = rest[end:]
+    yield rest
+
+
+def _inflated(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Unpack gzip members or a zlib stream, or the bare deflate stream that some servers send instead."""
+    stream = None
+    for piece in _in_pieces(pieces, DEFLATE_STEP_BYTES):
+        while piece:
+            is_gzip = piece.startswith(b"\x1f")
+            if stream and stream.eof and not is_gzip:
+                return
+            if not stream or stream.eof:
+                has_header = is_gzip or piece[0] & 0x0F == zlib.DEFLATED
+                stream = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
+            yield stream.decompress(piece)
+            piece = stream.unused_data
+    if not (stream and stream.eof):
+        raise ValueError("the compressed stream is cut short")
 
 
-def _from_zstd(payload: bytes) -> bytes:
-    stream, body = zstandard.ZstdDecompressor().decompressobj(), bytearray()
-    for start in range(0, len(payload), ZSTD_STEP_BYTES):
-        piece = payload[start : start + ZSTD_STEP_BYTES]
-        while piece and len(body) <= MAX_UNPACKED_BYTES:
+def _from_zstd(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    stream = zstandard.ZstdDecompressor().decompressobj()
+    for piece in _in_pieces(pieces, ZSTD_STEP_BYTES):
+        while piece:
             if stream.eof:
                 stream = zstandard.ZstdDecompressor().decompressobj()
-            body += stream.decompress(piece)
+            yield stream.decompress(piece)
             piece = stream.unused_data
-    if not stream.eof or len(body) > MAX_UNPACKED_BYTES:
-        raise ValueError("the compressed stream is cut short or too large")
-    return bytes(body)
+    if not stream.eof:
+        raise ValueError("the compressed stream is cut short")
 
 
-def _unpacked(payload: bytes, codings: str) -> bytes:
+CODINGS = {
+    "chunked": _unchunked,
+    "deflate": _inflated,
+    "gzip": _inflated,
+    "identity": iter,
+    "x-gzip": _inflated,
+    "zstd": _from_zstd,
+}
+
+
+def _unpacked(payload: bytes, codings: str) -> Iterator[bytes]:
     """Undo content and transfer codings, which are listed in the order in which they were applied."""
+    pieces = [payload]
     for coding in reversed(re.findall(r"[\w-]+", codings.lower())):
-        if coding == "chunked":
-            payload = _unchunked(payload)
-        elif coding in ("gzip", "x-gzip", "deflate"):
-            payload = _inflated(payload)
-        elif coding == "zstd":
-            payload = _from_zstd(payload)
-        elif coding != "identity":
+        if coding not in CODINGS:
             raise ValueError(f"unknown coding {coding}")
-    return payload
+        pieces = CODINGS[coding](pieces)
+    return _in_pieces(pieces, PIECE_BYTES)
+
+
+def _tokens(pieces: Iterator[str], is_xml: bool) -> Iterator[list[tuple[str, str, str]]]:
+    """For each piece, a list of (name, attributes, following text) of its tags.
 
+    The name is empty for text that goes on from the piece before. The text of `title` is always given under that
+    name, and that of comments and the other `CLOSING_MARKS` never.
+    """
+    page, inside, upcoming = "", None, next(pieces)
+    while upcoming is not None:
+        page, upcoming = page + upcoming, next(filter(None, pieces), None)
+        settled = len(page) if upcoming is None else max(len(page) - LOOKAHEAD, 0)
+        tokens, place, name, attributes = [], 0, "", ""
+        while True:
+            if inside:
+                closing = CLOSING_MARKS[inside].search(page, place)
+                end = closing.end() if closing else max(settled, place)
+                tokens.append((inside, "", page[place:end] if inside == "title" else ""))
+                place, name = end, ""
+                if not closing:
+                    break
+                inside = None
+            tag = MARKUP.search(page, place)
+            if not tag or (upcoming is not None and not (tag[1] or tag[4])):
+                end = tag.start() if tag else max(settled, place)
+                if not tag and upcoming is not None and (entity := page.rfind("&", max(end - LOOKAHEAD, place))) >= 0:
+                    end = entity
+                tokens.append((name, attributes, page[place:end]))
+                place = end
+                break
+            tokens.append((name, attributes, page[place : tag.start()]))
+            name, attributes, place = COMMENT if tag[1] else tag[2].lower(), tag[3] or "", tag.end()
+            if name in CLOSING_MARKS and not (is_xml and attributes.endswith("/")):
+                inside = name
+        yield tokens
+        page = page[place:]
 
-def _decoded(body: bytes, content_type: str) -> str:
-    """The text by the charset that a byte-order mark names, or else the header, the page itself, or else UTF-8."""
-    marked = [charset for mark, charset in BYTE_ORDER_MARKS.items() if body.startswith(mark)]
-    for label in marked + CHARSET.findall(f"{content_type} {body[:1024].decode('latin-1')}"):
-        try:
-            charset = WIDER_CHARSETS.get(codecs.lookup(label).name, label)
-            return body.decode(charset, "replace").encode().decode("utf-8-sig")
-        except (LookupError, UnicodeError):
-            continue
-    return body.decode("utf-8-sig", "replace")
+
+def _declared_charsets(body: Callable[[], Iterator[bytes]], is_xml: bool) -> Iterator[str]:
+    for name, attributes, _ in chain.from_iterable(_tokens((piece.decode("latin-1") for piece in body()), is_xml)):
+        if name in ("meta", "?"):
+            # A page that can be read this far byte by byte is not in UTF-16, whatever it says.
+            yield from (label for label in CHARSET.findall(attributes) if not label.lower().startswith("utf-16"))
+
+
+def _known_charset(label: str) -> str | None:
+    try:
+        name = codecs.lookup(label).name
+        b"a".decode(name, "replace")
+    except (LookupError, UnicodeError):
+        return None
+    return None if name in NOT_CHARSETS else WIDER_CHARSETS.get(name, name)
+
+
+def _decoded(pieces: Iterator[bytes], labels: Iterable[str]) -> Iterator[str]:
+    """The text by the charset that a byte-order mark names, or else the first known of `labels`, or else UTF-8."""
+    first = next(pieces)
+    marked = (charset for mark, charset in BYTE_ORDER_MARKS.items() if first.startswith(mark))
+    charset = next(chain(marked, filter(None, map(_known_charset, labels))), "utf-8")
+    decoder = codecs.getincrementaldecoder(charset)("replace")
+    yield from map(decoder.decode, chain([first], pieces))
+    yield decoder.decode(b"", final=True)
 
 
 def _absolute(base: str, link: str) -> str:
@@ -111,28 +211,59 @@ def _absolute(base: str, link: str) -> str:
         return link
 
 
-def _read_html(page: str, url: str) -> dict:
-    page, title = UNSEEN.sub("", page), None
-    if found := TITLE.search(page):
-        page, title = page[: found.start()] + page[found.end() :], " ".join(html.unescape(found[1]).split())
-    first, *rest = TAG.split(page.replace("\n", " "))
-    pieces, links = [first], []
-    for name, attributes, following in zip(map(str.lower, rest[0::3]), rest[1::3], rest[2::3]):
-        pieces += "\n" if name.lstrip("/") in BLOCKS else "", following
-        if name == "a" and (link := HREF.search(attributes)):
-            links.append(_absolute(url, html.unescape(link[link.lastindex]).strip()))
-    lines = (" ".join(line.split()) for line in html.unescape("".join(pieces)).split("\n"))
-    return {"text": "\n".join(filter(None, lines)), "title": title, "links": links}
+def _visible_text(pieces: Iterable[list[tuple[str, str, str]]], url: str, description: dict) -> Iterator[str]:
+    """The text of each piece of `_tokens`. After the last, `description` has the page's `title` and `links`."""
+    title, has_title, links, n_open_pre, earlier = [], False, [], 0, ""
+    for tokens in pieces:
+        parts = [earlier]
+        for name, attributes, text in tokens:
+            if name == "title":
+                title += [] if has_title else [text]
+                continue
+            if name.lstrip("/") in BLOCKS:
+                parts.append("\n")
+                n_open_pre = max(n_open_pre + (name == "pre") - (name == "/pre"), 0)
+            elif name == "/title":
+                has_title = bool(title)
+            elif name == "a" and (link := HREF.search(attributes)):
+                links.append(_absolute(url, html.unescape(link[link.lastindex]).strip()))
+            if text:
+                text = html.unescape(text)
+                parts.append(text.translate(PROTECT_SPACE) if n_open_pre else text.replace("\n", " "))
+        lines = (" ".join(line.split()) for line in "".join([*parts, OTHER_TEXT]).split("\n"))
+        collapsed = "\n".join(filter(None, lines)).replace(OTHER_TEXT, "")
+        text = collapsed.rstrip(" \n")
+        earlier = OTHER_TEXT + collapsed[len(text) :] if text or earlier else ""
+        for space, stand_in in KEPT_SPACE.items():
+            text = text.replace(stand_in, space)
+        yield text
+    description.update(title=" ".join(html.unescape("".join(title)).split()) if title else None, links=links)
+
 
+def convert(payload: bytes | None, content_type: str | None, codings: str, url: str | None) -> Iterator[dict]:
+    """The segments of a payload's `text`, of which nearly every page has just one.
 
-def convert(payload: bytes | None, content_type: str | None, codings: str, url: str | None) -> dict:
-    """The `outcome` (`converted`, `not_text` or `undecodable`), with any `text`, `title` and `links`."""
+    The last also has the `outcome` (`converted`, `not_text` or `undecodable`), and any `title` and `links`. If there
+    are several, they are numbered from 1 in `segment`, and the last has their `total_bytes`.
+    """
     media_type = (content_type or "").partition(";")[0].strip().lower()
     if payload is None or media_type not in (*HTML_TYPES, "text/plain"):
-        return {"outcome": "not_text"}
+        yield {"outcome": "not_text"}
+        return
+    is_html, is_xml, labels = media_type in HTML_TYPES, media_type == XHTML_TYPE, CHARSET.findall(content_type or "")
+    if is_html:
+        labels = chain(labels, _declared_charsets(lambda: _unpacked(payload, codings), is_xml))
+    last, text, number, n_bytes = {"outcome": "converted"}, "", 1, 0
     try:
-        text = _decoded(_unpacked(payload, codings), content_type or "")
-        content = _read_html(text, url or "") if media_type in HTML_TYPES else {"text": text}
+        pieces = _decoded(_unpacked(payload, codings), labels)
+        for piece in _visible_text(_tokens(pieces, is_xml), url or "", last) if is_html else pieces:
+            text += piece
+            while len(text) > SEGMENT_LENGTH:
+                full, text = text[:SEGMENT_LENGTH], text[SEGMENT_LENGTH:]
+                yield {"text": full, "segment": number}
+                number, n_bytes = number + 1, n_bytes + len(full.encode())
     except (ValueError, zlib.error, zstandard.ZstdError):
-        return {"outcome": "undecodable"}
-    return {"outcome": "converted", **content}
+        last, text = {"outcome": "undecodable"}, text if number > 1 else None
+    if number > 1:
+        last.update(segment=number, total_bytes=n_bytes + len(text.encode()))
+    yield last if text is None else last | {"text": text}

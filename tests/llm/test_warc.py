@@ -5,10 +5,12 @@ import gzip
 import hashlib
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparecast.llm import warc, web_pages
 from tests.llm.made_up import with_clashing_columns
+from tests.llm.test_web_pages import PlainPage
 
 PAGE = (
     "<!DOCTYPE html><title>Caf&eacute; </title><script>var t='</p>';</script><!-- <a href=x> -->"
@@ -87,7 +89,44 @@ def test_every_odd_record_has_a_defined_outcome(spark):
 
 @pytest.mark.parametrize("opening", ["<", "<a ", "<!--", "<script", "<title", "<a b='", "<a href= ", "&#"])
 def test_markup_that_never_closes_is_read_in_one_pass(opening):
-    assert web_pages.convert((opening * 100_000).encode(), None, "", None)["outcome"] == "converted"
+    [page] = web_pages.convert((opening * 100_000).encode(), None, "", None)
+    assert page["outcome"] == "converted"
+
+
+def test_headers_may_end_in_bare_line_feeds(spark):
+    heads = (f"HTTP/1.0 200 OK\nContent-Type:\n text/plain{end}" for end in ("\n\n", "\r\n\n", "\n\r\n"))
+    records = [f"WARC/1.0\r\nWARC-Type: response\r\n\r\n{head}a\r\n\r\nb".encode() for head in heads]
+    blocks = [parsed(row.record)[1] for row in derived(spark, records).orderBy("record_type").collect()]
+    assert blocks[:3] == ["a\r\n\r\nb"] * 3
+    assert [json.loads(block)["http_status_line"] for block in blocks[3:]] == ["HTTP/1.0 200 OK"] * 3
+
+
+def test_a_very_long_text_goes_on_in_continuation_records(spark):
+    text = "é" + "long text " * (web_pages.SEGMENT_LENGTH // 5) + "the end"
+    record = response("long", gzip.compress(f"<p>{text}".encode()), "Content-Encoding: gzip")
+    metadata, *segments = (parsed(row.record) for row in derived(spark, [record]).orderBy("segment_number").collect())
+    assert "".join(block for _, block in segments) == text
+    first, *later = (fields for fields, _ in segments)
+    assert (first["WARC-Type"], first["WARC-Segment-Number"]) == ("conversion", "1")
+    assert metadata[0]["WARC-Concurrent-To"] == first["WARC-Record-ID"]
+    names = "Type", "Segment-Number", "Segment-Origin-ID", "Segment-Total-Length"
+    assert [tuple(fields.get(f"WARC-{name}") for name in names) for fields in later] == [
+        ("continuation", "2", first["WARC-Record-ID"], None),
+        ("continuation", "3", first["WARC-Record-ID"], str(len(text.encode()))),
+    ]
+
+
+def test_the_sample_pages_give_the_records_of_a_plain_parser(spark, larger_dir):
+    pages = {str(page["page_id"]): page["html"] for page in pq.read_table(f"{larger_dir}/pages.parquet").to_pylist()}
+    rows = derived(spark, [response(name, page.encode()) for name, page in pages.items()]).collect()
+    blocks = {(row.refers_to, row.record_type): parsed(row.record)[1] for row in rows}
+    assert len(rows) == len(blocks) == 2 * len(pages)
+    for name, page in pages.items():
+        expected = PlainPage(page, f"http://example.org/a/{name}")
+        description = json.loads(blocks[f"<urn:{name}>", "metadata"])
+        assert blocks[f"<urn:{name}>", "conversion"] == expected.text
+        assert (description.get("title"), description["links"]) == (expected.title, expected.links)
+        assert description["payload_digest"]["computed"] == sha1(page.encode())
 
 
 def test_archives_survive_being_read_derived_and_written(spark, tmp_path):

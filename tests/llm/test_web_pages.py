@@ -1,7 +1,11 @@
 """Charsets and codings of HTTP payloads. The pages, and the damage done to them, are made up for the tests."""
 
 import gzip
+import random
+import tracemalloc
 import zlib
+from html.parser import HTMLParser
+from urllib.parse import urljoin
 
 import pytest
 import zstandard
@@ -13,6 +17,7 @@ TEXT = prose(1, 5000)
 BODY = TEXT.encode()
 PACKED = {
     "gzip": ("gzip", gzip.compress(BODY)),
+    "two gzip members": ("gzip", gzip.compress(BODY[:9000]) + gzip.compress(BODY[9000:])),
     "zlib": ("deflate", zlib.compress(BODY)),
     "bare deflate": ("deflate", zlib.compress(BODY, wbits=-zlib.MAX_WBITS)),
     "zstd": ("zstd", zstandard.compress(BODY)),
@@ -20,13 +25,85 @@ PACKED = {
 }
 
 
+class PlainPage(HTMLParser):
+    """The text, title and links of a page without `pre`, by the standard library's parser."""
+
+    def __init__(self, page: str, url: str = ""):
+        super().__init__()
+        self.url, self.lines, self.title, self.links, self.hidden_by = url, [""], None, [], None
+        self.feed(page)
+        self.close()
+        self.text = "\n".join(" ".join(line.split()) for line in self.lines if line.strip())
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+        if tag in ("script", "style", "template", "title"):
+            self.hidden_by = tag
+        if tag == "a" and "href" in dict(attrs):
+            self.links.append(urljoin(self.url, dict(attrs)["href"].strip()))
+
+    def handle_endtag(self, tag):
+        if tag == self.hidden_by:
+            self.hidden_by = None
+        if tag in web_pages.BLOCKS:
+            self.lines.append("")
+
+    def handle_data(self, data):
+        if not self.hidden_by:
+            self.lines[-1] += data
+        elif self.hidden_by == "title" and self.title is None:
+            self.title = " ".join(data.split())
+
+
+def converted(payload: bytes, content_type: str = "text/html", codings: str = "") -> dict:
+    [page] = web_pages.convert(payload, content_type, codings, None)
+    return page
+
+
 @pytest.mark.parametrize(("coding", "payload"), PACKED.values(), ids=PACKED)
-def test_a_payload_is_unpacked_unless_it_is_cut_short_or_too_large(coding, payload, monkeypatch):
-    assert web_pages.convert(payload, "text/plain", coding, None)["text"] == TEXT
+def test_a_payload_of_any_size_is_unpacked_unless_it_is_cut_short(coding, payload, monkeypatch):
+    assert converted(payload, "text/plain", coding)["text"] == TEXT
     for damaged in (payload[:-9], b""):
-        assert web_pages.convert(damaged, "text/plain", coding, None) == {"outcome": "undecodable"}
-    monkeypatch.setattr(web_pages, "MAX_UNPACKED_BYTES", len(BODY) - 100)
-    assert web_pages.convert(payload, "text/plain", coding, None) == {"outcome": "undecodable"}
+        assert converted(damaged, "text/plain", coding) == {"outcome": "undecodable"}
+    monkeypatch.setattr(web_pages, "SEGMENT_LENGTH", 1000)
+    assert "".join(page["text"] for page in web_pages.convert(payload, "text/plain", coding, None)) == TEXT
+
+
+def test_a_payload_that_unpacks_to_160_mib_is_never_held_whole():
+    payload = gzip.compress(b"0123456789abcdef" * 2**20, 1) * 10
+    tracemalloc.start()
+    length = sum(len(page["text"]) for page in web_pages.convert(payload, "text/html", "gzip", None))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert length == 160 * 2**20 > 3 * peak
+
+
+@pytest.mark.parametrize("piece_bytes", [2**20, 47, 5])
+def test_pages_are_read_as_by_a_plain_parser_wherever_they_are_cut(monkeypatch, piece_bytes):
+    monkeypatch.setattr(web_pages, "PIECE_BYTES", piece_bytes)
+    parts = ["<p>", "</p>", "<br/>", "<b>", " ", "\n", "wörd", "漢字", "&amp;", "&hellip;", "&#x1F600;", "1 < 2"]
+    parts += ["<!-- <p> -->", "<script>a = '<p>' && b</script >", "<STYLE>p {}</STYLE>", "<style-guide>", "<title-bar>"]
+    parts += ["<title> A &lt; B </title>", "<a class='x>y' href=\"b?c&amp;d\">", "<!DOCTYPE html>", "x" * 50]
+    chance = random.Random(piece_bytes)
+    for _ in range(300):
+        page = "".join(chance.choices(parts, k=chance.randrange(40)))
+        found, expected = converted(page.encode()), PlainPage(page)
+        assert (found["text"], found["title"], found["links"]) == (expected.text, expected.title, expected.links)
+
+
+def test_only_xhtml_lets_a_script_close_itself():
+    page = b'<script src="a.js"/><p>rest of page</p>'
+    assert [converted(page, kind)["text"] for kind in (web_pages.XHTML_TYPE, "text/html")] == ["rest of page", ""]
+
+
+def test_preformatted_text_keeps_its_lines_and_indents():
+    assert converted(b"a\nb<pre>if x:\r\n  <b>y</b>\n\n\tz</pre>c\nd")["text"] == "a b\nif x:\n  y\n\n\tz\nc d"
+
+
+@pytest.mark.parametrize("declaration", ['<meta charset="windows-1251">', '<?xml version="1.0" encoding="cp1251"?>'])
+def test_a_page_may_name_its_charset_at_any_distance(declaration):
+    page = f"<!-- <meta charset=utf-8> {'long ' * 500_000}-->{declaration}<p>Привет"
+    assert converted(page.encode("cp1251"))["text"] == "Привет"
 
 
 @pytest.mark.parametrize(
@@ -38,8 +115,10 @@ def test_a_payload_is_unpacked_unless_it_is_cut_short_or_too_large(coding, paylo
         ("café", "utf-16", "utf-8"),
         ("café", "utf-8-sig", "latin1"),
         ("café", "utf-8", "no-such-charset"),
+        ("café", "utf-8", "base64"),
+        ("\\ud800", "utf-8", "unicode-escape"),
     ],
 )
 def test_a_page_is_read_as_a_browser_reads_it(text, written_in, label):
     page = f"<p>{text}</p>".encode(written_in)
-    assert web_pages.convert(page, f"text/html; charset={label}", "", None)["text"] == text
+    assert converted(page, f"text/html; charset={label}")["text"] == text
