@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical form, with DataFrame functions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, comment marks, list
-numbers, copyright lines, the holder's name and equivalent spellings make no difference, and any other change of
-wording does.
+numbers, copyright statements, the name of their holder and equivalent spellings make no difference, and any other
+change of wording does.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm.corpus import texts_of
-from sparecast.operators.joins import lookup_table
-from sparecast.session import single_row
+from sparecast.operators.joins import broadcast_if_small
+from sparecast.session import materialize, single_row
 
 TEXT_FOLDER = Path(__file__).parent / "licence_texts"
 
@@ -49,7 +49,9 @@ EQUIVALENT_SPELLINGS = {
 
 # The words between which the short licences name their holder, in canonical form.
 HOLDER_PLACES = {"neitherthenameof": "northenamesof", "softwareisprovidedby": "asis", "innoeventshall": "beliable"}
-MAX_HOLDER_LENGTH = 80
+
+# What the published texts have in those places.
+HOLDER_WORDS = ("and", "authors?", "contributors?", "copyright", "holders?", "its", "or", "regents", "the")
 
 # Wordings that a short licence is also published with.
 ALTERNATIVE_WORDINGS = {
@@ -96,36 +98,74 @@ NOTICE_SUBJECTS = ("", "This work is", "This file is", "This project is", "This
 NOTICE_VERBS = ("licensed under", "released under", "distributed under", "available under")
 NOTICE_ARTICLES = ("", "the", "a")
 
+# A full stop does not end a copyright statement after these words, or before these.
+TITLES = ("dr", "mr", "mrs", "ms", "prof", "st")
+NAME_SEQUELS = ("and", "co", "corp", "et al", "gmbh", "inc", "kg", "llc", "ltd", "or its")
+
 RESERVED_ID, RESERVED_NOTICE = "LicenseRef-All-Rights-Reserved", "allrightsreserved"
 
-# Patterns for the start of a line of lower-case text. A copyright line needs a sign, a year or a paragraph of its own,
-# so a wrapped sentence is not taken for one.
+# Patterns for the start of a line of lower-case text. A copyright statement needs a sign, a year or a paragraph of its
+# own, so a wrapped sentence is not taken for one. It ends with its sentence, or where a notice begins.
 LEADING_MARKS = r"[^\p{L}\p{N}\n©(]*+"
-COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:©|\(c\)|\d{4}|[<\[{](?:year|yyyy))|©|\(c\) *+\d{4}).*"
-COPYRIGHT_PARAGRAPH = r"(?<![^\r\n]\r?\n)[ \t]*+copyright[ \t:]++(?!holder|owner|notice|law).*+(?=\n[ \t\r]*+\n)"
+COPYRIGHT_MARK = r"copyright[ \t:]*+(?:©|\(c\)|\d{4}|[<\[{](?:year|yyyy))|©|\(c\) *+\d{4}"
+COPYRIGHT_PARAGRAPH = r"(?<![^\r\n]\r?\n)[ \t]*+copyright[ \t:]++(?!holder|owner|notice|law)(?=.*+\n[ \t\r]*+\n)"
+SENTENCE_END = (
+    rf"(?<![^\p{{L}}](?:\p{{L}}|{'|'.join(TITLES)}))[.;!][ \t]++"
+    rf"(?!(?:{'|'.join(NAME_SEQUELS)})\b|[&<\d]|\(?(?:http|\S{{1,64}}@)|{COPYRIGHT_MARK})"
+)
+STATEMENT_REST = f"(?:(?!{SENTENCE_END}|all rights reserved|spdx-|{'|'.join(NOTICE_VERBS)}).)*+"
+COPYRIGHT_STATEMENT = f"(?:{COPYRIGHT_PARAGRAPH}|{LEADING_MARKS}(?:{COPYRIGHT_MARK})){STATEMENT_REST}"
 LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]+\S)"
 NOT_WORDING = r"[^a-z\p{L}\p{N}\n]++"
 
 
-def canonical_lines(text: Column) -> Column:
-    """A text reduced to its wording, in letters and digits, with its line breaks still in place."""
-    ignored = f"(?md)^(?:{COPYRIGHT_PARAGRAPH}|{LEADING_MARKS}(?:{COPYRIGHT_LINE}|{LIST_NUMBER}))"
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), ignored, "")
+def _wording(text: Column) -> Column:
     text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), NOT_WORDING, "")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
     return F.regexp_replace(text, r"copyright(\n?)owner", "copyright$1holder")
 
 
-def wording_digest(lines: Column) -> Column:
-    """The SHA-256 of `canonical_lines`, however they are wrapped. A reservation of rights counts only by itself."""
+def canonical_lines(text: Column) -> Column:
+    """A text reduced to its wording, in letters and digits, with its line breaks still in place."""
+    ignored = f"(?md)^(?:{COPYRIGHT_STATEMENT}|{LEADING_MARKS}{LIST_NUMBER})"
+    return _wording(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), ignored, ""))
+
+
+def copyright_holders(text: Column) -> Column:
+    """The wording of a text's copyright statements, one on each line."""
+    statements = F.regexp_extract_all(F.lower(text), F.lit(f"(?md)^{COPYRIGHT_STATEMENT}"), 0)
+    return _wording(F.array_join(statements, "\n"))
+
+
+def _has_any(wording: Column, phrases: Iterable[str]) -> Column:
+    return reduce(or_, map(wording.contains, phrases))
+
+
+def wording_digest(lines: Column, holders: Column) -> Column:
+    """The SHA-256 of `canonical_lines`, however they are wrapped. A reservation of rights counts only by itself.
+
+    What stands in one of the `HOLDER_PLACES` is left out only if it is `HOLDER_WORDS` around a name from `holders`.
+    """
     wording = unnamed = F.replace(lines, F.lit("\n"))
+    published = f"(?:{'|'.join(HOLDER_WORDS)}){{0,9}}"
     for before, after in HOLDER_PLACES.items():
-        unnamed = F.regexp_replace(unnamed, f"{before}.{{1,{MAX_HOLDER_LENGTH}}}?{after}", before + after)
+        pattern = f"^(?>.*?{before})({published}+(.*?){published}){after}"
+        named, name = (F.regexp_extract(wording, pattern, group) for group in (1, 2))
+        place = F.concat(F.lit(before), F.when(holders.contains(name), named).otherwise(""), F.lit(after))
+        unnamed = F.replace(unnamed, place, F.lit(before + after))
     reduced = F.regexp_replace(unnamed, f"{RESERVED_NOTICE}(?:(?=.)|(?<=.{RESERVED_NOTICE}))", "")
     # Hardly any passage has these words, and looking for them costs far less than trying the patterns.
-    may_change = reduce(or_, map(wording.contains, (*HOLDER_PLACES, RESERVED_NOTICE)))
-    return F.sha2(F.when(may_change, reduced).otherwise(wording), 256)
+    return F.sha2(F.when(_has_any(wording, (*HOLDER_PLACES, RESERVED_NOTICE)), reduced).otherwise(wording), 256)
+
+
+def _canonical(rows: DataFrame) -> DataFrame:
+    """Replace each `text` by its canonical `lines` and, where these have a place for them, its `holders`."""
+    # Exploding a list of one keeps Spark from repeating a costly expression wherever its result is used.
+    rows = rows.withColumn("lines", F.array(canonical_lines(F.col("text"))))
+    rows = rows.withColumn("lines", F.explode_outer("lines"))
+    has_place = _has_any(F.replace("lines", F.lit("\n")), HOLDER_PLACES)
+    return rows.withColumn("holders", F.when(has_place, copyright_holders(F.col("text")))).drop("text")
 
 
 def _table(spark: SparkSession, rows: Iterable[tuple[str, str]], column: str) -> DataFrame:
@@ -166,10 +206,11 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     given = F.col("digest").cast("string") if "digest" in catalogue.columns else F.lit(None)
-    digest = F.when(F.col("text").isNull(), given).otherwise(wording_digest(canonical_lines(F.col("text"))))
-    entries = catalogue.select("licence_id", digest.alias("digest"))
+    entries = _canonical(catalogue.select("licence_id", "text", F.when(F.col("text").isNull(), given).alias("given")))
+    digest = F.coalesce("given", wording_digest(F.col("lines"), F.col("holders")))
+    entries = entries.select("licence_id", digest.alias("digest"))
     usable = F.col("licence_id").isNotNull() & (F.col("digest") != F.sha2(F.lit(""), 256))
-    return lookup_table(entries.where(usable).distinct(), "licence-digests")
+    return broadcast_if_small(materialize(entries.distinct(), "licence-digests").where(usable))
 
 
 def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -187,15 +228,10 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     known = _known_digests(standard_licences(documents.sparkSession) if catalogue is None else catalogue)
     lines = F.col("lines")
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
-    # Exploding a list of one keeps Spark from repeating the costly expression wherever its result is used.
-    canonical = texts_of(documents).select(
-        "doc_id", F.xxhash64("text").alias("version"), F.array(canonical_lines(F.col("text"))).alias("lines")
-    )
-    canonical = canonical.withColumn("lines", F.explode_outer(lines))
+    canonical = _canonical(texts_of(documents).withColumn("version", F.xxhash64("text")))
     units = F.posexplode(F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))).alias("place", "unit")
-    digests = canonical.select("doc_id", "version", units).select(
-        "doc_id", "version", (F.col("place") == 0).alias("entire"), wording_digest(F.col("unit")).alias("digest")
-    )
+    digest = wording_digest(F.col("unit"), F.col("holders")).alias("digest")
+    digests = canonical.select("*", units).select("doc_id", "version", (F.col("place") == 0).alias("entire"), digest)
     matches = digests.join(known, "digest", "left").where(F.col("entire") | F.col("licence_id").isNotNull())
     found = matches.groupBy("doc_id", "version").agg(
         F.min(F.when(F.col("entire"), F.col("digest"))).alias("canonical_sha256"),
@@ -203,4 +239,6 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
         F.sort_array(F.collect_set("licence_id")).alias("licence_ids"),
     )
     scope = F.when(F.col("licence_id").isNotNull(), "text").when(F.size("licence_ids") > 0, "passage")
-    return found.drop("version").withColumn("scope", scope)
+    # Within a licence, a reservation of rights belongs to the copyright statement.
+    listed = F.when(F.col("licence_id") != RESERVED_ID, F.array_remove("licence_ids", RESERVED_ID))
+    return found.drop("version").withColumns({"licence_ids": F.coalesce(listed, "licence_ids"), "scope": scope})
