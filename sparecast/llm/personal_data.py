@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparecast.functions.numbers import or_zero
 from sparecast.llm.corpus import texts_of
 from sparecast.operators.joins import broadcast_if_small, lookup_table
 from sparecast.session import materialize
@@ -26,6 +27,9 @@ HINT_PATTERN = r"[@+0-9](?:(?<=@)|(?<=\+)[0-9]|\.[0-9]++\.[0-9]|(?:[ -]?[0-9]){1
 # Where a match is, in code points for the findings and in bytes for cutting the text.
 PLACES = ("start", "end", "byte_start", "byte_end")
 
+# A text with more entities than this is a list, whose terms are not paired with them one by one.
+MAX_PAIRED_ENTITIES = 8
+
 FINDINGS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -72,13 +76,11 @@ class Disclosure:
     A term occurs with an entity if one text has both, however far apart. From a disclosed share of `generalise_at`
     the term gives way to its class, and from `remove_at` it is removed, in every text that mentions the entity.
 
-    A single text cannot tell a rare name from its other rare words, so a pair that no second text has counts if the
-    term is among the `context_terms` before or after a mention. Raising `min_texts` spares the pairs that fewer
-    different texts have.
+    A single text cannot tell a name from its other rare words, all of which would seem to disclose everything. A pair
+    therefore counts only if `min_texts` different texts have it.
     """
 
-    context_terms: int = 20
-    min_texts: int = 1
+    min_texts: int = 2
     generalise_at: float = 0.85
     remove_at: float = 1.0
 
@@ -126,7 +128,7 @@ def _terms(text: Column) -> Column:
 
 
 def _split_at_mentions(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The texts that have mentions, with the `entities` of these in order and the `pieces` of the text.
+    """The texts that have mentions, with their distinct `entities` and the `pieces` of the text.
 
     Every piece but the last ends with a mention, turned into blanks. Mentions are ASCII, so no place shifts.
     """
@@ -146,9 +148,10 @@ def _split_at_mentions(texts: DataFrame, mentions: DataFrame) -> DataFrame:
         return F.array_append(F.transform("cuts", piece), F.substr(data, F.col("last_end") + 1).cast("string"))
 
     pieces = F.transform(F.array(F.col("text").cast("binary")), split)[0]
-    return texts.join(lookup_table(cuts, "cuts"), "text_key").select(
-        "text_key", "copies", "text", F.col("cuts.entity").alias("entities"), pieces.alias("pieces")
+    cut_texts = texts.join(lookup_table(cuts, "cuts"), "text_key").select(
+        "text_key", "copies", "text", F.array_distinct("cuts.entity").alias("entities"), pieces.alias("pieces")
     )
+    return cut_texts.withColumn("is_list", F.size("entities") > MAX_PAIRED_ENTITIES)
 
 
 def _free_terms() -> Column:
@@ -156,20 +159,48 @@ def _free_terms() -> Column:
     return F.transform(_terms(F.array_join("pieces", "")), lambda term: F.lower(term))
 
 
-def _held_terms(split: DataFrame) -> DataFrame:
-    """Each `term` of each split text once, be it within a mention or outside."""
-    terms = F.array_union(_terms(F.lower("text")), _free_terms())
-    return split.select("text_key", "copies", F.explode(terms).alias("term"))
+def _held_terms() -> Column:
+    """Each term of a split text once, be it within a mention or outside."""
+    return F.array_union(_terms(F.lower("text")), _free_terms())
+
+
+def _list_mark() -> Column:
+    """A hash of a text that is a list. The exclusive or of some of these stands for that set of lists."""
+    return F.when(F.col("is_list"), F.xxhash64("text_key"))
+
+
+def _recurring_terms(corpus: DataFrame, split: DataFrame, min_texts: int) -> DataFrame:
+    """Each `term` that `min_texts` split texts have, with its documents `n_term` and its set of `term_lists`.
+
+    A term that only ever stands within mentions is masked with them, and so is left out.
+    """
+    terms, free = _terms(F.lower("text")), _free_terms()
+
+    def uses(rows: DataFrame, found: Column, **counts: Column) -> DataFrame:
+        return rows.select(F.explode(found).alias("term"), *(count.alias(name) for name, count in counts.items()))
+
+    in_split = {"n_texts": F.lit(1), "mark": _list_mark()}
+    parts = (
+        uses(corpus, F.array_distinct(terms), n_term=F.lit(1)),
+        uses(split, F.array_except(terms, free), **in_split),
+        uses(split, F.array_intersect(terms, free), **in_split, is_free=F.lit(True)),
+        # A word that touches a mention is a term of its own only once the text is split.
+        uses(split, F.array_except(free, terms), **in_split, is_free=F.lit(True), n_term=F.col("copies")),
+    )
+    by_term = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts).groupBy("term")
+    is_wanted = (F.sum("n_texts") >= min_texts) & F.some("is_free")
+    counts = by_term.agg(F.sum("n_term"), F.bit_xor("mark"), is_wanted).toDF("term", "n_term", "term_lists", "wanted")
+    return counts.where("wanted").drop("wanted")
 
 
-def _term_frequencies(corpus: DataFrame, split: DataFrame) -> DataFrame:
-    """For each `term` of the split texts, how many of them have it (`n_texts`), and how many documents (`n_term`)."""
-    terms = _terms(F.lower("text"))
-    uses = corpus.select(F.explode(F.array_distinct(terms)), F.lit(1), F.lit(0))
-    # A word that touches a mention is a term of its own only once the text is split.
-    uses = uses.union(split.select(F.explode(F.array_except(_free_terms(), terms)), "copies", F.lit(0)))
-    uses = uses.union(_held_terms(split).select("term", F.lit(0), F.lit(1))).toDF("term", "n_term", "n_texts")
-    return uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_term", "n_texts"))).where("n_texts > 0")
+def _recurring_mentions(split: DataFrame, min_texts: int) -> DataFrame:
+    """Each text with each `entity` that `min_texts` have, that one's documents `n_entity` and its `entity_lists`."""
+    named = split.select("text_key", "copies", "is_list", F.explode("entities").alias("entity"))
+    entities = named.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.bit_xor(_list_mark()).alias("entity_lists"), F.count("*").alias("n_texts")
+    )
+    recurring = lookup_table(entities.where(F.col("n_texts") >= min_texts).drop("n_texts"), "entities")
+    return materialize(named.join(recurring, "entity").drop("copies"), "recurring-mentions")
 
 
 def _disclosed(n_documents: int, n_both: str, n_entity: str = "n_entity") -> Column:
@@ -178,45 +209,52 @@ def _disclosed(n_documents: int, n_both: str, n_entity: str = "n_entity") -> Col
     return 1 - F.try_divide(F.log(F.col("n_term") / F.col(n_both)), F.log(n_documents / F.col(n_entity)))
 
 
-def _recurring_risks(
-    split: DataFrame, entities: DataFrame, frequencies: DataFrame, n_documents: int, settings: Disclosure
-) -> DataFrame:
-    """`text_key`, `term` and the `disclosed` share for the disclosing pairs that several texts have, anywhere."""
-    recurs = F.col("n_texts") >= max(settings.min_texts, 2)
-    # Entities of the very same texts are disclosed alike, so one stands for all of a repeated list of addresses.
-    distinct = entities.where(recurs).groupBy("texts_hash", "n_entity").agg(F.min("entity").alias("entity"))
-    named = split.select("text_key", F.explode(F.array_distinct("entities")).alias("entity"))
-    named = lookup_table(named.join(lookup_table(distinct, "recurring-entities"), "entity"), "recurring-mentions")
-    terms = _held_terms(split).join(broadcast_if_small(frequencies.where(recurs).drop("n_texts")), "term")
-    # A term that would fall short even if it were in all of the entity's documents need not be counted.
-    sightings = terms.join(named, "text_key").where(_disclosed(n_documents, "n_entity") >= settings.generalise_at)
-    sightings = materialize(sightings, "sightings")
-    pairs = sightings.groupBy("entity", "term", "n_entity", "n_term")
-    pairs = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")).where(recurs)
-    risks = pairs.select("entity", "term", _disclosed(n_documents, "n_both").alias("disclosed"))
-    risks = lookup_table(risks.where(F.col("disclosed") >= settings.generalise_at), "risks")
-    return sightings.join(risks, ["entity", "term"]).select("text_key", "term", "disclosed")
-
-
-def _nearby_risks(
-    split: DataFrame, entities: DataFrame, frequencies: DataFrame, n_documents: int, settings: Disclosure
+def _may_disclose(n_documents: int, settings: Disclosure) -> Column:
+    """Whether a term would disclose an entity if it were in all of that entity's documents."""
+    return _disclosed(n_documents, "n_entity") >= settings.generalise_at
+
+
+def _suspect_terms(
+    split: DataFrame, named: DataFrame, terms: DataFrame, n_documents: int, settings: Disclosure
 ) -> DataFrame:
-    """`text_key`, `term` and the `disclosed` share for the terms that disclose a nearby entity by that text alone."""
-    # Mentions get even places and the terms between them odd ones.
-    lengths = F.transform("pieces", lambda piece: F.size(_terms(piece))).alias("n_terms")
-    named = split.select("text_key", F.posexplode(F.arrays_zip("entities", lengths)).alias("number", "piece"))
-    place = 2 * F.sum("piece.n_terms").over(Window.partitionBy("text_key").orderBy("number"))
-    named = named.select("text_key", F.col("piece.entities").alias("entity"), place.alias("place")).dropna()
-    named = named.join(broadcast_if_small(entities.select("entity", "n_entity")), "entity")
-    named = named.groupBy("text_key", "place").agg(F.min("n_entity").alias("n_entity"))
-    uses = split.select("text_key", "copies", F.posexplode(_free_terms()).alias("place", "term"))
-    uses = uses.withColumn("place", 2 * F.col("place") + 1).join(broadcast_if_small(frequencies), "term")
-    uses = uses.where(_disclosed(n_documents, "copies", n_entity="copies") >= settings.generalise_at)
-    reach = 2 * settings.context_terms
-    rarest = F.min("n_entity").over(Window.partitionBy("text_key").orderBy("place").rangeBetween(-reach, reach))
-    uses = uses.unionByName(named, allowMissingColumns=True).withColumn("n_entity", rarest)
-    risks = uses.select("text_key", "term", _disclosed(n_documents, "copies").alias("disclosed"))
-    return risks.where(F.col("disclosed") >= settings.generalise_at)
+    """Each text with those of its recurring `terms` that may disclose its commonest entity, and so any at all."""
+    commonest = named.where(F.col("n_entity") < n_documents).groupBy("text_key")
+    held = split.join(broadcast_if_small(commonest.agg(F.max("n_entity").alias("n_entity"))), "text_key")
+    held = held.select("text_key", "copies", "is_list", "n_entity", F.explode(_held_terms()).alias("term"))
+    held = held.join(lookup_table(terms, "recurring-terms"), "term")
+    return materialize(held.where(_may_disclose(n_documents, settings)).drop("n_entity"), "suspect-terms")
+
+
+def _risks(held: DataFrame, named: DataFrame, n_documents: int, settings: Disclosure) -> DataFrame:
+    """`text_key`, `term` and the greatest `disclosed` share, for the terms that disclose an entity of their text.
+
+    Other texts pair each term with their few entities. A list pairs only classes: the terms that are in the same set
+    of lists, with the entities that are. Of such entities the rarest is disclosed most, so it speaks for its class.
+    """
+    classes, is_list = ["entity_lists", "term_lists"], F.col("is_list")
+    disclosed = _disclosed(n_documents, "n_both").alias("disclosed")
+    is_risk = F.col("disclosed") >= settings.generalise_at
+
+    rarest = named.where(is_list).groupBy("text_key", "entity_lists").agg(F.min("n_entity").alias("n_entity"))
+    meetings = held.where(is_list).select("text_key", "copies", "term_lists").distinct()
+    meetings = meetings.join(broadcast_if_small(rarest), "text_key")
+    in_lists = meetings.groupBy(classes).agg(F.sum("copies").alias("n_listed"), F.count("*").alias("n_lists"))
+    by_class = meetings.join(in_lists.where(F.col("n_lists") >= settings.min_texts), classes)
+    by_class = by_class.groupBy("text_key", "term_lists", F.col("n_listed").alias("n_both"))
+    by_class = lookup_table(by_class.agg(F.min("n_entity").alias("n_entity")), "list-overlaps")
+    through_lists = held.join(by_class, ["text_key", "term_lists"]).select("text_key", "term", disclosed)
+
+    pairs = held.join(broadcast_if_small(named.where(~is_list)), "text_key").where(_may_disclose(n_documents, settings))
+    pairs = pairs.groupBy("entity", "term", "n_entity", "n_term", *classes)
+    pairs = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+    pairs = pairs.join(in_lists.hint("rebalance"), classes, "left")
+    pairs = pairs.where(F.col("n_texts") + or_zero("n_lists") >= settings.min_texts)
+    pairs = pairs.withColumn("n_both", F.col("n_both") + or_zero("n_listed")).select("entity", "term", disclosed)
+    through_pairs = held.join(lookup_table(pairs.where(is_risk), "risks"), "term")
+    through_pairs = through_pairs.join(broadcast_if_small(named), ["text_key", "entity"], "left_semi")
+
+    risks = through_pairs.select("text_key", "term", "disclosed").union(through_lists.where(is_risk))
+    return materialize(risks.groupBy("text_key", "term").agg(F.max("disclosed").alias("disclosed")), "risky-terms")
 
 
 def _generalised(term: Column) -> Column:
@@ -231,19 +269,9 @@ def _generalised(term: Column) -> Column:
 def _revealing_terms(corpus: DataFrame, texts: DataFrame, mentions: DataFrame, settings: Disclosure) -> DataFrame:
     """Every place outside the mentions where a text uses a term that discloses one of its entities."""
     split = materialize(_split_at_mentions(texts, mentions), "split-texts")
-    named = split.select("text_key", "copies", F.explode(F.array_distinct("entities")).alias("entity"))
-    entities = named.groupBy("entity").agg(
-        F.sum("copies").alias("n_entity"),
-        F.count("*").alias("n_texts"),
-        F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "text_key")) for seed in range(2))).alias("texts_hash"),
-    )
-    frequencies = materialize(_term_frequencies(corpus, split), "term-frequencies")
-    counts = materialize(entities, "entities"), frequencies, corpus.count()
-    risky = _recurring_risks(split, *counts, settings)
-    if settings.min_texts <= 1:
-        # A pair that recurs discloses more than any one of its texts shows, so the maximum below is its full share.
-        risky = risky.unionByName(_nearby_risks(split, *counts, settings))
-    risky = materialize(risky.groupBy("text_key", "term").agg(F.max("disclosed").alias("disclosed")), "risky-terms")
+    named, n_documents = _recurring_mentions(split, settings.min_texts), corpus.count()
+    held = _suspect_terms(split, named, _recurring_terms(corpus, split, settings.min_texts), n_documents, settings)
+    risky = _risks(held, named, n_documents, settings)
     affected = split.join(broadcast_if_small(risky.select("text_key").distinct()), "text_key", "left_semi")
     affected = affected.select("text_key", F.array_join("pieces", "").alias("text"))
     uses = _matches(affected, TERM_PATTERN).withColumn("term", F.lower("value"))
@@ -292,7 +320,10 @@ def sanitise(documents: DataFrame, settings: Disclosure = Disclosure(), carry: S
 
     Null and empty texts have no findings and stay as they are; long texts are searched whole. Copies of a text are
     searched once. They weigh as many documents in the probabilities, but are one text towards `min_texts`. IDs
-    play no part, so they may be null or repeated.
+    play no part, so they may be null or repeated, and a share that ties with a threshold reaches it.
+
+    The work grows in proportion to the texts, also for long lists of addresses and their near copies. Only many
+    lists that overlap in ever different ways cost the square of their entities, in time but not in stored rows.
     """
     corpus = texts_of(documents, carry)
     suspects = corpus.where(F.col("text").rlike(HINT_PATTERN)).groupBy("text").agg(F.count("*").alias("copies"))

@@ -2,12 +2,14 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from sparecast.llm import byte_bpe
 from sparecast.llm.queries import read_table
 from sparecast.llm.vocabularies import MULTILINGUAL_RANKS, vocabulary_file
 from sparecast.session import materialize
+from tests.comparison import assert_rows
 from tests.llm.made_up import numbered_words, prose, with_clashing_columns
 
 LAYOUTS = {
@@ -30,7 +32,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     junk = {doc_id: prose(doc_id, 100).replace(" ", "### ") for doc_id in range(100, 121)}
     toxic = {doc_id: f"{prose(doc_id, 100)} you nitwit" for doc_id in range(200, 221)}
     others = {300: f"{clean[0]} again", 301: f"{prose(301, 100)} {item}", 302: item, 303: None, 304: ""}
-    others[305] = f"{prose(305, 100, 40)} Quillon jo@example.org"
+    others |= {doc_id: f"Quillon {prose(doc_id, 100, 40)} jo@example.org" for doc_id in (305, 306)}
     rows = [*(clean | junk | toxic | others).items(), (1, clean[1])]
     labelled = {range(50): (1, 0), range(100, 120): (0, 0), range(200, 220): (1, 1)}
     labels = [(doc_id, *flags) for doc_ids, flags in labelled.items() for doc_id in doc_ids]
@@ -41,13 +43,53 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         assert docs.dtypes == read_table(spark, data_dir, "documents").dtypes
         docs = materialize(stage(spark, with_clashing_columns(docs), data_dir), "stage")
         ids_after.append({row.doc_id for row in docs.select("doc_id").collect()} - set(clean))
-    assert ids_after == [{300, 301, 302, 305}, {301, 302, 305}, {301, 305}, {301, 305}, {301, 305}]
+    assert ids_after == [{300, 301, 302, 305, 306}, {301, 302, 305, 306}, *[{301, 305, 306}] * 3]
 
     decoded = byte_bpe.decode(docs, byte_bpe.Codec(vocabulary_file(MULTILINGUAL_RANKS))).collect()
-    expected = clean | {301: f"{prose(301, 100)} ", 305: f"{prose(305, 100, 40)}  [EMAIL]"}
+    expected = clean | {301: f"{prose(301, 100)} "} | {n: f" {prose(n, 100, 40)} [EMAIL]" for n in (305, 306)}
     assert {row.doc_id: row.decoded_text for row in decoded} == expected
     assert [row.lossless for row in decoded] == [True] * len(expected)
 
 
+LONG, ITEM = prose(7, 100_000), numbered_words(0, 12)
+BLANK_ROWS = [(1, None, None, None, None), (2, "", "en", "web", 0)]
+REPEATED_ROW, NAMELESS_ROW = (3, prose(3, 50), "en", None, -1), (None, prose(4, 50), None, "web", None)
+
+
+def long_row(text, n_chars=None):
+    return 5, text, "en", "books", n_chars or len(text)
+
+
+LONG_ROW = long_row(f"{LONG} {ITEM} 𝔘 jo@example.org", n_chars=1)
+ODD_ROWS = [*BLANK_ROWS, REPEATED_ROW, REPEATED_ROW, NAMELESS_ROW, LONG_ROW]
+
+
+def after_stage(spark, folder, stage, rows):
+    rated = [(number, prose(number, 50)) for number in range(20)]
+    labels = [(number, 1, 0) for number in range(20)]
+    data_dir = write_folder(folder, documents=rated, labels=labels, benchmark=[(1, ITEM)])
+    docs = spark.createDataFrame(rows, read_table(spark, data_dir, "documents").schema)
+    return stage(spark, with_clashing_columns(docs), data_dir)
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.select_by_quality, ODD_ROWS[2:]),
+        (corpus_pipeline.drop_near_duplicates, [*BLANK_ROWS, *ODD_ROWS[3:]]),
+        (corpus_pipeline.cut_benchmark_passages, [*ODD_ROWS[:-1], long_row(f"{LONG}  𝔘 jo@example.org")]),
+        (corpus_pipeline.mask_personal_data, [*ODD_ROWS[:-1], long_row(f"{LONG} {ITEM} 𝔘 [EMAIL]")]),
+    ],
+)
+def test_a_stage_alone_handles_blank_repeated_and_long_rows(spark, tmp_path, stage, expected):
+    assert_rows(after_stage(spark, tmp_path, stage, ODD_ROWS), expected)
+
+
+def test_encoding_alone_keeps_blank_repeated_and_long_rows(spark, tmp_path):
+    encoded = after_stage(spark, tmp_path, corpus_pipeline.encode_tokens, ODD_ROWS)
+    found = encoded.selectExpr("doc_id", "lang", "source", "n_tokens > 0", "lossless")
+    assert_rows(found, [(doc_id, lang, source, bool(text), True) for doc_id, text, lang, source, _ in ODD_ROWS])
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).isEmpty()
