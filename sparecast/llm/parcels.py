@@ -57,7 +57,8 @@ class Route:
     def pack(self, records: np.ndarray, width: int | None = None) -> pa.Table:
         """Parcels for ranges of `width` shards, by default those of the first hop."""
         targets = self.address(records) // (width or self._widest_range)
-        order = np.argsort((targets % self.fan_out).astype(np.uint16), kind="stable")
+        offsets = targets - targets.min(initial=self.n_shards)
+        order = np.argsort(offsets.astype(np.min_scalar_type(offsets.max(initial=0))), kind="stable")
         targets, as_bytes = targets[order], records.take(order).view(np.uint8).reshape(-1, self.layout.itemsize)
         runs, compressor = arrays.run_bounds(targets), zstandard.ZstdCompressor(level=1)
         parcels = [compressor.compress(as_bytes[start:end].T.tobytes()) for start, end in pairwise(runs.tolist())]
@@ -71,15 +72,19 @@ class Route:
         as_bytes = np.concatenate(planes, out=np.empty((sum(map(len, planes)), size), np.uint8))
         return as_bytes.ravel().view(self.layout)
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Parcels of the first hop, grouped by their final shard."""
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """Parcels of the first hop, packed anew until each is for one final shard."""
         width = self._widest_range
         while width > 1:
             # A task that is run again may pack its records differently, but they all take the same way as before.
             parts = parcels.withColumn("part", F.spark_partition_id() % width).groupBy("shard", "part")
             width //= self.fan_out
             parcels = parts.applyInArrow(self._relay(width), PARCELS)
-        return parcels.groupBy("shard")
+        return parcels
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Parcels of the first hop, grouped by their final shard."""
+        return self.relayed(parcels).groupBy("shard")
 
     def _relay(self, width: int) -> Callable[[pa.Table], pa.Table]:
         def repack(parcels: pa.Table) -> pa.Table:

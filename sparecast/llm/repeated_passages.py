@@ -1,9 +1,9 @@
 """Removing the passages that an earlier document already has, by matching statistics against suffix automata.
 
-Streaming every document through the automaton of every shard would take quadratic time. Fingerprints of all
-windows therefore first show which passages can recur at all, and in which earlier document. Those earlier passages
-make up the reference shards, and each doubtful passage is streamed through the one automaton that it needs. What is
-removed is decided there, on the words themselves.
+Streaming every document through the automaton of every shard would take quadratic time. Documents are therefore cut
+into fixed sections, and fingerprints of their windows choose which sections have to meet. The earlier ones make up the
+reference shards, and a later one is streamed whole through the automata that were chosen for it. No fingerprint
+carries a place, so where a match begins and ends is found there, on the words themselves.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,14 +20,17 @@ from sparecast.llm.words import Words
 from sparecast.operators.joins import broadcast_if_small, lookup_table
 from sparecast.session import materialize, task_count
 
-# A window that a document has at `start`, and for the last time `extent` words later.
-SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("extent", "i4")])
+# A window that starts in a `section` of a document.
+SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("section", "i4")])
 
-# Windows of a document that seem to be in a `section` of the document `source`. If that is itself, they are wanted.
-LEAD = np.dtype([("doc_id", "i8"), ("source", "i8"), ("section", "i4"), ("start", "i4"), ("extent", "i4")])
+# A section that seems to have a window of a `chapter` of the document `source`. If that is its own, it is wanted.
+LEAD = np.dtype([("doc_id", "i8"), ("section", "i4"), ("source", "i8"), ("chapter", "i4")])
 
-# A long source is divided between reference shards in sections of so many windows.
-SECTION_WINDOWS = 8192
+# A section meets at most as many automata as it has windows, which keeps the work in proportion to the text.
+SECTION_WINDOWS = 64
+
+# A long source is divided between reference shards by chapters.
+CHAPTER_SECTIONS = 128
 
 LEADS = "doc_id long, leads array<struct<origin: long, is_reference: boolean, start: int, end: int>>"
 PASSAGES = "doc_id long, version long, origin long, is_reference boolean, start int, text string"
@@ -35,58 +38,62 @@ MATCHES = "doc_id long, version long, start int, end int"
 
 
 def _split_by_recurrence(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sightings that are alone with their key, and the others in the order of key, document and place."""
+    """The sightings that are alone with their key, and the others in the order of key, document and section."""
     order = np.argsort(sightings["key"])
     copies = np.diff(arrays.run_bounds(sightings["key"][order]))
     recurs = np.empty(len(sightings), bool)
     recurs[order] = np.repeat(copies > 1, copies)
     recurring = sightings.compress(recurs)
-    in_order = np.lexsort((recurring["start"], recurring["doc_id"], recurring["key"]))
+    in_order = np.lexsort((recurring["section"], recurring["doc_id"], recurring["key"]))
     return sightings.compress(~recurs), recurring.take(in_order)
 
 
-def _sightings(chunk: pa.RecordBatch, min_words: int) -> np.ndarray:
-    """The windows of a chunk, with only the earliest document's under their true fingerprint.
+def _thinned(sightings: np.ndarray) -> np.ndarray:
+    """Sightings without repeats, and with only the earliest document's left under each key.
 
-    Any earlier document will do as a source. Later ones therefore meet the chunk's earliest under a fingerprint
-    salted with its ID, and a passage that is in every document still adds only one sighting per chunk to its key.
+    Any earlier document will do as a source. Later ones therefore meet the earliest under a key salted with its ID.
+    This is done for each chunk and again at each relay, so a passage that is in every document gathers nowhere.
     """
+    single, recurring = _split_by_recurrence(sightings)
+    recurring = recurring.take(arrays.run_bounds(*(recurring[name] for name in SIGHTING.names))[:-1])
+    runs = arrays.run_bounds(recurring["key"])
+    earliest = np.repeat(recurring["doc_id"][runs[:-1]], np.diff(runs))
+    is_later = recurring["doc_id"] > earliest
+    is_salted = is_later.copy()
+    is_salted[runs[:-1]] = is_later[runs[1:] - 1]
+    salted = recurring.compress(is_salted)
+    salted["key"] = arrays.mix(salted["key"] + earliest[is_salted].astype(np.uint64))
+    return np.concatenate([single, recurring.compress(~is_later), salted])
+
+
+def _sightings(chunk: pa.RecordBatch, min_words: int) -> np.ndarray:
     words = Words(chunk["text"])
     firsts, keys = words.windows(min_words)
     rows = words.rows[firsts]
-    doc_ids, starts = chunk["doc_id"].to_numpy()[rows], firsts - words.bounds[rows]
-    sightings = records_of(SIGHTING, key=keys, doc_id=doc_ids, start=starts)
-    single, recurring = _split_by_recurrence(sightings)
-    runs = arrays.run_bounds(recurring["key"], recurring["doc_id"])
-    by_document = recurring.take(runs[:-1])
-    by_document["extent"] = recurring["start"][runs[1:] - 1] - by_document["start"]
-    runs = arrays.run_bounds(by_document["key"])
-    earliest, n_documents = by_document.take(runs[:-1]), np.diff(runs)
-    by_document["key"] = np.repeat(arrays.mix(earliest["key"] + earliest["doc_id"].astype(np.uint64)), n_documents)
-    return np.concatenate([single, earliest, by_document.compress(np.repeat(n_documents > 1, n_documents))])
+    sections = (firsts - words.bounds[rows]) // SECTION_WINDOWS
+    return _thinned(records_of(SIGHTING, key=keys, doc_id=chunk["doc_id"].to_numpy()[rows], section=sections))
 
 
 def _leads(sightings: np.ndarray) -> np.ndarray:
-    """Point every sighting at the earliest document with its key, and mark the sighting there as wanted."""
+    """Point every sighting at the earliest document with its key, and mark the first sighting there as wanted."""
     _, recurring = _split_by_recurrence(sightings)
     runs = arrays.run_bounds(recurring["key"])
     sources = recurring.take(np.repeat(runs[:-1], np.diff(runs)))
     is_lead = recurring["doc_id"] > sources["doc_id"]
-    # Every occurrence in a later document must be found, but one in the source is enough for that.
-    own = {"doc_id": recurring["doc_id"], "start": recurring["start"], "extent": recurring["extent"] * is_lead}
     is_lead[runs[:-1]] = is_lead[runs[1:] - 1]
-    leads = records_of(LEAD, **own, source=sources["doc_id"], section=sources["start"] // SECTION_WINDOWS)
+    own = {"doc_id": recurring["doc_id"], "section": recurring["section"]}
+    leads = records_of(LEAD, **own, source=sources["doc_id"], chapter=sources["section"] // CHAPTER_SECTIONS)
     return leads.compress(is_lead)
 
 
 def _leads_by_document(leads: np.ndarray, min_words: int) -> tuple[np.ndarray, pa.ListArray]:
-    """The columns of `LEADS`: windows with the same origin are merged into ranges of words."""
-    leads = leads.take(np.lexsort((leads["section"], leads["source"], leads["doc_id"])))
-    runs = arrays.run_bounds(leads["doc_id"], leads["source"], leads["section"])
-    ends = leads["start"] + leads["extent"] + min_words
-    run, starts, ends = arrays.merge_ranges_by(arrays.owners_of(runs), leads["start"], ends)
+    """The columns of `LEADS`: neighbouring sections with the same origin are merged into ranges of words."""
+    leads = leads.take(np.lexsort((leads["chapter"], leads["source"], leads["doc_id"])))
+    runs = arrays.run_bounds(leads["doc_id"], leads["source"], leads["chapter"])
+    starts = leads["section"] * SECTION_WINDOWS
+    run, starts, ends = arrays.merge_ranges_by(arrays.owners_of(runs), starts, starts + SECTION_WINDOWS + min_words - 1)
     merged = leads.take(runs[run])
-    origins = (arrays.mix(merged["source"]) + merged["section"].astype(np.uint64)).astype(np.int64)
+    origins = (arrays.mix(merged["source"]) + merged["chapter"].astype(np.uint64)).astype(np.int64)
     fields = [origins, merged["source"] == merged["doc_id"], starts, ends]
     ranges = pa.StructArray.from_arrays(fields, ["origin", "is_reference", "start", "end"])
     documents = arrays.run_bounds(merged["doc_id"])
@@ -95,7 +102,7 @@ def _leads_by_document(leads: np.ndarray, min_words: int) -> tuple[np.ndarray, p
 
 def _find_leads(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
     n_shards = shard_count(texts, shard_bytes)
-    by_key = Route(SIGHTING, n_shards, lambda sightings: shard_of(sightings["key"], n_shards))
+    by_key = Route(SIGHTING, n_shards, lambda sightings: shard_of(sightings["key"], n_shards), combine=_thinned)
     by_document = Route(LEAD, n_shards, lambda leads: shard_of(arrays.mix(leads["doc_id"]), n_shards))
     leads_batch = batch_of(LEADS)
 
@@ -118,7 +125,7 @@ def _cut_passages(texts: DataFrame, leads: DataFrame) -> DataFrame:
         for chunk in chunks(batches):
             words, ranges = Words(chunk["text"]), chunk["leads"].flatten()
             rows, starts, ends = arrays.spans_of(chunk["leads"])
-            # Where rows share an ID, a lead may stem from a longer text than this one.
+            # A last section is short, and where rows share an ID, a lead may stem from a longer text than this one.
             ends = np.minimum(ends, words.counts[rows])
             inside = starts < ends
             ranges, rows, starts, ends = ranges.filter(inside), rows[inside], starts[inside], ends[inside]
@@ -192,9 +199,9 @@ def remove_repeats(
     an automaton holds about `reference_bytes`; neither has an effect on the result. A clash of two 64-bit
     fingerprints can hide one window, but never removes anything.
 
-    Null and empty texts have no words and stay as they are, and long texts are compared whole. Repeats within a
-    document stay, and so do those between rows with the same ID. A row without an ID is neither earlier nor later
-    than any other, so it neither loses words nor causes a loss.
+    Null and empty texts have no words and stay as they are, and long texts are compared whole, in linear time.
+    Repeats within a document stay, and so do those between rows whose IDs tie. A row without an ID is neither earlier
+    nor later than any other, so it neither loses words nor causes a loss.
     """
     texts = texts_of(documents, carry)
     # The version tells apart the texts of rows that share an ID.

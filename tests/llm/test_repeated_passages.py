@@ -1,16 +1,19 @@
 """Suffix automata and the removal of repeated passages, against comparing all windows."""
 
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sparecast.llm import suffix_automaton
+from sparecast.llm import repeated_passages, suffix_automaton
+from sparecast.llm.parcels import Route
 from sparecast.llm.repeated_passages import remove_repeats
 from sparecast.llm.words import Words
 from sparecast.operators.joins import MAX_BROADCAST_SETTING
+from sparecast.session import materialize
 from tests.llm.made_up import ODD_TEXTS, documents, flaky, in_any_order, numbered_words, prose, windows_of, words_of
 
 LETTERS = st.text("abc", max_size=30)
@@ -46,9 +49,10 @@ def test_thirteen_words_go_from_the_later_document_but_twelve_stay(spark):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_removal_is_that_of_comparing_all_windows(spark, session_conf, broadcast):
+def test_removal_is_that_of_comparing_all_windows(spark, session_conf, monkeypatch, broadcast):
     limits = {} if broadcast else {"shard_bytes": 20_000, "reference_bytes": 5000}
     if not broadcast:
+        monkeypatch.setattr(repeated_passages, "Route", partial(Route, fan_out=3))
         session_conf(MAX_BROADCAST_SETTING, 0)
         session_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     chance, common, long = random.Random(0), numbered_words(0, 30), prose(1, 20_000)
@@ -63,5 +67,20 @@ def test_removal_is_that_of_comparing_all_windows(spark, session_conf, broadcast
     assert in_any_order(found) == in_any_order(plain_removal(rows, 6))
 
 
+def test_a_text_that_quotes_thousands_of_others_twice_is_streamed_a_few_times_only(spark, monkeypatch):
+    stored = {}
+
+    def recording(rows, name):
+        return stored.setdefault(name, materialize(rows, name))
+
+    monkeypatch.setattr(repeated_passages, "materialize", recording)
+    sources = [numbered_words(13 * number, 13 * number + 13) for number in range(5000)]
+    rows = list(enumerate([*sources, " and ".join(2 * sources)]))
+    cleaned = remove_repeats(documents(spark, rows)).collect()
+    assert in_any_order((*row[:3], words_of(row.text)) for row in cleaned) == in_any_order(plain_removal(rows, 13))
+    [n_streamed] = stored["passages"].where("NOT is_reference").selectExpr("sum(length(text))").first()
+    assert n_streamed < 6 * len(rows[-1][1])
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
