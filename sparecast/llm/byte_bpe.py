@@ -123,7 +123,8 @@ def encode(documents: DataFrame, codec: Codec, offsets: bool = False, carry: Seq
     """One row for each row of `documents`: `doc_id`, the columns to `carry` and `token_ids`, without a shuffle.
 
     With `offsets`, a column of that name gives each token's span of code points. There are no special tokens. A
-    null or empty text has no tokens, a text of any length is encoded whole, and repeated rows stay repeated.
+    null or empty text has no tokens, a text of any length is encoded whole, and repeated rows stay repeated. Of
+    two merges that tie in rank, the leftmost comes first.
     """
     cache = TokenCache(codec.encode_segments)
 
@@ -149,13 +150,13 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def round_trip(documents: DataFrame, codec: Codec, carry: Sequence[str] = ()) -> DataFrame:
+def round_trip(documents: DataFrame, codec: Codec, offsets: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """The rows of `encode` with the `decoded_bytes` of `decode`, for which a task then needs one worker and not two."""
     cache = TokenCache(codec.encode_segments)
 
     def there_and_back(chunk: pa.RecordBatch) -> list[pa.Array]:
         token_ids = codec.encode(chunk["text"], cache)
-        return [token_ids, codec.decode(token_ids)]
+        return [token_ids, codec.decode(token_ids), *([codec.offsets(chunk["text"], token_ids)] if offsets else [])]
 
-    adds = "token_ids array<int>, decoded_bytes binary"
+    adds = "token_ids array<int>, decoded_bytes binary" + (f", offsets {SPANS}" if offsets else "")
     return annotate(texts_of(documents, carry), there_and_back, adds, drops=["text"], limit=BYTES_PER_CHUNK)

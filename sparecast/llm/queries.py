@@ -141,13 +141,14 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of multilingual byte-level tokens, and digests of them and of what they decode to."""
+    """Per document, its number of multilingual byte-level tokens, and digests of them, their bytes and their offsets."""
     codec = byte_bpe.Codec(vocabulary_file(MULTILINGUAL_RANKS))
-    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), codec).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), codec, offsets=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("token_ids")).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        F.xxhash64("offsets").alias("offsets_hash"),
     )
 
 
