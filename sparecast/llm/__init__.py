@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training: scoring, filtering, deduplicating, sanitising and encoding.
 
-Operators take a DataFrame of documents and read its `doc_id` and `text`. They ignore every other column, whatever
+Most operators take a DataFrame of documents and read its `doc_id` and `text`. They ignore every other column, whatever
 its name, unless it is listed in their `carry` argument; a carried column gives way to a result column of the same
 name. A table without rows gives a result without rows.
 """

@@ -69,6 +69,7 @@ class PrefixTrie:
         link = F.coalesce("link", F.lit(-1))
         n_below = F.size("words") - 1 - link
         words_down = F.aggregate(F.slice("words", -1 - n_below, n_below + 1), F.lit(0).cast("long"), lambda a, b: a + b)
+        saved_in_chain = F.when(F.col("n_convs") > 1, (F.col("n_convs") - 1) * words_down).otherwise(0)
         return links.select(
             "conv_id",
             (F.col("depth") - n_below).alias("depth"),
@@ -76,7 +77,7 @@ class PrefixTrie:
             "n_convs",
             F.when(n_below > 0, 1).otherwise(F.col("n_children")).alias("n_children"),
             "n_leaves",
-            (F.col("saved_tokens") + (F.col("n_convs") - 1) * words_down).alias("saved_tokens"),
+            (F.col("saved_tokens") + saved_in_chain).alias("saved_tokens"),
             F.when(n_below > 0, 0).otherwise(F.col("n_ends")).alias("n_ends"),
         )
 

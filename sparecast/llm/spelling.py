@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sparecast.llm.corpus import batch_of, texts_of
@@ -24,6 +24,9 @@ from sparecast.session import materialize, task_count
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
 
+# A task searches for up to this many times as many words as it may index.
+VISITORS_PER_WORD = 8
+
 VISITS = "word string, n long, length int, cell int, at_home boolean"
 PAIRS = "word string, n long, near string, near_n long"
 
@@ -72,10 +75,10 @@ def _upper_trees(vocabulary: DataFrame, cells: Cells) -> dict[int, KdTree]:
 
     drawn = vocabulary.select("word").where(F.pmod(F.xxhash64("word"), 2**40) < share * 2**40)
     sample = drawn.mapInArrow(measure, schema).limit(cells.max_sample).toArrow()
-    lengths = sample["length"].to_numpy()
+    lengths, sampled_letters = sample["length"].to_numpy(), share * cells.max_letters
     vectors = np.frombuffer(b"".join(sample["counts"].to_pylist()), np.int8).reshape(-1, N_AXES)
     return {
-        length: KdTree.build(vectors[lengths == length], math.ceil(share * cells.max_letters / length), True)
+        length: KdTree.build(vectors[lengths == length], math.ceil(sampled_letters / length), cover_space=True)
         for length in np.unique(lengths).tolist()
     }
 
@@ -104,34 +107,46 @@ def _visits(vocabulary: DataFrame, cells: Cells) -> DataFrame:
     return materialize(vocabulary.select("word", "n").mapInArrow(route, VISITS), "cell-visits")
 
 
-def _search_cell(visits: pa.Table) -> pa.Table:
-    """The `PAIRS` between the words that visit a cell and those that are `indexed` in it."""
-    indexed = visits.filter(visits["indexed"])
+def _search_tile(rows: pa.Table) -> pa.Table:
+    """The `PAIRS` between some words that visit a cell and some that are `indexed` in it."""
+    indexed, visitors = rows.filter(rows["indexed"]), rows.filter(pc.invert(rows["indexed"]))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for _, words in by_length(indexed["word"].to_pylist()):
-        index, offset = WordIndex(words), 0
-        for batch in visits.combine_chunks().to_batches(max_chunksize=100_000):
-            for numbers, queries in by_length(batch["word"].to_pylist()):
-                found += [(offset + numbers[left], right) for left, right in index.one_edit_from(queries)]
-            offset += len(batch)
-    left, right = (rows.take(np.concatenate(numbers)) for rows, numbers in zip((visits, indexed), zip(*found)))
+        index = WordIndex(words)
+        for numbers, queries in by_length(visitors["word"].to_pylist()):
+            found += [(numbers[left], right) for left, right in index.one_edit_from(queries)]
+    left, right = (side.take(np.concatenate(numbers)) for side, numbers in zip((visitors, indexed), zip(*found)))
     pairs = pa.table({"word": left["word"], "n": left["n"], "near": right["word"], "near_n": right["n"]})
     # Two words of one cell find each other.
     return pairs.filter(pc.or_(pc.invert(left["at_home"]), pc.less(left["word"], right["word"])))
 
 
+def _tiles(visits: DataFrame, cells: Cells) -> GroupedData:
+    """Each cell's own words in parts, and its visitors in parties that meet every part. Both have a bounded size."""
+
+    def n_groups(is_member: Column, max_letters: int) -> Column:
+        return F.least(F.count_if(is_member), F.ceil(F.count_if(is_member) * F.col("length") / max_letters))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumns({own: F.pmod(F.xxhash64("word"), f"n_{own}"), "indexed": F.lit(own == "part")})
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+
+    cell, tile = ["length", "cell"], ["length", "cell", "part", "party"]
+    sizes = visits.groupBy(cell).agg(
+        n_groups(F.col("at_home"), cells.max_letters).alias("n_part"),
+        n_groups(F.lit(True), VISITORS_PER_WORD * cells.max_letters).alias("n_party"),
+    )
+    visits = visits.join(lookup_table(sizes.where("n_part > 0"), "cell-sizes"), cell)
+    rows = dealt(visits.where("at_home"), "part", "party").unionByName(dealt(visits, "party", "part"))
+    return rows.drop("n_part", "n_party").repartition(task_count(visits.sparkSession), *tile).groupBy(tile)
+
+
 def near_pairs(vocabulary: DataFrame, cells: Cells = Cells()) -> DataFrame:
     """`word`, `n`, `near` and `near_n`, once for every two words one inserted, deleted or replaced code point apart.
 
     `vocabulary` is a result of `count_words`, and is read three times.
     """
-    visits, cell = _visits(vocabulary, cells), ["length", "cell"]
-    n_parts = F.least(F.count("*"), F.ceil(F.sum("length") / cells.max_letters)).alias("n_parts")
-    visits = visits.join(lookup_table(visits.where("at_home").groupBy(cell).agg(n_parts), "cell-sizes"), cell)
-    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    visits = visits.withColumn("indexed", F.col("at_home") & (F.pmod(F.xxhash64("word"), "n_parts") == F.col("part")))
-    parts = visits.drop("n_parts").repartition(task_count(visits.sparkSession), *cell, "part").groupBy(*cell, "part")
-    return parts.applyInArrow(_search_cell, PAIRS)
+    return _tiles(_visits(vocabulary, cells), cells).applyInArrow(_search_tile, PAIRS)
 
 
 def _with_roots(words: DataFrame) -> DataFrame:

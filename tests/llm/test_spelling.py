@@ -4,7 +4,6 @@ import itertools
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ def plain_groups(counts, min_length=6, min_count=5):
 
 
 def uses(spark, counts):
-    words = spark.createDataFrame(pa.table({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), "i4")}))
+    words = spark.createDataFrame(list(counts.items()), "word string, n int")
     return with_clashing_columns(words.select(F.explode(F.array_repeat("word", "n")).alias("word"), "n").repartition(3))
 
 
