@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from sparecast.llm import arrays, bloom
 from sparecast.llm.corpus import annotate, batch_of, chunks, shard_count, texts_of
 from sparecast.llm.parcels import PARCELS, Route, records_of, shard_of
 from sparecast.llm.words import Words, window_hashes
+from sparecast.operators.joins import lookup_table
 from sparecast.session import materialize
 
 # Tokens have even keys. Longer n-grams have odd ones, and so has the start of a text, which is only ever a context.
@@ -26,6 +27,9 @@ START_KEY, END_KEY = np.uint64(1), np.uint64(2)
 # What every token is taken to have been seen in addition, so that an unknown one has a probability.
 ADDED_COUNT = 0.1
 
+# A task answers up to this many bytes of probes for each byte of text that a shard stands for.
+PROBE_BYTES_PER_TEXT_BYTE = 3
+
 COUNT = np.dtype([("key", "u8"), ("count", "i8")])
 PROBE = np.dtype([("key", "u8"), ("home", "i8"), ("level", "i8"), ("count", "i8")])
 
@@ -181,6 +185,15 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: Scorer)
     return annotate(texts, scores, SCORES, drops=["text"])
 
 
+def _in_parts(parcels: DataFrame, shards: DataFrame, part_bytes: int) -> PandasCogroupedOps:
+    """Each shard with its parcels. All homes ask for a common n-gram, so a busy shard is copied for parts of them."""
+    demand = parcels.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("parcel")) / part_bytes).alias("n_parts"))
+    demand = lookup_table(demand, "demand")
+    parts = parcels.join(demand, "shard").withColumn("part", F.pmod(F.xxhash64("parcel"), "n_parts")).drop("n_parts")
+    copies = shards.join(demand, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    return parts.groupBy("shard", "part").cogroup(copies.drop("n_parts").groupBy("shard", "part"))
+
+
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: Scorer) -> DataFrame:
     """Deal the texts into homes of bounded size, each of which asks the shards once about each of its n-grams."""
     n_homes, order = shard_count(texts, scorer.settings.shard_bytes), scorer.settings.order
@@ -214,7 +227,8 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: Scorer) ->
         return pa.Table.from_batches(batches)
 
     probes = dealt.select(F.col("home").alias("home"), F.col("text").alias("text")).groupBy("home")
-    answers = outward.deliver(probes.applyInArrow(ask, PARCELS)).cogroup(model.shards.groupBy("shard"))
+    asked = materialize(outward.relayed(probes.applyInArrow(ask, PARCELS)), "probes")
+    answers = _in_parts(asked, model.shards, PROBE_BYTES_PER_TEXT_BYTE * scorer.settings.shard_bytes)
     returned = homeward.deliver(answers.applyInArrow(answer, PARCELS))
     return returned.cogroup(dealt.groupBy("home")).applyInArrow(finish, scored)
 
@@ -226,7 +240,8 @@ def score(documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int =
     `base_score` is that under exact token counts alone, as a yardstick, and `n_known` counts the tokens that have one.
 
     A null or empty text is one end of text, and a text of any length is scored whole. Repeated rows and null IDs
-    are scored like any other row. A model that was trained on nothing gives every token the probability 1.
+    are scored like any other row, and nothing is ranked that could tie. A model that was trained on nothing gives
+    every token the probability 1.
     """
     scorer = Scorer(model.settings, model.n_shards, model.n_tokens + ADDED_COUNT * (model.n_distinct + 1))
     plan = _score_by_broadcast if model.n_bytes <= max_broadcast_bytes else _score_by_shuffle

@@ -64,7 +64,7 @@ def test_scores_are_those_of_exact_quantised_counts_if_the_filter_is_roomy(spark
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
     model = language_model.train(documents(spark, TRAINING), ModelSettings(shard_bytes=1000))
-    rows = documents(spark, TRAINING + UNSEEN)
+    rows = documents(spark, TRAINING + UNSEEN + [(7, "a common line")] * 3000)
     assert_rows(language_model.score(rows, model, max_broadcast_bytes=0), language_model.score(rows, model))
 
 
