@@ -1,7 +1,7 @@
 """Finding and cutting out the passages of a benchmark that have leaked into training documents.
 
 Each task builds an FM-index for every shard of text that it reads, and searches it for all windows of the
-benchmark. Documents are never shuffled, and words are compared as they are, not by hashes.
+benchmark. The search shuffles no documents, and words are compared as they are, not by hashes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +19,8 @@ from sparecast.llm import arrays
 from sparecast.llm.corpus import CHUNK_BYTES, SPANS, annotate, shard_count, texts_of
 from sparecast.llm.fm_index import FmIndex
 from sparecast.llm.words import LETTERS_AND_DIGITS, Words
-from sparecast.session import materialize
+from sparecast.operators.joins import lookup_table
+from sparecast.session import scratch_path
 
 # Symbols of the index: one between documents, which no phrase holds, and then the words.
 DOCUMENT_END, FIRST_WORD = 1, 2
@@ -107,6 +108,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).distinct()
 
 
+def _earlier_hits(rows: DataFrame, blocks: Sequence[DataFrame], window: int, shard_bytes: int) -> DataFrame:
+    """The `HITS` of some blocks as `_hits`, by the `_text_key` of each text that has any. No text is stored."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "benchmark-hits")
+    texts = rows.select(F.sha2("text", 256).alias("_text_key"), "text", "word_spans", "item_ids")
+    for block in blocks:
+        search = BlockSearch(spark.sparkContext.broadcast(block.toArrow()), window)
+        hits = annotate(texts, search.hits, HITS, drops=["text"], limit=shard_bytes)
+        hits.where(F.size("word_spans") > 0).distinct().write.parquet(path, mode="append")
+        search.block.unpersist()
+    merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("word_spans", "item_ids"))
+    return spark.read.parquet(path).groupBy("_text_key").agg(F.struct(*merged).alias("_hits"))
+
+
 def decontaminate(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -122,19 +136,20 @@ def decontaminate(
     `n_hit` (words inside an occurrence), the sorted `item_ids` found, the merged `spans` of code points that were
     cut, and the `text` that is left.
 
-    A benchmark of over `block_bytes` is broadcast in blocks of about that size, with one pass for each.
+    A benchmark of over `block_bytes` is broadcast in blocks of about that size, with one pass for each. Only the
+    hits are kept between passes, and joined to the documents before the last.
 
     Null and empty texts have no words and stay as they are; a long text is indexed whole. Repeated rows and null
     IDs are treated like any other row. An item without words matches nothing, items that share an ID count once,
-    and an item without an ID is cut out but not listed.
+    and an item without an ID is cut out but not listed. Nothing is ranked that could tie.
     """
     context = documents.sparkSession.sparkContext
     nothing = {"word_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
     rows = texts_of(documents, carry).withColumns(nothing)
     *earlier, last = _blocks(benchmark, block_bytes)
-    for block in earlier:
-        search = BlockSearch(context.broadcast(block.toArrow()), window)
-        rows = materialize(annotate(rows, search.hits, HITS, limit=shard_bytes), "benchmark-hits")
-        search.block.unpersist()
+    if earlier:
+        hits = lookup_table(_earlier_hits(rows, earlier, window, shard_bytes), "earlier-hits")
+        rows = rows.join(hits, F.sha2("text", 256) == F.col("_text_key"), "left")
+        rows = rows.withColumns({name: F.coalesce(f"_hits.{name}", name) for name in nothing}).drop(*hits.columns)
     search = BlockSearch(context.broadcast(last.toArrow()), window)
     return annotate(rows, search.outcome, OUTCOME, drops=["word_spans"], limit=shard_bytes)
