@@ -1,14 +1,16 @@
 """Token measures against the tokenizers themselves, and the bands that follow from a corpus."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from sparecast.llm import fertility
 from sparecast.llm.fertility import Band
+from sparecast.llm.queries import read_table
 from sparecast.llm.vocabularies import SPLIT_PATTERN
 from tests.comparison import assert_rows
 from tests.llm.made_up import ODD_TEXTS, documents, numbered_words, prose, windows_of, words_of
@@ -31,6 +33,30 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_measures(text, vocabulary):
+    words = words_of(text)
+    tokens = vocabulary.encode(words).flatten().to_pylist()
+    entropy = -sum(count / len(tokens) * math.log2(count / len(tokens)) for count in Counter(tokens).values())
+    most = math.log2(min(len(tokens), fertility.ENTROPY_TOKENS))
+    return sum(map(len, words)) / len(tokens), vocabulary.is_fallback[tokens].mean(), entropy / most
+
+
+def test_verdicts_on_the_sample_documents_equal_those_of_plain_bands(spark, vocabularies, larger_dir):
+    corpus, by_language, kept = read_table(spark, larger_dir, "documents"), defaultdict(dict), {}
+    for row in corpus.collect():
+        kept[row.doc_id] = not plain_counts(row.text)[-1]
+        if kept[row.doc_id]:
+            by_language[row.lang][row.doc_id] = [plain_measures(row.text, one) for one in vocabularies.values()]
+    for measured in by_language.values():
+        for band, values in zip(fertility.BANDS.values(), np.transpose(list(measured.values()), (2, 0, 1))):
+            low, median, high = np.quantile(np.floor(100 * values + 0.5) / 100, [0.25, 0.5, 0.75], axis=0)
+            below, above = (np.maximum(band.spreads * (high - low), by or np.inf) for by in (band.below, band.above))
+            for doc_id, inside in zip(measured, (median - below <= values) & (values <= median + above)):
+                kept[doc_id] &= all(inside)
+    assert 0 < sum(kept.values()) < sum(map(len, by_language.values()))
+    assert_rows(fertility.apply_rules(corpus, vocabularies).select("doc_id", "kept"), kept.items())
+
+
 def test_base_counts_and_their_boundaries(spark, vocabularies):
     half_repeated = f"{numbered_words(0, 15)} {numbered_words(100, 130)} {numbered_words(0, 15)}"
     texts = [*ODD_TEXTS, "a\n \na\na \n \n<b>#|", numbered_words(0, 49), numbered_words(0, 50), prose(1, 50_000)]
