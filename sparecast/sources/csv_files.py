@@ -40,14 +40,22 @@ def write_csv(rows: DataFrame, path: str, encoding: str = UTF8) -> None:
 
 
 def _parsed(records: DataFrame, names: list[str], encoding: str) -> DataFrame:
-    """The fields of each `record` of bytes, as text."""
-    end, stand_in = F.lit(_RECORD_END), F.lit(_UNUSED_END_TEXT)
-    # As in Spark's own reader, bytes that are no character become U+FFFD. The option is read when the column is made.
+    """The fields of each `record` of bytes, as text.
+
+    As in Spark's reader of whole files, bytes that are no character become U+FFFD, and quoted line breaks of the kind
+    that ends the record become line feeds.
+    """
+    end, stand_in, text = F.lit(_RECORD_END), F.lit(_UNUSED_END_TEXT), F.col("text")
+    endings = (F.when(F.endswith("record", F.lit(ending.encode())), ending) for ending in ("\r\n", "\r", "\n"))
+    records = records.withColumn("line_end", F.coalesce(*endings))
+    content = F.substring("record", 1, F.length("record") - F.length("line_end"))
+    # The option is read when the column is made.
     with option_set(records.sparkSession, "spark.sql.legacy.codingErrorAction", "true"):
-        records = records.select(F.replace(F.decode("record", encoding), end, stand_in).alias("text"))
+        records = records.withColumn("text", F.decode(content, encoding))
     # An empty field in front keeps the parser from dropping a byte-order mark that starts the first value.
+    text = F.concat(F.lit(","), F.replace(F.replace(text, "line_end", F.lit("\n")), end, stand_in))
     layout = ", ".join(f"field_{number} string" for number in range(len(names) + 1))
-    fields = records.select(F.inline(F.array(F.from_csv(F.concat(F.lit(","), "text"), layout, _STRICT))))
+    fields = records.select(F.inline(F.array(F.from_csv(text, layout, _STRICT))))
     return fields.select(*(F.replace(field, stand_in, end) for field in fields.columns[1:])).toDF(*names)
 
 

@@ -31,7 +31,7 @@ _MIN_SPLITS_OPTION = "spark.sql.files.minPartitionNum"
 
 @dataclass(frozen=True)
 class Records:
-    """The bytes of each `record` after the headers, but for the `irregular_files`.
+    """The bytes of each `record` after the headers, with its line end, but for the `irregular_files`.
 
     Those have a quote inside a bare field, as in `5" bolt`, so that only a reader from their start can find records.
     """
@@ -92,13 +92,14 @@ def _cut(blocks: Iterable[bytes], quoted: bool) -> Iterator[tuple[int, list[byte
     unfinished, is_following = [], quoted
     for block in blocks:
         data = np.frombuffer(block, np.uint8)
-        quotes, breaks = np.flatnonzero(data == QUOTE), np.flatnonzero((data == LINE_FEED) | (data == RETURN))
+        quotes, is_feed = np.flatnonzero(data == QUOTE), data == LINE_FEED
+        breaks = np.flatnonzero(is_feed | (data == RETURN) & ~np.roll(is_feed, -1))
         # Before the first byte stands a line feed, as at the end of the block.
         if not np.isin(data[quotes[int(quoted) :: 2] - 1], [QUOTE, COMMA, LINE_FEED, RETURN]).all():
             yield STRAY_QUOTE, [b'"']
             return
-        ends = breaks[np.searchsorted(quotes, breaks) % 2 == quoted].tolist()
-        *records, rest = (block[start + 1 : end] for start, end in pairwise([-1, *ends, len(block)]))
+        ends = breaks[np.searchsorted(quotes, breaks) % 2 == quoted] + 1
+        *records, rest = (block[start:end] for start, end in pairwise([0, *ends.tolist(), len(block)]))
         if records:
             yield FOLLOWING if is_following else WHOLE, [b"".join([*unfinished, records[0]])]
             yield WHOLE, records[1:]

@@ -37,10 +37,10 @@ def read(spark, tmp_path, session_conf):
     session_conf("spark.sql.files.maxPartitionBytes", 4000)
     session_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
 
-    def read_files(*contents: str, encoding: str = UTF8):
+    def read_files(*contents: str, encoding: str = UTF8, split: bool = True):
         for number, content in enumerate(contents):
             (tmp_path / f"part {number}.csv").write_bytes(content.encode(encoding))
-        return read_csv(spark, str(tmp_path), StructType.fromDDL("first string, second string, n int"), encoding)
+        return read_csv(spark, str(tmp_path), StructType.fromDDL("first string, second string, n int"), encoding, split)
 
     return read_files
 
@@ -48,8 +48,11 @@ def read(spark, tmp_path, session_conf):
 @pytest.mark.parametrize(("encoding", "line_end"), [(UTF8, "\n"), (UTF8, "\r\n"), (GB18030, "\r\n")])
 def test_one_file_full_of_line_breaks_is_spread_over_tasks(read, encoding, line_end):
     rows = random_rows(len(line_end), 1500)
-    found = read(BOM + file_of(rows, line_end), encoding=encoding)
-    assert_rows(found, rows)
+    content = file_of(rows, line_end, header=f'"first{line_end}name",second,n')
+    by_one_task = read(content, encoding=encoding, split=False).toArrow()
+    found = read(BOM + content, encoding=encoding)
+    assert_rows(found, by_one_task)
+    assert_rows(found, [(*(text and text.replace(line_end, "\n") for text in texts), n) for *texts, n in rows])
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(rows) / 4
 
 
