@@ -29,9 +29,9 @@ def scanned(rows) -> dict[str, int]:
 
 @pytest.fixture(scope="module")
 def large(spark, tmp_path_factory):
-    """600,000 rows in no order: 40 for each of 10,000 parts, and the rest for one more."""
+    """600,000 rows in no order: 40 for each of 10,000 parts, and copies of one row of one more."""
     part = F.when(F.col("id") < 400_000, F.format_string("P%04d", F.col("id") % 10_000)).otherwise("hot")
-    rows = spark.range(600_000).select(part.alias("part_id"), "id")
+    rows = spark.range(600_000).select(part.alias("part_id"), F.least("id", F.lit(400_000)).alias("id"))
     path = str(tmp_path_factory.mktemp("lookup"))
     table = PartLookup(spark, path, rows.schema, rows_per_shelf=75_000, rows_per_group=2000)
     table.replace(rows)
