@@ -37,16 +37,20 @@ def total_bytes(rows: DataFrame) -> Column:
     return or_zero(F.sum(_value_bytes(F.struct("*"), rows.schema) + ROW_OVERHEAD_BYTES))
 
 
+def is_small(rows: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether the `total_bytes` of `rows`, measured here unless given, are within the limit for a broadcast."""
+    if n_bytes is None:
+        [n_bytes] = rows.agg(total_bytes(rows)).first()
+    return n_bytes <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
-    """Mark `rows` for broadcast if their `total_bytes`, measured here unless given, are within the limit.
+    """Mark `rows` for broadcast if `is_small` allows it.
 
     Beyond the limit the join shuffles both sides, and adaptive execution splits its skewed partitions. Spark
     does that only where both sides come straight from a shuffle, which the rebalance ensures.
     """
-    if n_bytes is None:
-        [n_bytes] = rows.agg(total_bytes(rows)).first()
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return F.broadcast(rows) if n_bytes <= limit else rows.hint("rebalance").hint("merge")
+    return F.broadcast(rows) if is_small(rows, n_bytes) else rows.hint("rebalance").hint("merge")
 
 
 def lookup_table(rows: DataFrame, name: str) -> DataFrame:

@@ -57,6 +57,6 @@ class BatchTable:
 
 
 def in_months_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The `rows` in a `year` and `month` that `others` have too, by a filter that skips the other months' partitions."""
+    """The `rows` in a `year` and `month` that `others` have too, by a filter that skips other months' partitions."""
     month_key = F.col("year").cast("long") * 100 + F.col("month")
     return rows.where(month_key.isin([key for [key] in others.select(month_key).distinct().collect()]))

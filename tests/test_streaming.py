@@ -6,7 +6,6 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from sparecast.schemas import SERIES_DDL
 from sparecast.settings import ForecastSettings
