@@ -141,7 +141,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of multilingual byte-level tokens, and digests of them, their bytes and their offsets."""
+    """Per document, its number of multilingual byte-level tokens, and digests of their IDs, bytes and offsets."""
     codec = byte_bpe.Codec(vocabulary_file(MULTILINGUAL_RANKS))
     return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), codec, offsets=True).select(
         "doc_id",
