@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -23,25 +24,27 @@ def keep_readings(stream: DataFrame, keys: Sequence[str], reduction: Reduction)
 
     `stream` has text `keys` that are never null, a whole number or time `moment`, and a `qty` that is never null.
     """
-    keys, key_columns = list(keys), "".join(f"{key} string, " for key in keys)
+    keys, schema = list(keys), StructType.fromDDL("".join(f"{key} string, " for key in keys) + _STATE)
     layout = pa.schema({**dict.fromkeys(keys, pa.string()), "moment": pa.int64(), "qty": pa.float64()})
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.cast(layout).to_pandas()
-            is_hot = rows.groupby(keys)["qty"].transform("size") > MAX_UNREDUCED_ROWS
-            yield batch.cast(layout).filter(~is_hot.to_numpy())
-            for key, own in rows[is_hot].groupby(keys):
-                moments, quantities = reduction(own["moment"].to_numpy(), own["qty"].to_numpy())
-                yield pa.record_batch([*([value] * len(moments) for value in key), moments, quantities], layout)
+            by_key = pa.table(batch.cast(layout)).group_by(keys, use_threads=False)
+            listed = by_key.aggregate([("moment", "list"), ("qty", "list")]).rename_columns(schema.names)
+            is_hot = pc.greater(pc.list_value_length(listed["moments"]), MAX_UNREDUCED_ROWS)
+            hot = listed.filter(is_hot).to_pylist()
+            for row in hot:
+                row["moments"], row["quantities"] = reduction(np.array(row["moments"]), np.array(row["quantities"]))
+            yield from listed.filter(pc.invert(is_hot)).to_batches()
+            yield pa.RecordBatch.from_pylist(hot, listed.schema)
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         moments, quantities = state.get if state.exists else (np.empty(0, np.int64), np.empty(0))
         for rows in arrivals:
-            moments, quantities = reduction(np.append(moments, rows["moment"]), np.append(quantities, rows["qty"]))
+            known = np.concatenate([moments, *rows["moments"]]), np.concatenate([quantities, *rows["quantities"]])
+            moments, quantities = reduction(*known)
         state.update((moments.tolist(), quantities.tolist()))
-        yield pd.DataFrame([(*key, moments, quantities)], columns=[*keys, "moments", "quantities"], dtype=object)
+        yield pd.DataFrame([(*key, moments, quantities)], columns=schema.names, dtype=object)
 
-    readings = stream.select(*layout.names).mapInArrow(thin_out, f"{key_columns} moment long, qty double")
-    schemas = StructType.fromDDL(key_columns + _STATE), StructType.fromDDL(_STATE)
-    return readings.groupBy(*keys).applyInPandasWithState(update, *schemas, "append", GroupStateTimeout.NoTimeout)
+    readings = stream.select(*layout.names).mapInArrow(gather, schema).groupBy(*keys)
+    return readings.applyInPandasWithState(update, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
