@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A product goes through a matrix in steps, so that it needs hardly more memory than the matrix's own narrow arrays.
+ENTRIES_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -16,11 +19,18 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has an entry for each column."""
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.n_rows).astype(float)
+        return self._product(self.rows, self.columns, weights, self.n_rows)
 
     def transposed_times(self, factors: np.ndarray, n_columns: int) -> np.ndarray:
         """The product of the transposed matrix with a vector that has an entry for each row."""
-        return np.bincount(self.columns, factors[self.rows] * self.values, n_columns).astype(float)
+        return self._product(self.columns, self.rows, factors, n_columns)
+
+    def _product(self, targets: np.ndarray, sources: np.ndarray, vector: np.ndarray, length: int) -> np.ndarray:
+        product = np.zeros(length)
+        for start in range(0, len(self.values), ENTRIES_AT_ONCE):
+            some = slice(start, start + ENTRIES_AT_ONCE)
+            product += np.bincount(targets[some], vector.take(sources[some]) * self.values[some], length)
+        return product
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -108,7 +108,7 @@ def _feature_lists(examples: DataFrame, only: np.ndarray | None = None) -> DataF
         bounds = arrays.bounds_by(features.rows[entries], len(chunk))
         return [arrays.lists(features.columns[entries], bounds), arrays.lists(features.values[entries], bounds)]
 
-    return annotate(examples, listed, "buckets array<int>, values array<double>", drops=["text"])
+    return annotate(examples, listed, "buckets array<int>, values array<float>", drops=["text"])
 
 
 def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
@@ -124,6 +124,20 @@ def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
     return np.sort(telling.toArrow()["buckets"].to_numpy()).astype(np.int64)
 
 
+def _design(examples: DataFrame, buckets: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """The examples' features among `buckets`, in the narrowest numbers that hold them, and their grades."""
+    sample = _feature_lists(examples, only=buckets).toArrow()
+    lengths, grades = pc.list_value_length(sample["buckets"]).to_numpy(), np.array(sample["grade"])
+    rows = np.repeat(np.arange(len(sample), dtype=np.min_scalar_type(len(sample))), lengths)
+    columns, values, done = np.empty(len(rows), np.min_scalar_type(len(buckets))), np.empty(len(rows), np.float32), 0
+    for batch in sample.to_batches(max_chunksize=500):
+        found = batch["buckets"].flatten()
+        columns[done : done + len(found)] = np.searchsorted(buckets, found)
+        values[done : done + len(found)] = batch["values"].flatten()
+        done += len(found)
+    return SparseRows(len(sample), rows, columns, values), grades
+
+
 def fit_model(documents: DataFrame, ratings: DataFrame, n_grades: int, training: Training = Training()) -> QualityModel:
     """Learn from `ratings` (`doc_id`, `grade` from 0 to `n_grades` - 1) of some of the `documents`.
 
@@ -134,10 +148,8 @@ def fit_model(documents: DataFrame, ratings: DataFrame, n_grades: int, training:
         raise ValueError("a rating scale needs at least two grades")
     examples = _examples(documents, ratings, n_grades, training.max_examples)
     buckets = _telling_buckets(examples, training)
-    sample = _feature_lists(examples, only=buckets).toArrow().sort_by("doc_id")
-    (columns, bounds), (values, _) = (arrays.flattened(sample[name].combine_chunks()) for name in ("buckets", "values"))
-    features = SparseRows(len(sample), arrays.owners_of(bounds), np.searchsorted(buckets, columns), values.to_numpy())
-    grades = sample["grade"].to_numpy()
+    features, grades = _design(examples, buckets)
+    pa.default_memory_pool().release_unused()
     fitted = ordinal.fit(features, len(buckets), grades, n_grades, training.l1, training.l2, training.iterations)
     return QualityModel(buckets, *fitted)
 

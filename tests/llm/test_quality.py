@@ -1,12 +1,20 @@
 """Ordinal regression, and its accuracy on held-out documents."""
 
+import math
+import re
+import string
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparecast.llm import ordinal, quality
 from sparecast.llm.queries import read_table
-from tests.llm.made_up import ODD_TEXTS, documents, prose
+from sparecast.llm.words import hash_strings
+from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, prose
 
 
 def graded_text(seed):
@@ -15,6 +23,45 @@ def graded_text(seed):
     return prose(seed, 80) + flaws
 
 
+def plain_features(text):
+    def bucket(form, seed=0):
+        return int(hash_strings(pa.array([form]), seed)[0] % quality.N_BUCKETS)
+
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+    n_words, pairs = max(len(words), 1), list(pairwise(words))
+    features = Counter({*map(bucket, words), *(bucket(word[: quality.STEM_LENGTH], 1) for word in words)})
+    for marks, count in Counter(re.findall(f"[{re.escape(string.punctuation)}]+", text or "")).items():
+        features[bucket(marks)] += quality.SHARE_SCALE * math.sqrt(min(count / n_words, 1))
+    features[0] += quality.SHARE_SCALE * (len(pairs) - len(set(pairs))) / n_words
+    features[1] += quality.SHARE_SCALE * sum(first == second for first, second in pairs) / n_words
+    return features
+
+
+def test_features_fit_and_grades_agree_with_a_dense_version(spark):
+    texts, training = [*map(graded_text, range(160)), "so so so... good good", *ODD_TEXTS], quality.Training()
+    rows, grades = documents(spark, enumerate(texts)), np.arange(len(texts)) % 4
+    model = quality.fit_model(rows, spark.createDataFrame(enumerate(grades.tolist()), "doc_id long, grade int"), 4)
+    features = list(map(plain_features, texts))
+    buckets = np.array(sorted(set().union(*features)))
+    dense = np.array([[of_text[bucket] for bucket in buckets] for of_text in features])
+    evidence = abs((grades - grades.mean()) @ dense) / np.sqrt((len(texts) * dense.var(axis=0) + 2) * grades.var())
+    assert model.buckets.tolist() == buckets[evidence >= training.min_evidence].tolist()
+    dense = dense[:, evidence >= training.min_evidence]
+
+    def tails(weights):
+        return 1 / (1 + np.exp(model.thresholds - (dense @ weights)[:, None]))
+
+    def loss(weights):
+        likelihoods = -np.diff(tails(weights), prepend=1, append=0)[np.arange(len(texts)), grades]
+        return training.l1 * abs(weights).sum() + training.l2 * (weights**2).sum() / 2 - np.log(likelihoods).sum()
+
+    nudges = 0.1 * np.concatenate([np.eye(len(model.weights)), -np.eye(len(model.weights))])
+    assert loss(model.weights) < min(loss(model.weights + nudge) for nudge in nudges) + 0.01
+    graded = quality.grade(rows, model).orderBy("doc_id").toPandas()
+    assert graded.expected_grade.tolist() == pytest.approx(tails(model.weights).sum(axis=1))
+    assert graded.tail_probability.tolist() == pytest.approx(tails(model.weights)[:, -1])
+
+
 def test_gradients_match_finite_differences():
     random, grades = np.random.default_rng(0), np.arange(12) % 4
     point = random.normal(size=15)
