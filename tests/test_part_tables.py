@@ -1,7 +1,9 @@
 """Part filters reach the scan, lookups skip other parts' data, and buckets spare the features their shuffle."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,10 +41,15 @@ def large(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("n_parts", [2, 15])
-def test_a_lookup_reads_about_one_row_group_for_each_part(large, n_parts):
-    found = large.lookup([f"P{number * 613:04d}" for number in range(n_parts)])
-    assert found.count() == 40 * n_parts
-    assert scanned(found)["numOutputRows"] <= 2000 * (n_parts + 1)
+def test_a_lookup_reads_only_the_row_groups_that_hold_its_parts(large, n_parts):
+    parts = {f"P{number * 613:04d}" for number in range(n_parts)}
+    files = map(pq.ParquetFile, Path(large.path).rglob("*.parquet"))
+    groups = (file.read_row_group(number)["part_id"] for file in files for number in range(file.num_row_groups))
+    holding = [len(group) for group in groups if parts & set(group.to_pylist())]
+    assert large.lookup(parts).count() == 40 * n_parts
+    assert scanned(large.lookup(parts))["numOutputRows"] == sum(holding)
+    # A part's rows are together, but may lie across one border between groups.
+    assert len(holding) <= 2 * n_parts
 
 
 def test_a_lookup_opens_few_files_and_reads_nothing_for_an_unknown_part(large):
