@@ -17,7 +17,7 @@ from sparecast.llm import arrays, suffix_automaton
 from sparecast.llm.corpus import CHUNK_BYTES, SPANS, annotate, batch_of, chunks, shard_count, texts_of
 from sparecast.llm.parcels import PARCELS, Route, records_of, shard_of
 from sparecast.llm.words import Words
-from sparecast.operators.joins import broadcast_if_small, lookup_table
+from sparecast.operators.joins import is_small, lookup_table
 from sparecast.session import materialize, task_count
 
 # A window that starts in a `section` of a document.
@@ -174,7 +174,9 @@ def _matches(passages: DataFrame, min_words: int, reference_bytes: int) -> DataF
     automata = _automata(passages.where("is_reference")).join(demand, "shard")
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     automata = automata.select("shard", every_part, "automaton")
-    return parts.join(broadcast_if_small(automata), ["shard", "part"]).mapInArrow(stream, MATCHES)
+    # No part can be skewed, so large automata are spared the second shuffle that `broadcast_if_small` would add.
+    automata = automata.hint("broadcast" if is_small(automata) else "merge")
+    return parts.join(automata, ["shard", "part"]).mapInArrow(stream, MATCHES)
 
 
 def _remove(chunk: pa.RecordBatch) -> tuple:
