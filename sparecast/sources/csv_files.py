@@ -1,15 +1,11 @@
 """CSV files with a header, written and read so that every value survives the trip."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sparecast.session import option_set
-from sparecast.sources.csv_records import find_records, has_large_file
-
-logger = logging.getLogger(__name__)
+from sparecast.sources.csv_records import find_records, has_large_file, has_plain_lines
 
 UTF8 = "UTF-8"
 GB18030 = "GB18030"
@@ -65,23 +61,18 @@ def _text_fields(spark: SparkSession, path: str, names: list[str], encoding: str
     reader = spark.read.schema(as_text).options(**_dialect(spark, encoding) | _STRICT)
     if not (split and has_large_file(spark, path)):
         return reader.csv(path, multiLine=True)
-    records = find_records(spark, path, BOM.encode(encoding))
-    if records is None:
+    mark = BOM.encode(encoding)
+    if has_plain_lines(spark, path, mark):
         return reader.csv(path)
-    fields = _parsed(records.rows, names, encoding)
-    if not records.irregular_files:
-        return fields
-    logger.warning("quotes inside bare fields leave each of these files to one task: %s", records.irregular_files)
-    is_irregular = F.col("_metadata.file_path").isin(records.irregular_files)
-    return fields.union(reader.csv(path, multiLine=True).where(is_irregular))
+    return _parsed(find_records(spark, path, mark), names, encoding)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = UTF8, split: bool = True) -> DataFrame:
     """Read CSV files by column position, whatever language their header is in.
 
     A line that doesn't fit the schema fails the read; `sources.extracts` sets such lines aside instead.
-    Small files are read once, each by one task. With `split`, larger ones are divided between tasks after a
-    quick scan of their quotes, which lets `sources.csv_records` find the records where quoted text spans lines.
+    Small files are read once, each by one task. With `split`, larger ones are divided between tasks: by
+    Spark's own reader if every line is a record, and else by `sources.csv_records`, whatever quotes they hold.
     """
     text = _text_fields(spark, path, schema.names, encoding, split)
     return text.withColumns(

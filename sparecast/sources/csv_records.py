@@ -1,43 +1,42 @@
 """Finding the records of CSV files in many tasks, even where quoted text spans lines.
 
-A line break ends a record if an even number of quotes comes before it. One scan counts the quotes of every split, and a
-prefix sum over each file's splits tells which of them begin inside quotes. Each task can then cut its own split into
-records, and only the pieces of a record that crosses a border are shuffled together.
+Whether a line break ends a record depends on the quotes before it. An even run of them changes nothing. An odd run
+after a comma or a line break opens quoted text or closes it. Any other odd run, be it a closing quote or the one in
+`5" bolt`, leaves the reader outside quotes wherever it was before.
+
+Each split is read once and cut under both guesses of how it begins: outside quotes and inside. A prefix scan over the
+splits of a file tells which guess was right and how many records came before. Only the fragments of a record that was
+cut apart are shuffled together.
 
 In UTF-8 and GB18030 alike, the bytes of quotes, commas and line breaks are never part of another character.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sparecast.operators.joins import lookup_table
 from sparecast.session import materialize, option_set
 
 QUOTE, COMMA, LINE_FEED, RETURN = b'",\n\r'
+_IS_TEXT = np.array([not bytes([code]).isspace() for code in range(256)])
 
-# What a task gives: a whole record, the first or a later piece of one, or word of a quote inside a bare field.
-WHOLE, OPENING, FOLLOWING, STRAY_QUOTE = range(4)
-_PIECES = "split long, kind byte, is_header boolean, record binary"
-
-_MIN_SPLITS_OPTION = "spark.sql.files.minPartitionNum"
-
+# What a piece of a split can be: a record, a part of one, or an empty line between two.
+WHOLE, FRAGMENT, BLANK = range(3)
 
-@dataclass(frozen=True)
-class Records:
-    """The bytes of each `record` after the headers, with its line end, but for the `irregular_files`.
+# Neighbouring pieces that share their fate under both guesses are stored as a bundle of about this size.
+BUNDLE_BYTES = 4096
 
-    Those have a quote inside a bare field, as in `5" bolt`, so that only a reader from their start can find records.
-    """
-
-    rows: DataFrame
-    irregular_files: list[str]
+# The last piece of a bundle under one guess. `number` counts the records that have begun in its split so far.
+_READING = "struct<kind: byte, number: long, ends_quoted: boolean>"
+_BUNDLES = f"file long, start long, place long, pieces array<binary>, if_outside {_READING}, if_inside {_READING}"
 
 
 def _size_option(spark: SparkSession, name: str) -> int:
@@ -55,107 +54,123 @@ def has_large_file(spark: SparkSession, path: str) -> bool:
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
 
 
-def _splits(lines: DataFrame, mark: bytes) -> DataFrame:
-    """For each split, whether it `begins_quoted`, and whether all its lines are `plain` records.
+def has_plain_lines(spark: SparkSession, path: str, mark: bytes) -> bool:
+    """Whether Spark's line-wise reader would find the right records. The scan stops at the first line that says no.
 
-    Spark's line-wise reader would also end a record at a quoted carriage return, and drop a byte-order `mark` that
-    starts a line.
+    That reader would also end a record at a quoted carriage return, and drop a byte-order `mark` that starts a line.
     """
-    line, data = F.col("line"), F.col("line").cast("binary")
-    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    line, data, quote = F.col("line"), F.col("line").cast("binary"), F.lit('"')
+    after_last_closing = F.regexp_replace(F.replace(line, F.lit('""')), '(?s)^.*[^,]"', "")
+    ends_quoted = F.contains(line, quote) & (F.regexp_count(after_last_closing, quote) % 2 == 1)
     has_inner_return = F.contains(F.substring(data, 1, F.length(data) - 1), F.lit(b"\r"))
-    is_plain = ~(is_odd | has_inner_return | F.startswith(data, F.lit(mark)))
-    counts = F.count_if(is_odd).alias("n"), F.every(is_plain).alias("plain")
-    splits = lines.groupBy("file", "start", "split").agg(*counts)
-    n_before = F.sum("n").over(Window.partitionBy("file").orderBy("start")) - F.col("n")
-    return materialize(splits.withColumn("begins_quoted", n_before % 2 == 1), "csv-splits")
+    odd_lines = _lines(spark, path).where(ends_quoted | has_inner_return | F.startswith(data, F.lit(mark)))
+    with option_set(spark, "spark.sql.limit.initialNumPartitions", str(spark.sparkContext.defaultParallelism)):
+        return odd_lines.isEmpty()
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bytes]]:
-    """Runs of whole lines as they are in the file, each with its split and that split's start."""
+    """Runs of whole lines as they are in the file, each with its file and the start of its split."""
     for batch in batches:
-        splits = batch["split"].to_numpy()
-        for first, end in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]):
+        files, starts = batch["file"].to_numpy(), batch["start"].to_numpy()
+        borders = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
+        for first, end in pairwise([0, *borders, len(batch)]):
             run = pa.ListArray.from_arrays([0, end - first], batch["line"][first:end])
-            yield (splits[first], batch["start"][first].as_py()), pc.binary_join(run, b"\n")[0].as_py() + b"\n"
-
-
-def _cut(blocks: Iterable[bytes], quoted: bool) -> Iterator[tuple[int, list[bytes]]]:
-    """The records of one split and the pieces at its borders, in order, as lists of one kind each."""
-    unfinished, is_following = [], quoted
+            yield (files[first], starts[first]), pc.binary_join(run, b"\n")[0].as_py() + b"\n"
+
+
+def _is_quoted(data: np.ndarray, places: np.ndarray, begins_quoted: np.ndarray) -> np.ndarray:
+    """Whether some `places` of a block lie inside quotes, in one row for each way that the block may begin."""
+    quotes = np.flatnonzero(data == QUOTE)
+    run_starts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    odd_runs = quotes[run_starts[np.diff(run_starts, append=len(quotes)) % 2 == 1]]
+    # Before the first byte stands a line feed, as at the end of the block.
+    toggles = np.isin(data[odd_runs - 1], [COMMA, LINE_FEED, RETURN])
+    last_closing = np.maximum.accumulate(np.r_[0, np.where(toggles, 0, np.arange(1, len(toggles) + 1))])
+    n_runs = np.searchsorted(odd_runs, places)
+    return ((n_runs - last_closing[n_runs]) % 2 == 1) ^ (begins_quoted & (last_closing[n_runs] == 0))
+
+
+def _bundled(block: bytes, bounds: np.ndarray, **readings: np.ndarray) -> list[pa.Array]:
+    """The pieces between the `bounds` of a block in bundles, and each bundle's `_READING` under both guesses."""
+    kinds, numbers = readings["kind"], readings["number"]
+    # Fragments go with their record, and the first record of a split may be a header.
+    fates = np.vstack([kinds, np.where(kinds == FRAGMENT, numbers, numbers > 1), bounds[:-1] // BUNDLE_BYTES])
+    lasts = np.flatnonzero(np.diff(fates, append=-1).any(axis=0))
+    pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(block)])
+    guesses = zip(*(values[:, lasts] for values in readings.values()))
+    bundles = pa.ListArray.from_arrays(np.r_[0, lasts + 1], pieces)
+    return [bundles, *(pa.StructArray.from_arrays(guess, list(readings)) for guess in guesses)]
+
+
+def _cut(blocks: Iterable[bytes]) -> Iterator[list[pa.Array]]:
+    """The blocks of one split, cut wherever either guess ends a record, and `_bundled`."""
+    quoted, n_records = np.array([[False], [True]]), 0
     for block in blocks:
         data = np.frombuffer(block, np.uint8)
-        quotes, is_feed = np.flatnonzero(data == QUOTE), data == LINE_FEED
+        is_feed = data == LINE_FEED
         breaks = np.flatnonzero(is_feed | (data == RETURN) & ~np.roll(is_feed, -1))
-        # Before the first byte stands a line feed, as at the end of the block.
-        if not np.isin(data[quotes[int(quoted) :: 2] - 1], [QUOTE, COMMA, LINE_FEED, RETURN]).all():
-            yield STRAY_QUOTE, [b'"']
-            return
-        ends = breaks[np.searchsorted(quotes, breaks) % 2 == quoted] + 1
-        *records, rest = (block[start:end] for start, end in pairwise([0, *ends.tolist(), len(block)]))
-        if records:
-            yield FOLLOWING if is_following else WHOLE, [b"".join([*unfinished, records[0]])]
-            yield WHOLE, records[1:]
-            unfinished, is_following = [], False
-        unfinished.append(rest)
-        quoted ^= len(quotes) % 2 == 1
-    if quoted:
-        yield FOLLOWING if is_following else OPENING, [b"".join(unfinished)]
-
-
-def _pieces(lines: DataFrame, splits: DataFrame, mark: bytes) -> DataFrame:
-    # One number for a split is less than Spark itself keeps for planning the scan.
-    begin_quoted = splits.where("begins_quoted").select("split").toArrow()["split"].to_numpy()
+        ends_quoted = _is_quoted(data, breaks, quoted)
+        is_cut = ~ends_quoted.all(axis=0) | (breaks == breaks[-1])
+        bounds, ends_quoted = np.r_[0, breaks[is_cut] + 1].astype(np.int32), ends_quoted[:, is_cut]
+        continues, has_text = np.c_[quoted, ends_quoted[:, :-1]], np.logical_or.reduceat(_IS_TEXT[data], bounds[:-1])
+        kinds = np.select([continues | ends_quoted, has_text], [FRAGMENT, WHOLE], BLANK).astype(np.int8)
+        numbers = n_records + np.cumsum(has_text & ~continues, axis=1)
+        yield _bundled(block, bounds, kind=kinds, number=numbers, ends_quoted=ends_quoted)
+        quoted, n_records = ends_quoted[:, -1:], numbers[:, -1:]
+
+
+def _bundles(lines: DataFrame, mark: bytes) -> DataFrame:
+    names = StructType.fromDDL(_BUNDLES).names
 
     def cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (split, start), own in groupby(_blocks(batches), lambda block: block[0]):
-            needs_header = start == 0
+        n_done = 0
+        for (file, start), own in groupby(_blocks(batches), lambda block: block[0]):
             blocks = (block if start or number else block.removeprefix(mark) for number, (_, block) in enumerate(own))
-            for kind, records in _cut(blocks, split in begin_quoted):
-                records = pa.array([record for record in records if kind != WHOLE or record.strip()], pa.binary())
-                is_header = needs_header & (np.arange(len(records)) == 0)
-                needs_header &= not len(records)
-                columns = np.full(len(records), split), np.full(len(records), kind, np.int8), is_header, records
-                yield pa.record_batch(list(columns), ["split", "kind", "is_header", "record"])
+            for pieces, *readings in _cut(blocks):
+                origin = np.full(len(pieces), file), np.full(len(pieces), start), n_done + np.arange(len(pieces))
+                yield pa.record_batch([*origin, pieces, *readings], names)
+                n_done += len(pieces)
+
+    bundles = lines.withColumn("line", F.col("line").cast("binary")).mapInArrow(cut_splits, _BUNDLES)
+    return materialize(bundles, "csv-bundles")
+
 
-    pieces = lines.select("split", "start", F.col("line").cast("binary")).mapInArrow(cut_splits, _PIECES)
-    return materialize(pieces, "csv-records")
+def _right_reading(field: str) -> Column:
+    return F.when(F.col("begins_quoted"), F.col(f"if_inside.{field}")).otherwise(F.col(f"if_outside.{field}"))
 
 
-def _stitched(pieces: DataFrame) -> DataFrame:
-    """For each record that crosses a border, whether it is a header and its bytes. Pieces have `file` and `start`."""
-    in_order = Window.partitionBy("file").orderBy("start", F.desc("kind"))
-    numbered = pieces.withColumn("number", F.count_if(F.col("kind") == OPENING).over(in_order))
-    contents = F.sort_array(F.collect_list(F.struct("start", "record")))["record"]
-    record = F.aggregate(contents, F.lit(b""), lambda earlier, later: F.concat(earlier, later))
-    return numbered.groupBy("file", "number").agg(F.some("is_header"), record).drop("file", "number")
+def _splits(bundles: DataFrame) -> DataFrame:
+    """For each split, whether it `begins_quoted`, and as `n_before` the records that begin earlier in its file."""
+    last_readings = (F.max_by(guess, "place").alias(guess) for guess in ("if_outside", "if_inside"))
+    splits = bundles.groupBy("file", "start").agg(*last_readings)
+    in_file, outcome = Window.partitionBy("file").orderBy("start"), F.col("if_outside.ends_quoted")
+    # A split that ends alike under both guesses makes all before it irrelevant. The others keep or toggle the state.
+    splits = splits.withColumn("stretch", F.count_if(outcome == F.col("if_inside.ends_quoted")).over(in_file))
+    n_toggles = F.count_if(outcome).over(Window.partitionBy("file", "stretch").orderBy("start"))
+    splits = splits.withColumn("ends_quoted", n_toggles % 2 == 1)
+    splits = splits.withColumn("begins_quoted", F.lag("ends_quoted", default=False).over(in_file))
+    n_before = F.sum(_right_reading("number")).over(in_file) - _right_reading("number")
+    return splits.select("file", "start", "begins_quoted", n_before.alias("n_before"))
 
 
-def find_records(spark: SparkSession, path: str, mark: bytes) -> Records | None:
-    """The records of the files at `path`, kept in the shared folder, or None if every line is a plain record.
+def find_records(spark: SparkSession, path: str, mark: bytes) -> DataFrame:
+    """The bytes of each `record` after the headers of the files at `path`, with its line end.
 
-    `mark` is the byte-order mark of the files' encoding. Blank lines between records are left out.
+    `mark` is the byte-order mark of the files' encoding. Blank lines between records are left out. The files are read
+    once, into the shared folder.
     """
-    # Both scans must divide the files alike, even if executors come or go between them.
-    n_splits = spark.conf.get(_MIN_SPLITS_OPTION, None) or str(spark.sparkContext.defaultParallelism)
-    with option_set(spark, _MIN_SPLITS_OPTION, n_splits):
-        lines = _lines(spark, path)
-        splits = _splits(lines, mark)
-        if splits.where(~F.col("plain")).isEmpty():
-            return None
-        pieces = _pieces(lines, splits, mark)
-    kind = F.col("kind")
-    placed = pieces.where(kind != WHOLE).join(splits.select("split", "file", "start"), "split")
-    irregular = [row.file for row in placed.where(kind == STRAY_QUOTE).select("file").distinct().collect()]
-    whole, is_irregular = pieces.where(kind == WHOLE), F.col("file").isin(irregular)
-    if irregular:
-        whole = whole.join(splits.where(is_irregular), "split", "anti")
-    records = whole.select("is_header", "record").union(_stitched(placed.where(~is_irregular)))
-    return Records(records.where(~F.col("is_header")).select("record"), irregular)
+    bundles = _bundles(_lines(spark, path), mark)
+    bundles = bundles.join(lookup_table(_splits(bundles), "csv-splits"), ["file", "start"])
+    body = bundles.withColumn("number", F.col("n_before") + _right_reading("number")).where("number > 1")
+    whole = body.where(_right_reading("kind") == WHOLE).select(F.explode("pieces").alias("record"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("start", "place", "pieces")))["pieces"])
+    # Casts between bytes and text change nothing, and text can be joined in linear time.
+    stitched = F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("record")
+    fragments = body.where(_right_reading("kind") == FRAGMENT).groupBy("file", "number")
+    return whole.union(fragments.agg(stitched).select("record"))

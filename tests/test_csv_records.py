@@ -67,7 +67,7 @@ def test_every_file_loses_its_own_header_and_blank_lines(read):
     assert_rows(read(*files), large + small + small)
 
 
-def test_a_quote_in_a_bare_field_costs_only_its_own_file_the_splitting(read):
+def test_files_with_and_without_quotes_in_bare_fields_are_read_together(read):
     regular, plain = random_rows(6, 1000), [("a\nb", "c", number) for number in range(600)]
     irregular = file_of(plain[:300]) + '\n5" bolt,x,7\n' + file_of(plain[300:], header='6" bolt,x,8')
     found = read(file_of(regular), irregular)
@@ -75,6 +75,35 @@ def test_a_quote_in_a_bare_field_costs_only_its_own_file_the_splitting(read):
     assert found.select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize("encoding", [UTF8, GB18030])
+def test_a_file_with_careless_quotes_is_split_and_read_as_by_one_task(read, encoding):
+    careless = ['5" bolt', '零件"', 'a""b', ' "x', '"a"b', '"a" "b', '"a\nb"c"', '""c"', '"a\n"', '"a,"', '"\n\n"', "x"]
+    chance = random.Random(8)
+    content = "\n".join(["a,b,n", *(",".join([*chance.choices(careless, k=2), str(n)]) for n in range(3000))])
+    by_one_task = read(content, encoding=encoding, split=False).toArrow()
+    found = read(content, encoding=encoding)
+    assert by_one_task["n"].to_pylist() == list(range(3000))
+    assert_rows(found, by_one_task)
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000 / 4
+
+
+def test_an_even_number_of_quotes_does_not_make_a_line_a_record(spark, tmp_path, read):
+    (tmp_path / "parts.csv").write_text("a,b,c\n" + '5" bolt,"two\nlines",3" nut\n' * 400)
+    found = read_csv(spark, str(tmp_path), StructType.fromDDL("a string, b string, c string"))
+    assert_rows(found, [('5" bolt', "two\nlines", '3" nut')] * 400)
+
+
+def test_splits_whose_own_quotes_never_settle_how_they_begin(read):
+    rows = [("a,b,1\n" * (number % 7) + ",", "\n", number) for number in range(600)]
+    assert_rows(read(file_of(rows, header="a,b,n")), rows)
+
+
+def test_quotes_that_close_within_their_lines_leave_a_file_to_the_line_reader(read, monkeypatch):
+    monkeypatch.delattr(csv_files, "find_records")
+    found = read("a,b,n\n" + '5" bolt,"a,",1\n"""",",""x",2\n' * 400)
+    assert_rows(found, [('5" bolt', "a,", 1), ('"', ',"x', 2)] * 400)
+
+
 @pytest.mark.parametrize("broken", ["a,b", "a,b,1,2", 'a,"never closed,1'])
 def test_a_record_that_does_not_fit_fails_a_split_read_too(read, broken):
     with pytest.raises(Exception, match="MALFORMED"):
