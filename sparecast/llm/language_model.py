@@ -6,11 +6,12 @@ the corpus. It is broadcast while its measured size allows, and beyond that the
 instead; the scores are the same.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from sparecast.llm import arrays, bloom
 from sparecast.llm.corpus import annotate, batch_of, chunks, shard_count, texts_of
 from sparecast.llm.parcels import PARCELS, Route, records_of, shard_of
 from sparecast.llm.words import Words, window_hashes
-from sparecast.operators.joins import lookup_table
+from sparecast.operators.joins import lookup_if_any
 from sparecast.session import materialize
 
 # Tokens have even keys. Longer n-grams have odd ones, and so has the start of a text, which is only ever a context.
@@ -31,8 +32,12 @@ ADDED_COUNT = 0.1
 PROBE_BYTES_PER_TEXT_BYTE = 3
 
 COUNT = np.dtype([("key", "u8"), ("count", "i8")])
-PROBE = np.dtype([("key", "u8"), ("home", "i8"), ("level", "i8"), ("count", "i8")])
 
+# A home is a chunk of texts. It knows an n-gram by its `place` among its own, so no hash has to travel back.
+PROBE = np.dtype([("key", "u8"), ("home", "i8"), ("place", "i4")])
+ANSWER = np.dtype([("home", "i8"), ("place", "i4"), ("level", "i4"), ("count", "i8")])
+
+HOMES = "shard long, home long, rows binary"
 SHARDS = "shard long, cells binary, tokens binary, counts binary, n_tokens long, n_distinct long, n_bytes long"
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -150,9 +155,9 @@ class Scorer:
             counts[asked] = joined["counts"][places] * (joined["tokens"][places] == keys[asked])
         return levels, counts
 
-    def scores(self, texts: pa.Array, lookup: Lookup) -> list[np.ndarray]:
+    def scores(self, ngrams: Ngrams, lookup: Lookup) -> list[np.ndarray]:
         """The columns of `SCORES`."""
-        ngrams, settings = Ngrams(texts, self.settings.order), self.settings
+        settings, n_tokens = self.settings, np.diff(ngrams.bounds) - 1
         typical_counts = bloom.Quantiser(settings.base).typical_counts
 
         def counts_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,8 +176,8 @@ class Scorer:
 
         is_token = ngrams.keys[0] != START_KEY
         logs = (np.log10(of_token) for of_token in ((exact + ADDED_COUNT) / self.smoothed_total, probabilities))
-        sums = (np.bincount(ngrams.rows, of_token * is_token, len(texts)) for of_token in logs)
-        return [np.diff(ngrams.bounds) - 1, arrays.list_sums(exact > 0, ngrams.bounds), *sums]
+        sums = (np.bincount(ngrams.rows, of_token * is_token, len(n_tokens)) for of_token in logs)
+        return [n_tokens, arrays.list_sums(exact > 0, ngrams.bounds), *sums]
 
 
 def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: Scorer) -> DataFrame:
@@ -180,57 +185,92 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: Scorer)
     shared = texts.sparkSession.sparkContext.broadcast(joined)
 
     def scores(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        return scorer.scores(chunk["text"], lambda keys: scorer.look_up(shared.value, 0, keys))
+        ngrams = Ngrams(chunk["text"], scorer.settings.order)
+        return scorer.scores(ngrams, lambda keys: scorer.look_up(shared.value, 0, keys))
 
     return annotate(texts, scores, SCORES, drops=["text"])
 
 
+def _homes(texts: DataFrame, homeward: Route, home_bytes: int) -> DataFrame:
+    """The chunks of `texts` as compressed `HOMES`. Storing them keeps their borders when a task is run again."""
+    home_row = batch_of(HOMES)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home, chunk in enumerate(chunks(batches, home_bytes), TaskContext.get().partitionId() << 32):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(chunk)
+            yield home_row(homeward.address(records_of(ANSWER, home=[home])), [home], [sink.getvalue().to_pybytes()])
+
+    return materialize(texts.mapInArrow(pack, HOMES), "homes")
+
+
+def _opened(homes: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[int, pa.Array, Ngrams]]:
+    """Each home's number, the IDs of its texts, and their n-grams."""
+    for home, rows in zip(homes["home"].to_pylist(), homes["rows"]):
+        chunk = pa.ipc.open_stream(rows.as_py()).read_next_batch()
+        yield home, chunk["doc_id"], Ngrams(chunk["text"], order)
+
+
 def _in_parts(parcels: DataFrame, shards: DataFrame, part_bytes: int) -> PandasCogroupedOps:
     """Each shard with its parcels. All homes ask for a common n-gram, so a busy shard is copied for parts of them."""
     demand = parcels.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("parcel")) / part_bytes).alias("n_parts"))
-    demand = lookup_table(demand, "demand")
-    parts = parcels.join(demand, "shard").withColumn("part", F.pmod(F.xxhash64("parcel"), "n_parts")).drop("n_parts")
-    copies = shards.join(demand, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    return parts.groupBy("shard", "part").cogroup(copies.drop("n_parts").groupBy("shard", "part"))
+    busy = lookup_if_any(demand.where("n_parts > 1"), "busy-shards")
+    if busy is None:
+        return parcels.groupBy("shard").cogroup(shards.groupBy("shard"))
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    parts = parcels.join(busy, "shard", "left").withColumn("part", F.pmod(F.xxhash64("parcel"), n_parts))
+    copies = shards.join(busy, "shard", "left").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return parts.drop("n_parts").groupBy("shard", "part").cogroup(copies.drop("n_parts").groupBy("shard", "part"))
 
 
-def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: Scorer) -> DataFrame:
-    """Deal the texts into homes of bounded size, each of which asks the shards once about each of its n-grams."""
-    n_homes, order = shard_count(texts, scorer.settings.shard_bytes), scorer.settings.order
-    # Dealing at random spreads even equal rows, and storing the deal keeps it the same when a task is run again.
-    dealt = materialize(texts.withColumn("home", F.floor(F.rand() * n_homes)), "dealt-texts")
+def _answers(homes: DataFrame, homeward: Route, shards: DataFrame, scorer: Scorer) -> DataFrame:
+    """Parcels for `homeward` with an `ANSWER` about each distinct n-gram of each home."""
     outward = Route(PROBE, scorer.n_shards, lambda probes: shard_of(probes["key"], scorer.n_shards))
-    homeward = Route(PROBE, n_homes, lambda probes: probes["home"])
-    scored = f"doc_id long, {SCORES}"
-    scored_batch = batch_of(scored)
 
-    def ask(home: pa.Table) -> pa.Table:
-        keys = Ngrams(home["text"].combine_chunks(), order).counts()["key"]
-        return outward.pack(records_of(PROBE, key=keys, home=home["home"][0].as_py()))
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home, _, ngrams in (opened for batch in batches for opened in _opened(batch, scorer.settings.order)):
+            keys = ngrams.counts()["key"]
+            yield from outward.pack(records_of(PROBE, key=keys, home=home, place=np.arange(len(keys)))).to_batches()
 
     def answer(key: tuple[pa.Scalar], parcels: pa.Table, stored: pa.Table) -> pa.Table:
         shard, probes = key[0].as_py(), outward.unpack(parcels)
-        joined = _joined_shards(stored.to_pylist(), range(shard, shard + 1))
-        probes["level"], probes["count"] = scorer.look_up(joined, shard, probes["key"])
-        return homeward.pack(probes)
+        level, count = scorer.look_up(_joined_shards(stored.to_pylist(), range(shard, shard + 1)), shard, probes["key"])
+        return homeward.pack(records_of(ANSWER, home=probes["home"], place=probes["place"], level=level, count=count))
 
-    def finish(parcels: pa.Table, home: pa.Table) -> pa.Table:
-        answers = homeward.unpack(parcels)
-        answers = answers.take(np.argsort(answers["key"]))
+    asked = materialize(outward.relayed(homes.mapInArrow(ask, PARCELS)), "probes")
+    parts = _in_parts(asked, shards, PROBE_BYTES_PER_TEXT_BYTE * scorer.settings.shard_bytes)
+    return materialize(parts.applyInArrow(answer, PARCELS), "answers")
+
+
+def _answered(ngrams: Ngrams, answers: np.ndarray) -> Lookup:
+    """A `Lookup` in the answers that one home got about its `ngrams`."""
+    asked, answers = ngrams.counts()["key"].copy(), answers.take(np.argsort(answers["place"], kind="stable"))
+
+    def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = answers.take(np.searchsorted(asked, keys))
+        return found["level"], found["count"]
+
+    return lookup
 
-        def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            found = answers.take(np.searchsorted(answers["key"], keys))
-            return found["level"], found["count"]
 
-        parts = chunks(home.to_batches())
-        batches = (scored_batch(part["doc_id"], *scorer.scores(part["text"], lookup)) for part in parts)
-        return pa.Table.from_batches(batches)
+def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: Scorer) -> DataFrame:
+    """Cut the texts into homes of bounded size, each of which asks the shards once about each of its n-grams."""
+    n_groups = shard_count(texts, scorer.settings.shard_bytes)
+    homeward = Route(ANSWER, n_groups, lambda answers: shard_of(arrays.mix(answers["home"]), n_groups))
+    homes = _homes(texts, homeward, scorer.settings.shard_bytes)
+    scored = f"doc_id long, {SCORES}"
+    scored_batch = batch_of(scored)
+
+    def finish(parcels: pa.Table, group: pa.Table) -> pa.Table:
+        answers = homeward.unpack(parcels)
+        return pa.Table.from_batches(
+            scored_batch(doc_ids, *scorer.scores(ngrams, _answered(ngrams, answers.compress(answers["home"] == home))))
+            for home, doc_ids, ngrams in _opened(group, scorer.settings.order)
+        )
 
-    probes = dealt.select(F.col("home").alias("home"), F.col("text").alias("text")).groupBy("home")
-    asked = materialize(outward.relayed(probes.applyInArrow(ask, PARCELS)), "probes")
-    answers = _in_parts(asked, model.shards, PROBE_BYTES_PER_TEXT_BYTE * scorer.settings.shard_bytes)
-    returned = homeward.deliver(answers.applyInArrow(answer, PARCELS))
-    return returned.cogroup(dealt.groupBy("home")).applyInArrow(finish, scored)
+    returned = homeward.deliver(_answers(homes, homeward, model.shards, scorer))
+    return returned.cogroup(homes.groupBy("shard")).applyInArrow(finish, scored)
 
 
 def score(documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 192 * 2**20) -> DataFrame:

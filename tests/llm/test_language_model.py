@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from sparecast.llm import bloom, language_model
 from sparecast.llm.language_model import ModelSettings
+from sparecast.llm.parcels import Route
 from tests.comparison import assert_rows
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, flaky, prose, windows_of, words_of
 
@@ -68,6 +70,15 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
     assert_rows(language_model.score(rows, model, max_broadcast_bytes=0), language_model.score(rows, model))
 
 
+@pytest.mark.parametrize("shard_bytes", [3000, 2**20])
+def test_answers_find_their_ngrams_through_relays_and_after_lost_tasks(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(language_model, "Route", partial(Route, fan_out=4))
+    settings = ModelSettings(order=3, bits_per_event=4000, shard_bytes=shard_bytes)
+    model = language_model.train(documents(spark, TRAINING), settings)
+    scores = language_model.score(flaky(documents(spark, TRAINING + UNSEEN)), model, max_broadcast_bytes=0)
+    assert_rows(scores, exact_scores(TRAINING + UNSEEN, settings))
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, -1])
 def test_empty_tables_give_certain_tokens_and_no_rows(spark, max_broadcast_bytes):
     model = language_model.train(documents(spark, []))
