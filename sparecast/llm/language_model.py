@@ -28,8 +28,8 @@ START_KEY, END_KEY = np.uint64(1), np.uint64(2)
 # What every token is taken to have been seen in addition, so that an unknown one has a probability.
 ADDED_COUNT = 0.1
 
-# A task answers up to this many bytes of probes for each byte of text that a shard stands for.
-PROBE_BYTES_PER_TEXT_BYTE = 3
+# A task answers up to this many probes for each byte of text that a shard stands for.
+PROBES_PER_TEXT_BYTE = 3 / 8
 
 COUNT = np.dtype([("key", "u8"), ("count", "i8")])
 
@@ -212,34 +212,74 @@ def _opened(homes: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[int,
         yield home, chunk["doc_id"], Ngrams(chunk["text"], order)
 
 
-def _in_parts(parcels: DataFrame, shards: DataFrame, part_bytes: int) -> PandasCogroupedOps:
-    """Each shard with its parcels. All homes ask for a common n-gram, so a busy shard is copied for parts of them."""
-    demand = parcels.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("parcel")) / part_bytes).alias("n_parts"))
-    busy = lookup_if_any(demand.where("n_parts > 1"), "busy-shards")
+def _probes(homes: Iterable[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
+    """For each home, a `PROBE` of each of its distinct n-grams."""
+    for batch in homes:
+        for home, _, ngrams in _opened(batch, order):
+            keys = ngrams.counts()["key"]
+            yield records_of(PROBE, key=keys, home=home, place=np.arange(len(keys)))
+
+
+def _by_home(layout: np.dtype, n_groups: int) -> Route:
+    return Route(layout, n_groups, lambda records: shard_of(arrays.mix(records["home"]), n_groups))
+
+
+def _busy_shards(homes: DataFrame, outward: Route, settings: ModelSettings) -> DataFrame | None:
+    """Each `shard` whose probes are too many for a task, with the `n_parts` that they need, or None if none is."""
+    schema = "shard long, n_probes long"
+    build = batch_of(schema)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (build(*arrays.counted(outward.address(probes))) for probes in _probes(batches, settings.order))
+
+    n_parts = F.ceil(F.sum("n_probes") / (PROBES_PER_TEXT_BYTE * settings.shard_bytes)).alias("n_parts")
+    demand = homes.mapInArrow(count, schema).groupBy("shard").agg(n_parts)
+    return lookup_if_any(demand.where("n_parts > 1"), "busy-shards")
+
+
+def _in_parts(parcels: DataFrame, shards: DataFrame, busy: DataFrame | None) -> PandasCogroupedOps:
+    """Each shard with its parcels. All homes ask for a common n-gram, so a `busy` shard is copied for parts of them.
+
+    A probe's part follows from its home, and so stays the same however a relay that is run again packs it.
+    """
     if busy is None:
         return parcels.groupBy("shard").cogroup(shards.groupBy("shard"))
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    parts = parcels.join(busy, "shard", "left").withColumn("part", F.pmod(F.xxhash64("parcel"), n_parts))
-    copies = shards.join(busy, "shard", "left").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return parts.drop("n_parts").groupBy("shard", "part").cogroup(copies.drop("n_parts").groupBy("shard", "part"))
+    schema = "shard long, part long, parcel binary"
+    build = batch_of(schema)
+
+    def divide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            quiet, crowded = batch.filter(batch["n_parts"].is_null()), batch.drop_null()
+            yield build(quiet["shard"], np.zeros(len(quiet), np.int64), quiet["parcel"])
+            for row, (shard, n_parts) in enumerate(zip(crowded["shard"].to_pylist(), crowded["n_parts"].to_pylist())):
+                route = _by_home(PROBE, n_parts)
+                for parts in route.pack(route.unpack(crowded[row : row + 1]), width=1).to_batches():
+                    yield build(np.full(len(parts), shard), *parts.columns)
+
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
+    copies = shards.join(busy, "shard", "left").withColumn("part", every_part).drop("n_parts")
+    divided = parcels.join(busy, "shard", "left").mapInArrow(divide, schema)
+    return divided.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
 
 
 def _answers(homes: DataFrame, homeward: Route, shards: DataFrame, scorer: Scorer) -> DataFrame:
-    """Parcels for `homeward` with an `ANSWER` about each distinct n-gram of each home."""
+    """Parcels for `homeward` with an `ANSWER` about each distinct n-gram of each home.
+
+    The probes take more space than the texts, so they are made twice rather than stored for counting.
+    """
     outward = Route(PROBE, scorer.n_shards, lambda probes: shard_of(probes["key"], scorer.n_shards))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for home, _, ngrams in (opened for batch in batches for opened in _opened(batch, scorer.settings.order)):
-            keys = ngrams.counts()["key"]
-            yield from outward.pack(records_of(PROBE, key=keys, home=home, place=np.arange(len(keys)))).to_batches()
+        for probes in _probes(batches, scorer.settings.order):
+            yield from outward.pack(probes).to_batches()
 
     def answer(key: tuple[pa.Scalar], parcels: pa.Table, stored: pa.Table) -> pa.Table:
         shard, probes = key[0].as_py(), outward.unpack(parcels)
         level, count = scorer.look_up(_joined_shards(stored.to_pylist(), range(shard, shard + 1)), shard, probes["key"])
         return homeward.pack(records_of(ANSWER, home=probes["home"], place=probes["place"], level=level, count=count))
 
-    asked = materialize(outward.relayed(homes.mapInArrow(ask, PARCELS)), "probes")
-    parts = _in_parts(asked, shards, PROBE_BYTES_PER_TEXT_BYTE * scorer.settings.shard_bytes)
+    asked = outward.relayed(homes.mapInArrow(ask, PARCELS))
+    parts = _in_parts(asked, shards, _busy_shards(homes, outward, scorer.settings))
     return materialize(parts.applyInArrow(answer, PARCELS), "answers")
 
 
@@ -256,8 +296,7 @@ def _answered(ngrams: Ngrams, answers: np.ndarray) -> Lookup:
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: Scorer) -> DataFrame:
     """Cut the texts into homes of bounded size, each of which asks the shards once about each of its n-grams."""
-    n_groups = shard_count(texts, scorer.settings.shard_bytes)
-    homeward = Route(ANSWER, n_groups, lambda answers: shard_of(arrays.mix(answers["home"]), n_groups))
+    homeward = _by_home(ANSWER, shard_count(texts, scorer.settings.shard_bytes))
     homes = _homes(texts, homeward, scorer.settings.shard_bytes)
     scored = f"doc_id long, {SCORES}"
     scored_batch = batch_of(scored)
