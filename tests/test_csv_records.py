@@ -77,7 +77,8 @@ def test_files_with_and_without_quotes_in_bare_fields_are_read_together(read):
 
 @pytest.mark.parametrize("encoding", [UTF8, GB18030])
 def test_a_file_with_careless_quotes_is_split_and_read_as_by_one_task(read, encoding):
-    careless = ['5" bolt', '零件"', 'a""b', ' "x', '"a"b', '"a" "b', '"a\nb"c"', '""c"', '"a\n"', '"a,"', '"\n\n"', "x"]
+    careless = ['5" bolt', '零件"', 'a""b', ' "x', '"a"b', '"a" "b', '"a\nb"c"', '""c"']
+    careless += ['"a\n"', '"a,"', '"\n\n"', "x"]
     chance = random.Random(8)
     content = "\n".join(["a,b,n", *(",".join([*chance.choices(careless, k=2), str(n)]) for n in range(3000))])
     by_one_task = read(content, encoding=encoding, split=False).toArrow()
