@@ -5,9 +5,11 @@ Tasks go through PyArrow, because Python cannot reach Hadoop there.
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -45,22 +47,33 @@ class _FileWriter(DataSourceArrowWriter):
         attempt = _Attempt(f"{self.staging}/{uuid.uuid4().hex}")
         # A task that outlives an aborted job must fail, and not make the staging folder again.
         self.file_system.create_dir(attempt.folder, recursive=False)
+        written = set()
         for batch in iterator:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
                 if not _is_visible(name):
                     raise ValueError(f"{name!r} is not the name of a visible file in the folder")
+                if name in written:
+                    raise FileExistsError(f"the name {name!r} is given twice")
+                written.add(name)
                 with self.file_system.open_output_stream(f"{attempt.folder}/{name}", compression=None) as output:
                     output.write(content.as_buffer())
         return attempt
 
-    def _publish(self, attempt: _Attempt) -> None:
-        for file in self.file_system.get_file_info(FileSelector(attempt.folder)):
-            self.file_system.move(file.path, f"{self.root}/{file.base_name}")
+    def _names_in(self, folder: str) -> list[str]:
+        return [file.base_name for file in self.file_system.get_file_info(FileSelector(folder))]
+
+    def _publish(self, attempt: _Attempt, names: list[str]) -> None:
+        for name in names:
+            self.file_system.move(f"{attempt.folder}/{name}", f"{self.root}/{name}")
 
     def commit(self, messages: list[_Attempt]) -> None:
         """Spark names one successful attempt of every task. What the other attempts wrote goes with the staging."""
         with ThreadPoolExecutor(PUBLISHING_THREADS) as threads:
-            list(threads.map(self._publish, messages))
+            names = list(threads.map(self._names_in, (attempt.folder for attempt in messages)))
+            uses = Counter(chain(self._names_in(self.root), *names))
+            if taken := [name for name, count in uses.items() if count > 1]:
+                raise FileExistsError(f"{len(taken)} names are taken or given twice in {self.root}: {min(taken)!r}")
+            list(threads.map(self._publish, messages, names))
         self.file_system.delete_dir(self.staging)
 
     def abort(self, messages: list[_Attempt | None]) -> None:
@@ -84,6 +97,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     """Have the executors write each row's `file_bytes` to its `file_name` in `folder`.
 
     No file appears before every task has finished, so a failed job leaves none and a reader never meets half of one.
+    No file is ever replaced: a name that the folder has already, or that two rows have, fails the job.
     """
     spark = files.sparkSession
     spark.dataSource.register(WholeFiles)

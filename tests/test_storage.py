@@ -131,3 +131,14 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
         spark.range(1).write.parquet(inside)
     assert not Path(inside).exists()
     assert before.count() == 3
+
+
+@pytest.mark.parametrize("names", [["a.csv", "earlier.csv", "b.csv"], ["a.csv", "b.csv", "a.csv"]])
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_a_file_name_that_is_taken_fails_the_job_before_any_file_appears(spark, tmp_path, names, n_tasks):
+    (tmp_path / "earlier.csv").write_text("earlier")
+    name = F.get(F.lit(names), F.col("id").cast("int")).alias("file_name")
+    files = spark.range(0, 3, 1, n_tasks).select(name, F.lit(b"later").alias("file_bytes"))
+    with pytest.raises(Exception, match="given twice"):
+        write_files(files, str(tmp_path))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"earlier.csv": "earlier"}
