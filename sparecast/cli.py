@@ -168,7 +168,8 @@ def _lookup(spark: SparkSession, args: Namespace) -> None:
 def _bucket_demand(spark: SparkSession, args: Namespace) -> None:
     """Store `part_demand` in buckets by part, from which features are built without a shuffle."""
     buckets = PartBuckets(spark, f"{args.output}/part_demand", PART_DEMAND, order=["period_start"])
-    buckets.replace(load_table(spark, args.data, "part_demand"))
+    write = buckets.append if args.append else buckets.replace
+    write(load_table(spark, args.data, "part_demand"))
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -265,7 +266,7 @@ def _parser() -> ArgumentParser:
     command("arrange-history", _arrange_history, "history", "table", "append")
     lookup = command("lookup", _lookup, "table", "output", history_start=DEFAULT_SETTINGS.history_start)
     lookup.add_argument("--parts", required=True, help=_PARTS_HELP)
-    command("bucket-demand", _bucket_demand, "data", "output")
+    command("bucket-demand", _bucket_demand, "data", "output", "append")
     command("train", _train, "data", "model", since=FEATURES_SINCE)
     command("score", _score, "model", "landing", "output", since=FEATURES_SINCE)
     _add_queries(command("query", _query))

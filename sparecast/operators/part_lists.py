@@ -2,7 +2,10 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import islice
+from operator import or_
+from os.path import commonprefix
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,6 +25,13 @@ PARTS_PER_FETCH = 100_000
 MAX_PARTS_IN_FILTER = 1000
 MAX_PART_BYTES = 1024
 
+# A longer list reaches the scan as at most this many prefixes, each of which every scanned row is compared with.
+MAX_PREFIXES_IN_FILTER = 32
+MAX_PREFIX_LENGTH = 16
+
+# A prefix ends before bytes that are no text, and before anything that a database may take for a wildcard.
+_PREFIX = rf"^[^%_\[\\\uFFFD]{{0,{MAX_PREFIX_LENGTH}}}"
+
 
 def part_table(spark: SparkSession, parts: PartList) -> DataFrame:
     """A list of parts, or a table that has them as `part_id`, as such a table."""
@@ -34,8 +44,8 @@ def part_table(spark: SparkSession, parts: PartList) -> DataFrame:
 
 def short_list(parts: DataFrame) -> list[str] | None:
     """The distinct parts of a `part_table` in order, without null, or None if they are too many for a filter."""
-    within_size = F.when(F.octet_length("part_id") <= MAX_PART_BYTES, F.col("part_id"))
-    first = parts.select("part_id").dropna().select(within_size).distinct().limit(MAX_PARTS_IN_FILTER + 1)
+    writable = F.when((F.octet_length("part_id") <= MAX_PART_BYTES) & F.is_valid_utf8("part_id"), F.col("part_id"))
+    first = parts.select("part_id").dropna().select(writable).distinct().limit(MAX_PARTS_IN_FILTER + 1)
     found = [part for [part] in first.collect()]
     return None if len(found) > MAX_PARTS_IN_FILTER or None in found else sorted(found)
 
@@ -46,17 +56,42 @@ def is_among(parts: list[str]) -> Column:
     return F.col("part_id").isin(parts) & F.hex("part_id").isin([part.encode().hex().upper() for part in parts])
 
 
+def covering_prefixes(parts: DataFrame) -> list[str]:
+    """A few prefixes, as long as their number allows, of which every listed part but the empty one has one."""
+    head = F.regexp_extract("part_id", _PREFIX, 0).alias("head")
+    heads = parts.where(F.col("part_id") != "").select(head).distinct()
+    cuts = [F.substring("head", 1, length) for length in range(MAX_PREFIX_LENGTH + 1)]
+    n_groups = heads.agg(*map(F.count_distinct, cuts[1:])).first()
+    longest_cut = cuts[sum(count <= MAX_PREFIXES_IN_FILTER for count in n_groups)]
+    groups = heads.groupBy(longest_cut).agg(F.min("head"), F.max("head")).collect()
+    return sorted(commonprefix(ends) for _, *ends in groups)
+
+
+def _has_a_prefix_of(parts: DataFrame) -> Column:
+    part = F.col("part_id")
+    return reduce(or_, map(part.startswith, covering_prefixes(parts)), part == "")
+
+
+def may_be_listed(parts: DataFrame) -> Column:
+    """A filter for the scan under a join with `parts`. It keeps every listed part, and others only of a long list."""
+    few = short_list(parts)
+    return _has_a_prefix_of(parts) if few is None else is_among(few)
+
+
 def part_filter(spark: SparkSession, parts: PartList | None) -> Callable[[DataFrame], DataFrame]:
     """A step that keeps the rows of the listed parts, or all rows for None.
 
-    A short list becomes a filter that reaches the scan, and a longer one a join. Null is never listed.
+    A short list becomes a filter that reaches the scan. A longer one becomes a join, and the scan is given its
+    `covering_prefixes`, by which files sorted by part skip all other families of parts. Null is never listed.
     """
     if parts is None:
         return lambda rows: rows
     listed = part_table(spark, parts)
     if (few := short_list(listed)) is not None:
         return lambda rows: rows.where(is_among(few))
-    return lambda rows: keep_listed(rows, listed, ["part_id"])
+    listed = materialize(listed.select("part_id").distinct(), "listed-parts")
+    is_related = _has_a_prefix_of(listed)
+    return lambda rows: keep_listed(rows.where(is_related), listed, ["part_id"])
 
 
 def of_parts(rows: Rows, parts: PartList | None) -> Rows:

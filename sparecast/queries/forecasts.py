@@ -168,7 +168,9 @@ def _stored_models(spark: SparkSession, data_dir: str, run_date: date, output: s
     cutoff = DEFAULT_SETTINGS.cutoff(run_date)
     series = pack_series(load_table(spark, data_dir, "demand_history"), HISTORY_START, cutoff)
     output = output or scratch_path(spark, "ridge")
-    return store(ridge.fit_models(series, cutoff, DEFAULT_SETTINGS), f"{output}/ridge_models")
+    # In the order of their parts, the models of a few can be read without the rest.
+    models = ridge.fit_models(series, cutoff, DEFAULT_SETTINGS).sortWithinPartitions("part_id")
+    return store(models, f"{output}/ridge_models")
 
 
 def ridge_model_table(

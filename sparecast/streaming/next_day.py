@@ -12,6 +12,7 @@ from sparecast.functions.numbers import array_sum
 from sparecast.models.ridge import predict_next_day
 from sparecast.operators.joins import broadcast_if_small
 from sparecast.operators.order_lines import daily_sums
+from sparecast.operators.part_lists import may_be_listed
 from sparecast.schemas import SERIES, SERIES_DDL
 from sparecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from sparecast.streaming.demand import ArrivalsJob
@@ -32,6 +33,7 @@ class NextDayForecast(ArrivalsJob):
     `models` is a table from `ridge.fit_models` and is never refitted. Bookings dated after the day on
     which they were posted are ignored, so that a mistyped date cannot move a series into the future.
     Spark's state holds each series' latest booked days, so a batch reads only the history's months within its lags.
+    The batch's parts reach the scan of the models, which skips most of them if they are stored in the order of parts.
     """
 
     def __init__(
@@ -59,7 +61,8 @@ class NextDayForecast(ArrivalsJob):
         booked = batch.withColumn("ds", F.transform("moments", lambda day: F.date_from_unix_date(day)))
         booked = booked.withColumn("next_day", F.date_add(F.array_max("ds"), 1))
         next_days = broadcast_if_small(booked.select(*SERIES, "next_day"))
-        forecasts = self._recent_days(booked, next_days).join(self._models.join(next_days, [*SERIES]), [*SERIES])
+        models = self._models.where(may_be_listed(batch)).join(next_days, [*SERIES])
+        forecasts = self._recent_days(booked, next_days).join(models, [*SERIES])
         qty = predict_next_day(F.col("recent"), self.settings)
         self._forecasts.add(
             forecasts.withColumns({"ds": F.col("next_day"), "window_qty": array_sum("recent.qty"), "qty": qty}),

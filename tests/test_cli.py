@@ -83,3 +83,11 @@ def test_a_model_is_trained_from_buckets_and_scores_extracts(spark, tmp_path, mo
     main(["score", f"--model={tmp_path}/model", f"--landing={tmp_path}/landing", f"--output={tmp_path}/scores"])
     scores = read_stored(spark, f"{tmp_path}/scores").select("part_id", "known_part", "prediction")
     assert_rows(scores, [("P", True, 4), ("Q", False, 4)])
+
+
+def test_new_months_are_appended_to_the_buckets(spark, tmp_path):
+    for month, mode in enumerate(([], [], ["--append"])):
+        write_file(tmp_path / str(month) / "part_demand.parquet", "part_demand", [month_row("P", month, month + 1.0)])
+        main(["bucket-demand", f"--data={tmp_path}/{month}", f"--output={tmp_path}/data", *mode])
+    features = QUERIES["demand_feature_table"](spark, f"{tmp_path}/data")
+    assert_rows(features.select("qty", "lag_1"), [(2, None), (3, 2)])

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.operators import part_lists
-from sparecast.operators.part_lists import of_parts
+from sparecast.operators.launches import forecasts_for
+from sparecast.operators.part_lists import covering_prefixes, of_parts, part_table
 from sparecast.queries.catalog import QUERIES
 from sparecast.queries.statements import statement
 from sparecast.schemas import DEMAND_HISTORY, PART_DEMAND
 from sparecast.sources.datasets import load_table
 from sparecast.sources.part_tables import PartBuckets, PartLookup
+from sparecast.sources.tables import ParquetTable
 from tests.comparison import assert_rows, run_sql
-from tests.made_up import AWKWARD_TEXT
+from tests.made_up import AWKWARD_TEXT, month_row, write_folder
 
 
 def plan_of(rows) -> str:
@@ -88,6 +90,40 @@ def test_a_short_list_is_pushed_into_any_parquet_scan(spark, sample_dir, session
         assert "Join" not in plan
 
 
+def test_a_long_list_reads_little_more_than_its_families_of_parts(spark, large, session_conf):
+    session_conf("spark.sql.adaptive.enabled", "false")
+    parts = ["", *(f"P{number:04d}" for number in (*range(1200, 1800), *range(7000, 8000, 2)))]
+    assert large.lookup(parts).count() == 40 * 1100
+    assert scanned(large.lookup(parts))["numOutputRows"] < 600_000 / 5
+
+
+def test_prefixes_are_as_long_as_their_number_allows(spark, monkeypatch):
+    parts = part_table(spark, ["ax11", "ax12", "ay", "零件1", "零件2", "b_1", "c" * 5000, "", None])
+    cut = "c" * part_lists.MAX_PREFIX_LENGTH
+    for most, expected in ((5, ["ax1", "ay", "b", cut, "零件"]), (4, ["a", "b", cut, "零件"]), (3, [""])):
+        monkeypatch.setattr(part_lists, "MAX_PREFIXES_IN_FILTER", most)
+        assert covering_prefixes(parts) == expected
+
+
+def test_parts_whose_bytes_are_no_text_are_found(spark, tmp_path):
+    # These broken part numbers are made up for the test.
+    codes = spark.createDataFrame([(b"a\xff",), (b"a\xfe",), (b"\xe4a",), (b"a",)], "code binary")
+    codes.withColumn("part_id", F.col("code").cast("string")).write.parquet(f"{tmp_path}/parts")
+    rows = spark.read.parquet(f"{tmp_path}/parts")
+    for code in (b"a\xff", b"\xe4a"):
+        assert_rows(of_parts(rows, rows.where(F.col("code") == code)).select("code"), [(code,)])
+
+
+def test_the_parts_of_some_launches_reach_the_scan_of_their_forecasts(spark, large, session_conf):
+    session_conf("spark.sql.adaptive.enabled", "false")
+    launches = [("P0007", "W", "new"), (None, "W", "new"), ("hot", "W", "old")]
+    actuals = spark.createDataFrame(launches, "part_id string, warehouse_id string, lifecycle string")
+    found = forecasts_for(actuals, large.read().withColumn("warehouse_id", F.lit("W")))
+    assert found.count() == 40
+    # In each sorted file, the range of just one row group takes in the part.
+    assert scanned(found)["numOutputRows"] <= len(large.read().inputFiles()) * large.rows_per_group
+
+
 def bucketed(spark, source_dir: str, data_dir) -> PartBuckets:
     table = PartBuckets(spark, f"{data_dir}/part_demand", PART_DEMAND, ["period_start"])
     table.replace(load_table(spark, source_dir, "part_demand"))
@@ -120,3 +156,34 @@ def test_empty_buckets_can_be_read_and_appended_rows_are_not_missed(spark, empty
     table.append(load_table(spark, awkward_dir, "part_demand"))
     expected = run_sql(statement("demand_feature_table"), awkward_dir)
     assert_rows(QUERIES["demand_feature_table"](spark, str(tmp_path)), expected)
+
+
+def test_appends_from_a_larger_cluster_keep_the_features_free_of_exchanges(spark, awkward_dir, tmp_path, session_conf):
+    table = PartBuckets(spark, f"{tmp_path}/part_demand", PART_DEMAND, ["period_start"])
+    for number in range(3):
+        table.append(load_table(spark, awkward_dir, "part_demand").where(F.pmod(F.hash("period_start"), 3) == number))
+        session_conf("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 9 + number)
+    for name in ("demand_feature_table", "trimmed_monthly_demand"):
+        rows = QUERIES[name](spark, str(tmp_path))
+        assert "Exchange" not in plan_of(rows)
+        assert_rows(rows, run_sql(statement(name), awkward_dir))
+
+
+def test_a_part_leaves_its_bucket_once_any_write_or_all_together_make_it_oversized(spark, tmp_path, tiny_groups):
+    months = {"small": (2, 3), "grown": (5, 5), "early": (9, 1), "late": (1, 9), "both": (9, 9)}
+    first = [month_row(part, n, n + 1.0) for part, (before, _) in months.items() for n in range(before)]
+    second = [month_row(part, 10 + n, n + 2.0) for part, (_, after) in months.items() for n in range(after)]
+    table = bucketed(spark, write_folder(tmp_path / "first", part_demand=first), tmp_path)
+    table.append(load_table(spark, write_folder(tmp_path / "second", part_demand=second), "part_demand"))
+    assert_rows(table.groups().ordinary.groupBy("part_id").count(), [("small", 5)])
+    expected = run_sql(statement("demand_feature_table"), write_folder(tmp_path / "all", part_demand=first + second))
+    assert len(expected) == len(first + second)
+    assert_rows(QUERIES["demand_feature_table"](spark, str(tmp_path)), expected)
+
+
+def test_rows_that_were_appended_without_buckets_are_not_missed(spark, empty_dir, awkward_dir, tmp_path):
+    table = bucketed(spark, empty_dir, tmp_path)
+    ParquetTable(spark, table.path, PART_DEMAND).append(load_table(spark, awkward_dir, "part_demand"))
+    assert table.groups() is None
+    expected = run_sql(statement("demand_feature_table"), awkward_dir)
+    assert_rows(QUERIES["demand_feature_table"](spark, str(tmp_path)), expected)
