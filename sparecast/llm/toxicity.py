@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from sparecast.llm import arrays
 from sparecast.llm.corpus import annotate, batch_of, chunks, texts_of
 from sparecast.operators.joins import lookup_table
 from sparecast.session import checkpointed, materialize
+from sparecast.sources.tables import ParquetTable
 
 BUCKET_BITS = 22
 N_BUCKETS = 2**BUCKET_BITS
@@ -35,6 +36,10 @@ EXAMPLES_PER_TASK = 20_000
 # How MLlib marks a sparse vector in a table.
 SPARSE_KIND = 0
 
+# A stored model has a row for each bucket, and one without a bucket for the intercept and the n-grams' sizes.
+_WEIGHTS = "bucket int, ratio double, weight double"
+_STORED = f"{_WEIGHTS}, sizes array<int>"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -184,6 +189,23 @@ def fit_model(documents: DataFrame, labels: DataFrame, training: Training = Trai
     return ToxicityModel(training.sizes, buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Make `model` the Parquet table at `path`. A save that fails leaves the earlier model in force."""
+    weights = spark.createDataFrame(pa.table(batch_of(_WEIGHTS)(model.buckets, model.ratios, model.weights)))
+    intercept = spark.createDataFrame([(None, None, model.intercept, list(model.sizes))], _STORED)
+    ParquetTable(spark, path, _STORED).replace(weights.unionByName(intercept, allowMissingColumns=True).repartition(1))
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that was last saved at `path`, which gives the same scores without labels or a fit."""
+    rows = ParquetTable(spark, path, _STORED).read()
+    intercept = rows.where(F.isnull("bucket")).first()
+    if intercept is None:
+        raise FileNotFoundError(f"no toxicity model was saved in {path}")
+    weights = rows.where(F.isnotnull("bucket")).drop("sizes").toArrow().sort_by("bucket")
+    return ToxicityModel(tuple(intercept.sizes), *(column.to_numpy() for column in weights.columns), intercept.weight)
+
+
 def score(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7, carry: Sequence[str] = ()) -> DataFrame:
     """Score each row of `documents` by its text alone, without a shuffle.
 

@@ -129,3 +129,16 @@ def test_held_out_sample_labels_are_predicted_and_never_learnt(spark, larger_dir
     queries.read_table(spark, larger_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     again = queries.toxicity_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert again.score.tolist() == pytest.approx(scores.score.tolist(), abs=0.01)
+
+
+def test_a_later_session_scores_alike_with_the_model_that_was_saved_last(spark, examples, model, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        toxicity.load_model(spark, str(tmp_path))
+    untrained = toxicity.fit_model(documents(spark, []), labels_of(spark, []), Training(sizes=(2,)))
+    texts = [*examples[0][:20], *ODD_TEXTS]
+    for saved in (model, untrained):
+        toxicity.save_model(spark, saved, str(tmp_path))
+        later = spark.newSession()
+        loaded = toxicity.load_model(later, str(tmp_path))
+        assert loaded.sizes == saved.sizes
+        assert scores_of(later, loaded, texts) == scores_of(spark, saved, texts)
