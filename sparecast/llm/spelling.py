@@ -7,16 +7,17 @@ shorter one whose boxes it can reach by one edit, so no length is gathered in on
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sparecast.llm.corpus import batch_of, texts_of
+from sparecast.llm.corpus import annotate, batch_of, texts_of
 from sparecast.llm.kd_tree import KdTree, Reach
 from sparecast.llm.word_index import N_AXES, REACH_BY_SHORTFALL, WordIndex, by_length, letter_counts
 from sparecast.operators.joins import broadcast_if_small, lookup_table
@@ -24,6 +25,9 @@ from sparecast.session import materialize, task_count
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
 
+_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_TO_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
+
 # A task searches for up to this many times as many words as it may index.
 VISITORS_PER_WORD = 8
 
@@ -183,3 +187,42 @@ def group_variants(
     form = F.when(F.col("best.near_n") >= dominance * F.col("n"), F.col("best"))
     words = words.select("word", "n", "n_near", form["near"].alias("form"), form["near_n"].alias("form_n"))
     return _with_roots(materialize(words, "word-forms")).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def _cased_like(run: str, root: str) -> str:
+    """`root` with A to Z in upper case throughout, at its start only or nowhere, as in the `run` that it replaces."""
+    if run == run.translate(_TO_UPPER) != run.translate(_TO_LOWER):
+        return root.translate(_TO_UPPER)
+    return root[:1].translate(_TO_UPPER) + root[1:] if run[0].isupper() else root
+
+
+def respell(
+    documents: DataFrame, variants: DataFrame, letter: str = LATIN_LETTER, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Write each word of `documents` as its root in `variants`, which are some or all rows of `group_variants`.
+
+    Every row gives `doc_id`, the columns to `carry`, the new `text`, and the number of words changed as `n_respelled`.
+    Capitals and all else in the text stay. A null text stays null, long ones are rewritten whole, and repeated rows and
+    null IDs are treated like any other row. If `variants` gives a word several other roots, the first by code points
+    counts. The variants may be any number, as each row is joined with only those that its own text has.
+    """
+    roots = variants.where(F.col("word") != F.col("root")).groupBy("word").agg(F.min("root").alias("root"))
+    rows = materialize(texts_of(documents, carry).withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    uses = letter_runs(rows.select(F.col("_row").alias("doc_id"), "text"), letter=letter)
+    uses = uses.join(lookup_table(roots, "variant-roots"), "word").groupBy(F.col("doc_id").alias("_row"))
+    changes = lookup_table(uses.agg(F.collect_set(F.array("word", "root")).alias("_roots")), "respellings")
+    runs = regex.compile(f"({letter}+)")
+
+    def rewritten(text: str | None, own_roots: list[list[str]] | None) -> tuple[str | None, int]:
+        if not own_roots:
+            return text, 0
+        root_of, pieces, n_respelled = dict(own_roots), runs.split(text), 0
+        for place in range(1, len(pieces), 2):
+            if (word := pieces[place].translate(_TO_LOWER)) in root_of:
+                pieces[place], n_respelled = _cased_like(pieces[place], root_of[word]), n_respelled + 1
+        return "".join(pieces), n_respelled
+
+    def rewrite(chunk: pa.RecordBatch) -> list[tuple]:
+        return list(zip(*map(rewritten, chunk["text"].to_pylist(), chunk["_roots"].to_pylist())))
+
+    return annotate(rows.join(changes, "_row", "left"), rewrite, "text string, n_respelled long", ["_row", "_roots"])

@@ -12,7 +12,7 @@ from sparecast.llm.kd_tree import KdTree, Reach
 from sparecast.llm.spelling import Cells
 from sparecast.operators.joins import MAX_BROADCAST_SETTING
 from tests.comparison import assert_rows
-from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, documents, flaky, with_clashing_columns
 from tests.test_task_failures import failing_once
 
 
@@ -84,3 +84,22 @@ def test_no_words_give_no_rows(spark):
 def test_runs_are_whole_and_only_ascii_letters_are_folded(spark):
     runs = spelling.letter_runs(documents(spark, [(1, "ÉCOLE-Straße,ab3cd×e Ωmega"), (2, None), (None, "END")]), 3)
     assert_rows(runs, [(1, "École"), (1, "straße"), (1, "cd×e"), (1, "mega"), (None, "end")])
+
+
+@pytest.mark.parametrize("max_broadcast", [2**26, 0])
+def test_respelling_changes_whole_words_and_keeps_capitals_and_odd_rows(spark, session_conf, max_broadcast):
+    session_conf(MAX_BROADCAST_SETTING, max_broadcast)
+    roots = [("gaskit", "gasket"), ("gaskit", "gaskot"), ("gasket", "gasket"), ("düse", "düsen"), (None, "x")]
+    variants = with_clashing_columns(spark.createDataFrame([*roots, ("a", None)], "word string, root string"))
+    cases = [(1, "Gaskit,\tGASKIT gaskit's gaskits 7gaskit", "Gasket,\tGASKET gasket's gaskits 7gasket", 4)] * 2
+    cases += [(1, "a Düse 零件", "a Düsen 零件", 1), (None, "gaskit " * 200_000, "gasket " * 200_000, 200_000)]
+    cases += [(2, text, text, 0) for text in (*ODD_TEXTS, "gasket")]
+    rows = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
+    assert_rows(spelling.respell(rows, variants), [(doc_id, *after) for doc_id, _, *after in cases])
+    assert spelling.respell(rows.limit(0), variants.limit(0)).isEmpty()
+
+
+def test_respelled_texts_have_only_the_roots_of_their_variants(spark):
+    rows = documents(spark, enumerate(["bearing " * 125, "Bearng " * 25, "beerng " * 5, "housing " * 5]))
+    respelled = spelling.respell(flaky(rows), spelling.group_variants(spelling.letter_runs(rows)))
+    assert_rows(spelling.count_words(spelling.letter_runs(respelled)), [("bearing", 155), ("housing", 5)])
