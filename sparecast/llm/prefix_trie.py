@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from sparecast.llm.trie_forest import FOREST, NODE_COLUMNS, STEP_BYTES, Node, contract
 from sparecast.operators.groups import Groups
-from sparecast.operators.joins import broadcast_if_small
+from sparecast.operators.joins import broadcast_if_small, lookup_table
 from sparecast.session import apply_defaults, materialize
 
 WORD = r"[^\x20\x09-\x0D]++"
@@ -55,6 +55,7 @@ class PrefixTrie:
 
     chains: DataFrame
     paths: DataFrame
+    turns: DataFrame
 
     def nodes(self) -> DataFrame:
         """A row for each distinct sequence of first turns, from the textless root at depth 0.
@@ -89,17 +90,35 @@ class PrefixTrie:
         last_nodes = self.chains.where("n_ends > 0").select("node_key", "conv_id", "depth")
         return members.join(broadcast_if_small(last_nodes), "node_key").drop("node_key")
 
+    def packed(self) -> DataFrame:
+        """The `nodes` below the root, each with the `role` and whole `text` of its last turn, which are never null.
+
+        A shared opening is there only once, and nothing is lost: the parents lead from a conversation's node in `ends`
+        back through all its turns. The `turns` are read again for this.
+        """
+        link = F.col("link")
+        links = self.paths.select("conv_id", "start", "path", F.posexplode("words").alias("link", "n_words"))
+        step = F.substring("path", link * STEP_BYTES + 1, STEP_BYTES).alias("step")
+        steps = links.select("conv_id", (F.col("start") + link + 1).alias("depth"), step)
+        said = lookup_table(_digested(self.turns).select("step", "role", "text").distinct(), "distinct-turns")
+        return self.nodes().join(steps, ["conv_id", "depth"]).join(said, "step").drop("step")
+
 
 def _digest(value: Column) -> Column:
     return F.substring(F.unhex(F.sha2(value, 256)), 1, STEP_BYTES)
 
 
+def _digested(turns: DataFrame) -> DataFrame:
+    """Each turn with its `role` and `text`, a null as empty, and the digest of both as `step`."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    step = _digest(F.concat_ws(":", F.octet_length(role), role, text))
+    return turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), step.alias("step"))
+
+
 def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each turn's `position`, its digest as `step` and its `n_words`, and after a conversation's last a null step."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    step = _digest(F.concat_ws(":", F.octet_length(role), role, text)).alias("step")
-    conv_id, n_words = F.col("conv_id").cast("long"), F.regexp_count(text, F.lit(WORD)).alias("n_words")
-    steps = materialize(turns.select(conv_id, "turn", step, n_words), "steps")
+    conv_id, n_words = F.col("conv_id").cast("long"), F.regexp_count("text", F.lit(WORD)).alias("n_words")
+    steps = materialize(_digested(turns).select(conv_id, "turn", "step", n_words), "steps")
     ids = steps.select(conv_id) if conversations is None else steps.select(conv_id).union(conversations.select(conv_id))
     steps = steps.unionByName(ids.distinct(), allowMissingColumns=True).where(conv_id.isNotNull())
     return Groups.of(steps, "conv_id").numbered([F.isnull("step"), F.asc_nulls_first("turn"), "step"]).rows()
@@ -180,4 +199,4 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, layout:
     """
     apply_defaults(turns.sparkSession)
     paths = _paths(_steps(turns, conversations), layout.path_turns)
-    return PrefixTrie(_chains(_with_counts_from_below(paths, layout), layout), paths)
+    return PrefixTrie(_chains(_with_counts_from_below(paths, layout), layout), paths, turns)

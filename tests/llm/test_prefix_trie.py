@@ -99,3 +99,26 @@ def test_the_report_covers_the_sample_conversations(spark, sample_dir):
     for row in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():
         said[row["conv_id"]].append((row["role"], row["text"]))
     assert_rows(queries.conversation_prefixes(spark, sample_dir), plain_report(said))
+
+
+@pytest.mark.parametrize(("layout", "max_broadcast"), [(Layout(), 2**26), (Layout(path_turns=3, partitions=4), 0)])
+def test_every_conversation_can_be_rebuilt_from_the_packed_turns(spark, session_conf, layout, max_broadcast):
+    session_conf(MAX_BROADCAST_SETTING, max_broadcast)
+    given = random_conversations(8, 150) | {10**12: [(None, text) for text in (*ODD_TEXTS, prose(1, 100_000))]}
+    said = {conv_id: [(role or "", text or "") for role, text in turns] for conv_id, turns in given.items()}
+    trie = trie_of(spark, given, layout)
+    packed = trie.packed().collect()
+    nodes = {(node.conv_id, node.depth): node for node in packed}
+
+    def turns_to(conv_id, depth):
+        node = nodes.get((conv_id, depth))
+        return [*turns_to(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    assert {end.member: turns_to(end.conv_id, end.depth) for end in trie.ends().collect()} == said
+    n_words = sum(len(words_of(text)) for turns in said.values() for _, text in turns)
+    n_saved = trie.nodes().where("depth = 0").first().saved_tokens
+    assert sum(len(words_of(node.text)) for node in packed) == n_words - n_saved
+
+
+def test_conversations_without_turns_leave_nothing_to_pack(spark):
+    assert trie_of(spark, {1: []}).packed().isEmpty()
