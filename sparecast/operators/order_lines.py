@@ -41,12 +41,6 @@ def with_status(history: DataFrame, start: date) -> DataFrame:
     return history.withColumn("status", F.coalesce(*missed, F.lit("usable")))
 
 
-def broken_lines(history: DataFrame, start: date) -> DataFrame:
-    """The lines whose `status` is one of `BROKEN_STATUSES`. The filter on the flag reaches the scan."""
-    flagged = history.where(_requirements(start)["not_flagged"])
-    return with_status(flagged, start).where(F.col("status").isin(*BROKEN_STATUSES))
-
-
 def usable_lines(history: DataFrame, start: date) -> DataFrame:
     """Flagged lines with all series keys and a real day `ds` after `start`. A missing `qty` becomes 0."""
     usable = history.where(reduce(operator.and_, _requirements(start).values()))

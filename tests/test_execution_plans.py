@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sparecast.operators import joins
 from sparecast.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
-from sparecast.operators.order_lines import broken_lines
 from sparecast.plans.forecast import forecast_series, forecast_table
 from sparecast.queries.catalog import QUERIES
 from sparecast.sources.datasets import LAYOUTS, load_table
@@ -38,12 +37,6 @@ def test_the_forecast_reads_six_columns_once_with_its_filters_in_the_scan(spark,
     assert [plan.count(step) for step in ("Exchange", "MapInArrow", "Join", "Filter (")] == [2, 1, 0, 1]
 
 
-def test_the_quarantine_scans_only_flagged_lines(spark, sample_dir, plan_of):
-    plan = plan_of(broken_lines(load_table(spark, sample_dir, "demand_history"), date(2022, 1, 1)))
-    [pushed] = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan)
-    assert "(forecast_flag,Y)" in pushed
-
-
 def test_a_partitioned_history_is_pruned_and_keeps_its_keys_as_text(spark, tmp_path, plan_of):
     lines = [order_line(day=day, warehouse=warehouse) for day in (20211231, 20230105) for warehouse in ("001", "01")]
     history = table(spark, "demand_history", lines)
