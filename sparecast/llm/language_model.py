@@ -8,6 +8,7 @@ instead; the scores are the same.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +119,7 @@ def train(documents: DataFrame, settings: ModelSettings = ModelSettings()) -> La
         return pa.table(shard_row(*([value] for value in row)))
 
     parcels = route.send(texts, lambda chunk: Ngrams(chunk["text"], settings.order).counts())
-    shards = materialize(parcels.applyInArrow(build, SHARDS), "language-model")
+    shards = materialize(parcels.applyInArrow(build, SHARDS), "language-model", large_rows=True)
     totals = shards.agg(F.sum("n_tokens"), F.sum("n_distinct"), F.sum("n_bytes")).first()
     return LanguageModel(shards, settings, n_shards, *(total or 0 for total in totals))
 
@@ -202,7 +203,7 @@ def _homes(texts: DataFrame, homeward: Route, home_bytes: int) -> DataFrame:
                 stream.write_batch(chunk)
             yield home_row(homeward.address(records_of(ANSWER, home=[home])), [home], [sink.getvalue().to_pybytes()])
 
-    return materialize(texts.mapInArrow(pack, HOMES), "homes")
+    return materialize(texts.mapInArrow(pack, HOMES), "homes", large_rows=True)
 
 
 def _opened(homes: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[int, pa.Array, Ngrams]]:
@@ -265,7 +266,8 @@ def _in_parts(parcels: DataFrame, shards: DataFrame, busy: DataFrame | None) ->
 def _answers(homes: DataFrame, homeward: Route, shards: DataFrame, scorer: Scorer) -> DataFrame:
     """Parcels for `homeward` with an `ANSWER` about each distinct n-gram of each home.
 
-    The probes take more space than the texts, so they are made twice rather than stored for counting.
+    The probes take more space than the texts, so they are made twice rather than stored for counting. Every
+    hop keeps a copy of them on disk, so the homes take as many turns at asking as there are hops.
     """
     outward = Route(PROBE, scorer.n_shards, lambda probes: shard_of(probes["key"], scorer.n_shards))
 
@@ -278,9 +280,13 @@ def _answers(homes: DataFrame, homeward: Route, shards: DataFrame, scorer: Score
         level, count = scorer.look_up(_joined_shards(stored.to_pylist(), range(shard, shard + 1)), shard, probes["key"])
         return homeward.pack(records_of(ANSWER, home=probes["home"], place=probes["place"], level=level, count=count))
 
-    asked = outward.relayed(homes.mapInArrow(ask, PARCELS))
-    parts = _in_parts(asked, shards, _busy_shards(homes, outward, scorer.settings))
-    return materialize(parts.applyInArrow(answer, PARCELS), "answers")
+    busy, n_turns = _busy_shards(homes, outward, scorer.settings), len(outward.widths)
+
+    def of_turn(turn: int) -> DataFrame:
+        asked = outward.relayed(homes.where(F.col("shard") % n_turns == turn).mapInArrow(ask, PARCELS))
+        return materialize(_in_parts(asked, shards, busy).applyInArrow(answer, PARCELS), "answers", large_rows=True)
+
+    return reduce(DataFrame.union, map(of_turn, range(n_turns)))
 
 
 def _answered(ngrams: Ngrams, answers: np.ndarray) -> Lookup:

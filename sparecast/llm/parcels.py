@@ -4,6 +4,7 @@ A row for each n-gram would take several times the space of the text. A parcel h
 one shard, compressed byte plane by byte plane, so that hardly more than their hashes crosses the network.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,6 +20,9 @@ from sparecast.llm.corpus import chunks
 
 PARCELS = "shard long, parcel binary"
 
+# A relay unpacks about this many bytes of records at a time.
+RELAY_BYTES = 16 * 2**20
+
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """Divide the range of 64-bit hashes evenly, so that shards in order hold hashes in order."""
@@ -33,12 +37,27 @@ def records_of(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
+def _loads(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Parcels in runs that end as soon as they hold `limit` bytes of records, however well those are compressed."""
+    load, n_bytes = [], 0
+    for batch in batches:
+        for parcel in batch["parcel"].to_pylist():
+            load.append(parcel)
+            n_bytes += zstandard.frame_content_size(parcel)
+            if n_bytes >= limit:
+                yield pa.table({"parcel": load})
+                load, n_bytes = [], 0
+    if load:
+        yield pa.table({"parcel": load})
+
+
 @dataclass(frozen=True)
 class Route:
     """Takes records of one `layout` to the shards that `address` names for them.
 
     With very many shards a chunk would have only a record or two for each. No task therefore makes parcels for more
     than `fan_out` targets; beyond that, records go to a range of shards first, and `combine` may merge them there.
+    Ranges are as narrow as `fan_out` allows, and a relay works through its share in loads of `relay_bytes`.
     """
 
     layout: np.dtype
@@ -46,17 +65,19 @@ class Route:
     address: Callable[[np.ndarray], np.ndarray]
     combine: Callable[[np.ndarray], np.ndarray] = np.asarray
     fan_out: int = 1024
+    relay_bytes: int = RELAY_BYTES
 
     @property
-    def _widest_range(self) -> int:
-        width = 1
-        while width * self.fan_out < self.n_shards:
-            width *= self.fan_out
-        return width
+    def widths(self) -> list[int]:
+        """For each hop, the number of shards in the ranges that its parcels are for."""
+        widths = [math.ceil(self.n_shards / self.fan_out)]
+        while widths[-1] > 1:
+            widths.append(math.ceil(widths[-1] / self.fan_out))
+        return widths
 
     def pack(self, records: np.ndarray, width: int | None = None) -> pa.Table:
         """Parcels for ranges of `width` shards, by default those of the first hop."""
-        targets = self.address(records) // (width or self._widest_range)
+        targets = self.address(records) // (width or self.widths[0])
         offsets = targets - targets.min(initial=self.n_shards)
         order = np.argsort(offsets.astype(np.min_scalar_type(offsets.max(initial=0))), kind="stable")
         targets, as_bytes = targets[order], records.take(order).view(np.uint8).reshape(-1, self.layout.itemsize)
@@ -74,21 +95,20 @@ class Route:
 
     def relayed(self, parcels: DataFrame) -> DataFrame:
         """Parcels of the first hop, packed anew until each is for one final shard."""
-        width = self._widest_range
-        while width > 1:
+        for width, narrower in pairwise(self.widths):
             # A task that is run again may pack its records differently, but they all take the same way as before.
             parts = parcels.withColumn("part", F.spark_partition_id() % width).groupBy("shard", "part")
-            width //= self.fan_out
-            parcels = parts.applyInArrow(self._relay(width), PARCELS)
+            parcels = parts.applyInArrow(self._relay(narrower), PARCELS)
         return parcels
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """Parcels of the first hop, grouped by their final shard."""
         return self.relayed(parcels).groupBy("shard")
 
-    def _relay(self, width: int) -> Callable[[pa.Table], pa.Table]:
-        def repack(parcels: pa.Table) -> pa.Table:
-            return self.pack(self.combine(self.unpack(parcels)), width)
+    def _relay(self, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcels in _loads(batches, self.relay_bytes):
+                yield from self.pack(self.combine(self.unpack(parcels)), width).to_batches()
 
         return repack
 

@@ -3,13 +3,16 @@
 import math
 from collections import Counter
 from functools import partial
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sparecast.llm import bloom, language_model
 from sparecast.llm.language_model import ModelSettings
 from sparecast.llm.parcels import Route
+from sparecast.session import materialize, option_set
 from tests.comparison import assert_rows
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, flaky, prose, windows_of, words_of
 
@@ -84,3 +87,12 @@ def test_empty_tables_give_certain_tokens_and_no_rows(spark, max_broadcast_bytes
     model = language_model.train(documents(spark, []))
     assert_rows(language_model.score(documents(spark, [(1, "a b")]), model, max_broadcast_bytes), [(1, 3, 0, 0.0, 0.0)])
     assert language_model.score(documents(spark, []), model, max_broadcast_bytes).isEmpty()
+
+
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    rows = spark.range(40, numPartitions=1).selectExpr("binary(repeat(sha2(string(id), 256), 16384)) AS cells")
+    with option_set(spark, "spark.sql.parquet.compression.codec", "none"):
+        [path] = materialize(rows, "cells", large_rows=True).inputFiles()
+    stored = pq.read_metadata(urlparse(path).path)
+    assert stored.num_rows == 40
+    assert max(stored.row_group(number).num_rows for number in range(stored.num_row_groups)) <= 10

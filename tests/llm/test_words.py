@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparecast.llm import arrays
 from sparecast.llm.corpus import chunks
-from sparecast.llm.parcels import Route, records_of
+from sparecast.llm.parcels import PARCELS, Route, records_of
 from sparecast.llm.words import Words
 from tests.comparison import assert_rows
 from tests.llm.made_up import ascii_lower, documents, windows_of, words_of
@@ -53,3 +54,25 @@ def test_parcels_reach_their_shard_over_several_hops(spark):
     texts = documents(spark, [(number, "x") for number in range(100)]).select("doc_id", "text")
     arrived = route.send(texts, records).applyInArrow(unpacked, "shard long, number long, half int")
     assert_rows(arrived, [(number % 20, number, number // 2) for number in range(100)])
+
+
+@pytest.mark.parametrize("n_used_shards", [20, 1], ids=["even", "one hot shard"])
+def test_a_relay_never_unpacks_all_that_a_task_has_sent(spark, n_used_shards):
+    layout, n_chunks, per_chunk = np.dtype([("number", "i8")]), 40, 250_000
+
+    def bounded(records):
+        assert records.nbytes < 20 * 2**20
+        return records
+
+    route = Route(layout, 20, lambda records: records["number"] % n_used_shards, combine=bounded, fan_out=16)
+
+    def send(batches):
+        for _ in range(sum(map(len, batches))):
+            yield from route.pack(records_of(layout, number=np.arange(per_chunk))).to_batches()
+
+    def count(parcels):
+        return pa.table({"shard": parcels["shard"][:1], "n": [len(route.unpack(parcels))]})
+
+    sent = spark.range(n_chunks, numPartitions=1).mapInArrow(send, PARCELS)
+    counts = route.deliver(sent).applyInArrow(count, "shard long, n long")
+    assert dict(counts.collect()) == dict.fromkeys(range(n_used_shards), n_chunks * per_chunk // n_used_shards)
