@@ -1,5 +1,6 @@
 """Remembering a few readings for each key of a stream in Spark's state store, so that no batch rereads a table."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
@@ -16,7 +18,12 @@ Reduction = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 # A key with more rows than this in one Arrow batch is reduced before the shuffle.
 MAX_UNREDUCED_ROWS = 64
 
-_STATE = "moments array<long>, quantities array<double>"
+# Handing an entry of the state to Python costs far more than reducing a key's readings, so keys share entries by their
+# hash. A checkpoint is valid only for the number that it was started with.
+N_BUCKETS = 4096
+
+_READINGS = "moments array<long>, quantities array<double>"
+_STATE = "keys array<array<string>>, moments array<array<long>>, quantities array<array<double>>"
 
 
 def keep_readings(stream: DataFrame, keys: Sequence[str], reduction: Reduction) -> DataFrame:
@@ -24,7 +31,7 @@ def keep_readings(stream: DataFrame, keys: Sequence[str], reduction: Reduction)
 
     `stream` has text `keys` that are never null, a whole number or time `moment`, and a `qty` that is never null.
     """
-    keys, schema = list(keys), StructType.fromDDL("".join(f"{key} string, " for key in keys) + _STATE)
+    keys, schema = list(keys), StructType.fromDDL("".join(f"{key} string, " for key in keys) + _READINGS)
     layout = pa.schema({**dict.fromkeys(keys, pa.string()), "moment": pa.int64(), "qty": pa.float64()})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,13 +45,20 @@ def keep_readings(stream: DataFrame, keys: Sequence[str], reduction: Reduction)
             yield from listed.filter(pc.invert(is_hot)).to_batches()
             yield pa.RecordBatch.from_pylist(hot, listed.schema)
 
-    def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        moments, quantities = state.get if state.exists else (np.empty(0, np.int64), np.empty(0))
+    def update(bucket: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = {tuple(key): readings for key, *readings in zip(*state.get)} if state.exists else {}
+        touched = {}
         for rows in arrivals:
-            known = np.concatenate([moments, *rows["moments"]]), np.concatenate([quantities, *rows["quantities"]])
-            moments, quantities = reduction(*known)
-        state.update((moments.tolist(), quantities.tolist()))
-        yield pd.DataFrame([(*key, moments, quantities)], columns=schema.names, dtype=object)
+            arrived = defaultdict(list)
+            for *key, moments, quantities in zip(*(rows[name].tolist() for name in schema.names)):
+                arrived[tuple(key)].append((moments, quantities))
+            for key, readings in arrived.items():
+                moments, quantities = kept.get(key, ((), ()))
+                known = map(np.concatenate, zip((np.array(moments, np.int64), quantities), *readings))
+                kept[key] = touched[key] = [values.tolist() for values in reduction(*known)]
+        state.update((list(kept), *zip(*kept.values())))
+        yield pd.DataFrame([(*key, *readings) for key, readings in touched.items()], columns=schema.names, dtype=object)
 
-    readings = stream.select(*layout.names).mapInArrow(gather, schema).groupBy(*keys)
-    return readings.applyInPandasWithState(update, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+    gathered = stream.select(*layout.names).mapInArrow(gather, schema)
+    buckets = gathered.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(N_BUCKETS))).groupBy("_bucket")
+    return buckets.applyInPandasWithState(update, schema, _STATE, "append", GroupStateTimeout.NoTimeout)

@@ -16,6 +16,7 @@ from sparecast.streaming.extracts import ExtractLoader
 from sparecast.streaming.features import LatestFeatures
 from sparecast.streaming.launch import LaunchAccuracy
 from sparecast.streaming.next_day import NextDayForecast
+from sparecast.streaming.state import N_BUCKETS
 from tests.comparison import assert_rows
 from tests.made_up import extract_file, month_row, order_line, table, write_file
 
@@ -120,6 +121,22 @@ def test_the_next_day_follows_the_latest_booked_day(spark, feed):
         assert_rows(deliver(*entries).result().select("ds", "window_qty", "qty"), [forecast])
 
 
+def test_series_share_entries_of_the_state_and_keep_their_own_days(spark, tmp_path):
+    numbers, (_, posted_at, *_) = range(2 * N_BUCKETS), entry(1, 1.0)
+    series = ("string(id) AS part_id", "'W' AS warehouse_id", "'regular' AS stream_id")
+    models = spark.range(len(numbers)).selectExpr(*series, "0d AS intercept", "array(1d, 1d) AS weights")
+    history = table(spark, "demand_history", [])
+    job = NextDayForecast(spark, f"{tmp_path}/job", history, models, ForecastSettings(lags=2))
+    for step in (1, 3):
+        lines = [(step * 100_000 + n, posted_at, *order_line(str(n), 20230910, float(n))) for n in numbers[::step]]
+        write_file(tmp_path / "feed" / f"{step}.parquet", "demand_arrivals", lines)
+        running = job.start(f"{tmp_path}/feed")
+        running.awaitTermination()
+    assert_rows(job.result().select("part_id", "window_qty"), [(str(n), n if n % 3 else 2 * n) for n in numbers])
+    n_entries = {state.operatorName: state.numRowsTotal for state in running.lastProgress.stateOperators}
+    assert n_entries["applyInPandasWithState"] <= N_BUCKETS
+
+
 def test_scores_accumulate_over_batches(spark, feed):
     forecasts = table(spark, "launch_forecasts", [("P", None, qty, *[None] * 5) for qty in (12.0, 14.0)])
     deliver = feed(LaunchAccuracy, "launch_actuals", forecasts)
